@@ -10,6 +10,7 @@ from statecourse.plans import (
     activity,
     columns,
     ingest,
+    models,
     shares,
     sleep,
     streams,
@@ -19,7 +20,7 @@ from statecourse.plans import (
     upkeep,
 )
 
-_TOPICS = (ingest, tables, columns, summaries, timecourses, shares, sleep, activity, upkeep, streams)
+_TOPICS = (ingest, tables, columns, summaries, timecourses, shares, sleep, activity, upkeep, streams, models)
 
 
 @dataclass(frozen=True)
