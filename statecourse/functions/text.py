@@ -8,8 +8,8 @@ from statecourse.functions.columns import ColumnOrName, as_column
 # How a missing value is spelled in CSV files and in text keys.
 MISSING = "NA"
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"\A[+-]?\d+\z"
+_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def is_integer(text: ColumnOrName) -> Column:

@@ -31,15 +31,23 @@ _STRETCH = 5 * SAMPLE_PERIOD
 _PRIOR_SAMPLES = 20
 
 
+def _identities(samples: DataFrame) -> DataFrame:
+    labels = summarise(samples, [FISH, "genotype"], row_id=F.min("row_id"), track_id=F.min("track_id"))
+    first_genotype = F.min_by("genotype", F.when(F.col("genotype").isNotNull(), F.col("row_id")))
+    return summarise(labels, [FISH], genotype=first_genotype, track_id=F.min("track_id"))
+
+
 def fish_traits(samples: DataFrame) -> DataFrame:
-    """One row per fish: its first known ``genotype``, lowest ``track_id`` and the sums of its traits."""
+    """One row per fish: its first known ``genotype``, lowest ``track_id`` and the sums of its traits.
+
+    The traits are worked out apart from the genotype, so that no label can leak into them.
+    """
+    samples = where_known(samples, FISH)
     awake = F.col("state") == WAKE
     log_distance = F.when(awake, F.log(DISTANCE))
     stretches = summarise(
-        where_known(samples, FISH),
-        [slot_of(TIME, _STRETCH), FISH, "genotype", "daytime"],
-        row_id=F.min("row_id"),
-        track_id=F.min("track_id"),
+        samples,
+        [slot_of(TIME, _STRETCH), FISH, "daytime"],
         asleep=F.count_if(is_asleep()).cast("double"),
         awake=F.count_if(awake).cast("double"),
         moving=F.count(log_distance),
@@ -51,8 +59,7 @@ def fish_traits(samples: DataFrame) -> DataFrame:
         for phase in PHASES
         for part, term in zip(("sum", "base"), terms, strict=True)
     }
-    first_genotype = F.min_by("genotype", F.when(F.col("genotype").isNotNull(), F.col("row_id")))
-    return summarise(stretches, [FISH], genotype=first_genotype, track_id=F.min("track_id"), **sums)
+    return _identities(samples).join(summarise(stretches, [FISH], **sums), FISH)
 
 
 def _features(training: DataFrame) -> Column:

@@ -52,8 +52,9 @@ def _search_block(fish: np.ndarray, profile: np.ndarray, k: int) -> dict[str, np
 
 
 def _search_blocks(blocked: DataFrame, k: int) -> DataFrame:
-    members = blocked.select("ordering", "block", F.col(FISH).alias("fish"), "profile")
-    return apply_to_groups(members, ["ordering", "block"], partial(_search_block, k=k), _LINKS)
+    block = ["ordering", "block"]
+    members = blocked.select(*block, F.col(FISH).alias("fish"), "profile")
+    return apply_to_groups(members, block, partial(_search_block, k=k), _LINKS).drop(*block)
 
 
 def _best(links: DataFrame, k: int) -> DataFrame:

@@ -50,6 +50,12 @@ def _corrections(batch: pa.RecordBatch, ratios: np.ndarray, size: int) -> np.nda
     return total
 
 
+def _log_determinants(matrices: np.ndarray) -> np.ndarray:
+    """For symmetric matrices; NaN where rounding has left one that is not positive definite."""
+    eigenvalues = np.linalg.eigvalsh(matrices)
+    return np.log(np.where(eigenvalues > 0, eigenvalues, np.nan)).sum(axis=-1)
+
+
 @dataclass(frozen=True)
 class _Likelihood:
     """The restricted likelihood, with the variance between days profiled out."""
@@ -72,8 +78,8 @@ class _Likelihood:
     def deviance(self, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The deviance, up to a constant, and the best variance between days, per pair of ratios."""
         products, log_determinant = self.products(ratios)
-        fixed = np.linalg.slogdet(products[:, :-1, :-1]).logabsdet
-        log_residual = np.linalg.slogdet(products).logabsdet - fixed
+        fixed = _log_determinants(products[:, :-1, :-1])
+        log_residual = _log_determinants(products) - fixed
         dof = self.n_shares - self.n_genotypes
         return dof * log_residual + log_determinant + fixed, np.exp(log_residual) / dof
 
@@ -87,14 +93,18 @@ class _Likelihood:
 
     def maximise(self) -> list[float]:
         """The variances of the ``SOURCES``."""
+        explained = (self.plain[-1, :-1] ** 2 / np.diag(self.plain)[:-1]).sum()
+        if explained >= self.plain[-1, -1] * (1 - 1e-12):
+            return [0.0] * len(SOURCES)
         lowest, highest = _LOG_RATIO_RANGE
         centre, reach = np.full(2, (lowest + highest) / 2), (highest - lowest) / 2
         offsets = np.stack(np.meshgrid(_GRID, _GRID), axis=-1).reshape(-1, 2)
         for _ in range(_MAX_PASSES):
             grid = np.clip(centre + reach * offsets, lowest, highest)
             deviance, day_variance = self.deviance(np.exp(grid))
-            best = np.argmin(deviance)
+            best = np.nanargmin(deviance)
             centre = grid[best]
+            # A best point on the grid's rim may have better ones beyond it, so move without shrinking.
             if ((np.abs(offsets[best]) == 1) & (lowest < centre) & (centre < highest)).any():
                 continue
             if reach < _FINEST_REACH:
