@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import WEEK, slot_of, slot_start
-from statecourse.operators.joins import join_on
+from statecourse.operators.joins import attach, join_on
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.shares import with_share_of_group
 from statecourse.operators.summaries import count_by, summarise
@@ -88,5 +88,5 @@ class StateCounts:
 def _named_by(revisions: DataFrame, samples: DataFrame) -> DataFrame:
     """How many rows of each label the samples have under every key that a revision names."""
     keys = where_known(revisions, *SAMPLE_KEY).select(*SAMPLE_KEY).distinct()
-    named = join_on(where_known(samples, *SAMPLE_KEY), keys, SAMPLE_KEY, "left_semi")
+    named = attach(where_known(samples, *SAMPLE_KEY), keys, SAMPLE_KEY, "left_semi")
     return count_by(named, [*SAMPLE_KEY, *_LABELS])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from statecourse.functions.times import HOUR, slot_of
 from statecourse.models.tasks import sum_over_batches
-from statecourse.operators.joins import join_on
+from statecourse.operators.joins import salted_join
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, FISH, SAMPLE_PERIOD, TIME
 from statecourse.session import shuffle_partitions
@@ -183,5 +183,5 @@ def segment_behaviour(
             )
 
     labels = segments.mapInArrow(label, "sequence string, tick bigint, hidden_state string, probability double")
-    labelled = join_on(gridded, labels.hint("merge"), ["tick", "sequence"]).drop("tick", "sequence")
+    labelled = salted_join(gridded, labels, ["tick", "sequence"]).drop("tick", "sequence")
     return Segmentation(model, names, labelled)

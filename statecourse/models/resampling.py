@@ -50,18 +50,17 @@ def draws_of_block(
 
 
 def _block_sums(
-    share: np.ndarray, task: np.ndarray, replicates: int, block_size: int, replace: bool
+    share: np.ndarray, setting: np.ndarray, replicates: int, block_size: int, replace: bool
 ) -> dict[str, np.ndarray]:
-    seed, block, population, size = (task[0][name] for name in ("seed", "block", "population", "size"))
+    seed, block, population, size = setting[0].tolist()
     draws = draws_of_block(seed, block, block_size, population, np.full(replicates, size), replace)
     generator = np.random.default_rng([seed, block, block + 1])
-    values, replicate = np.sort(share), np.arange(replicates)
+    values, most = np.sort(share), draws.max()
     if replace:
-        sums = np.bincount(np.repeat(replicate, draws), generator.choice(values, draws.sum()), replicates)
+        picked = generator.choice(values, (replicates, most))
     else:
-        shuffled = generator.permuted(np.tile(values, (replicates, 1)), axis=1)
-        sums = shuffled.sum(axis=1, where=np.arange(len(values)) < draws[:, None])
-    return {"replicate": replicate, "drawn": sums}
+        picked = generator.permuted(np.tile(values, (replicates, 1)), axis=1)[:, :most]
+    return {"replicate": np.arange(replicates), "drawn": picked.sum(axis=1, where=np.arange(most) < draws[:, None])}
 
 
 def _resampled_sums(
@@ -70,17 +69,15 @@ def _resampled_sums(
     """Each row of ``groups`` once per replicate, with the sum of ``n_fish`` shares ``drawn`` from its pool."""
     numbered = attach(with_position(pool, ["share", FISH], by), groups, by)
     blocked = numbered.withColumn("block", F.expr(f"(place - 1) div {block_size}"))
-    seed = F.shiftrightunsigned(F.xxhash64(*by), 1).alias("seed")
-    task = F.struct(seed, "block", "population", F.col("n_fish").alias("size")).alias("task")
+    seed = F.shiftrightunsigned(F.xxhash64(*by), 1)
+    setting = F.array(seed, "block", "population", "n_fish").alias("setting")
     sums = apply_to_groups(
-        blocked.select(*groups.columns, "block", "share", task),
+        blocked.select(*groups.columns, "block", "share", setting),
         [*groups.columns, "block"],
         partial(_block_sums, replicates=replicates, block_size=block_size, replace=replace),
         "replicate int, drawn double",
     )
-    # A decimal sum is the same in whatever order the blocks arrive.
-    total = F.sum(F.col("drawn").cast("decimal(28, 15)")).cast("double")
-    return summarise(sums, [*groups.columns, "replicate"], drawn=total)
+    return summarise(sums, [*groups.columns, "replicate"], drawn=F.sum("drawn"))
 
 
 def bootstrap_interval(

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statecourse.functions.columns import ColumnOrName, as_column, quoted
-from statecourse.operators.joins import join_on
+from statecourse.functions.columns import ColumnOrName, as_column
+from statecourse.operators.joins import join_on, row_hash
 from statecourse.session import shuffle_partitions
 
 RANGE = "_range"
@@ -21,20 +21,21 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 
 _SAMPLES_PER_RANGE = 20
+_NOT_WORTH_CUTTING = 20_000
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
 
-def with_ranges(df: DataFrame, keys: Sequence[ColumnOrName], at_least: int = 1) -> DataFrame:
+def with_ranges(df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, at_least: int = 1) -> DataFrame:
     """Add ``RANGE``, a number that never falls as the keys rise (nulls first).
 
     An odd range holds the rows that equal a cut, and an even one those between two cuts. A value that
     is common enough to overload a task is sure to become a cut, so it gets an odd range to itself.
     """
     keyed = df.withColumn("_key", F.struct(*(as_column(key).alias(f"k{i}") for i, key in enumerate(keys))))
-    cuts, n_cuts = _sample_cuts(keyed.select("_key"), at_least)
+    cuts, n_cuts = _sample_cuts(keyed.select("_key"), n_rows, at_least)
     keyed = keyed.withColumns({"_cuts": cuts, "_passed": F.lit(0)})
     # A binary search with one projection per step, which keeps it inside whole-stage code generation.
     for bit in reversed(range(n_cuts.bit_length())):
@@ -45,9 +46,8 @@ def with_ranges(df: DataFrame, keys: Sequence[ColumnOrName], at_least: int = 1)
     return keyed.withColumn(RANGE, number).drop("_key", "_cuts", "_passed")
 
 
-def _sample_cuts(keys: DataFrame, at_least: int) -> tuple[Column, int]:
+def _sample_cuts(keys: DataFrame, rows: int, at_least: int) -> tuple[Column, int]:
     """A constant, sorted array of about ``MAX_RANGES`` keys at most, and its length."""
-    rows = keys.count()
     wanted = max(at_least, 4 * shuffle_partitions(keys.sparkSession), math.ceil(rows / ROWS_PER_RANGE))
     sample_size = min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE
     sample = keys.sample(min(1.0, sample_size / max(rows, 1)), seed=0)
@@ -85,18 +85,25 @@ def with_position(
 
     End ``order_by`` with a unique column: it settles ties, and lets a run of equal values be split.
     """
-    sort_key = [part for key in map(as_column, order_by) for part in (key.isNull(), key)]
-    ranged = with_ranges(df, [*group_by, *sort_key])
+    keys = [as_column(key) for key in order_by]
+    n_rows, *n_known = df.agg(F.count("*"), *map(F.count, keys)).first()
+    if group_by and n_rows <= _NOT_WORTH_CUTTING:
+        in_group = Window.partitionBy(*group_by).orderBy(*_ascending(order_by))
+        return df.withColumn(name, F.row_number().over(in_group).cast("bigint"))
+    range_key = list(group_by)
+    for key, known in zip(keys, n_known, strict=True):
+        range_key += [key.isNull(), key] if known < n_rows else [key]
+    ranged = with_ranges(df, range_key, n_rows)
     in_range = F.row_number().over(Window.partitionBy(RANGE, *group_by).orderBy(*_ascending(order_by)))
     return _add_offsets(ranged, in_range, _rows_through_range(group_by) - F.col("_rows"), group_by, name)
 
 
 def with_count_at_or_below(df: DataFrame, value: str, group_by: Sequence[str], name: str) -> DataFrame:
     """For each row, count the rows of its group whose non-null ``value`` is no greater than its own."""
-    ranged = with_ranges(df, [*group_by, value])
+    ranged = with_ranges(df, [*group_by, value], df.count())
     # The rows on a cut all tie. They need no sorting, so they are scattered and counted by the offset.
     on_cut = F.col(RANGE) % 2 == 1
-    scatter = F.when(on_cut, F.xxhash64(*map(quoted, df.columns)))
+    scatter = F.when(on_cut, row_hash(df))
     in_range = F.count("*").over(Window.partitionBy(RANGE, *group_by, scatter).orderBy(value))
     offset = _rows_through_range(group_by) - F.when(on_cut, 0).otherwise(F.col("_rows"))
     return _add_offsets(ranged, F.when(on_cut, 0).otherwise(in_range), offset, group_by, name)

@@ -61,7 +61,8 @@ def exact_quantiles(
     A histogram over value ranges shows which few ranges hold the wanted positions. Only the values in
     those ranges are shuffled and sorted.
     """
-    ranged = with_ranges(where_known(df, value).select(*by, value), [value], _SELECTION_RANGES)
+    known = where_known(df, value)
+    ranged = with_ranges(known, [value], known.count(), _SELECTION_RANGES)
     cell = [*by, RANGE]
     histogram = _with_cumulative_counts(count_by(ranged, cell, "_rows"), by, RANGE)
     needed = reduce(or_, (_covers(to(_position(p))) for p in quantiles.values() for to in (F.floor, F.ceil)))
@@ -74,8 +75,7 @@ def exact_quantiles(
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:
     """The figures of a box plot. Outliers lie more than ``reach`` box lengths outside the box."""
-    values = where_known(df, value).select(*by, value)
-    rows = attach(values, exact_quantiles(values, value, by, QUARTILES), by)
+    rows = attach(where_known(df, value), exact_quantiles(df, value, by, QUARTILES), by)
     margin = (F.col("q3") - F.col("q1")) * reach
     inside = F.col(value).between(F.col("q1") - margin, F.col("q3") + margin)
     return summarise(

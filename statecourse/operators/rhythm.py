@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from statecourse.functions import stats
 from statecourse.functions.arithmetic import clock_angle
 from statecourse.functions.times import HOUR, MINUTE, WHOLE_DAY, clock_minutes, slot_of
-from statecourse.operators.joins import join_on
+from statecourse.operators.joins import salted_join
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, FISH, LIGHTS_OFF, LIGHTS_ON, TIME
+from statecourse.sources.scratch import materialise
 
 LIGHT_CHANGES = {"on": LIGHTS_ON, "off": LIGHTS_OFF}
 
@@ -105,9 +106,10 @@ def synchrony_with_rig(samples: DataFrame, min_minutes: int = 10, group: str = "
     with every other fish in turn, keeps the work linear in the size of the group.
     """
     minute = slot_of(TIME, MINUTE).alias("_minute")
-    series = summarise(where_known(_measured(samples), group), [group, minute, FISH], _own=F.avg(DISTANCE))
-    together = summarise(series, [group, "_minute"], _fish=F.count("*"), _sum=F.sum("_own")).where("_fish > 1")
-    shared = join_on(series, together, [group, "_minute"])
+    measured = where_known(_measured(samples), group)
+    series = materialise(summarise(measured, [minute, group, FISH], _own=F.avg(DISTANCE)))
+    together = summarise(series, ["_minute", group], _fish=F.count("*"), _sum=F.sum("_own"))
+    shared = salted_join(series, together.where("_fish > 1"), ["_minute", group])
     others = (F.col("_sum") - F.col("_own")) / (F.col("_fish") - 1)
     fish = summarise(
         shared.withColumn("_others", others),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import MICROSECOND, slot_of
+from statecourse.operators.joins import salted_join
 from statecourse.operators.rows import where_known
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, TIME
@@ -43,5 +44,4 @@ def with_trailing_mean(
 
     spans = placed.withColumns({"n_known": over_span("_count"), "_total": over_span("_sum")}).where(own)
     means = spans.select(*by, time, "n_known", F.try_divide("_total", "n_known").alias("mean_dist"))
-    # Both sides grow with the data. If one instant holds very many rows, adaptive execution splits it.
-    return rows.join(means.hint("merge"), [*by, time]).select(*rows.columns, "n_known", "mean_dist")
+    return salted_join(rows, means, [time, *by])

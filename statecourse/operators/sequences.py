@@ -73,14 +73,19 @@ def state_bouts(samples: DataFrame, labels: Sequence[str] = (), state: str = "st
     period = F.lit(SAMPLE_PERIOD)
     order = _in_block("row_id")
     blocked = _last_versions(_versions(samples, [state, *labels]).withColumn("_block", slot_of(TIME, BLOCK)))
-    follows = (F.col(TIME) - F.lag(TIME).over(order) <= period) & _same_as_previous(state, order)
+
+    def joined_to(neighbour: int) -> Column:
+        close = F.abs(F.lead(TIME, neighbour).over(order) - F.col(TIME)) <= period
+        return close.eqNullSafe(True) & F.lead(state, neighbour).over(order).eqNullSafe(F.col(state))
+
     marked = blocked.withColumns(
         {
-            "_follows": F.coalesce(follows, F.lit(False)),
+            "_follows": joined_to(-1),
+            "_closes": ~joined_to(1),
             "_place": F.row_number().over(order),
             "_last": F.lead(TIME).over(order).isNull(),
         }
-    ).withColumn("_closes", ~F.lead("_follows", 1, False).over(order))
+    )
 
     # With the inner samples gone, a piece's last sample is its first one or the very next row.
     def at_close(column: str) -> Column:

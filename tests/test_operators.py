@@ -70,10 +70,20 @@ def test_natural_join_refuses_tables_with_nothing_in_common(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_attach_gives_the_same_rows_salted_as_broadcast(awkward, how):
+def test_attach_gives_the_same_rows_salted_as_broadcast(awkward, monkeypatch, how):
     lookup = summaries.count_by(awkward.where("track_id IS DISTINCT FROM 5"), ["track_id"])
-    salted = joins.attach(awkward, lookup, ["track_id"], how, max_broadcast_bytes=0)
-    assert_same_rows(salted, joins.attach(awkward, lookup, ["track_id"], how))
+    lookup = lookup.withColumn("track_id", F.col("track_id").cast("int"))
+    broadcast = joins.attach(awkward, lookup, ["track_id"], how)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    assert_same_rows(joins.attach(awkward, lookup, ["track_id"], how), broadcast)
+
+
+def test_positions_in_a_group_that_spans_many_ranges(spark):
+    values = spark.range(30_000).selectExpr("id", "nullif(least(id % 10, 2), 2) AS k", "nullif(id % 4, 0) AS x")
+    place = F.row_number().over(Window.partitionBy("k").orderBy(F.asc_nulls_last("x"), "id"))
+    expected = values.withColumn("place", place.cast("bigint"))
+    assert_same_rows(ordering.with_position(values, ["x", "id"], ["k"]), expected)
 
 
 def test_sorting_is_stable_with_nulls_last(spark):
