@@ -8,6 +8,7 @@ error always uses the known values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statecourse.functions.arithmetic import clamp
 from statecourse.functions.columns import ColumnOrName, as_column
 
 # Averages of equal values can differ in their last digits; a spread this small counts as none.
@@ -70,7 +71,7 @@ def varies(column: ColumnOrName) -> Column:
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Pearson correlation of two columns without nulls; null if either is constant."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), r)
+    return F.when(varies(x) & varies(y), clamp(r, -1.0, 1.0))
 
 
 def two_sided_p_value(t_value: ColumnOrName, dof: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from statecourse.operators.charts import line_series, time_envelope
 from statecourse.operators.rows import where_date_part, where_equal
 from statecourse.protocol import DETAIL_DAY, DISTANCE, TIME, WILD_TYPE
 from statecourse.sources.scratch import cached
-from statecourse.sources.store import Store
+from statecourse.sources.store import save_table
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +32,11 @@ def write_cohort_report(
     """Store the cohort's raw line, its hourly envelope, and the line of one day of the month."""
     before, after = samples.agg(F.count("*"), F.count_if(F.col("genotype") == cohort)).first()
     log.info("cohort %s has %d of the %d rows", cohort, after, before)
-
-    def stored(name: str, table: DataFrame) -> DataFrame:
-        store = Store(samples.sparkSession, f"{output_dir}/{name}")
-        store.replace(table)
-        return store.read()
-
     with cached(where_equal(samples, "genotype", cohort).select("row_id", TIME, DISTANCE)) as points:
         return CohortReport(
             before,
             after,
-            raw=stored("raw", line_series(points)),
-            hourly=stored("hourly", time_envelope(points)),
-            one_day=stored("one_day", line_series(where_date_part(points, "day", day))),
+            raw=save_table(line_series(points), f"{output_dir}/raw"),
+            hourly=save_table(time_envelope(points), f"{output_dir}/hourly"),
+            one_day=save_table(line_series(where_date_part(points, "day", day)), f"{output_dir}/one_day"),
         )

@@ -10,7 +10,7 @@ from statecourse.operators.rows import drop_columns, where_month, with_date_part
 from statecourse.protocol import RAW_ONLY_COLUMNS, STUDY_MONTH
 from statecourse.sources.exports import export_samples, read_export_lines
 from statecourse.sources.scratch import cached
-from statecourse.sources.store import Store
+from statecourse.sources.store import Store, save_table
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,7 @@ class LoadReport:
 
 def load_observations(spark: SparkSession, exports_dir: str, table_dir: str) -> LoadReport:
     """Store every record of the exports as typed Parquet, with its ``day``, ``hour`` and ``minute``."""
-    store = Store(spark, table_dir)
-    store.replace(with_date_parts(export_samples(read_export_lines(spark, exports_dir))))
-    table = store.read()
+    table = save_table(with_date_parts(export_samples(read_export_lines(spark, exports_dir))), table_dir)
     report = LoadReport(table, table.count(), dict(table.dtypes))
     log.info("loaded %d rows into %s as %s", report.n_rows, table_dir, report.column_types)
     return report

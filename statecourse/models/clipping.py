@@ -82,7 +82,8 @@ def clip_spikes(
             low=F.min(x),
             high=F.max(x),
         )
-        return materialise(apply_to_groups(cells.drop("_cell"), by, partial(clip_cells, limit=limit), _PASS_SCHEMA))
+        play_rounds = partial(clip_cells, limit=limit)
+        return materialise(apply_to_groups(cells.drop("_cell"), by, play_rounds, _PASS_SCHEMA))
 
     # Both scales are logarithmic, which bounds a group's cells. The second is finest near the ends of
     # the interval, where the next cuts will fall.

@@ -24,7 +24,8 @@ _PRIOR_HOURS = 5
 def _usual_shares(training: DataFrame) -> np.ndarray:
     """The mean share at each hour of the day."""
     totals, counts = np.zeros(len(HOURS)), np.zeros(len(HOURS))
-    for hour, total, count in training.groupBy(F.hour("hour_start")).agg(F.sum("share"), F.count("*")).collect():
+    hours = training.groupBy(F.hour("hour_start")).agg(F.sum("share"), F.count("*"))
+    for hour, total, count in hours.collect():
         totals[hour], counts[hour] = total, count
     return (totals + totals.sum() / max(counts.sum(), 1)) / (counts + 1)
 

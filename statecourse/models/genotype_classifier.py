@@ -12,6 +12,7 @@ from statecourse.operators.rows import where_known
 from statecourse.operators.sleep import is_asleep
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import DISTANCE, FISH, PHASES, SAMPLE_PERIOD, TIME, WAKE
+from statecourse.sources.scratch import materialise
 
 GENOTYPES = ("WT", "HET", "MUT")
 
@@ -62,7 +63,11 @@ def fish_traits(samples: DataFrame) -> DataFrame:
     return _identities(samples).join(summarise(stretches, [FISH], **sums), FISH)
 
 
-def _features(training: DataFrame) -> Column:
+def _vector(expressions: list[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(expressions)})")).alias("features")
+
+
+def _departures(training: DataFrame) -> list[str]:
     """How far a fish lies from the training average in each trait: by day, by night and overall."""
     names = [f"{trait}_{phase}" for trait in _TRAITS for phase in PHASES]
     averages = [f"zeroifnull(try_divide(sum({name}_sum), sum({name}_base))) AS {name}" for name in names]
@@ -73,7 +78,7 @@ def _features(training: DataFrame) -> Column:
         return f"({excess}) / ({' + '.join(f'{part}_base' for part in parts)} + {_PRIOR_SAMPLES})"
 
     overall = [departure(*(f"{trait}_{phase}" for phase in PHASES)) for trait in _TRAITS]
-    return array_to_vector(F.expr(f"array({', '.join([*map(departure, names), *overall])})"))
+    return [*map(departure, names), *overall]
 
 
 @dataclass(frozen=True)
@@ -94,14 +99,18 @@ class GenotypeModel:
 
 
 def train_genotype_model(traits: DataFrame, penalty: float = 0.03) -> GenotypeModel:
-    """Fit the rows of ``fish_traits`` that have one of the ``GENOTYPES``."""
+    """Fit the rows of ``fish_traits`` that have one of the ``GENOTYPES``.
+
+    Each genotype gets a prior count of one at the average traits, so the fit exists even if it is unseen.
+    """
     labelled = traits.where(F.col("genotype").isin(*GENOTYPES))
-    if labelled.isEmpty():
-        raise ValueError("there are no genotyped fish to learn from")
-    features = _features(labelled)
+    departures = _departures(labelled)
+    features = _vector(departures)
     label = (F.array_position(F.lit(list(GENOTYPES)), F.col("genotype")) - 1).alias("label")
+    prior = traits.sparkSession.range(len(GENOTYPES), numPartitions=1)
+    training = labelled.select(label, features).union(prior.select("id", _vector(["0D"] * len(departures))))
     learner = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4)
-    return GenotypeModel(features, learner.fit(labelled.select(label, features.alias("features"))))
+    return GenotypeModel(features, learner.fit(materialise(training)))
 
 
 def confusion(predictions: DataFrame) -> DataFrame:

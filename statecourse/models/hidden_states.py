@@ -22,7 +22,6 @@ from statecourse.models.tasks import sum_over_batches
 from statecourse.operators.joins import salted_join
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, FISH, SAMPLE_PERIOD, TIME
-from statecourse.session import shuffle_partitions
 from statecourse.sources.scratch import materialise
 
 STATE_NAMES = ("deep_rest", "quiet_wake", "swimming")
@@ -31,6 +30,7 @@ _SEGMENT_STEPS = HOUR // SAMPLE_PERIOD
 _MARGIN_STEPS = 20
 _MIN_SD = 0.05
 _PSEUDO_COUNT = 0.01
+_LABEL_SCHEMA = "sequence string, tick bigint, hidden_state string, probability double"
 
 
 @dataclass(frozen=True)
@@ -117,9 +117,8 @@ def _segments(gridded: DataFrame) -> DataFrame:
     steps = summarise(gridded, ["tick", "sequence"], distance=F.avg(usable))
     first, last = (f"(tick {sign} {_MARGIN_STEPS}) div {_SEGMENT_STEPS}" for sign in "-+")
     overlapping = steps.withColumn("segment", F.expr(f"explode(sequence({first}, {last}))"))
-    spread = overlapping.repartition(shuffle_partitions(gridded.sparkSession), "segment", "sequence")
     ordered = F.sort_array(F.collect_list(F.struct("tick", "distance")))
-    return summarise(spread, ["segment", "sequence"], steps=ordered)
+    return summarise(overlapping, ["segment", "sequence"], steps=ordered)
 
 
 def _fit(segments: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
@@ -182,6 +181,6 @@ def segment_behaviour(
                 }
             )
 
-    labels = segments.mapInArrow(label, "sequence string, tick bigint, hidden_state string, probability double")
+    labels = segments.mapInArrow(label, _LABEL_SCHEMA)
     labelled = salted_join(gridded, labels, ["tick", "sequence"]).drop("tick", "sequence")
     return Segmentation(model, names, labelled)

@@ -57,7 +57,8 @@ def fit_log_mixture(df: DataFrame, value: str, by: Sequence[str], min_distinct:
     positive = df.where(F.col(value) > 0)
     # A theta sketch counts exactly until it is full, and this one has room for twice the threshold.
     sketch = F.theta_sketch_agg(value, max(4, math.ceil(math.log2(2 * min_distinct))))
-    varied = summarise(positive, by, _distinct=F.theta_sketch_estimate(sketch))
+    groups = summarise(positive, by, _distinct=F.theta_sketch_estimate(sketch))
+    varied = groups.where(F.col("_distinct") >= max(min_distinct, 2))
     log = F.log(value)
     bins = summarise(
         positive,
@@ -66,6 +67,6 @@ def fit_log_mixture(df: DataFrame, value: str, by: Sequence[str], min_distinct:
         mean=F.avg(log),
         sd=F.stddev_pop(log),
     )
-    kept = join_on(bins.drop("_bin"), varied.where(F.col("_distinct") >= max(min_distinct, 2)), by, "left_semi")
+    kept = join_on(bins.drop("_bin"), varied, by, "left_semi")
     schema = "component string, n bigint, weight double, log_mean double, log_sd double"
     return apply_to_groups(kept, by, _fit_bins, schema)

@@ -60,13 +60,14 @@ def _block_sums(
         picked = generator.choice(values, (replicates, most))
     else:
         picked = generator.permuted(np.tile(values, (replicates, 1)), axis=1)[:, :most]
-    return {"replicate": np.arange(replicates), "drawn": picked.sum(axis=1, where=np.arange(most) < draws[:, None])}
+    sums = picked.sum(axis=1, where=np.arange(most) < draws[:, None])
+    return {"replicate": np.arange(replicates), "drawn": sums}
 
 
 def _resampled_sums(
     pool: DataFrame, groups: DataFrame, by: Sequence[str], replicates: int, block_size: int, replace: bool
 ) -> DataFrame:
-    """Each row of ``groups`` once per replicate, with the sum of ``n_fish`` shares ``drawn`` from its pool."""
+    """Each row of ``groups`` once per replicate, with the sum of ``n_fish`` shares ``drawn`` for it."""
     numbered = attach(with_position(pool, ["share", FISH], by), groups, by)
     blocked = numbered.withColumn("block", F.expr(f"(place - 1) div {block_size}"))
     seed = F.shiftrightunsigned(F.xxhash64(*by), 1)

@@ -15,7 +15,11 @@ from statecourse.protocol import DISTANCE, NIGHT_BANDS, TIME
 
 
 def line_series(
-    samples: DataFrame, series: Sequence[str] = (), x: str = TIME, y: str = DISTANCE, row_order: str = "row_id"
+    samples: DataFrame,
+    series: Sequence[str] = (),
+    x: str = TIME,
+    y: str = DISTANCE,
+    row_order: str = "row_id",
 ) -> DataFrame:
     """Split rows into lines and give each its ``point_index`` along ``x``. A null ``y`` is a break."""
     points = where_known(samples, x).select(row_order, *series, x, y)

@@ -6,8 +6,10 @@ the rows of the earlier ranges are added as an offset. The sample only balances
 the same result. A row's range depends on nothing but its key, so retried tasks agree with first runs.
 """
 
+import json
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +80,13 @@ def _rows_through_range(group_by: Sequence[str]) -> Column:
     return F.sum("_rows").over(Window.partitionBy(*group_by).orderBy(RANGE))
 
 
+def _rows_before_range(ranged: DataFrame) -> Column:
+    """The offsets of a table without groups: one number per range, looked up in a constant array."""
+    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return F.get(F.from_json(F.lit(json.dumps(list(before))), "array<bigint>"), RANGE)
+
+
 def with_position(
     df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (), name: str = "place"
 ) -> DataFrame:
@@ -95,6 +104,8 @@ def with_position(
         range_key += [key.isNull(), key] if known < n_rows else [key]
     ranged = with_ranges(df, range_key, n_rows)
     in_range = F.row_number().over(Window.partitionBy(RANGE, *group_by).orderBy(*_ascending(order_by)))
+    if not group_by:
+        return ranged.withColumn(name, in_range + _rows_before_range(ranged)).drop(RANGE)
     return _add_offsets(ranged, in_range, _rows_through_range(group_by) - F.col("_rows"), group_by, name)
 
 

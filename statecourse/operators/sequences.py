@@ -138,7 +138,8 @@ def summarise_bouts(bouts: DataFrame, by: Sequence[str]) -> DataFrame:
         max_seconds=F.max("seconds"),
     )
     medians = quantiles_of_counts(lengths, "seconds", "n_bouts", by, {"median_seconds": 0.5})
-    return join_on(totals, medians, by).select(*by, "n_bouts", "mean_seconds", "median_seconds", "max_seconds")
+    figures = ["n_bouts", "mean_seconds", "median_seconds", "max_seconds"]
+    return join_on(totals, medians, by).select(*by, *figures)
 
 
 def state_transitions(
@@ -163,5 +164,6 @@ def state_transitions(
         }
     )
     scored = F.col("from_state").isin(*states) & F.col("to_state").isin(*states)
-    counts = count_by(steps.where("_block = _home AND _adjacent").where(scored), [*by, "from_state", "to_state"])
+    counted = steps.where("_block = _home AND _adjacent").where(scored)
+    counts = count_by(counted, [*by, "from_state", "to_state"])
     return with_share_of_group(counts, [*by, "from_state"], name="probability").drop("total")

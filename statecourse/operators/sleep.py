@@ -114,8 +114,9 @@ def welch_contrast(
         _error=variance / F.count("*"),
     ).where("n_fish >= 2")
     is_control = F.col(cohort) == control
-    control_row = F.max(F.when(is_control, F.struct("n_fish", "_mean", "_error"))).over(Window.partitionBy(*by))
-    pairs = cohorts.withColumn("_control", control_row).where(~is_control & F.col("_control").isNotNull())
+    control_row = F.max(F.when(is_control, F.struct("n_fish", "_mean", "_error")))
+    beside_control = cohorts.withColumn("_control", control_row.over(Window.partitionBy(*by)))
+    pairs = beside_control.where(~is_control & F.col("_control").isNotNull())
 
     own, other = F.col("_error"), F.col("_control._error")
     n_control = F.col("_control.n_fish")

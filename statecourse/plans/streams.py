@@ -17,7 +17,9 @@ from statecourse.streaming.samples import CurrentRevisions, DistinctSamples, Mon
 from statecourse.streaming.summaries import HourlyActivity, SlidingSleepShare, StateShareCurves, TrackStatus
 
 
-def _catch_up(spark: SparkSession, data_dir: str, job: type[LiveTable], feed: str = "observations") -> DataFrame:
+def _catch_up(
+    spark: SparkSession, data_dir: str, job: type[LiveTable], feed: str = "observations"
+) -> DataFrame:
     return job(spark, scratch_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, feed))
 
 
@@ -85,7 +87,8 @@ STREAM_SLEEP_EPISODES_SQL = """
         SELECT *, sum(opens) OVER (PARTITION BY unique_track_id ORDER BY sample_time) AS episode
         FROM (
             SELECT *, if(sample_time <= lag(sample_time) OVER fish + INTERVAL 60 SECOND, 0, 1) AS opens
-            FROM observations WHERE unique_track_id IS NOT NULL AND sample_time IS NOT NULL AND state = 'sleep'
+            FROM observations
+            WHERE unique_track_id IS NOT NULL AND sample_time IS NOT NULL AND state = 'sleep'
             WINDOW fish AS (PARTITION BY unique_track_id ORDER BY sample_time))
     ) GROUP BY unique_track_id, episode
 """

@@ -70,7 +70,10 @@ GROUP_MEAN_SQL = f"""
 def group_sd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviation of distance per hour and genotype, both strictly and skipping missing distances."""
     return summarise(
-        timed(spark, data_dir), COHORT_HOUR, sd=stats.sd(DISTANCE), sd_known=stats.sd(DISTANCE, skip_nulls=True)
+        timed(spark, data_dir),
+        COHORT_HOUR,
+        sd=stats.sd(DISTANCE),
+        sd_known=stats.sd(DISTANCE, skip_nulls=True),
     )
 
 

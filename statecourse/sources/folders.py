@@ -9,14 +9,17 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._child(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern; none if the folder does not exist."""
         depth = pattern.count("/") + 1

@@ -15,8 +15,10 @@ let one job write to it at a time. ``superseded_folders`` lists what a retention
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,10 @@ class Commit:
     folders: list[str] = field(default_factory=list)
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
 class Store:
     """A Parquet or CSV table in a folder, optionally partitioned by integer or date columns."""
 
@@ -52,11 +58,20 @@ class Store:
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
         self._root = Folder(spark, self.path)
+        self._known = Commit()
 
     def latest(self) -> Commit:
         """The last completed write."""
-        commits = self._root.glob("_commits/*.json")
-        return Commit(**json.loads(self._root.read_text(max(commits)))) if commits else Commit()
+        # Versions count up without gaps, so a few probes find the last one however long the history is.
+        version, stride = self._known.version, 1
+        while stride:
+            if self._root.exists(_commit_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._known.version:
+            self._known = Commit(**json.loads(self._root.read_text(_commit_file(version))))
+        return self._known
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -67,13 +82,7 @@ class Store:
         commit = self.latest()
         if not commit.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = commit.folders if partitions is None else self._inside(commit.folders, partitions)
-        schema = StructType.fromJson(commit.schema)
-        if not folders:
-            return empty_table(self.spark, schema)
-        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **options).to(schema)
+        return self._load(commit.folders if partitions is None else self._inside(commit.folders, partitions))
 
     def replace(
         self, df: DataFrame, partitions: Iterable[Sequence] | None = None, tag: str | None = None
@@ -116,6 +125,16 @@ class Store:
         if touched:
             self.replace(combine(self.read(touched), changes), touched, tag)
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
+        before = self.latest()
+        spread = Counter(map(dirname, before.folders))
+        crowded = [folder for folder in before.folders if spread[dirname(folder)] > max_folders]
+        if crowded:
+            rows = self._load(crowded)
+            folders = set(before.folders).difference(crowded).union(self._write_folders(rows))
+            self._commit(before, rows.schema, folders, before.tag)
+
     def partitions_of(self, df: DataFrame) -> list[tuple]:
         """The partitions that these rows belong in."""
         return [tuple(row) for row in df.select(*self.partition_by).distinct().collect()]
@@ -125,9 +144,18 @@ class Store:
         current = set(self.latest().folders)
         return [f"{self.path}/{folder}" for folder in self._folders_of("*") if folder not in current]
 
+    def _load(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._known.schema)
+        if not folders:
+            return empty_table(self.spark, schema)
+        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **options).to(schema)
+
     def _commit(self, before: Commit, schema: StructType, folders: Iterable[str], tag: str | None) -> None:
         commit = Commit(before.version + 1, tag, schema.toNullable().jsonValue(), sorted(folders))
-        self._root.create_text(f"_commits/{commit.version:08d}.json", json.dumps(asdict(commit)))
+        self._root.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        self._known = commit
 
     def _write_folders(self, df: DataFrame) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"
@@ -156,3 +184,10 @@ class Store:
             for values in partitions
         )
         return [folder for folder in folders if folder.startswith(prefixes)]
+
+
+def save_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Make ``df`` the content of an unpartitioned store, and return it as read back."""
+    store = Store(df.sparkSession, path, file_format=file_format)
+    store.replace(df)
+    return store.read()

@@ -10,11 +10,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from statecourse.session import SHUFFLE_PARTITIONS, changed_settings
 from statecourse.sources.store import Store
 
 
 class LiveTable(ABC):
-    """A table that a stream keeps current. Starting again on the same folder resumes where it stopped."""
+    """A table that a stream keeps current. Starting again on the same folder resumes where it stopped.
+
+    Every batch commits each partition of the stream's state, so a job whose state cannot grow large sets
+    ``state_partitions`` lower than the session's shuffle partitions.
+    """
+
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -32,7 +39,11 @@ class LiveTable(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the feed at an interval such as ``"1 minute"``, or else only what has arrived by now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(feed).option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
+        writer = self.writer(feed).option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
+        # A stream takes its own copy of the settings as it starts.
+        settings = {SHUFFLE_PARTITIONS: self.state_partitions} if self.state_partitions else {}
+        with changed_settings(feed.sparkSession, settings):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process what has arrived by now, and return the table."""

@@ -40,6 +40,7 @@ class DistinctSamples(LiveStore):
     """
 
     partition_by = ("sample_date",)
+    max_folders_per_date = 50
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return with_date_parts(feed.select(*SAMPLE_COLUMNS), "sample_date")
@@ -49,6 +50,7 @@ class DistinctSamples(LiveStore):
         if self.store.exists():
             new = join_on(new, self.store.read(self.store.partitions_of(batch)), SAMPLE_COLUMNS, "left_anti")
         self.store.append(new)
+        self.store.compact(self.max_folders_per_date)
 
 
 class CurrentRevisions(LiveStore):

@@ -40,6 +40,7 @@ class HourlyActivity(LiveSummary):
 
     key = ("hour_start", "genotype")
     partition_by = ("week",)
+    state_partitions = 8
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         hours = summarise(
@@ -63,9 +64,9 @@ class SlidingSleepShare(LiveSummary):
     slide = timedelta(minutes=15)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        window = F.window(TIME, *(f"{span.total_seconds():.0f} seconds" for span in (self.length, self.slide)))
+        length, slide = (f"{span.total_seconds():.0f} seconds" for span in (self.length, self.slide))
         windows = summarise(
-            scored(feed).withColumn("window_start", window["start"]),
+            scored(feed).withColumn("window_start", F.window(TIME, length, slide)["start"]),
             self.key,
             n=F.count("*"),
             n_sleep=F.count_if(is_asleep()),
@@ -109,10 +110,11 @@ class StateShareCurves(LiveStore):
     """
 
     output_mode = "complete"
+    state_partitions = 8
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return count_by(with_date_parts(feed), ["day", "hour", "genotype", "state"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        curves = counts_across_days(batch)
-        self.store.replace(curves.select("hour", "state", "genotype", "n_days", "mean_proportion", "sd", "sem"))
+        columns = ["hour", "state", "genotype", "n_days", "mean_proportion", "sd", "sem"]
+        self.store.replace(counts_across_days(batch).select(columns))

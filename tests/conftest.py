@@ -1,7 +1,6 @@
 """The Spark session and data folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
@@ -24,24 +23,6 @@ def spark():
     return session
 
 
-@pytest.fixture
-def configured(spark):
-    """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def change(settings):
-        before = {key: spark.conf.get(key) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return change
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

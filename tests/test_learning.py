@@ -47,7 +47,8 @@ def test_few_fish_get_their_exact_neighbours(spark, awkward_dir, profiles):
 
 def test_fewer_fish_than_neighbours_with_ties(spark):
     found = nearest_profiles(profile_table(spark, [[0.0], [0.0], [0.0]]))
-    assert [(int(a), place, int(b)) for a, place, b, _ in tuples(found)][:4] == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2)]
+    links = [(int(fish), place, int(neighbour)) for fish, place, neighbour, _ in tuples(found)]
+    assert links[:4] == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2)]
     assert nearest_profiles(profile_table(spark, [[0.5]])).count() == 0
 
 
@@ -100,11 +101,11 @@ def test_one_cluster_for_each_of_few_distinct_profiles(spark):
 def test_state_calls_beat_a_threshold_and_ignore_held_out_states(medium, tmp_path):
     result = classify_states(medium, str(tmp_path / "a"), str(tmp_path / "a/model"))
     rows = result.predictions.drop("state").join(medium, "row_id").toPandas()
-    judged = rows[rows.held_out & rows.state.isin(["sleep", "wake"])]
-    assert result.report.first().accuracy == pytest.approx((judged.predicted_state == judged.state).mean())
-    judged = judged.dropna(subset=["dist_6s"])
-    by_threshold = ((judged.dist_6s < 1) == (judged.state == "sleep")).mean()
-    assert (judged.predicted_state == judged.state).mean() > by_threshold + 0.01
+    tested = rows[rows.held_out & rows.state.isin(["sleep", "wake"])]
+    assert result.report.first().accuracy == pytest.approx((tested.predicted_state == tested.state).mean())
+    tested = tested.dropna(subset=["dist_6s"])
+    by_threshold = ((tested.dist_6s < 1) == (tested.state == "sleep")).mean()
+    assert (tested.predicted_state == tested.state).mean() > by_threshold + 0.01
 
     altered = medium.withColumn("state", F.when(every_fifth_track(), "sleep").otherwise(F.col("state")))
     again = classify_states(altered, str(tmp_path / "b"), str(tmp_path / "b/model"))
@@ -147,12 +148,21 @@ def test_classifiers_cope_with_a_single_class(spark, tmp_path):
     samples = table(spark, [sample(track_id=track, unique_track_id=str(track)) for track in (1, 2, 5)])
     states = classify_states(samples, str(tmp_path / "a"), str(tmp_path / "model")).predictions
     assert states.first().predicted_state == "wake"
-    assert tuples(classify_genotypes(samples, str(tmp_path / "b")).predictions) == [("5", "WT", "WT", 1.0)]
+    genotypes = classify_genotypes(samples, str(tmp_path / "b")).predictions
+    assert tuples(genotypes) == [("5", "WT", "WT", pytest.approx(3 / 5, abs=1e-3))]
+
+
+def test_with_nothing_to_learn_from_every_class_is_equally_likely(spark, tmp_path):
+    samples = table(spark, [sample(state=None, genotype=None)])
+    states = classify_states(samples, str(tmp_path / "a"), str(tmp_path / "model")).predictions
+    assert states.first().sleep_probability == pytest.approx(1 / 2)
+    genotypes = classify_genotypes(samples, str(tmp_path / "b")).predictions
+    assert genotypes.first().confidence == pytest.approx(1 / 3)
 
 
 def test_forecasts_beat_repeating_the_last_hour(spark, medium_dir):
     rows = models.sleep_share_forecast(spark, medium_dir).toPandas()
-    errors = [np.sqrt(((rows[guess] - rows.actual_share) ** 2).mean()) for guess in ("predicted_share", "previous_share")]
+    errors = [np.linalg.norm(guess - rows.actual_share) for guess in (rows.predicted_share, rows.previous_share)]
     assert rows.predicted_share.between(0, 1).all()
     assert errors[0] < 0.9 * errors[1]
 

@@ -16,6 +16,7 @@ from statecourse.operators.rolling import with_trailing_mean
 from statecourse.operators.sampling import sample_per_group
 from statecourse.operators.scores import with_standard_scores
 from statecourse.plans import activity, timecourses
+from statecourse.session import changed_settings
 from tests.builders import sample, table, tuples
 from tests.compare import assert_same_rows, run_sql
 
@@ -147,7 +148,7 @@ def test_exact_quantiles_at_any_probability(awkward):
     assert_same_rows(exact_quantiles(awkward, "dist_6s", ["state"], wanted), expected)
 
 
-def test_a_python_statistic_is_folded_over_batches(spark, configured):
+def test_a_python_statistic_is_folded_over_batches(spark):
     values = spark.range(5000, numPartitions=3).selectExpr(
         "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 9007199254740993 ELSE 1 END AS k", "nullif(id, 7) * 1D AS x"
     )
@@ -158,7 +159,7 @@ def test_a_python_statistic_is_folded_over_batches(spark, configured):
         merge=lambda parts: {"n": parts.n.sum(), "top": sorted(np.concatenate(parts.top), reverse=True)[:2]},
         schema="n bigint, top array<double>",
     )
-    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         found = tuples(folded)
     assert found == [(None, 1000, [4995, 4990]), (1, 2999, [4999, 4998]), (9007199254740993, 1000, [4996, 4991])]
 

@@ -107,6 +107,16 @@ def test_a_failed_write_changes_nothing(spark, store):
     assert [row[0] for row in tuples(store.read())] == [1, 2, 3, 6]
 
 
+def test_compaction_gathers_only_crowded_partitions(spark, store):
+    for x in range(10, 15):
+        store.append(table(spark, [(x, None)], DATED), tag=str(x))
+    rows, quiet = tuples(store.read()), store.read([(DAY_1,)]).inputFiles()
+    store.compact(max_folders=3)
+    reopened = Store(spark, store.path, ["d"])
+    assert (reopened.latest().version, reopened.latest().tag, len(reopened.latest().folders)) == (7, "14", 3)
+    assert (tuples(reopened.read()), reopened.read([(DAY_1,)]).inputFiles()) == (rows, quiet)
+
+
 def test_merge_sees_only_the_touched_partitions(spark, store):
     def add_up(old, new):
         assert tuples(old) == [(2, DAY_2)]

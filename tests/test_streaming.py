@@ -1,5 +1,6 @@
 """Streams must end where the batch computation does, whatever the batches, order and stops."""
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -16,6 +17,8 @@ from tests.builders import revision, sample, tuples, write_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.failures import stopped_at_commit
 
+A_YEAR_AGO = datetime.now().timestamp() - 365 * 86_400
+
 JOBS = {
     HourlyActivity: streams.STREAM_HOURLY_ACTIVITY_SQL,
     StateShareCurves: streams.STREAM_STATE_SHARE_ACROSS_DAYS_SQL,
@@ -40,7 +43,7 @@ def test_interleaved_batches_with_two_stops(spark, awkward_dir, tmp_path, job):
     shutil.copy(first, landing)
     catch_up()
     for path in later:
-        shutil.copy(path, landing)
+        os.utime(shutil.copy(path, landing), (A_YEAR_AGO, A_YEAR_AGO))
     for committed in (False, True):
         with stopped_at_commit("table", committed):
             catch_up()
