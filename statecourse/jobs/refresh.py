@@ -1,9 +1,9 @@
 """Stored hourly state counts, corrected batch by batch instead of recounted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from statecourse.functions.times import WEEK, slot_of, slot_start
+from statecourse.functions.times import WEEK, slot_of
 from statecourse.operators.joins import attach, join_on
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.shares import with_share_of_group
@@ -36,31 +36,31 @@ class StateCounts:
 
     def apply(self, samples: DataFrame, revisions: DataFrame) -> None:
         """Apply one batch of revisions to the ``samples`` first counted. Repeats change nothing."""
-        self._apply(_named_by(revisions, samples), revisions)
+        period = _within(TIME, summarise(revisions, **_spans(TIME)).first())
+        self._apply(_named_by(revisions, samples.where(period)), revisions, period)
 
     def apply_by_week(self, samples: DataFrame, revisions: DataFrame) -> None:
         """Work through a backlog, one batch for each week of receipt. The samples are scanned once."""
         originals = materialise(_named_by(revisions, samples))
-        weeks = revisions.select(slot_of("received_at", WEEK)).distinct().collect()
-        for (week,) in sorted(weeks):
-            start, end = slot_start(F.lit(week), WEEK), slot_start(F.lit(week + 1), WEEK)
-            received = F.col("received_at")
-            self._apply(originals, revisions.where((received >= start) & (received < end)))
+        weeks = summarise(revisions, [slot_of("received_at", WEEK)], **_spans("received_at", TIME))
+        for week in sorted(weeks.collect()):
+            self._apply(originals, revisions.where(_within("received_at", week)), _within(TIME, week))
 
     def read(self) -> DataFrame:
         """The current counts. A state whose count has fallen to zero has no row."""
         return self.counts.read()
 
-    def _apply(self, originals: DataFrame, batch: DataFrame) -> None:
+    def _apply(self, originals: DataFrame, batch: DataFrame, period: Column) -> None:
+        """Apply a batch whose samples all lie in ``period``; nothing outside it is looked at."""
         step = self.counts.latest().version + 1
-        self.ledger.replace(self._news(batch, step).withColumn("step", F.lit(step)), [(step,)])
+        self.ledger.replace(self._news(batch, period, step).withColumn("step", F.lit(step)), [(step,)])
         news = self.ledger.read([(step,)])
 
         def counted(version: str, sign: int) -> DataFrame:
             labels = [f"{version}.{label}" for label in _LABELS]
             return news.where(f"NOT {version}.retracted").select(TIME, *labels, F.lit(sign).alias("n"))
 
-        replaced = join_on(originals, news.where("previous IS NULL"), SAMPLE_KEY, "left_semi")
+        replaced = join_on(originals.where(period), news.where("previous IS NULL"), SAMPLE_KEY, "left_semi")
         changes = (
             replaced.select(TIME, *_LABELS, (-F.col("n")).alias("n"))
             .unionByName(counted("previous", -1))
@@ -70,14 +70,14 @@ class StateCounts:
         both = self.read().select(columns).unionByName(with_date_parts(changes).select(columns))
         self._write_counts(summarise(both, [*_CELL, "state"], n=F.sum("n")).where("n != 0"))
 
-    def _news(self, batch: DataFrame, step: int) -> DataFrame:
+    def _news(self, batch: DataFrame, period: Column, step: int) -> DataFrame:
         """The samples whose winner the batch changes, with the ``latest`` and any ``previous`` winner."""
         version = F.struct("received_at", "revision_id", "retracted", *_LABELS).alias("latest")
-        candidates = where_known(batch, *SAMPLE_KEY).select(*SAMPLE_KEY, version, F.lit(step).alias("step"))
+        candidates = where_known(batch, *SAMPLE_KEY).select(*SAMPLE_KEY, version, F.lit(False).alias("counted"))
         if self.ledger.exists():
-            earlier = self.ledger.read().where(F.col("step") < step)
-            candidates = candidates.unionByName(earlier.drop("previous"))
-        previous = F.max(F.when(F.col("step") < step, F.col("latest")))
+            earlier = self.ledger.read((finished,) for finished in range(step)).where(period)
+            candidates = candidates.union(earlier.select(*SAMPLE_KEY, "latest", F.lit(True)))
+        previous = F.max(F.when(F.col("counted"), F.col("latest")))
         winners = summarise(candidates, SAMPLE_KEY, previous=previous, latest=F.max("latest"))
         return winners.where("latest.revision_id IS DISTINCT FROM previous.revision_id")
 
@@ -85,6 +85,15 @@ class StateCounts:
         self.counts.replace(with_share_of_group(counts, _CELL))
 
 
+def _spans(*times: str) -> dict[str, Column]:
+    """Aggregates for the first and last value of each time column, as text that no zone can shift."""
+    return {time: F.array(F.min(time), F.max(time)).cast("array<string>") for time in times}
+
+
+def _within(time: str, spans: Row) -> Column:
+    return F.col(time).between(*(F.lit(end).cast("timestamp_ntz") for end in spans[time]))
+
+
 def _named_by(revisions: DataFrame, samples: DataFrame) -> DataFrame:
     """How many rows of each label the samples have under every key that a revision names."""
     keys = where_known(revisions, *SAMPLE_KEY).select(*SAMPLE_KEY).distinct()

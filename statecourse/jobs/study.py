@@ -54,6 +54,7 @@ def run_study(
     missing = [name for name, store in stores.items() if store.latest().tag != source]
     # The tables are small and their last stages narrow, so writing a few at once keeps the cores busy.
     with cached(extract.subset.read()) as subset, ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
+        log.info("%d tables are to be made from %d samples", len(missing), subset.count())
 
         def write(name: str) -> None:
             stores[name].replace(CHART_TABLES[name](subset), tag=source)

@@ -41,7 +41,8 @@ def nearest_links(
     own, other = np.repeat(np.arange(len(points)), closest.shape[1]), closest.ravel()
     distinct = ids[own] != other_ids[other]
     own, other = own[distinct], other[distinct]
-    distance = np.sqrt(((points[own] - others[other]) ** 2).sum(axis=1))
+    # Dropping the last digits lets distances tie that differ only by the order of their terms.
+    distance = np.sqrt(((points[own] - others[other]) ** 2).sum(axis=1)).round(12)
     return {FISH: ids[own], "neighbour_id": other_ids[other], "distance": distance}
 
 
@@ -117,7 +118,7 @@ def nearest_profiles(
         links = _search_blocks(_sorted_blocks(profiles, _codes(points, attempt), n_fish, block_size), k)
         best = materialise(_best(links if best is None else links.unionByName(best.drop("place")), k))
         answers = best.where(F.col(FISH).isin(list(reach))).collect()
-        found = np.mean([row.distance <= reach[row[FISH]] + 1e-12 for row in answers])
+        found = np.mean([row.distance <= reach[row[FISH]] for row in answers])
         if found >= recall:
             break
     log.log(logging.INFO if found >= recall else logging.WARNING, "found %.3f of the true neighbours", found)

@@ -3,21 +3,17 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from statecourse.functions.columns import quoted
+from statecourse.operators.skew import hot_keys, row_hash
 from statecourse.session import shuffle_partitions
 from statecourse.sources.scratch import materialise
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A key with this many rows is salted. Only the largest few can hold a share that matters.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1000
-
-_SAMPLED_ROWS_OF_HOT_KEY = 50
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -52,30 +48,16 @@ def measured_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
-def row_hash(df: DataFrame) -> Column:
-    """A number to scatter rows by. Unlike a random one, it is the same when a lost task is run again."""
-    return F.xxhash64("row_id") if "row_id" in df.columns else F.xxhash64(*map(quoted, df.columns))
-
-
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that a sample shows to be hot."""
-    sample = rows.select(key_hash.alias("hash")).sample(_SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS, seed=0)
-    hot = sample.groupBy("hash").count().where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY)
-    return [row["hash"] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_on`` for two large tables, when one key may hold a large share of the ``rows``.
 
     The rows of a hot key are spread over all shuffle partitions, and its lookup rows are repeated for
-    each. Other keys are joined as usual. The hot keys come from a sample, which is taken now; it decides
-    only where the work is done, never the result.
+    each. Other keys are joined as usual.
     """
-    key_hash = F.xxhash64(*(F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = _hot_hashes(rows, key_hash)
-    if not hot_hashes:
+    is_hot = hot_keys(rows, keys)
+    if is_hot is None:
         return join_on(rows, lookup.hint("merge"), keys, how)
-    salts = F.when(key_hash.isin(hot_hashes), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(row_hash(rows), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,8 @@ A window sorts each of its partitions in a single task. Here the sort key is fir
 about equal size, at values taken from a bounded sample. A window then works inside each range, and
 the rows of the earlier ranges are added as an offset. The sample only balances the work: any cuts give
 the same result. A row's range depends on nothing but its key, so retried tasks agree with first runs.
+
+The input is read several times, so ``materialise`` one that is costly or not deterministic.
 """
 
 import json
@@ -15,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statecourse.functions.columns import ColumnOrName, as_column
-from statecourse.operators.joins import join_on, row_hash
+from statecourse.operators.joins import join_on
+from statecourse.operators.skew import row_hash
 from statecourse.session import shuffle_partitions
 
 RANGE = "_range"

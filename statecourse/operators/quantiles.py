@@ -33,24 +33,27 @@ def _with_cumulative_counts(counts: DataFrame, by: Sequence[str], order: str) ->
     return counts.withColumns({"_before": before, "n": F.sum("_rows").over(group)})
 
 
-def _interpolate(
-    placed: DataFrame, value: str, by: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
+def _interpolated(value: str, quantiles: Mapping[str, float]) -> dict[str, Column]:
     def quantile(p: float) -> Column:
         position = _position(p)
         low = F.min(F.when(_covers(F.floor(position)), F.col(value)))
         high = F.min(F.when(_covers(F.ceil(position)), F.col(value)))
         return low + (position - F.floor(position)) * (high - low)
 
-    return summarise(placed, [*by, "n"], **{name: quantile(p) for name, p in quantiles.items()})
+    return {name: quantile(p) for name, p in quantiles.items()}
 
 
 def quantiles_of_counts(
-    counts: DataFrame, value: str, weight: str, by: Sequence[str], quantiles: Mapping[str, float]
+    counts: DataFrame,
+    value: str,
+    weight: str,
+    by: Sequence[str],
+    quantiles: Mapping[str, float],
+    **aggregates: Column,
 ) -> DataFrame:
-    """Like ``exact_quantiles``, from a frequency table that has few distinct values in each group."""
-    placed = _with_cumulative_counts(counts.select(*by, value, F.col(weight).alias("_rows")), by, value)
-    return _interpolate(placed, value, by, quantiles)
+    """``exact_quantiles`` and any other aggregates, from a frequency table with few values per group."""
+    placed = _with_cumulative_counts(counts.withColumn("_rows", F.col(weight)), by, value)
+    return summarise(placed, [*by, "n"], **_interpolated(value, quantiles), **aggregates)
 
 
 def exact_quantiles(
@@ -70,7 +73,7 @@ def exact_quantiles(
     counts = count_by(candidates, [*cell, "n", "_before", value], "_rows")
     earlier_in_cell = F.sum("_rows").over(Window.partitionBy(*cell).orderBy(value)) - F.col("_rows")
     placed = counts.withColumn("_before", F.col("_before") + earlier_in_cell)
-    return _interpolate(placed, value, by, quantiles)
+    return summarise(placed, [*by, "n"], **_interpolated(value, quantiles))
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from statecourse.functions.times import MICROSECOND, slot_of
 from statecourse.operators.joins import salted_join
 from statecourse.operators.rows import where_known
+from statecourse.operators.skew import hot_keys
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, TIME
 
+_RESULTS = ("n_known", "mean_dist")
+
 
 def with_trailing_mean(
     samples: DataFrame, by: Sequence[str], span: timedelta, time: str = TIME, value: str = DISTANCE
@@ -24,17 +27,24 @@ def with_trailing_mean(
     and as nothing is subtracted, a huge value cannot disturb the spans that lie after it.
     """
     rows = where_known(samples, *by, time)
+    instant = [time, *by]
+    if hot_keys(rows, instant) is None:
+        singles = rows.withColumns({"_count": F.col(value).isNotNull().cast("int"), "_sum": F.col(value)})
+        return _over_spans(singles, by, span, time).select(*rows.columns, *_RESULTS)
+    # Very many rows share one instant, so only the instants' totals go through the window.
+    totals = summarise(rows, instant, _count=F.count(value), _sum=F.sum(value))
+    return salted_join(rows, _over_spans(totals, by, span, time).select(*instant, *_RESULTS), instant)
+
+
+def _over_spans(totals: DataFrame, by: Sequence[str], span: timedelta, time: str) -> DataFrame:
     width = span // MICROSECOND
-    moments = summarise(rows, [*by, time], _count=F.count(value), _sum=F.sum(value))
-    placed = moments.select(
+    placed = totals.select(
         "*", slot_of(time, MICROSECOND).alias("_micros"), F.expr("explode(array(0, 1)) AS _carried")
     ).selectExpr("*", f"_micros div {width} + _carried AS _block", f"_micros % {width} AS _offset")
 
     block = Window.partitionBy("_block", *by)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    # At equal offsets the own row sorts first, which leaves out the value exactly one span earlier.
-    forwards = block.orderBy("_offset", "_carried").rowsBetween(*so_far)
-    backwards = block.orderBy(F.desc("_offset"), "_carried").rowsBetween(*so_far)
+    # At equal offsets the own rows sort first, which leaves out the values exactly one span earlier.
+    forwards, backwards = block.orderBy("_offset", "_carried"), block.orderBy(F.desc("_offset"), "_carried")
     own = F.col("_carried") == 0
 
     def over_span(column: str) -> Column:
@@ -43,5 +53,4 @@ def with_trailing_mean(
         return F.zeroifnull(start_of_this) + F.zeroifnull(end_of_previous)
 
     spans = placed.withColumns({"n_known": over_span("_count"), "_total": over_span("_sum")}).where(own)
-    means = spans.select(*by, time, "n_known", F.try_divide("_total", "n_known").alias("mean_dist"))
-    return salted_join(rows, means, [time, *by])
+    return spans.withColumn("mean_dist", F.try_divide("_total", "n_known"))

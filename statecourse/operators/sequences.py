@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import HOUR, MICROSECOND, seconds_between, slot_of, whole_spans
-from statecourse.operators.joins import join_on
 from statecourse.operators.quantiles import quantiles_of_counts
 from statecourse.operators.rows import where_known
 from statecourse.operators.shares import with_share_of_group
+from statecourse.operators.skew import hot_keys
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import FISH, SAMPLE_KEY, SAMPLE_PERIOD, SAMPLE_SECONDS, STATES, TIME
 
@@ -31,8 +31,15 @@ def _across_blocks(at_edge: Column) -> Column:
 
 
 def _versions(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per sample and combination of labels. Identical copies collapse before the shuffle."""
-    return summarise(where_known(samples, *SAMPLE_KEY), [*SAMPLE_KEY, *labels], row_id=F.max("row_id"))
+    """The rows that can be placed in a sequence, with their labels.
+
+    The window that orders a block also skips repeated rows, but all copies of a sample meet in one task.
+    So if some sample has very many, equal copies are first collapsed by a partial aggregate.
+    """
+    rows = where_known(samples, *SAMPLE_KEY).select(*SAMPLE_KEY, *labels, "row_id")
+    if hot_keys(rows, SAMPLE_KEY) is None:
+        return rows
+    return summarise(rows, [*SAMPLE_KEY, *labels], row_id=F.max("row_id"))
 
 
 def _last_versions(blocked: DataFrame) -> DataFrame:
@@ -46,14 +53,15 @@ def recording_gaps(samples: DataFrame, period: timedelta = SAMPLE_PERIOD) -> Dat
 
     ``n_missed`` is how many samples should have come in between.
     """
-    times = where_known(samples, *SAMPLE_KEY).select(*SAMPLE_KEY).distinct()
-    linked = times.withColumn("_block", slot_of(TIME, BLOCK)).withColumns(
+    times = _versions(samples, []).withColumn("_block", slot_of(TIME, BLOCK))
+    linked = times.withColumns(
         {"gap_start": F.lag(TIME).over(_in_block()), "_last": F.lead(TIME).over(_in_block()).isNull()}
     )
     length = F.col(TIME) - F.col("gap_start")
     is_gap = length > F.lit(period)
     at_edge = F.col("gap_start").isNull() | F.col("_last")
-    previous_edge = F.lag(TIME).over(Window.partitionBy(FISH, _across_blocks(at_edge)).orderBy(TIME))
+    edges = Window.partitionBy(FISH, _across_blocks(at_edge)).orderBy(TIME, "gap_start")
+    previous_edge = F.lag(TIME).over(edges)
     stitched = linked.where(is_gap | at_edge).withColumn("gap_start", F.coalesce("gap_start", previous_edge))
     return stitched.where(is_gap).select(
         FISH,
@@ -129,17 +137,16 @@ def summarise_bouts(bouts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Bouts of k different lengths take k * k / 2 samples, so the table of lengths is always short.
     """
-    lengths = count_by(bouts, [*by, "seconds"], "n_bouts")
-    totals = summarise(
-        lengths,
+    figures = quantiles_of_counts(
+        count_by(bouts, [*by, "seconds"], "bouts"),
+        "seconds",
+        "bouts",
         by,
-        n_bouts=F.sum("n_bouts"),
-        mean_seconds=F.sum(F.col("seconds") * F.col("n_bouts")) / F.sum("n_bouts"),
+        {"median_seconds": 0.5},
+        mean_seconds=F.sum(F.col("seconds") * F.col("bouts")) / F.sum("bouts"),
         max_seconds=F.max("seconds"),
     )
-    medians = quantiles_of_counts(lengths, "seconds", "n_bouts", by, {"median_seconds": 0.5})
-    figures = ["n_bouts", "mean_seconds", "median_seconds", "max_seconds"]
-    return join_on(totals, medians, by).select(*by, *figures)
+    return figures.select(*by, F.col("n").alias("n_bouts"), "mean_seconds", "median_seconds", "max_seconds")
 
 
 def state_transitions(

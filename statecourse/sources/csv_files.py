@@ -41,7 +41,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a headed CSV file or folder, failing on a header or value that does not fit the schema.
 

@@ -139,6 +139,10 @@ class Store:
         """The partitions that these rows belong in."""
         return [tuple(row) for row in df.select(*self.partition_by).distinct().collect()]
 
+    def current_folders(self) -> list[str]:
+        """The folders of plain Parquet or CSV files that make up the table, for other tools to read."""
+        return [f"{self.path}/{folder}" for folder in self.latest().folders]
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no job is using the store."""
         current = set(self.latest().folders)

@@ -4,18 +4,19 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import clock_hours
-from statecourse.operators import bands, inspection, joins, ordering, rows, sketches, summaries
+from statecourse.operators import bands, inspection, joins, ordering, rows, sketches, skew, summaries
 from statecourse.operators.folds import fold_per_key
 from statecourse.operators.quantiles import exact_quantiles
 from statecourse.operators.rolling import with_trailing_mean
 from statecourse.operators.sampling import sample_per_group
 from statecourse.operators.scores import with_standard_scores
-from statecourse.plans import activity, timecourses
+from statecourse.plans import activity, tables, timecourses
 from statecourse.session import changed_settings
 from tests.builders import sample, table, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -50,6 +51,15 @@ def test_profile_reports_the_first_row_even_where_it_is_null(spark):
     ]
 
 
+def test_profile_of_the_working_table(spark, awkward_dir, awkward):
+    whole = awkward.toArrow().sort_by("row_id")
+    found = tables.table_profile(spark, awkward_dir).collect()
+    assert [(row.column_name, row.type_name) for row in found] == awkward.dtypes
+    for row, column in zip(found, whole.columns, strict=True):
+        assert (row.n_rows, row.n_null) == (len(column), column.null_count)
+        assert pa.scalar(row.first_value).cast(column.type) == column[0]
+
+
 def test_crosstab_keeps_a_label_seen_only_beside_a_null(spark):
     pairs = table(spark, [("a", "x"), ("a", "x"), ("b", None), (None, "")], "r string, c string")
     assert tuples(inspection.crosstab(pairs, "r", "c")) == [("a", "", 0), ("a", "x", 2), ("b", "", 0), ("b", "x", 0)]
@@ -76,7 +86,7 @@ def test_attach_gives_the_same_rows_salted_as_broadcast(awkward, monkeypatch, ho
     lookup = lookup.withColumn("track_id", F.col("track_id").cast("int"))
     broadcast = joins.attach(awkward, lookup, ["track_id"], how)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 300)
     assert_same_rows(joins.attach(awkward, lookup, ["track_id"], how), broadcast)
 
 

@@ -23,6 +23,7 @@ STEPS = st.lists(
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(steps=STEPS)
 @example(steps=[(6, "sleep"), (1, "wake"), (1, "sleep"), (6, "sleep"), (6, None), (6, None)])
+@example(steps=[(7200, "wake"), (0, "wake"), (0, "sleep"), (7200, "wake"), (6, "wake")])
 def test_against_a_plain_walk(spark, steps):
     seconds = accumulate((step for step, _ in steps), initial=-18)
     rows = [sample(second, state=state) for second, (_, state) in zip(seconds, steps, strict=False)]
