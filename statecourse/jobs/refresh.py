@@ -73,7 +73,8 @@ class StateCounts:
     def _news(self, batch: DataFrame, period: Column, step: int) -> DataFrame:
         """The samples whose winner the batch changes, with the ``latest`` and any ``previous`` winner."""
         version = F.struct("received_at", "revision_id", "retracted", *_LABELS).alias("latest")
-        candidates = where_known(batch, *SAMPLE_KEY).select(*SAMPLE_KEY, version, F.lit(False).alias("counted"))
+        named = where_known(batch, *SAMPLE_KEY)
+        candidates = named.select(*SAMPLE_KEY, version, F.lit(False).alias("counted"))
         if self.ledger.exists():
             earlier = self.ledger.read((finished,) for finished in range(step)).where(period)
             candidates = candidates.union(earlier.select(*SAMPLE_KEY, "latest", F.lit(True)))

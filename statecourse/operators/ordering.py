@@ -9,7 +9,6 @@ The input is read several times, so ``materialise`` one that is costly or not de
 """
 
 import json
-import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -33,34 +32,44 @@ _EXACT_TIMES = {
 }
 
 
-def with_ranges(df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, at_least: int = 1) -> DataFrame:
-    """Add ``RANGE``, a number that never falls as the keys rise (nulls first).
+def with_ranges(
+    df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, at_least: int = 32, isolate_cuts: bool = False
+) -> DataFrame:
+    """Add ``RANGE``, a number that never falls as the keys rise (nulls first), to a table of ``n_rows``.
 
-    An odd range holds the rows that equal a cut, and an even one those between two cuts. A value that
-    is common enough to overload a task is sure to become a cut, so it gets an odd range to itself.
+    With ``isolate_cuts`` an odd range holds the rows that equal a cut, and an even one those between two
+    cuts. A value that is common enough to overload a task is sure to become a cut.
     """
     keyed = df.withColumn("_key", F.struct(*(as_column(key).alias(f"k{i}") for i, key in enumerate(keys))))
-    cuts, n_cuts = _sample_cuts(keyed.select("_key"), n_rows, at_least)
-    keyed = keyed.withColumns({"_cuts": cuts, "_passed": F.lit(0)})
-    # A binary search with one projection per step, which keeps it inside whole-stage code generation.
-    for bit in reversed(range(n_cuts.bit_length())):
-        step = 1 << bit
-        advance = f"_passed + if(get(_cuts, _passed + {step - 1}) <= _key, {step}, 0)"
-        keyed = keyed.withColumn("_passed", F.expr(advance))
-    number = F.expr("2 * _passed - if(get(_cuts, _passed - 1) = _key, 1, 0)")
-    return keyed.withColumn(RANGE, number).drop("_key", "_cuts", "_passed")
+    cuts = _sample_cuts(keyed.select("_key"), n_rows, at_least)
+    array_type = f"array<{keyed.schema['_key'].dataType.simpleString()}>"
+    key, passed = F.col("_key"), F.col(RANGE)
+    # Bit operations spare the search the overflow checks of ANSI arithmetic, which would dominate it.
+    doubled = F.shiftleft(passed, 1)
 
+    def cut_at(some_cuts: list[str], place: Column) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(some_cuts)}]"), array_type, _EXACT_TIMES), place)
 
-def _sample_cuts(keys: DataFrame, rows: int, at_least: int) -> tuple[Column, int]:
-    """A constant, sorted array of about ``MAX_RANGES`` keys at most, and its length."""
-    wanted = max(at_least, 4 * shuffle_partitions(keys.sparkSession), math.ceil(rows / ROWS_PER_RANGE))
+    # A binary search with one projection per step, which keeps it inside whole-stage code generation.
+    # Each step carries only the cuts that it can reach, so a task receives every cut just once.
+    keyed = keyed.withColumn(RANGE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middle = cut_at(cuts[2**bit - 1 :: 2 ** (bit + 1)], passed)
+        keyed = keyed.withColumn(RANGE, doubled.bitwiseOR(F.when(middle <= key, 1).otherwise(0)))
+    if isolate_cuts:
+        on_cut = cut_at(["null", *cuts], passed) == key
+        keyed = keyed.withColumn(RANGE, F.when(on_cut, doubled - 1).otherwise(doubled))
+    return keyed.drop("_key")
+
+
+def _sample_cuts(keys: DataFrame, n_rows: int, at_least: int) -> list[str]:
+    """About ``MAX_RANGES`` keys at most, ascending. As JSON they become a literal in a single call."""
+    to_fill_tasks = min(4 * shuffle_partitions(keys.sparkSession), n_rows // _NOT_WORTH_CUTTING)
+    wanted = max(at_least, to_fill_tasks, n_rows // ROWS_PER_RANGE)
     sample_size = min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, sample_size / max(rows, 1)), seed=0)
+    sample = keys.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, i: (i + 1) % _SAMPLES_PER_RANGE == 0)
-    # As one JSON text the cuts become a literal in a single call, however many there are.
-    text, n_cuts = sample.agg(F.to_json(spaced, _EXACT_TIMES), F.size(spaced)).first()
-    array_type = f"array<{keys.schema['_key'].dataType.simpleString()}>"
-    return F.sort_array(F.from_json(F.lit(text), array_type, _EXACT_TIMES)), n_cuts
+    return sample.agg(F.transform(spaced, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
 
 
 def _add_offsets(
@@ -114,7 +123,7 @@ def with_position(
 
 def with_count_at_or_below(df: DataFrame, value: str, group_by: Sequence[str], name: str) -> DataFrame:
     """For each row, count the rows of its group whose non-null ``value`` is no greater than its own."""
-    ranged = with_ranges(df, [*group_by, value], df.count())
+    ranged = with_ranges(df, [*group_by, value], df.count(), isolate_cuts=True)
     # The rows on a cut all tie. They need no sorting, so they are scattered and counted by the offset.
     on_cut = F.col(RANGE) % 2 == 1
     scatter = F.when(on_cut, row_hash(df))
