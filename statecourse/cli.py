@@ -6,65 +6,97 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statecourse.jobs.archive import MonthlyArchive
 from statecourse.jobs.extract import MonthExtract, load_observations
 from statecourse.jobs.study import run_study
+from statecourse.jobs.validation import ExportValidation
+from statecourse.jobs.working_table import WorkingTable
+from statecourse.plans import inputs
 from statecourse.plans.catalogue import all_plans
 from statecourse.protocol import STUDY_MONTH
 from statecourse.session import build_session
 from statecourse.sources.csv_files import write_csv
+from statecourse.sources.tables import read_table
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a named analysis."""
     return all_plans()[args.plan].run(spark, args.data_dir)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cut one month out of raw exports, and show its genotype by experiment counts."""
     job = MonthExtract(spark, args.output_dir)
     job.run(args.exports_dir, args.month, args.year)
     return job.design.read()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load raw exports into a typed table."""
     return load_observations(spark, args.exports_dir, args.output_dir).table
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn raw exports into every chart table, and show the headline curves."""
     return run_study(spark, args.exports_dir, args.output_dir, args.month, resume=not args.start_over)
 
 
-def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--master", help="Spark master URL; by default as Spark is configured")
-    result.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
-    save = result.add_mutually_exclusive_group()
-    save.add_argument("--csv", metavar="FOLDER", help="save the whole result as CSV in a new folder instead")
-    save.add_argument("--parquet", metavar="FOLDER", help="the same, as Parquet")
-
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("exports_dir", help="folder of the rigs' CSV files")
-    folders.add_argument("output_dir", help="folder for the job's tables")
-    month = argparse.ArgumentParser(add_help=False)
-    month.add_argument("--month", type=int, choices=range(1, 13), default=STUDY_MONTH, metavar="1..12")
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Accept or quarantine every export line."""
+    return ExportValidation(spark, args.output_dir).run(read_table(spark, args.data_dir, "export_lines"))
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """File the archived samples by month."""
+    months = MonthlyArchive(spark, args.output_dir)
+    months.write_all(inputs.archive(spark, args.data_dir))
+    return months.inventory()
 
-    parser = argparse.ArgumentParser(prog="statecourse", description="Sleep and activity analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the named analyses")
 
-    run = commands.add_parser("run", parents=[result], help="run a named analysis")
-    run.add_argument("plan", choices=all_plans(), metavar="name", help="a name shown by 'list'")
-    run.add_argument("data_dir", help="folder of the study's Parquet tables")
-    run.set_defaults(action=_run)
+def _revise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the revisions into the stored working table, storing it first if need be."""
+    table = WorkingTable(spark, args.output_dir)
+    if not table.store.exists():
+        table.create(inputs.observations(spark, args.data_dir))
+    table.merge(read_table(spark, args.data_dir, "sample_revisions"))
+    return table.read()
 
-    extract = commands.add_parser("extract", parents=[folders, month, result], help="cut out one month")
-    extract.add_argument("--year", type=int, help="by default the month of every year is kept")
-    extract.set_defaults(action=_extract)
 
-    load = commands.add_parser("load", parents=[folders, result], help="load exports into a typed table")
-    load.set_defaults(action=_load)
+_COMMANDS = {
+    "run": (_run, "plan", "data_dir"),
+    "extract": (_extract, "exports_dir", "output_dir", "--month", "--year"),
+    "load": (_load, "exports_dir", "output_dir"),
+    "study": (_study, "exports_dir", "output_dir", "--month", "--start-over"),
+    "validate": (_validate, "data_dir", "output_dir"),
+    "archive": (_archive, "data_dir", "output_dir"),
+    "revise": (_revise, "data_dir", "output_dir"),
+}
 
-    study = commands.add_parser("study", parents=[folders, month, result], help="write every chart table")
-    study.add_argument("--start-over", action="store_true", help="ignore what an earlier run finished")
-    study.set_defaults(action=_study)
+_ARGUMENTS = {
+    "plan": {"choices": all_plans(), "metavar": "name", "help": "a name shown by 'list'"},
+    "data_dir": {"help": "folder of the study's Parquet tables"},
+    "exports_dir": {"help": "folder of the rigs' CSV files"},
+    "output_dir": {"help": "folder for the job's tables"},
+    "--month": {"type": int, "choices": range(1, 13), "default": STUDY_MONTH, "metavar": "1..12"},
+    "--year": {"type": int, "help": "by default the month of every year is kept"},
+    "--start-over": {"action": "store_true", "help": "ignore what an earlier run finished"},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="statecourse", description="Sleep and activity analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the named analyses.")
+    for name, (action, *arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        command.add_argument("--master", help="Spark master URL; by default as Spark is configured")
+        result = command.add_mutually_exclusive_group()
+        result.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
+        result.add_argument("--csv", metavar="FOLDER", help="save the whole result as CSV in a new folder")
+        result.add_argument("--parquet", metavar="FOLDER", help="the same, as Parquet")
     return parser
 
 

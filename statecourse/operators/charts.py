@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statecourse.functions.times import HOUR, floor_time, round_time
+from statecourse.functions.times import HOUR, nearest_slot, slot_of, slot_start
 from statecourse.operators.bands import Bands, with_band
 from statecourse.operators.ordering import with_position
 from statecourse.operators.rows import where_known, with_date_parts
@@ -30,21 +30,23 @@ def time_envelope(
     samples: DataFrame, width: timedelta = HOUR, time: str = TIME, value: str = DISTANCE
 ) -> DataFrame:
     """The count and range of the values drawn at each time once it is rounded to the nearest ``width``."""
-    return summarise(
+    slots = summarise(
         where_known(samples, time),
-        [round_time(time, width).alias("rounded_time")],
+        [nearest_slot(time, width).alias("_slot")],
         n=F.count("*"),
         min_dist=F.min(value),
         max_dist=F.max(value),
     )
+    return slots.select(slot_start("_slot", width).alias("rounded_time"), "*").drop("_slot")
 
 
 def time_buckets(samples: DataFrame, width: timedelta, time: str = TIME, value: str = DISTANCE) -> DataFrame:
     """The count and mean of each stretch from ``bucket_start`` up to, not including, ``bucket_end``."""
-    start = floor_time(time, width).alias("bucket_start")
-    buckets = apply_per_key(where_known(samples, time), [start], value, mean_distance)
-    end = (F.col("bucket_start") + F.lit(width)).alias("bucket_end")
-    return buckets.select("bucket_start", end, *buckets.columns[1:])
+    slot = slot_of(time, width).alias("_slot")
+    buckets = apply_per_key(where_known(samples, time), [slot], value, mean_distance)
+    start = slot_start("_slot", width)
+    end = start + F.lit(width)
+    return buckets.select(start.alias("bucket_start"), end.alias("bucket_end"), "*").drop("_slot")
 
 
 def hourly_activity(
@@ -90,8 +92,8 @@ def keep_extremes(
     extremes += [F.max_by(point, F.struct(measure, earliest_wins)) for measure in (time, value)]
     buckets = summarise(
         where_known(samples, time, value),
-        [floor_time(time, width).alias("bucket_start"), *series],
+        [slot_of(time, width).alias("_slot"), *series],
         _points=F.array_distinct(F.array(extremes)),
     )
-    points = buckets.select(*series, "bucket_start", F.inline("_points"))
+    points = buckets.select(*series, slot_start("_slot", width).alias("bucket_start"), F.inline("_points"))
     return points.select(row_order, *series, "bucket_start", time, value)

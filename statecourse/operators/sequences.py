@@ -159,7 +159,7 @@ def state_transitions(
     """
     period = F.lit(SAMPLE_PERIOD)
     # A sample early in a block also visits the block before, whose last sample it may follow.
-    blocks = F.sequence(slot_of(F.col(TIME) - period, BLOCK), "_home")
+    blocks = F.sequence(slot_of(TIME, BLOCK, SAMPLE_PERIOD), "_home")
     labels = [state, *(column for column in by if column not in SAMPLE_KEY)]
     versions = _versions(samples, labels).withColumn("_home", slot_of(TIME, BLOCK))
     order = _in_block("row_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statecourse.functions import stats
 from statecourse.functions.arithmetic import clamp
 from statecourse.functions.columns import ColumnOrName
-from statecourse.functions.times import MINUTE, WHOLE_DAY, floor_time, seconds_between
+from statecourse.functions.times import MINUTE, WHOLE_DAY, seconds_between, slot_of, slot_start
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import (
@@ -146,18 +146,18 @@ def sleep_latency(
     A night counts only if the fish was being recorded within ``grace`` of lights-off. Otherwise it may
     have fallen asleep unseen.
     """
-    dusk = floor_time(F.col(TIME) - F.lit(lights_off), WHOLE_DAY) + F.lit(lights_off)
-    since_dusk = F.col(TIME) - F.col("_dusk")
-    timed = where_known(samples, FISH, TIME).withColumn("_dusk", dusk)
-    nights = summarise(
-        timed.where(since_dusk < F.lit((lights_on - lights_off) % WHOLE_DAY)),
-        [FISH, "_dusk"],
-        _first_seen=F.min(TIME),
+    cycles = summarise(
+        where_known(samples, FISH, TIME),
+        [FISH, slot_of(TIME, WHOLE_DAY, lights_off).alias("_cycle")],
+        first_seen=F.min(TIME),
         first_sleep=F.min(F.when(is_asleep(), F.col(TIME))),
     )
-    return nights.where(F.col("_first_seen") < F.col("_dusk") + F.lit(grace)).select(
+    dusk = slot_start("_cycle", WHOLE_DAY) + F.lit(lights_off)
+    dawn = dusk + F.lit((lights_on - lights_off) % WHOLE_DAY)
+    that_night = F.when(F.col("first_sleep") < dawn, F.col("first_sleep"))
+    return cycles.where(F.col("first_seen") < dusk + F.lit(grace)).select(
         FISH,
-        F.to_date("_dusk").alias("night_date"),
-        "first_sleep",
-        seconds_between("_dusk", "first_sleep").alias("latency_seconds"),
+        F.to_date(dusk).alias("night_date"),
+        that_night.alias("first_sleep"),
+        seconds_between(dusk, that_night).alias("latency_seconds"),
     )
