@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.jobs.archive import MonthlyArchive
-from statecourse.jobs.extract import MonthExtract, load_observations
+from statecourse.jobs.extract import MonthExtract, import_samples, load_observations
 from statecourse.jobs.study import run_study
 from statecourse.jobs.validation import ExportValidation
 from statecourse.jobs.working_table import WorkingTable
@@ -24,6 +24,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_plans()[args.plan].run(spark, args.data_dir)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start a new data folder from a tidy CSV of samples."""
+    return import_samples(spark, args.csv_path, args.data_dir)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cut one month out of raw exports, and show its genotype by experiment counts."""
     job = MonthExtract(spark, args.output_dir)
@@ -64,6 +69,7 @@ def _revise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     "run": (_run, "plan", "data_dir"),
+    "import": (_import, "csv_path", "data_dir"),
     "extract": (_extract, "exports_dir", "output_dir", "--month", "--year"),
     "load": (_load, "exports_dir", "output_dir"),
     "study": (_study, "exports_dir", "output_dir", "--month", "--start-over"),
@@ -75,6 +81,7 @@ _COMMANDS = {
 _ARGUMENTS = {
     "plan": {"choices": all_plans(), "metavar": "name", "help": "a name shown by 'list'"},
     "data_dir": {"help": "folder of the study's Parquet tables"},
+    "csv_path": {"help": "a CSV file with a header, or a folder of them"},
     "exports_dir": {"help": "folder of the rigs' CSV files"},
     "output_dir": {"help": "folder for the job's tables"},
     "--month": {"type": int, "choices": range(1, 13), "default": STUDY_MONTH, "metavar": "1..12"},

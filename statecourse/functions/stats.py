@@ -62,10 +62,10 @@ def fraction(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 
 
-def varies(column: ColumnOrName) -> Column:
-    """Whether the values differ by more than floating-point rounding."""
-    low, high = F.min(column), F.max(column)
-    return high - low > F.greatest(F.abs(low), F.abs(high)) * _ROUNDING_NOISE
+def varies(column: ColumnOrName, scale: ColumnOrName | None = None) -> Column:
+    """Whether the values differ by more than rounding, of themselves or of a ``scale`` they came from."""
+    magnitude = F.max(F.abs(column if scale is None else scale))
+    return F.max(column) - F.min(column) > magnitude * _ROUNDING_NOISE
 
 
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:

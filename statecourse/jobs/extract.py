@@ -4,13 +4,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statecourse.operators.inspection import crosstab
-from statecourse.operators.rows import drop_columns, where_month, with_date_parts
-from statecourse.protocol import RAW_ONLY_COLUMNS, STUDY_MONTH
-from statecourse.sources.exports import export_samples, read_export_lines
+from statecourse.operators.ordering import with_file_order
+from statecourse.operators.rows import check_columns, drop_columns, where_month, with_date_parts
+from statecourse.protocol import NIGHT_BANDS, RAW_ONLY_COLUMNS, STUDY_MONTH
+from statecourse.sources.csv_files import read_csv_as_text
+from statecourse.sources.exports import EXPORT_FIELDS, export_samples, read_export_lines, typed_sample
 from statecourse.sources.scratch import cached
 from statecourse.sources.store import Store, save_table
+from statecourse.sources.tables import SAMPLE_COLUMNS, SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -53,3 +57,21 @@ def load_observations(spark: SparkSession, exports_dir: str, table_dir: str) ->
     report = LoadReport(table, table.count(), dict(table.dtypes))
     log.info("loaded %d rows into %s as %s", report.n_rows, table_dir, report.column_types)
     return report
+
+
+def import_samples(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Start a new data folder, which the named analyses can read, from a tidy CSV file or folder.
+
+    Columns are found by their header, in any order, under the exports' names or this library's. Those
+    that the file lacks are null. ``row_id`` follows the order of the file, and the night bands are those
+    of the protocol.
+    """
+    text = with_file_order(read_csv_as_text(spark, csv_path).drop("row_id"))
+    named = text.withColumnsRenamed(dict(zip(SAMPLE_COLUMNS, EXPORT_FIELDS, strict=True)))
+    check_columns(named, ["time"])
+    lacking = {field: F.lit(None).cast("string") for field in EXPORT_FIELDS if field not in named.columns}
+    typed = named.withColumns(lacking).select("row_id", typed_sample().alias("sample"))
+    typed.select("row_id", "sample.*").write.parquet(table_path(data_dir, "observations"))
+    bands = spark.createDataFrame(NIGHT_BANDS, SCHEMAS["night_bands"])
+    bands.coalesce(1).write.parquet(table_path(data_dir, "night_bands"))
+    return read_table(spark, data_dir, "observations")

@@ -19,6 +19,7 @@ from statecourse.sources.scratch import materialise
 
 SEED_SAMPLE = 2048
 
+_SAMPLING_TASKS = 64
 _STARTS = 40
 _MAX_ITERATIONS = 200
 _SETTLED = 1e-5
@@ -36,7 +37,8 @@ def _weighted_sample(profiles: DataFrame, size: int) -> tuple[np.ndarray, np.nda
     """Distinct profiles and the fish each stands for, by priority sampling (Duffield et al., 2007)."""
     uniform = (F.shiftrightunsigned(F.xxhash64("profile"), 11) + 1) / 2.0**53
     ranked = count_by(profiles, ["profile"]).withColumn("priority", F.col("n") / uniform)
-    rows = ranked.orderBy(F.desc("priority")).take(size + 1)
+    # Every task sends its own best rows, so the tasks are kept few.
+    rows = ranked.coalesce(_SAMPLING_TASKS).orderBy(F.desc("priority")).take(size + 1)
     threshold = rows.pop().priority if len(rows) > size else 0.0
     return np.array([row.profile for row in rows]), np.array([max(row.n, threshold) for row in rows])
 

@@ -110,7 +110,8 @@ def nearest_profiles(
     if n_fish <= block_size:
         return _best(_search_blocks(profiles.withColumns({"ordering": F.lit(0), "block": F.lit(0)}), k), k)
 
-    probes = profiles.orderBy(F.xxhash64(FISH)).take(_PROBES)
+    lot = F.shiftrightunsigned(F.xxhash64(FISH), 11) / 2.0**53
+    probes = profiles.where(lot < 2 * _PROBES / n_fish).orderBy(lot).take(_PROBES)
     ids, points = np.array([row[FISH] for row in probes], object), np.array([row.profile for row in probes])
     reach = _true_reach(profiles, ids, points, k)
     best = None

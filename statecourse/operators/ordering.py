@@ -15,10 +15,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statecourse.functions.columns import ColumnOrName, as_column
-from statecourse.operators.joins import join_on
+from statecourse.functions.columns import ColumnOrName, as_column, quoted
+from statecourse.operators.joins import attach, join_on
 from statecourse.operators.skew import row_hash
 from statecourse.session import shuffle_partitions
+from statecourse.sources.scratch import materialise
 
 RANGE = "_range"
 ROWS_PER_RANGE = 2_000_000
@@ -26,6 +27,8 @@ MAX_RANGES = 32_768
 
 _SAMPLES_PER_RANGE = 20
 _NOT_WORTH_CUTTING = 20_000
+# The low bits of monotonically_increasing_id count the rows of a task.
+_ROW_BITS = 33
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -132,6 +135,21 @@ def with_count_at_or_below(df: DataFrame, value: str, group_by: Sequence[str], n
     return _add_offsets(ranged, F.when(on_cut, 0).otherwise(in_range), offset, group_by, name)
 
 
+def with_file_order(scan: DataFrame, name: str = "row_id") -> DataFrame:
+    """Lead the rows of a file scan with a unique number that rises by file name and place in the file.
+
+    A task reads each of its file splits from start to end, so ranking the splits is enough and the rows
+    need no sorting. The numbers have gaps.
+    """
+    split = ["_file", "_start"]
+    rows = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _start")
+    ranks = with_position(materialise(rows.select(split).distinct()), split, name="_split")
+    in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    ranked = attach(rows.withColumn("_row", in_task), ranks, split)
+    number = F.shiftleft("_split", _ROW_BITS).bitwiseOR(F.col("_row"))
+    return ranked.select(number.alias(name), *map(quoted, scan.columns))
+
+
 def _ascending(order_by: Sequence[str]) -> list[Column]:
     return [as_column(key).asc_nulls_last() for key in order_by]
 

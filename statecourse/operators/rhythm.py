@@ -116,6 +116,6 @@ def synchrony_with_rig(samples: DataFrame, min_minutes: int = 10, group: str = "
         [group, FISH],
         n_minutes=F.count("*"),
         mean_companions=F.avg(F.col("_fish") - 1),
-        r=stats.correlation("_own", "_others"),
+        r=F.when(stats.varies("_others", scale="_sum"), stats.correlation("_own", "_others")),
     )
     return fish.where(F.col("n_minutes") >= min_minutes)

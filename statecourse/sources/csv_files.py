@@ -57,3 +57,8 @@ def read_csv(
     inferred = reader.csv(path, inferSchema=True).dtypes
     columns = ", ".join(f"{quoted(name)} {_STEADY_TYPES.get(kind, kind)}" for name, kind in inferred)
     return reader.schema(columns).csv(path)
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV with one record per line, leaving every column as text."""
+    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=False)

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from statecourse.sources import csv_files
 from statecourse.sources.folders import Folder
+from statecourse.sources.scratch import cached
 from statecourse.sources.tables import empty_table
 
 _WRITE = "write"
@@ -115,15 +116,16 @@ class Store:
     ) -> None:
         """Replace the partitions that ``changes`` touches with ``combine(their rows, changes)``.
 
-        No other partition is read or written. ``changes`` is read more than once, so cache it if it
-        is costly. A store that was never written counts as an empty table shaped like ``changes``.
+        No other partition is read or written. A store that was never written counts as an empty table
+        shaped like ``changes``.
         """
         if not self.exists():
             self.replace(combine(empty_table(self.spark, changes.schema), changes), tag=tag)
             return
-        touched = self.partitions_of(changes)
-        if touched:
-            self.replace(combine(self.read(touched), changes), touched, tag)
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            if touched:
+                self.replace(combine(self.read(touched), changes), touched, tag)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""

@@ -34,9 +34,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``. Declaring the schema saves a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

@@ -8,13 +8,12 @@ from statecourse.operators.episodes import episode_fragments, merge_episodes
 from statecourse.operators.rows import with_date_parts
 from statecourse.operators.sleep import is_asleep
 from statecourse.protocol import FISH, TIME
-from statecourse.sources.scratch import cached
-from statecourse.streaming.live_table import LiveStore
+from statecourse.streaming.live_table import LiveTotals
 
 _FISH_DATE = (FISH, "sample_date")
 
 
-class SleepEpisodes(LiveStore):
+class SleepEpisodes(LiveTotals):
     """Each fish's sleep, with awakenings of up to ``gap`` bridged. A late sample can join two episodes.
 
     Episodes are stored cut at midnight, so a batch rewrites only the dates of its own samples and no
@@ -27,16 +26,11 @@ class SleepEpisodes(LiveStore):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return with_date_parts(feed.where(is_asleep()).select(FISH, TIME), "sample_date")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Adding a batch twice would double its counts, so the commit records which batch it was.
-        if self.store.latest().tag == str(batch_id):
-            return
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return episode_fragments(batch, self.gap, _FISH_DATE)
 
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            return merge_episodes(old.unionByName(new), self.gap, _FISH_DATE)
-
-        with cached(episode_fragments(batch, self.gap, _FISH_DATE)) as fragments:
-            self.store.merge(fragments, combine, tag=str(batch_id))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_episodes(rows, self.gap, _FISH_DATE)
 
     def read(self) -> DataFrame:
         gap = F.lit(self.gap)

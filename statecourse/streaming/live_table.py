@@ -1,8 +1,9 @@
 """What all streaming jobs share: a folder with a checkpoint and a stored result.
 
-Rigs deliver samples days late, so no job sets a watermark and no row is dropped for being late. Small
-summaries keep their state in Spark's state store. Jobs whose state grows with the samples keep it in
-the stored table instead, split by date, and a batch reads only the dates that it touches.
+Rigs deliver samples days late, so no job sets a watermark and no row is dropped for being late. State
+can therefore never be evicted. Summaries that the calendar bounds keep theirs in Spark's state store.
+Jobs whose state grows with the study keep it in the stored table instead, and a batch reads only the
+partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -74,3 +75,21 @@ class LiveStore(LiveTable):
 
     def read(self) -> DataFrame:
         return self.store.read().drop(*self.partition_by)
+
+
+class LiveTotals(LiveStore):
+    """A live table that is its own state: each batch is reduced and then added to the stored rows."""
+
+    @abstractmethod
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What one batch adds, in the shape of the stored rows."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Add up stored and new rows that belong together."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Adding a batch twice would double its counts, so the commit records which batch it was.
+        tag = f"batch {batch_id}"
+        if self.store.latest().tag != tag:
+            self.store.merge(self.reduce(batch), lambda old, new: self.combine(old.unionByName(new)), tag)

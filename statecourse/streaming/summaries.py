@@ -5,116 +5,132 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statecourse.functions.times import HOUR, WEEK, floor_time
+from statecourse.functions.times import WEEK, floor_time, slot_of, slot_start
 from statecourse.operators.joins import join_on
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.shares import counts_across_days
 from statecourse.operators.sleep import is_asleep, scored
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import DISTANCE, SAMPLE_SECONDS, TIME
-from statecourse.sources.scratch import cached
-from statecourse.streaming.live_table import LiveStore
-
-
-class LiveSummary(LiveStore):
-    """A streaming aggregate whose changed rows replace the stored rows with the same ``key``."""
-
-    key: tuple[str, ...]
-    output_mode = "update"
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
-            return join_on(old, new, self.key, "left_anti").unionByName(new)
-
-        # The shuffle drops the batch's sort order; Spark 4.1 can fail to plan a cached table that has one.
-        with cached(batch.repartition(*self.key)) as changed:
-            self.store.merge(changed, upsert)
+from statecourse.streaming.live_table import LiveStore, LiveTotals
 
 
 def _by_week(summary: DataFrame, time: str) -> DataFrame:
     return summary.withColumn("week", F.to_date(floor_time(time, WEEK)))
 
 
-class HourlyActivity(LiveSummary):
-    """The count, mean and range of distances for each clock hour and genotype."""
+class HourlyActivity(LiveStore):
+    """The count, mean and range of distances for each clock hour and genotype.
+
+    The stream emits the hours that a batch changes, and they replace the stored ones.
+    """
 
-    key = ("hour_start", "genotype")
     partition_by = ("week",)
+    output_mode = "update"
     state_partitions = 8
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         hours = summarise(
-            where_known(feed, TIME).withColumn("hour_start", floor_time(TIME, HOUR)),
-            self.key,
+            feed,
+            [F.window(TIME, "1 hour"), "genotype"],
             n=F.count("*"),
             n_known=F.count(DISTANCE),
             mean_known=F.avg(DISTANCE),
             min_known=F.min(DISTANCE),
             max_known=F.max(DISTANCE),
         )
-        return _by_week(hours, "hour_start")
+        return _by_week(hours.selectExpr("window.start AS hour_start", "*").drop("window"), "hour_start")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
+            return join_on(old, new, ["hour_start", "genotype"], "left_anti").unionByName(new)
+
+        self.store.merge(batch, upsert)
+
+
+class StateShareCurves(LiveStore):
+    """The across-days sleep and wake curves.
+
+    The state is one count per day of the month, hour, genotype and state, however long the study runs,
+    so every batch rebuilds the curves from all of it.
+    """
+
+    output_mode = "complete"
+    state_partitions = 8
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return count_by(with_date_parts(feed), ["day", "hour", "genotype", "state"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        columns = ["hour", "state", "genotype", "n_days", "mean_proportion", "sd", "sem"]
+        self.store.replace(counts_across_days(batch).select(columns))
 
 
-class SlidingSleepShare(LiveSummary):
-    """Each experiment's share of sleep per genotype, in windows of ``length`` that start every ``slide``."""
+class SlidingSleepShare(LiveTotals):
+    """Each experiment's share of sleep per genotype, in overlapping windows that start every ``slide``.
+
+    Samples are counted once per slide. Only those counts are copied to the windows that cover them.
+    """
 
-    key = ("window_start", "experiment", "genotype")
     partition_by = ("week",)
-    length = HOUR
     slide = timedelta(minutes=15)
+    slides_per_window = 4
+    group = ("experiment", "genotype")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        length, slide = (f"{span.total_seconds():.0f} seconds" for span in (self.length, self.slide))
-        windows = summarise(
-            scored(feed).withColumn("window_start", F.window(TIME, length, slide)["start"]),
-            self.key,
-            n=F.count("*"),
-            n_sleep=F.count_if(is_asleep()),
-        )
-        return _by_week(windows.withColumn("sleep_share", F.col("n_sleep") / F.col("n")), "window_start")
+        slot = slot_of(TIME, self.slide).alias("slot")
+        return where_known(scored(feed), TIME).select(slot, *self.group, is_asleep().alias("asleep"))
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        slides = summarise(batch, ["slot", *self.group], n=F.count("*"), n_sleep=F.count_if("asleep"))
+        covering = F.sequence(F.col("slot") - (self.slides_per_window - 1), "slot")
+        windows = slides.withColumn("slot", F.explode(covering))
+        started = windows.select(slot_start("slot", self.slide).alias("window_start"), "*").drop("slot")
+        return _by_week(started, "window_start")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return summarise(rows, ["week", "window_start", *self.group], n=F.sum("n"), n_sleep=F.sum("n_sleep"))
 
+    def read(self) -> DataFrame:
+        return super().read().withColumn("sleep_share", F.col("n_sleep") / F.col("n"))
 
-class TrackStatus(LiveSummary):
+
+class TrackStatus(LiveTotals):
     """Each track's latest sample by time, whenever it arrived, with its running totals."""
 
-    key = ("track_id",)
     partition_by = ("bucket",)
     buckets = 8
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        tracks = summarise(
-            where_known(feed, "track_id", TIME),
-            self.key,
-            _latest=F.max(F.struct(TIME, "row_id", "state", DISTANCE)),
-            recorded_seconds=F.count("*") * SAMPLE_SECONDS,
-            sleep_seconds=F.count_if(is_asleep()) * SAMPLE_SECONDS,
-            last_moved=F.max(F.when(F.col(DISTANCE) > 0, F.col(TIME))),
+        return where_known(feed, "track_id", TIME).select(
+            F.pmod(F.hash("track_id"), F.lit(self.buckets)).alias("bucket"),
+            "track_id",
+            F.struct(TIME, "row_id", "state", DISTANCE).alias("latest"),
+            F.lit(SAMPLE_SECONDS).alias("recorded_seconds"),
+            F.when(is_asleep(), SAMPLE_SECONDS).otherwise(0).alias("sleep_seconds"),
+            F.when(F.col(DISTANCE) > 0, F.col(TIME)).alias("last_moved"),
+        )
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return self.combine(batch)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return summarise(
+            rows,
+            ["track_id", "bucket"],
+            latest=F.max("latest"),
+            recorded_seconds=F.sum("recorded_seconds"),
+            sleep_seconds=F.sum("sleep_seconds"),
+            last_moved=F.max("last_moved"),
         )
-        return tracks.selectExpr(
+
+    def read(self) -> DataFrame:
+        return self.store.read().selectExpr(
             "track_id",
-            f"_latest.{TIME} AS last_time",
-            "_latest.state AS last_state",
-            f"_latest.{DISTANCE} AS last_dist",
+            f"latest.{TIME} AS last_time",
+            "latest.state AS last_state",
+            f"latest.{DISTANCE} AS last_dist",
             "recorded_seconds",
             "sleep_seconds",
             "last_moved",
-            f"pmod(hash(track_id), {self.buckets}) AS bucket",
         )
-
-
-class StateShareCurves(LiveStore):
-    """The across-days sleep and wake curves.
-
-    The state is one count per day of the month, hour, genotype and state, however long the study runs,
-    so every batch rebuilds the curves from all of it.
-    """
-
-    output_mode = "complete"
-    state_partitions = 8
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return count_by(with_date_parts(feed), ["day", "hour", "genotype", "state"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ["hour", "state", "genotype", "n_days", "mean_proportion", "sd", "sem"]
-        self.store.replace(counts_across_days(batch).select(columns))

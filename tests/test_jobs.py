@@ -8,11 +8,13 @@ import pytest
 from statecourse.cli import main
 from statecourse.jobs.archive import MonthlyArchive
 from statecourse.jobs.cohort_report import write_cohort_report
-from statecourse.jobs.extract import MonthExtract, load_observations
+from statecourse.jobs.extract import MonthExtract, import_samples, load_observations
 from statecourse.jobs.refresh import StateCounts
 from statecourse.jobs.study import CHART_TABLES, run_study
 from statecourse.jobs.validation import ExportValidation
 from statecourse.jobs.working_table import WorkingTable
+from statecourse.plans import timecourses
+from statecourse.session import changed_settings
 from statecourse.sources.csv_files import read_csv
 from statecourse.sources.exports import EXPORT_FIELDS
 from statecourse.sources.store import Store
@@ -50,6 +52,19 @@ def test_a_load_reports_its_size_and_types(spark, exports_dir, tmp_path):
     assert (report.column_types["sample_time"], report.column_types["minute"]) == ("timestamp_ntz", "int")
 
 
+def test_an_import_finds_columns_by_name_and_keeps_the_order_of_the_files(spark, tmp_path):
+    folder, data_dir = tmp_path / "csv", str(tmp_path / "data")
+    folder.mkdir()
+    for name, tracks in {"a.csv": range(30), "b.csv": range(30, 500)}.items():
+        records = [f'"WT",{track},"2024/08/11 01:00:00",NA,x' for track in tracks]
+        (folder / name).write_text("\n".join(['"genotype","trackID","time","dist_6s",note', *records]))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1}):
+        rows = tuples(import_samples(spark, str(folder), data_dir))
+    assert [row[2] for row in rows] == list(range(500)) and len({row[0] for row in rows}) == 500
+    assert rows[0][1:] == (datetime(2024, 8, 11, 1), 0, None, "WT", None, None, None, None)
+    assert tuples(timecourses.hourly_activity_by_cohort(spark, data_dir)) == [(11, 1, "WT", 500, None, None, "night")]
+
+
 def test_a_stopped_study_finishes_only_what_is_missing(spark, exports_dir, tmp_path):
     def versions():
         return {Store(spark, f"{tmp_path}/{name}").latest().version for name in ["subset", *CHART_TABLES]}

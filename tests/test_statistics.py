@@ -12,7 +12,7 @@ from statecourse.models.clipping import clip_spikes
 from statecourse.models.mixture import fit_log_mixture
 from statecourse.models.odds import fit_logistic
 from statecourse.models.variance import variance_components
-from statecourse.operators.rhythm import fit_daily_rhythm
+from statecourse.operators.rhythm import fit_daily_rhythm, synchrony_with_rig
 from statecourse.operators.sleep import welch_contrast
 from statecourse.plans import activity, models, sleep
 from tests.builders import sample, table, tuples
@@ -86,6 +86,12 @@ def test_flat_and_midnight_rhythms(spark):
     assert tuples(fit_daily_rhythm(table(spark, rows)).select(FISH, "peak_hour")) == [("a", 0.0), ("flat", None)]
 
 
+def test_a_fish_beside_a_constant_one_has_no_synchrony(spark):
+    rows = [sample(60 * minute, dist_6s=7.3**minute) for minute in range(10)]
+    rows += [sample(60 * minute, dist_6s=0.1, unique_track_id="b") for minute in range(10)]
+    assert tuples(synchrony_with_rig(table(spark, rows))) == [("run1", fish, 10, 1.0, None) for fish in "ab"]
+
+
 def clipped_plainly(values):
     n, rounds = len(values), 0
     while values.nunique() > 1 and (far := (values - values.mean()).abs() > 5 * values.std()).any():
