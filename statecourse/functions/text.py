@@ -1,4 +1,6 @@
-"""Text to numbers, and columns to text keys."""
+"""Text to numbers and tidy labels, and columns to text keys."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,15 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def tidy_label(text: ColumnOrName, known: Sequence[str]) -> Column:
+    """A trimmed label, in its ``known`` spelling if only the case differs; null if blank."""
+    trimmed = F.trim(text)
+    label = F.when(trimmed == "", None)
+    for spelling in known:
+        label = label.when(F.lower(trimmed) == spelling.lower(), spelling)
+    return label.otherwise(trimmed)
+
+
 def composite_key(*parts: ColumnOrName, separator: str = "_") -> Column:
     """Paste columns into one label, with ``NA`` for a missing part.
 

@@ -11,11 +11,9 @@ from statecourse.functions.times import slot_of
 from statecourse.operators.rows import where_known
 from statecourse.operators.sleep import is_asleep
 from statecourse.operators.summaries import count_by, summarise
-from statecourse.protocol import DISTANCE, FISH, PHASES, SAMPLE_PERIOD, TIME, WAKE
+from statecourse.protocol import DISTANCE, FISH, GENOTYPES, PHASES, SAMPLE_PERIOD, TIME, WAKE
 from statecourse.sources.scratch import materialise
 
-GENOTYPES = ("WT", "HET", "MUT")
-
 # Each trait is a ratio of two sums over short stretches of one fish's samples. Restlessness is how
 # mixed the stretches are for each sample of sleep, and drowsiness the same for each sample of wake:
 # they measure how short the bouts are, with no need to sort the samples.

@@ -28,10 +28,10 @@ def with_trailing_mean(
     """
     rows = where_known(samples, *by, time)
     instant = [time, *by]
-    if hot_keys(rows, instant) is None:
+    if hot_keys(rows.withColumn("_block", slot_of(time, span)), ["_block", *by]) is None:
         singles = rows.withColumns({"_count": F.col(value).isNotNull().cast("int"), "_sum": F.col(value)})
         return _over_spans(singles, by, span, time).select(*rows.columns, *_RESULTS)
-    # Very many rows share one instant, so only the instants' totals go through the window.
+    # Some block is crowded, so only one total per instant goes through the window.
     totals = summarise(rows, instant, _count=F.count(value), _sum=F.sum(value))
     return salted_join(rows, _over_spans(totals, by, span, time).select(*instant, *_RESULTS), instant)
 

@@ -1,6 +1,6 @@
 """Each fish's samples in time order: gaps, bouts and transitions.
 
-A long recording is never sorted in one task. It is cut into blocks of clock time that are worked on
+A long recording is never sorted in one task. It is cut into blocks of time that are worked on
 separately, and only what touches a block's edges, two rows per block, is put together per fish.
 """
 
@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import HOUR, MICROSECOND, seconds_between, slot_of, whole_spans
+from statecourse.operators.ordering import RANGE, with_ranges
 from statecourse.operators.quantiles import quantiles_of_counts
 from statecourse.operators.rows import where_known
 from statecourse.operators.shares import with_share_of_group
 from statecourse.operators.skew import hot_keys
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import FISH, SAMPLE_KEY, SAMPLE_PERIOD, SAMPLE_SECONDS, STATES, TIME
-
-BLOCK = HOUR
+from statecourse.sources.scratch import materialise
 
 
 def _in_block(*tie_breakers: str) -> WindowSpec:
@@ -30,16 +30,18 @@ def _across_blocks(at_edge: Column) -> Column:
     return F.when(~at_edge, F.col("_block"))
 
 
-def _versions(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The rows that can be placed in a sequence, with their labels.
+def _blocked(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The rows that can be placed in a sequence, with their labels and their ``_block``.
 
-    The window that orders a block also skips repeated rows, but all copies of a sample meet in one task.
-    So if some sample has very many, equal copies are first collapsed by a partial aggregate.
+    A block is normally a clock hour. If some fish crowds an hour with far more rows than a rig can log,
+    equal copies are collapsed by a partial aggregate and the blocks are cut to equal sizes instead.
     """
     rows = where_known(samples, *SAMPLE_KEY).select(*SAMPLE_KEY, *labels, "row_id")
-    if hot_keys(rows, SAMPLE_KEY) is None:
-        return rows
-    return summarise(rows, [*SAMPLE_KEY, *labels], row_id=F.max("row_id"))
+    by_clock = rows.withColumn("_block", slot_of(TIME, HOUR))
+    if hot_keys(by_clock, ["_block", FISH]) is None:
+        return by_clock
+    versions = materialise(summarise(rows, [*SAMPLE_KEY, *labels], row_id=F.max("row_id")))
+    return with_ranges(versions, [FISH, TIME], versions.count()).withColumnRenamed(RANGE, "_block")
 
 
 def _last_versions(blocked: DataFrame) -> DataFrame:
@@ -53,8 +55,7 @@ def recording_gaps(samples: DataFrame, period: timedelta = SAMPLE_PERIOD) -> Dat
 
     ``n_missed`` is how many samples should have come in between.
     """
-    times = _versions(samples, []).withColumn("_block", slot_of(TIME, BLOCK))
-    linked = times.withColumns(
+    linked = _blocked(samples, []).withColumns(
         {"gap_start": F.lag(TIME).over(_in_block()), "_last": F.lead(TIME).over(_in_block()).isNull()}
     )
     length = F.col(TIME) - F.col("gap_start")
@@ -80,7 +81,7 @@ def state_bouts(samples: DataFrame, labels: Sequence[str] = (), state: str = "st
     """
     period = F.lit(SAMPLE_PERIOD)
     order = _in_block("row_id")
-    blocked = _last_versions(_versions(samples, [state, *labels]).withColumn("_block", slot_of(TIME, BLOCK)))
+    blocked = _last_versions(_blocked(samples, [state, *labels]))
 
     def joined_to(neighbour: int) -> Column:
         close = F.abs(F.lead(TIME, neighbour).over(order) - F.col(TIME)) <= period
@@ -157,20 +158,28 @@ def state_transitions(
     A step belongs to the group of its earlier sample. Steps over a gap or through a label outside
     ``states`` are not counted. Of a sample's copies, the one with the highest ``row_id`` counts.
     """
-    period = F.lit(SAMPLE_PERIOD)
-    # A sample early in a block also visits the block before, whose last sample it may follow.
-    blocks = F.sequence(slot_of(TIME, BLOCK, SAMPLE_PERIOD), "_home")
-    labels = [state, *(column for column in by if column not in SAMPLE_KEY)]
-    versions = _versions(samples, labels).withColumn("_home", slot_of(TIME, BLOCK))
+
+    def next_state(time: str, order: WindowSpec) -> Column:
+        adjacent = F.lead(time).over(order) - F.col(time) <= F.lit(SAMPLE_PERIOD)
+        return F.when(adjacent, F.lead(state).over(order))
+
     order = _in_block("row_id")
-    steps = _last_versions(versions.withColumn("_block", F.explode(blocks))).withColumns(
+    first, last = F.lag(TIME).over(order).isNull(), F.lead(TIME).over(order).isNull()
+    labels = [state, *(column for column in by if column not in SAMPLE_KEY)]
+    steps = _last_versions(_blocked(samples, labels)).withColumns(
         {
-            "from_state": F.col(state),
-            "to_state": F.lead(state).over(order),
-            "_adjacent": F.lead(TIME).over(order) - F.col(TIME) <= period,
+            "to_state": next_state(TIME, order),
+            "_last": last,
+            "_edge_fish": F.when(first | last, F.col(FISH)),
+            "_edge_time": F.when(first | last, F.col(TIME)),
         }
     )
+    # Steps inside a block are counted at once. A block's last sample still has to meet the next one's first.
+    tallies = count_by(steps, [*by, state, "to_state", "_last", "_edge_fish", "_edge_time"])
+    inner_group = F.when(F.col("_edge_time").isNull(), F.hash(*by, state))
+    edges = Window.partitionBy("_edge_fish", inner_group).orderBy("_edge_time")
+    to_state = F.when(F.col("_last"), next_state("_edge_time", edges)).otherwise(F.col("to_state"))
+    moves = tallies.withColumns({"from_state": F.col(state), "to_state": to_state})
     scored = F.col("from_state").isin(*states) & F.col("to_state").isin(*states)
-    counted = steps.where("_block = _home AND _adjacent").where(scored)
-    counts = count_by(counted, [*by, "from_state", "to_state"])
+    counts = summarise(moves.where(scored), [*by, "from_state", "to_state"], n=F.sum("n"))
     return with_share_of_group(counts, [*by, "from_state"], name="probability").drop("total")

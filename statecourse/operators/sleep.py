@@ -14,6 +14,7 @@ from statecourse.functions.arithmetic import clamp
 from statecourse.functions.columns import ColumnOrName
 from statecourse.functions.times import MINUTE, WHOLE_DAY, seconds_between, slot_of, slot_start
 from statecourse.operators.rows import where_known, with_date_parts
+from statecourse.operators.sequences import state_bouts
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import (
     DAY,
@@ -77,6 +78,27 @@ def daily_summary(samples: DataFrame) -> DataFrame:
     )
 
 
+def sleep_by_immobility(
+    samples: DataFrame, still_below: float = 1.0, at_least: timedelta = MINUTE
+) -> DataFrame:
+    """Each fish's sleep by the field's usual rule, a minute or more without moving, as a check on the calls.
+
+    A sample is still if its distance is under ``still_below``. A missed sample, or a missing or negative
+    distance, ends a bout and does not count as measured.
+    """
+    still = F.when(F.col(DISTANCE) >= 0, F.col(DISTANCE) < still_below)
+    runs = state_bouts(samples.withColumn("still", still), state="still")
+    asleep = F.col("still") & (F.col("seconds") >= at_least.total_seconds())
+    fish = summarise(
+        where_known(runs, "still"),
+        [FISH],
+        measured_seconds=F.sum("seconds"),
+        sleep_seconds=F.sum(F.when(asleep, F.col("seconds")).otherwise(0)),
+        n_sleep_bouts=F.count_if(asleep),
+    )
+    return fish.withColumn("sleep_share", F.col("sleep_seconds") / F.col("measured_seconds"))
+
+
 def day_night_contrast(samples: DataFrame, cohort: str = "genotype") -> DataFrame:
     """Night sleep minus day sleep, paired within each fish that was scored in both phases."""
     fish = summarise(

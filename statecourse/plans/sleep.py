@@ -12,18 +12,23 @@ _LAST_COPIES = """(
     QUALIFY row_id = max(row_id) OVER (PARTITION BY unique_track_id, sample_time)
 )"""
 
-_BOUTS = f"""(
-    SELECT unique_track_id, min(sample_time) AS bout_start, max(sample_time) AS bout_end, state,
-        count(*) AS n, 6 * count(*) AS seconds,
-        first(genotype ORDER BY sample_time) AS genotype, first(daytime ORDER BY sample_time) AS daytime
-    FROM (
-        SELECT *, sum(opens) OVER (PARTITION BY unique_track_id ORDER BY sample_time) AS bout
+
+def _bouts_of(samples: str) -> str:
+    return f"""(
+        SELECT unique_track_id, min(sample_time) AS bout_start, max(sample_time) AS bout_end, state,
+            count(*) AS n, 6 * count(*) AS seconds,
+            first(genotype ORDER BY sample_time) AS genotype, first(daytime ORDER BY sample_time) AS daytime
         FROM (
-            SELECT *, if(sample_time <= lag(sample_time) OVER fish + INTERVAL 6 SECOND
-                AND state IS NOT DISTINCT FROM lag(state) OVER fish, 0, 1) AS opens
-            FROM {_LAST_COPIES} WINDOW fish AS (PARTITION BY unique_track_id ORDER BY sample_time))
-    ) GROUP BY unique_track_id, bout, state
-)"""
+            SELECT *, sum(opens) OVER (PARTITION BY unique_track_id ORDER BY sample_time) AS bout
+            FROM (
+                SELECT *, if(sample_time <= lag(sample_time) OVER fish + INTERVAL 6 SECOND
+                    AND state IS NOT DISTINCT FROM lag(state) OVER fish, 0, 1) AS opens
+                FROM {samples} WINDOW fish AS (PARTITION BY unique_track_id ORDER BY sample_time))
+        ) GROUP BY unique_track_id, bout, state
+    )"""
+
+
+_BOUTS = _bouts_of(_LAST_COPIES)
 
 
 def fish_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,22 @@ FISH_DAILY_SUMMARY_SQL = """
 """
 
 
+def immobility_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fish's sleep as stretches of a minute or more without moving, whatever the logged calls say."""
+    return sleep.sleep_by_immobility(observations(spark, data_dir))
+
+
+_STILLNESS = f"(SELECT * REPLACE (CASE WHEN dist_6s >= 0 THEN dist_6s < 1 END AS state) FROM {_LAST_COPIES})"
+
+IMMOBILITY_SLEEP_SQL = f"""
+    SELECT unique_track_id, sum(seconds)::BIGINT AS measured_seconds,
+        sum(if(state AND seconds >= 60, seconds, 0))::BIGINT AS sleep_seconds,
+        count(*) FILTER (state AND seconds >= 60) AS n_sleep_bouts,
+        sleep_seconds / measured_seconds AS sleep_share
+    FROM {_bouts_of(_STILLNESS)} WHERE state IS NOT NULL GROUP BY unique_track_id
+"""
+
+
 def day_night_sleep_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each genotype sleeps by night than by day, comparing every fish with itself."""
     return sleep.day_night_contrast(observations(spark, data_dir))

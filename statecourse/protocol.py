@@ -8,6 +8,7 @@ SAMPLE_PERIOD = timedelta(seconds=SAMPLE_SECONDS)
 
 # Labels as the rigs write them. Any other spelling is a different label.
 WILD_TYPE = "WT"
+GENOTYPES = (WILD_TYPE, "HET", "MUT")
 SLEEP, WAKE = "sleep", "wake"
 DAY, NIGHT = "day", "night"
 STATES = (SLEEP, WAKE)

@@ -40,6 +40,7 @@ class Commit:
 
     version: int = 0
     tag: str | None = None
+    file_format: str | None = None
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
 
@@ -83,7 +84,8 @@ class Store:
         commit = self.latest()
         if not commit.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._load(commit.folders if partitions is None else self._inside(commit.folders, partitions))
+        folders = commit.folders if partitions is None else self._inside(commit.folders, partitions)
+        return self._load(commit, folders)
 
     def replace(
         self, df: DataFrame, partitions: Iterable[Sequence] | None = None, tag: str | None = None
@@ -133,7 +135,7 @@ class Store:
         spread = Counter(map(dirname, before.folders))
         crowded = [folder for folder in before.folders if spread[dirname(folder)] > max_folders]
         if crowded:
-            rows = self._load(crowded)
+            rows = self._load(before, crowded)
             folders = set(before.folders).difference(crowded).union(self._write_folders(rows))
             self._commit(before, rows.schema, folders, before.tag)
 
@@ -150,16 +152,17 @@ class Store:
         current = set(self.latest().folders)
         return [f"{self.path}/{folder}" for folder in self._folders_of("*") if folder not in current]
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._known.schema)
+    def _load(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
         if not folders:
             return empty_table(self.spark, schema)
-        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path, **options).to(schema)
+        options = csv_files.READ_OPTIONS if commit.file_format == "csv" else {}
+        reader = self.spark.read.format(commit.file_format).options(basePath=self.path, **options)
+        return reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
     def _commit(self, before: Commit, schema: StructType, folders: Iterable[str], tag: str | None) -> None:
-        commit = Commit(before.version + 1, tag, schema.toNullable().jsonValue(), sorted(folders))
+        columns = schema.toNullable().jsonValue()
+        commit = Commit(before.version + 1, tag, self.file_format, columns, sorted(folders))
         self._root.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._known = commit
 

@@ -42,7 +42,8 @@ def exports_dir(tmp_path_factory):
 def test_an_extract_reports_its_design_and_a_rerun_replaces_it(spark, exports_dir, tmp_path):
     job = MonthExtract(spark, str(tmp_path))
     assert job.run(exports_dir).count() == 2
-    assert tuples(job.design.read()) == [("MUT", "run1", 0), ("MUT", "run2", 1), ("WT", "run1", 1), ("WT", "run2", 0)]
+    design = Store(spark, f"{tmp_path}/design").read()
+    assert tuples(design) == [("MUT", "run1", 0), ("MUT", "run2", 1), ("WT", "run1", 1), ("WT", "run2", 0)]
     assert tuples(job.run(exports_dir, month=7)) == [(datetime(2024, 7, 11, 1), 1, 1.0, "WT", "night", "wake")]
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from statecourse.jobs.classification import classify_genotypes, classify_states, every_fifth_track
 from statecourse.models.clusters import cluster_profiles
 from statecourse.models.forecast import forecast_sleep_shares
-from statecourse.models.genotype_classifier import GENOTYPES, fish_traits
+from statecourse.models.genotype_classifier import fish_traits
 from statecourse.models.hidden_states import STATE_NAMES, HiddenMarkovModel, segment_behaviour
 from statecourse.models.neighbours import nearest_profiles
 from statecourse.plans import models
+from statecourse.protocol import GENOTYPES
 from tests.builders import sample, table, tuples
 from tests.compare import assert_same_rows
 

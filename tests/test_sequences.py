@@ -52,6 +52,18 @@ def test_a_bout_runs_through_many_hours_and_keeps_its_first_labels(spark):
     assert tuples(bouts) == [("a", at(0), at(59_994), "sleep", 10_000, 60_000, None)]
 
 
+def test_one_fish_that_crowds_one_hour(spark):
+    samples = spark.range(100_000).selectExpr(
+        "id AS row_id",
+        "'a' AS unique_track_id",
+        "TIMESTAMP_NTZ '2024-08-11 10:00:00' + INTERVAL '0.001' SECOND * id AS sample_time",
+        "if(id BETWEEN 500 AND 60499, 'sleep', 'wake') AS state",
+    )
+    assert [row[4] for row in tuples(sequences.state_bouts(samples))] == [500, 60_000, 39_500]
+    assert [row[2] for row in tuples(sequences.state_transitions(samples, []))] == [59_999, 1, 1, 39_998]
+    assert sequences.recording_gaps(samples).count() == 0
+
+
 def test_missed_samples_are_counted_by_rounding_up(spark):
     samples = table(spark, [sample(seconds) for seconds in (0, 6.000001, 18.000001, 31)])
     gaps = sequences.recording_gaps(samples).select("gap_seconds", "n_missed")
