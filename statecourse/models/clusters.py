@@ -22,7 +22,9 @@ SEED_SAMPLE = 2048
 _SAMPLING_TASKS = 64
 _STARTS = 40
 _MAX_ITERATIONS = 200
-_SETTLED = 1e-5
+
+# Iteration stops once no centre moves by more than this fraction of a typical distance to a centre.
+_SETTLED = 5e-4
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(distances)["place"]
 
 
-def _converge(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _converge(profiles: DataFrame, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm over all fish: the centres that define the last split, and that split's means."""
     means = F.expr(f"array({', '.join(f'avg(profile[{i}])' for i in range(centres.shape[1]))})")
     splitting = centres
@@ -81,7 +83,7 @@ def _converge(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.
         if len(clusters) < len(centres):
             break
         splitting, centres = centres, np.array([cluster.centre for cluster in sorted(clusters)])
-        if np.abs(centres - splitting).max() < _SETTLED:
+        if np.linalg.norm(centres - splitting, axis=1).max() <= tolerance:
             break
     return splitting, centres
 
@@ -96,7 +98,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed_sample: int = SEED_SA
     splitting = centres = np.zeros((1, 1))
     if len(points):
         starts = (_one_start(points, weights, min(k, len(points)), seed) for seed in range(_STARTS))
-        splitting, centres = _converge(profiles, min(starts, key=lambda start: start[0])[1])
+        cost, seeds = min(starts, key=lambda start: start[0])
+        splitting, centres = _converge(profiles, seeds, _SETTLED * np.sqrt(cost / weights.sum()) + 1e-12)
 
     numbers = F.lit((np.argsort(np.argsort(centres.mean(axis=1))) + 1).tolist())
     placed = profiles.withColumn("place", _nearest(splitting)).withColumns(

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,32 @@ _LOG_RATIO_RANGE = (-12.0, 16.0)
 _GRID = np.linspace(-1, 1, 21)
 _FINEST_REACH = 0.03
 _MAX_PASSES = 60
+_UNITS_AT_ONCE = 64
+
+
+def _dense_sums(parts: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fish sizes that occur, and for each unit and size the count per genotype and the sum of shares."""
+    unit = pc.list_parent_indices(parts).to_numpy()
+    fish_size, level, count, shares = (field.to_numpy() for field in parts.flatten().flatten())
+    fish_sizes, size_no = np.unique(fish_size, return_inverse=True)
+    sums = np.zeros((len(parts), len(fish_sizes), size))
+    sums[unit, size_no, level] = count
+    np.add.at(sums, (unit, size_no, -1), shares)
+    return fish_sizes, sums
+
+
+def _fish_terms(fish_sizes: np.ndarray, sums: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
+    growth = 1 + np.outer(ratios[:, 1], fish_sizes)
+    squares = sums.transpose(1, 2, 0) @ sums.transpose(1, 0, 2)
+    n_fish = sums[:, :, :-1].sum(axis=(0, 2)) / fish_sizes
+    return np.tensordot(ratios[:, 1:] / growth, squares, 1), np.log(growth) @ n_fish
+
+
+def _experiment_terms(fish_sizes: np.ndarray, sums: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
+    weighted = np.tensordot(1 / (1 + np.outer(ratios[:, 1], fish_sizes)), sums, (1, 1))
+    growth = 1 + ratios[:, :1] * weighted[:, :, :-1].sum(axis=2)
+    scaled = weighted * (ratios[:, :1] / growth)[:, :, None]
+    return scaled.transpose(0, 2, 1) @ weighted, np.log(growth).sum(axis=1)
 
 
 def _corrections(batch: pa.RecordBatch, ratios: np.ndarray, size: int) -> np.ndarray:
@@ -37,16 +64,12 @@ def _corrections(batch: pa.RecordBatch, ratios: np.ndarray, size: int) -> np.nda
     part of the log-determinant of the covariance.
     """
     total = np.zeros((len(ratios), size + 1, size + 1))
-    for is_fish, parts in zip(batch["is_fish"].to_pylist(), batch["parts"], strict=True):
-        fish_size, level, count, shares = (field.to_numpy() for field in parts.values.flatten())
-        ratio, inner = (ratios[:, 1], np.zeros(len(ratios))) if is_fish else ratios.T
-        levels, column = np.unique(level, return_inverse=True)
-        sums = np.column_stack([np.eye(len(levels))[column] * count[:, None], shares])
-        weighted = (1 / (1 + np.outer(inner, fish_size))) @ sums
-        growth = 1 + ratio * weighted[:, :-1].sum(axis=1)
-        places = np.append(levels, size - 1)
-        total[:, places[:, None], places] += np.einsum("g,gi,gj->gij", ratio / growth, weighted, weighted)
-        total[:, size, size] += np.log(growth)
+    for terms, wanted in ((_fish_terms, batch["is_fish"]), (_experiment_terms, pc.invert(batch["is_fish"]))):
+        units = batch["parts"].filter(wanted)
+        for start in range(0, len(units), _UNITS_AT_ONCE):
+            products, log_determinant = terms(*_dense_sums(units.slice(start, _UNITS_AT_ONCE), size), ratios)
+            total[:, :size, :size] += products
+            total[:, size, size] += log_determinant
     return total
 
 

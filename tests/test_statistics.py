@@ -210,7 +210,8 @@ def variances_plainly(rows):
 
 
 @pytest.mark.parametrize(("seed", "sds"), [(0, (0.1, 0.1, 0.1)), (1, (0, 0, 0.1)), (2, (0.3, 0.01, 0.003))])
-def test_variance_components(spark, seed, sds):
+def test_variance_components(spark, monkeypatch, seed, sds):
+    monkeypatch.setattr("statecourse.models.variance._UNITS_AT_ONCE", 5)
     rows = nested_shares(seed, sds)
     expected = variances_plainly(rows)
     found = variance_components(table(spark, rows, NESTED)).collect()
