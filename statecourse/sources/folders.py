@@ -4,11 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = set("*?[]{}")
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if _PATTERN_CHARACTERS & set(path):
+            raise ValueError(f"Spark would read {path!r} as a pattern, not as one folder")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -12,13 +12,13 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, to show that no result depends on the zone."""
+    """A session that retries failed tasks, in a zone with daylight saving that no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -69,7 +69,7 @@ def test_export_fields_are_split_as_a_csv_writer_meant_them(spark, records, quot
 
 
 def test_exports_may_be_compressed_or_come_from_windows(spark, tmp_path):
-    content = "﻿" + ",".join(exports.EXPORT_FIELDS) + '\r\n2024-08-11,7,"NA","",day,NA,e,f\r\n'
+    content = "\ufeff" + ",".join(exports.EXPORT_FIELDS) + '\r\n2024-08-11,7,"NA","",day,NA,e,f\r\n'
     (tmp_path / "a.csv").write_bytes(content.encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content.encode()))
     samples = exports.export_samples(exports.read_export_lines(spark, str(tmp_path)))
@@ -131,6 +131,11 @@ def test_a_store_must_be_written_before_it_is_read(spark, tmp_path):
         Store(spark, str(tmp_path / "nothing")).read()
 
 
+def test_a_store_refuses_a_path_that_it_could_not_list(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, str(tmp_path / "run[1]"))
+
+
 def test_a_file_is_never_created_over_another(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("note", "first")
