@@ -64,8 +64,7 @@ def exact_quantiles(
     A histogram over value ranges shows which few ranges hold the wanted positions. Only the values in
     those ranges are shuffled and sorted.
     """
-    known = where_known(df, value)
-    ranged = with_ranges(known, [value], known.count(), _SELECTION_RANGES)
+    ranged = with_ranges(where_known(df, value), [value], df.count(), _SELECTION_RANGES)
     cell = [*by, RANGE]
     histogram = _with_cumulative_counts(count_by(ranged, cell, "_rows"), by, RANGE)
     needed = reduce(or_, (_covers(to(_position(p))) for p in quantiles.values() for to in (F.floor, F.ceil)))
