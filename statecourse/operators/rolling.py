@@ -1,19 +1,25 @@
-"""A trailing mean over clock time, in linear time however many rows a span holds."""
+"""A trailing mean over clock time, in linear time however many rows a span holds.
+
+A sliding window frame would sort a whole group in one task and add up its span again for every row.
+Instead time is cut into blocks one span wide, so that every span is the end of one block plus the start
+of the next. Each row is also carried into the following block, where both parts become running sums.
+Nothing is subtracted, so a huge value cannot disturb the spans that lie after it.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import MICROSECOND, slot_of
-from statecourse.operators.joins import salted_join
+from statecourse.operators.joins import attach, salted_join
+from statecourse.operators.ordering import RANGE, with_ranges
 from statecourse.operators.rows import where_known
 from statecourse.operators.skew import hot_keys
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, TIME
-
-_RESULTS = ("n_known", "mean_dist")
+from statecourse.sources.scratch import materialise
 
 
 def with_trailing_mean(
@@ -21,36 +27,59 @@ def with_trailing_mean(
 ) -> DataFrame:
     """Add ``n_known`` and ``mean_dist`` over the group's known values in ``(time - span, time]``.
 
-    Rows without a group or a time drop out. A sliding window frame would sort a whole group in one
-    task and add up its span again for every row. Instead time is cut into blocks one span wide, so
-    that every span is the end of one block plus the start of the next. Both parts are running sums,
-    and as nothing is subtracted, a huge value cannot disturb the spans that lie after it.
+    Rows without a group or a time drop out.
     """
     rows = where_known(samples, *by, time)
-    instant = [time, *by]
-    if hot_keys(rows.withColumn("_block", slot_of(time, span)), ["_block", *by]) is None:
+    block = ["_block", *by]
+    if hot_keys(rows.withColumn("_block", slot_of(time, span)), block) is None:
         singles = rows.withColumns({"_count": F.col(value).isNotNull().cast("int"), "_sum": F.col(value)})
-        return _over_spans(singles, by, span, time).select(*rows.columns, *_RESULTS)
-    # Some block is crowded, so only one total per instant goes through the window.
-    totals = summarise(rows, instant, _count=F.count(value), _sum=F.sum(value))
-    return salted_join(rows, _over_spans(totals, by, span, time).select(*instant, *_RESULTS), instant)
+        spans = _sum_inside(_in_blocks(singles, span, time), block)
+    else:
+        instant = [time, *by]
+        totals = materialise(summarise(rows, instant, _count=F.count(value), _sum=F.sum(value)))
+        summed = _sum_crowded(_in_blocks(totals, span, time), block)
+        spans = salted_join(rows, summed.select(*instant, "_count", "_sum"), instant)
+    mean = F.try_divide("_sum", "_count")
+    return spans.select(*rows.columns, F.col("_count").alias("n_known"), mean.alias("mean_dist"))
 
 
-def _over_spans(totals: DataFrame, by: Sequence[str], span: timedelta, time: str) -> DataFrame:
+def _in_blocks(rows: DataFrame, span: timedelta, time: str) -> DataFrame:
+    """Each row in its own ``_block`` and ``_carried`` into the next, at the same ``_offset``."""
     width = span // MICROSECOND
-    placed = totals.select(
+    return rows.select(
         "*", slot_of(time, MICROSECOND).alias("_micros"), F.expr("explode(array(0, 1)) AS _carried")
     ).selectExpr("*", f"_micros div {width} + _carried AS _block", f"_micros % {width} AS _offset")
 
-    block = Window.partitionBy("_block", *by)
-    # At equal offsets the own rows sort first, which leaves out the values exactly one span earlier.
-    forwards, backwards = block.orderBy("_offset", "_carried"), block.orderBy(F.desc("_offset"), "_carried")
+
+def _running_sums(rows: DataFrame, forwards: WindowSpec, backwards: WindowSpec) -> DataFrame:
+    """The own rows, each with the totals of the own rows before it and the carried rows after it."""
     own = F.col("_carried") == 0
+    sums = {
+        total: F.zeroifnull(F.sum(F.when(own, F.col(total))).over(forwards))
+        + F.zeroifnull(F.sum(F.when(~own, F.col(total))).over(backwards))
+        for total in ("_count", "_sum")
+    }
+    return rows.withColumns(sums).where(own)
+
+
+def _sum_inside(placed: DataFrame, part: Sequence[str]) -> DataFrame:
+    # At equal offsets the own rows sort first, which leaves out the values exactly one span earlier.
+    forwards, backwards = (
+        Window.partitionBy(*part).orderBy(way("_offset"), "_carried") for way in (F.asc, F.desc)
+    )
+    return _running_sums(placed, forwards, backwards)
 
-    def over_span(column: str) -> Column:
-        start_of_this = F.sum(F.when(own, F.col(column))).over(forwards)
-        end_of_previous = F.sum(F.when(~own, F.col(column))).over(backwards)
-        return F.zeroifnull(start_of_this) + F.zeroifnull(end_of_previous)
 
-    spans = placed.withColumns({"n_known": over_span("_count"), "_total": over_span("_sum")}).where(own)
-    return spans.withColumn("mean_dist", F.try_divide("_total", "n_known"))
+def _sum_crowded(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The same sums for blocks too large for a task: inside ranges of equal size, then across the ranges."""
+    ranged = with_ranges(placed, [*block, "_offset"], placed.count())
+    part = [*block, RANGE]
+    ranges = summarise(ranged, [*part, "_carried"], _count=F.sum("_count"), _sum=F.sum("_sum"))
+    earlier, later = (
+        Window.partitionBy(*block).orderBy(way(RANGE)).rangeBetween(Window.unboundedPreceding, -1)
+        for way in (F.asc, F.desc)
+    )
+    outside = _running_sums(ranges, earlier, later).where("_count > 0")
+    lookup = outside.select(*part, F.struct("_count", "_sum").alias("_outside"))
+    whole = {total: F.col(total) + F.zeroifnull(f"_outside.{total}") for total in ("_count", "_sum")}
+    return attach(_sum_inside(ranged, part), lookup, part, "left").withColumns(whole)

@@ -151,6 +151,18 @@ def test_the_trailing_span_is_open_at_its_start(spark):
     ]
 
 
+def test_a_trailing_mean_over_crowded_blocks(spark):
+    samples = spark.range(150_000).selectExpr(
+        "1 AS track_id",
+        "TIMESTAMP_NTZ '2024-08-11 10:03:00' + INTERVAL '0.01' SECOND * id AS sample_time",
+        "id * 1D AS dist_6s",
+    )
+    expected = samples.selectExpr(
+        "*", "cast(least(dist_6s + 1, 60000) AS bigint) AS n_known", "dist_6s - (n_known - 1) / 2 AS mean_dist"
+    )
+    assert_same_rows(with_trailing_mean(samples, ["track_id"], timedelta(minutes=10)), expected)
+
+
 def test_exact_quantiles_at_any_probability(awkward):
     wanted = {"least": 0.0, "p10": 0.1, "p999": 0.999, "most": 1.0}
     known = awkward.where("dist_6s IS NOT NULL").groupBy("state")
