@@ -27,17 +27,23 @@ def with_trailing_mean(
 ) -> DataFrame:
     """Add ``n_known`` and ``mean_dist`` over the group's known values in ``(time - span, time]``.
 
-    Rows without a group or a time drop out.
+    Rows without a group or a time drop out. If some block is crowded, only one total per instant goes
+    through the running sums.
     """
     rows = where_known(samples, *by, time)
     block = ["_block", *by]
-    if hot_keys(rows.withColumn("_block", slot_of(time, span)), block) is None:
+
+    def crowded(table: DataFrame) -> bool:
+        return hot_keys(table.withColumn("_block", slot_of(time, span)), block) is not None
+
+    if not crowded(rows):
         singles = rows.withColumns({"_count": F.col(value).isNotNull().cast("int"), "_sum": F.col(value)})
         spans = _sum_inside(_in_blocks(singles, span, time), block)
     else:
         instant = [time, *by]
         totals = materialise(summarise(rows, instant, _count=F.count(value), _sum=F.sum(value)))
-        summed = _sum_crowded(_in_blocks(totals, span, time), block)
+        add_up = _sum_crowded if crowded(totals) else _sum_inside
+        summed = add_up(_in_blocks(totals, span, time), block)
         spans = salted_join(rows, summed.select(*instant, "_count", "_sum"), instant)
     mean = F.try_divide("_sum", "_count")
     return spans.select(*rows.columns, F.col("_count").alias("n_known"), mean.alias("mean_dist"))
