@@ -127,12 +127,13 @@ class _Likelihood:
             deviance, day_variance = self.deviance(np.exp(grid))
             best = np.nanargmin(deviance)
             centre = grid[best]
-            # A best point on the grid's rim may have better ones beyond it, so move without shrinking.
+            # A best point on the grid's rim may have better ones beyond it, so look further out.
             if ((np.abs(offsets[best]) == 1) & (lowest < centre) & (centre < highest)).any():
-                continue
-            if reach < _FINEST_REACH:
+                reach *= 2
+            elif reach > _FINEST_REACH:
+                reach /= 5
+            else:
                 break
-            reach /= 5
         ratios = np.where(centre > lowest, np.exp(centre), 0.0)
         return (np.append(ratios, 1.0) * day_variance[best]).tolist()
 

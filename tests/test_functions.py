@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,25 @@ def test_other_time_text_is_null(spark):
     assert evaluate(spark, "string", bad, times.parse_time("x")) == [None] * len(bad)
 
 
+def test_parsing_agrees_with_the_standard_library(spark):
+    def in_utc(written):
+        try:
+            moment = datetime.strptime(written, "%Y-%m-%dT%H:%M:%S.%f%z")
+        except ValueError:
+            return None
+        return moment.replace(tzinfo=None) - moment.utcoffset()
+
+    pieces = [
+        ["1582-", "1900-", "2000-", "2023-", "2024-"],
+        ["00-10", "01-01", "02-29", "04-31", "10-10", "12-31", "13-01"],
+        ["T00:00:00", "T23:59:59", "T24:00:00", "T10:60:00"],
+        [".5", ".000001"],
+        ["Z", "-00:00", "+05:45", "-09:30", "+14:00", "+01:60"],
+    ]
+    texts = ["".join(parts) for parts in product(*pieces)]
+    assert evaluate(spark, "string", texts, times.parse_time("x")) == [in_utc(written) for written in texts]
+
+
 def test_the_half_hour_rounds_up(spark):
     expected = {
         datetime(2024, 8, 31, 10, 29, 59, 999_999): datetime(2024, 8, 31, 10),

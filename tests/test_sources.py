@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from statecourse.operators.audits import with_verdicts
 from statecourse.sources import exports, scratch
 from statecourse.sources.csv_files import read_csv, write_csv
 from statecourse.sources.folders import Folder
@@ -68,6 +69,15 @@ def test_export_fields_are_split_as_a_csv_writer_meant_them(spark, records, quot
     assert tuples(exports.export_records(lines).select(*exports.EXPORT_FIELDS)) == sorted(records)
 
 
+def test_very_long_lines_are_read_whole(spark):
+    # Oversized and corrupted lines, made up for the test.
+    start, note = "2024-08-11,7,1,WT,day,wake,", 'a"b, ' * 200_000
+    texts = [start + '"' + note.replace('"', '""') + '",f', start + '"' + "x" * 10**6, "," * 50_000, '"' * 99_999]
+    lines = table(spark, [(text,) for text in texts], "line_text string")
+    assert tuples(exports.export_samples(lines).select("experiment")) == [(note,)]
+    assert [row.verdict for row in with_verdicts(lines).collect()] == ["ok"] + ["malformed"] * 3
+
+
 def test_exports_may_be_compressed_or_come_from_windows(spark, tmp_path):
     content = "\ufeff" + ",".join(exports.EXPORT_FIELDS) + '\r\n2024-08-11,7,"NA","",day,NA,e,f\r\n'
     (tmp_path / "a.csv").write_bytes(content.encode())
