@@ -35,6 +35,11 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def parse_label(text: ColumnOrName) -> Column:
+    """The text unchanged, even if it is empty, or null for ``NA``."""
+    return F.nullif(text, F.lit(MISSING))
+
+
 def tidy_label(text: ColumnOrName, known: Sequence[str]) -> Column:
     """A trimmed label, in its ``known`` spelling if only the case differs; null if blank."""
     trimmed = F.trim(text)

@@ -67,7 +67,8 @@ def import_samples(spark: SparkSession, csv_path: str, data_dir: str) -> DataFra
     of the protocol.
     """
     text = with_file_order(read_csv_as_text(spark, csv_path).drop("row_id"))
-    named = text.withColumnsRenamed(dict(zip(SAMPLE_COLUMNS, EXPORT_FIELDS, strict=True)))
+    spellings = dict(zip(SAMPLE_COLUMNS + EXPORT_FIELDS, EXPORT_FIELDS * 2, strict=True))
+    named = text.withColumnsRenamed(spellings)
     check_columns(named, ["time"])
     lacking = {field: F.lit(None).cast("string") for field in EXPORT_FIELDS if field not in named.columns}
     typed = named.withColumns(lacking).select("row_id", typed_sample().alias("sample"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import HOUR, slot_of
-from statecourse.models.tasks import sum_over_batches
+from statecourse.models.tasks import small_batches, sum_over_batches
 from statecourse.operators.joins import salted_join
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, FISH, SAMPLE_PERIOD, TIME
@@ -28,6 +28,7 @@ STATE_NAMES = ("deep_rest", "quiet_wake", "swimming")
 
 _SEGMENT_STEPS = HOUR // SAMPLE_PERIOD
 _MARGIN_STEPS = 20
+_SEGMENTS_AT_ONCE = 1000
 _MIN_SD = 0.05
 _PSEUDO_COUNT = 0.01
 _LABEL_SCHEMA = "sequence string, tick bigint, hidden_state string, probability double"
@@ -134,7 +135,8 @@ def _fit(segments: DataFrame, n_states: int, tolerance: float, max_iterations: i
     )
     previous = -np.inf
     for _ in range(max_iterations):
-        counts = sum_over_batches(segments, partial(_expected_counts, model=model), (n_states, 6 + n_states))
+        expect = partial(_expected_counts, model=model)
+        counts = sum_over_batches(segments, expect, (n_states, 6 + n_states), _SEGMENTS_AT_ONCE)
         model, log_likelihood = _maximise(counts), counts[:, 5].sum()
         if log_likelihood - previous <= tolerance * n_steps:
             break
@@ -169,7 +171,7 @@ def segment_behaviour(
     names = [state_names[rank] for rank in np.argsort(np.argsort(activity))]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, _SEGMENTS_AT_ONCE):
             row, tick, distance, opens, own = _unpack(batch)
             states = model.smooth(distance, opens)[0][own]
             yield pa.record_batch(

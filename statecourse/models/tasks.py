@@ -1,4 +1,4 @@
-"""The two ways in which models run NumPy inside Spark tasks."""
+"""How models run NumPy inside Spark tasks."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -37,13 +37,18 @@ def apply_to_groups(
     return spread.groupBy(*keys).applyInArrow(run, result_type)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps whose working memory is many times their input."""
+    return (batch.slice(start, max_rows) for batch in batches for start in range(0, len(batch), max_rows))
+
+
 def sum_over_batches(
-    df: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    df: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], max_rows: int
 ) -> np.ndarray:
     """Add up an array of fixed shape over all batches of rows. Spark merges the tasks' sums."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(statistics, batches), np.zeros(shape)).ravel()
+        total = sum(map(statistics, small_batches(batches, max_rows)), np.zeros(shape)).ravel()
         entries = np.flatnonzero(total)
         yield pa.record_batch({"entry": entries, "value": total[entries]})
 

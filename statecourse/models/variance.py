@@ -66,10 +66,9 @@ def _corrections(batch: pa.RecordBatch, ratios: np.ndarray, size: int) -> np.nda
     total = np.zeros((len(ratios), size + 1, size + 1))
     for terms, wanted in ((_fish_terms, batch["is_fish"]), (_experiment_terms, pc.invert(batch["is_fish"]))):
         units = batch["parts"].filter(wanted)
-        for start in range(0, len(units), _UNITS_AT_ONCE):
-            products, log_determinant = terms(*_dense_sums(units.slice(start, _UNITS_AT_ONCE), size), ratios)
-            total[:, :size, :size] += products
-            total[:, size, size] += log_determinant
+        products, log_determinant = terms(*_dense_sums(units, size), ratios)
+        total[:, :size, :size] += products
+        total[:, size, size] += log_determinant
     return total
 
 
@@ -95,7 +94,7 @@ class _Likelihood:
         """The cross-products under the inverse covariance, and its log-determinant, per pair of ratios."""
         size = len(self.plain)
         step = partial(_corrections, ratios=ratios, size=size)
-        total = sum_over_batches(self.units, step, (len(ratios), size + 1, size + 1))
+        total = sum_over_batches(self.units, step, (len(ratios), size + 1, size + 1), _UNITS_AT_ONCE)
         return self.plain - total[:, :size, :size], total[:, size, size]
 
     def deviance(self, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

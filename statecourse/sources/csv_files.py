@@ -9,11 +9,10 @@ from pyspark.sql.types import StructType
 from statecourse.functions.columns import quoted
 from statecourse.functions.text import MISSING
 
-# Inner quotes are doubled. Left unset, the second option would make NUL an escape character as well.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 _DIALECT = {
-    **QUOTING,
+    # Inner quotes are doubled. Left unset, the second option would make NUL an escape character as well.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": "true",
     "nullValue": MISSING,
     "ignoreLeadingWhiteSpace": "false",

@@ -58,7 +58,7 @@ def test_an_import_finds_columns_by_name_and_keeps_the_order_of_the_files(spark,
     folder.mkdir()
     for name, tracks in {"a.csv": range(30), "b.csv": range(30, 500)}.items():
         records = [f'"WT",{track},"2024/08/11 01:00:00",NA,x' for track in tracks]
-        (folder / name).write_text("\n".join(['"genotype","trackID","time","dist_6s",note', *records]))
+        (folder / name).write_text("\n".join(['"genotype","TrackID","time","dist_6s",note', *records]))
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1}):
         rows = tuples(import_samples(spark, str(folder), data_dir))
     assert [row[2] for row in rows] == list(range(500)) and len({row[0] for row in rows}) == 500

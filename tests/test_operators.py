@@ -98,7 +98,7 @@ def test_positions_in_a_group_that_spans_many_ranges(spark):
 
 
 def test_sorting_is_stable_with_nulls_last(spark):
-    labels = ["wake ", None, "wake", "", "sleep", "Sleep", "wake", "😀", "￮"]
+    labels = ["wake ", None, "wake", "", "sleep", "Sleep", "wake", "😀", "\uffee"]
     samples = table(spark, [sample(state=label) for label in labels])
     expected = [4, 6, 5, 3, 7, 1, 9, 8, 2]
     assert [row.row_id for row in ordering.stable_sort(samples, ["state"]).collect()] == expected

@@ -59,7 +59,7 @@ def test_types_are_inferred_from_all_values(spark, tmp_path, line_breaks):
 
 @FEW_EXAMPLES
 @given(
-    records=st.lists(st.tuples(*[st.text('",\\ \t#aé\0', max_size=4)] * 8), min_size=30, max_size=60),
+    records=st.lists(st.tuples(*[st.text('",\\ \t#aé\0\ufeff\uffff', max_size=4)] * 8), min_size=30, max_size=60),
     quoting=st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
 )
 def test_export_fields_are_split_as_a_csv_writer_meant_them(spark, records, quoting):
