@@ -1,4 +1,4 @@
-"""Helpers for naming columns."""
+"""Helpers for naming columns and for controlling when they are computed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,12 @@ def quoted(name: str) -> str:
 def as_column(column: ColumnOrName) -> Column:
     """The expression itself, or the top-level column of that name."""
     return F.col(quoted(column)) if isinstance(column, str) else column
+
+
+def computed_once(column: Column) -> Column:
+    """The same value, as a column that later filters read instead of recomputing.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    would repeat a costly parse for each mention. It cannot push one below a generator.
+    """
+    return F.explode(F.array(column))

@@ -23,7 +23,8 @@ class MonthlyArchive:
 
     def write_month(self, samples: DataFrame, year: int, month: int) -> None:
         """Replace one month by its rows among ``samples``. The other months are not touched."""
-        self.store.replace(with_date_parts(where_month(samples, month, year), *_MONTH), [(year, month)])
+        rows = with_date_parts(where_month(samples, month, year), *_MONTH)
+        self.store.replace(rows, [(year, month)], rebalance=False)
 
     def read_month(self, year: int, month: int) -> DataFrame:
         """One month's samples, without listing the folders of any other."""

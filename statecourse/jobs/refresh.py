@@ -53,7 +53,8 @@ class StateCounts:
     def _apply(self, originals: DataFrame, batch: DataFrame, period: Column) -> None:
         """Apply a batch whose samples all lie in ``period``; nothing outside it is looked at."""
         step = self.counts.latest().version + 1
-        self.ledger.replace(self._news(batch, period, step).withColumn("step", F.lit(step)), [(step,)])
+        entries = self._news(batch, period, step).withColumn("step", F.lit(step))
+        self.ledger.replace(entries, [(step,)], rebalance=False)
         news = self.ledger.read([(step,)])
 
         def counted(version: str, sign: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statecourse.functions.columns import computed_once
 from statecourse.functions.times import parse_time
 from statecourse.operators.rows import where_equal, with_date_parts
 from statecourse.protocol import TIME, WILD_TYPE
@@ -54,8 +55,9 @@ WILD = f"(SELECT * FROM {TIMED} WHERE genotype = 'WT')"
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived samples, with their time text parsed."""
-    return read_table(spark, data_dir, "archive_samples").withColumn(TIME, parse_time("time_text"))
+    """The archived samples, with every time text parsed exactly once."""
+    parsed = computed_once(parse_time("time_text"))
+    return read_table(spark, data_dir, "archive_samples").withColumn(TIME, parsed)
 
 
 _PARSED_TIME = r"""

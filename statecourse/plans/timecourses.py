@@ -4,14 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statecourse.functions.times import clock_hours
+from statecourse.functions.times import clock_hours, parse_time
 from statecourse.jobs.cohort_report import write_cohort_report
 from statecourse.operators import charts
 from statecourse.operators.bands import with_band
 from statecourse.operators.rolling import with_trailing_mean
 from statecourse.operators.rows import where_date_part, where_known, with_date_parts
 from statecourse.operators.sampling import sample_per_group
-from statecourse.plans.inputs import ARCHIVE, TIMED, WILD, archive, observations, unless_null, wild_type
+from statecourse.plans.inputs import ARCHIVE, TIMED, WILD, observations, unless_null, wild_type
 from statecourse.protocol import DETAIL_DAY, DISTANCE, TIME
 from statecourse.sources.scratch import scratch_folder
 from statecourse.sources.tables import read_table
@@ -66,7 +66,9 @@ TIME_ENVELOPE_SQL = f"SELECT {_ENVELOPE} FROM observations WHERE sample_time IS
 
 def cohort_timecourse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wild-type report on the archive, and return its hourly envelope."""
-    return write_cohort_report(archive(spark, data_dir), scratch_folder(spark, "cohort-report")).hourly
+    # As a plain projection, the parse is skipped for the row counts and for the other cohorts.
+    samples = read_table(spark, data_dir, "archive_samples").withColumn(TIME, parse_time("time_text"))
+    return write_cohort_report(samples, scratch_folder(spark, "cohort-report")).hourly
 
 
 COHORT_TIMECOURSE_REPORT_SQL = f"""

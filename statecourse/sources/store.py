@@ -88,15 +88,20 @@ class Store:
         return self._load(commit, folders)
 
     def replace(
-        self, df: DataFrame, partitions: Iterable[Sequence] | None = None, tag: str | None = None
+        self,
+        df: DataFrame,
+        partitions: Iterable[Sequence] | None = None,
+        tag: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make ``df`` the content of the whole table, or of the given partitions only.
 
         A given partition for which ``df`` has no rows becomes empty. ``tag`` is kept with the commit,
-        so that a rerun can tell what was written last.
+        so that a rerun can tell what was written last. Turn ``rebalance`` off to save a shuffle when all
+        rows belong in one partition.
         """
         before = self.latest()
-        written = self._write_folders(df)
+        written = self._write_folders(df, rebalance)
         kept = set()
         if partitions is not None:
             partitions = list(partitions)
@@ -166,7 +171,7 @@ class Store:
         self._root.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._known = commit
 
-    def _write_folders(self, df: DataFrame) -> list[str]:
+    def _write_folders(self, df: DataFrame, rebalance: bool = True) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
         if not self.partition_by:
@@ -176,7 +181,8 @@ class Store:
         if any(types.get(column) not in _PARTITION_TYPES for column in self.partition_by):
             raise TypeError(f"partition columns {self.partition_by} must be integers or dates")
         # Rebalancing gathers a small partition into one file and splits a large one between tasks.
-        rows = df.hint("rebalance", *self.partition_by).withColumn(_WRITE, F.lit(write_id))
+        arranged = df.hint("rebalance", *self.partition_by) if rebalance else df
+        rows = arranged.withColumn(_WRITE, F.lit(write_id))
         rows.write.save(self.path, self.file_format, "append", [*self.partition_by, _WRITE], **options)
         return self._folders_of(write_id)
 
