@@ -95,9 +95,9 @@ def _rows_through_range(group_by: Sequence[str]) -> Column:
     return F.sum("_rows").over(Window.partitionBy(*group_by).orderBy(RANGE))
 
 
-def _rows_before_range(ranged: DataFrame) -> Column:
+def _total_before_range(ranged: DataFrame, amount: Column) -> Column:
     """The offsets of a table without groups: one number per range, looked up in a constant array."""
-    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    sizes = dict(ranged.groupBy(RANGE).agg(F.sum(amount)).collect())
     before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     return F.get(F.from_json(F.lit(json.dumps(list(before))), "array<bigint>"), RANGE)
 
@@ -120,10 +120,24 @@ def with_position(
     ranged = with_ranges(df, range_key, n_rows)
     in_range = F.row_number().over(Window.partitionBy(RANGE, *group_by).orderBy(*_ascending(order_by)))
     if not group_by:
-        return ranged.withColumn(name, in_range + _rows_before_range(ranged)).drop(RANGE)
+        return ranged.withColumn(name, in_range + _total_before_range(ranged, F.lit(1))).drop(RANGE)
     return _add_offsets(ranged, in_range, _rows_through_range(group_by) - F.col("_rows"), group_by, name)
 
 
+def with_total_before(
+    df: DataFrame, order_by: Sequence[str], amount: str, name: str, amount_per_range: int
+) -> DataFrame:
+    """For each row, sum a whole, non-null ``amount`` over the rows that sort before it (nulls first).
+
+    ``amount_per_range`` sizes the tasks, for rows whose width follows their amount.
+    """
+    value = as_column(amount)
+    n_rows, total = df.agg(F.count("*"), F.sum(value)).first()
+    ranged = with_ranges(df, order_by, n_rows, at_least=32 + (total or 0) // amount_per_range)
+    so_far = Window.partitionBy(RANGE).orderBy(*map(as_column, order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(name, F.sum(value).over(so_far) - value + _total_before_range(ranged, value)).drop(RANGE)
+
+
 def with_count_at_or_below(df: DataFrame, value: str, group_by: Sequence[str], name: str) -> DataFrame:
     """For each row, count the rows of its group whose non-null ``value`` is no greater than its own."""
     ranged = with_ranges(df, [*group_by, value], df.count(), isolate_cuts=True)

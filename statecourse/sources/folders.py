@@ -17,6 +17,11 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's path in full, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
