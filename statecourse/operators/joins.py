@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from statecourse.functions.columns import quoted
-from statecourse.operators.skew import hot_keys, row_hash
-from statecourse.session import shuffle_partitions
+from statecourse.operators.skew import hot_key_parts, row_hash
 from statecourse.sources.scratch import materialise
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -37,39 +36,47 @@ def natural_join(first: DataFrame, *others: DataFrame) -> DataFrame:
     return reduce(join_shared, others, first)
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Roughly what the table takes in memory, measured from its rows."""
+def total_bytes(df: DataFrame) -> Column:
+    """An aggregate of roughly what rows with the columns of this table take in memory."""
     sizes = [
         f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
         for field in df.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
     row_size = " + ".join([f"{16 * (len(df.columns) + 1)}L", *sizes])
-    return df.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({row_size}), 0)")
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The ``total_bytes`` of the whole table."""
+    return df.select(total_bytes(df)).first()[0]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_on`` for two large tables, when one key may hold a large share of the ``rows``.
 
-    The rows of a hot key are spread over all shuffle partitions, and its lookup rows are repeated for
-    each. Other keys are joined as usual.
+    The rows of a hot key are split into parts, and its lookup rows are repeated for each. Other keys are
+    joined as usual.
     """
-    is_hot = hot_keys(rows, keys)
-    if is_hot is None:
+    salts = hot_key_parts(rows, keys)
+    if salts is None:
         return join_on(rows, lookup.hint("merge"), keys, how)
-    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(row_hash(rows), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+) -> DataFrame:
     """Join a per-group table of unknown size onto many rows.
 
-    The lookup is computed now and measured. A small one is broadcast, so the rows stay where they are;
-    a large one goes through ``salted_join``.
+    The lookup is computed now and measured, unless the caller has measured its ``lookup_bytes``. A small one
+    is broadcast, so the rows stay where they are; a large one goes through ``salted_join``.
     """
-    lookup = materialise(lookup)
-    if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if lookup_bytes is None:
+        lookup = materialise(lookup)
+        lookup_bytes = measured_bytes(lookup)
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)

@@ -1,7 +1,7 @@
 """Positions and ranks in a sort order, without sending a table or a group through one task.
 
 A window sorts each of its partitions in a single task. Here the sort key is first cut into ranges of
-about equal size, at values taken from a bounded sample. A window then works inside each range, and
+about equal size, at values taken from a thin sample. A window then works inside each range, and
 the rows of the earlier ranges are added as an offset. The sample only balances the work: any cuts give
 the same result. A row's range depends on nothing but its key, so retried tasks agree with first runs.
 
@@ -23,8 +23,8 @@ from statecourse.sources.scratch import materialise
 
 RANGE = "_range"
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 32_768
 
+_FEWEST_RANGES = 32
 _SAMPLES_PER_RANGE = 20
 _NOT_WORTH_CUTTING = 20_000
 # The low bits of monotonically_increasing_id count the rows of a task.
@@ -36,7 +36,7 @@ _EXACT_TIMES = {
 
 
 def with_ranges(
-    df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, at_least: int = 32, isolate_cuts: bool = False
+    df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, at_least: int = _FEWEST_RANGES, isolate_cuts: bool = False
 ) -> DataFrame:
     """Add ``RANGE``, a number that never falls as the keys rise (nulls first), to a table of ``n_rows``.
 
@@ -66,27 +66,28 @@ def with_ranges(
 
 
 def _sample_cuts(keys: DataFrame, n_rows: int, at_least: int) -> list[str]:
-    """About ``MAX_RANGES`` keys at most, ascending. As JSON they become a literal in a single call."""
+    """One key per range, ascending, however many ranges the rows need. As JSON they become a single literal."""
     to_fill_tasks = min(4 * shuffle_partitions(keys.sparkSession), n_rows // _NOT_WORTH_CUTTING)
     wanted = max(at_least, to_fill_tasks, n_rows // ROWS_PER_RANGE)
-    sample_size = min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, i: (i + 1) % _SAMPLES_PER_RANGE == 0)
-    return sample.agg(F.transform(spaced, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
+    sample = keys.sample(min(1.0, wanted * _SAMPLES_PER_RANGE / max(n_rows, 1)), seed=0)
+    # Of a large table the sample is one row in 100,000. Its sort can spill, and only the cuts leave it.
+    in_order = sample.repartition(1).sortWithinPartitions("_key")
+    spaced = in_order.where((F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == 0)
+    return [cut for (cut,) in spaced.select(F.to_json("_key", _EXACT_TIMES)).collect()]
 
 
 def _add_offsets(
-    ranged: DataFrame, within: Column, offset: Column, group_by: Sequence[str], name: str
+    ranged: DataFrame, within: Column, offset: Column, group_by: Sequence[str], name: str, amount: Column | None = None
 ) -> DataFrame:
     """Add ``name``: a count ``within`` the row's range, plus an ``offset`` worked out from ``_rows``.
 
-    ``_rows`` is the size of a group's part of a range. The ranges are cut on the group first, so only
-    the group at a range's lower cut can have an offset there. That bounds the broadcast table to one
-    row per range.
+    ``_rows`` is the size, or total ``amount``, of a group's part of a range. The ranges are cut on the group
+    first, so only the group at a range's lower cut can have an offset there. That bounds the broadcast table
+    to one row per range.
     """
     keys = [*group_by, RANGE]
-    sizes = ranged.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    offsets = sizes.select(*keys, offset.alias("_offset")).where("_offset > 0")
+    sizes = ranged.groupBy(*keys).agg((F.count("*") if amount is None else F.sum(amount)).alias("_rows"))
+    offsets = sizes.select(*keys, offset.alias("_offset")).where("_offset != 0")
     joined = join_on(ranged.withColumn(name, within), F.broadcast(offsets), keys, "left")
     return joined.withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0))).drop(RANGE, "_offset")
 
@@ -125,17 +126,26 @@ def with_position(
 
 
 def with_total_before(
-    df: DataFrame, order_by: Sequence[str], amount: str, name: str, amount_per_range: int
+    df: DataFrame,
+    order_by: Sequence[str],
+    amount: str,
+    name: str,
+    amount_per_range: int | None = None,
+    group_by: Sequence[str] = (),
 ) -> DataFrame:
-    """For each row, sum a whole, non-null ``amount`` over the rows that sort before it (nulls first).
+    """For each row, sum a whole, non-null ``amount`` over the rows of its group that sort before it (nulls first).
 
     ``amount_per_range`` sizes the tasks, for rows whose width follows their amount.
     """
     value = as_column(amount)
-    n_rows, total = df.agg(F.count("*"), F.sum(value)).first()
-    ranged = with_ranges(df, order_by, n_rows, at_least=32 + (total or 0) // amount_per_range)
-    so_far = Window.partitionBy(RANGE).orderBy(*map(as_column, order_by)).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, F.sum(value).over(so_far) - value + _total_before_range(ranged, value)).drop(RANGE)
+    n_rows, total = df.agg(F.count("*"), F.zeroifnull(F.sum(value))).first()
+    at_least = _FEWEST_RANGES + (total // amount_per_range if amount_per_range else 0)
+    ranged = with_ranges(df, [*group_by, *order_by], n_rows, at_least)
+    in_range = Window.partitionBy(RANGE, *group_by).orderBy(*map(as_column, order_by))
+    within = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - value
+    if not group_by:
+        return ranged.withColumn(name, within + _total_before_range(ranged, value)).drop(RANGE)
+    return _add_offsets(ranged, within, _rows_through_range(group_by) - F.col("_rows"), group_by, name, value)
 
 
 def with_count_at_or_below(df: DataFrame, value: str, group_by: Sequence[str], name: str) -> DataFrame:

@@ -1,31 +1,55 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statecourse.functions.columns import as_column, quoted
+from statecourse.functions.columns import as_column
+from statecourse.session import shuffle_partitions
 
-# A key is hot from about this many rows. Only the largest few can hold a share that matters.
+# A key is hot from about this many rows.
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_OF_HOT_KEY = 20
+_SAMPLED_ROWS_OF_PART = 5
+_PARTS_PER_TASK = 4
+_FEWEST_TASKS = 512
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that are hot in ``rows``, usable on any table with those keys; None if none is.
+def hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split each key of ``rows``, usable on any table with those keys; None if none is hot.
+
+    The parts follow the size of the key. The keys are taken from the largest down, four for each shuffle
+    task, so one that is left whole cannot hold more than a quarter of an average task's rows.
 
     It is based on a sample, which is taken now. Use it to decide how work is done, never what comes out.
     """
+    tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in keys))
     sample = rows.sample(_SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS, seed=0)
     hot = sample.groupBy(key_hash).count().where(F.col("count") >= _SAMPLED_ROWS_OF_HOT_KEY)
-    hashes = [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return key_hash.isin(hashes) if hashes else None
+    largest = hot.orderBy(F.desc("count")).take(_PARTS_PER_TASK * max(tasks, _FEWEST_TASKS))
+
+    def parts(sampled_rows: int) -> int:
+        return min(2 ** (sampled_rows // _SAMPLED_ROWS_OF_PART).bit_length(), _PARTS_PER_TASK * tasks)
+
+    by_size = groupby(largest, lambda row: parts(row[1]))
+    cases = [F.when(key_hash.isin([row[0] for row in alike]), n_parts) for n_parts, alike in by_size]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that ``hot_key_parts`` splits; None if there are none."""
+    parts = hot_key_parts(rows, keys)
+    return None if parts is None else parts > 1
 
 
 def row_hash(df: DataFrame) -> Column:
     """A number to scatter rows by. Unlike a random one, it is the same when a lost task is run again."""
-    return F.xxhash64("row_id") if "row_id" in df.columns else F.xxhash64(*map(quoted, df.columns))
+    if "row_id" in df.columns:
+        return F.xxhash64("row_id")
+    # Spark cannot hash a map, but it can hash its text.
+    columns = [as_column(name).cast("string") if "map<" in kind else as_column(name) for name, kind in df.dtypes]
+    return F.xxhash64(*columns)
