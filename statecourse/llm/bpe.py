@@ -27,7 +27,11 @@ ID_TYPE = "<u4"
 CHUNK_BYTES = 2**24
 CHUNK_ROWS = 2**20
 
-_NORMALISER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALISER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Anything but the visible Latin characters that NFC leaves alone and that lower-case to one character.
 _BEYOND_LATIN = r"[^\x21-\x7e\x{a1}-\x{12f}\x{131}-\x{17f}]"
 
@@ -67,7 +71,8 @@ class Tokenizer:
 
         ids, self._word_end = model["vocab"] | self._special, model["end_of_word_suffix"]
         self._tokens = pa.array(sorted(ids, key=ids.get))
-        self._byte_ids = np.array([[ids[char + end] for char in _byte_alphabet()] for end in ("", self._word_end)], "i4")
+        inner_and_last = [[ids[char + end] for char in _byte_alphabet()] for end in ("", self._word_end)]
+        self._byte_ids = np.array(inner_and_last, np.int32)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 

@@ -156,4 +156,5 @@ def read_back(examples: DataFrame) -> DataFrame:
         unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_chars"))).alias("trained"),
         F.length("text").alias("chars"),
     )
-    return spelled.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part").mapInArrow(run, result_type)
+    in_order = spelled.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
+    return in_order.mapInArrow(run, result_type)

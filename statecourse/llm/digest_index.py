@@ -76,7 +76,12 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, batches: int = 1) -> D
     sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
     groups = sizes.join(index.read().hint("merge"), "digest")
     return salted_join(digests, groups, ["digest"]).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256", "text_hash"
+        "doc_id",
+        "keep_id",
+        "group_size",
+        "doc_id <=> keep_id AS kept",
+        "lower(hex(digest)) AS text_sha256",
+        "text_hash",
     )
 
 

@@ -8,7 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statecourse.llm import boilerplate, bpe, digest_index, language, near_duplicates, packing, quality, sharding, toxicity
+from statecourse.llm import (
+    boilerplate,
+    bpe,
+    digest_index,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+)
 from statecourse.llm.corpus import read_corpus, text_of
 from statecourse.llm.training import in_fold
 from statecourse.sources.scratch import scratch_folder
@@ -92,7 +102,8 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents into a new digest index, in batches, and tell each which copy of its text stays."""
     index = digest_index.DigestIndex(spark, scratch_folder(spark, "digests"))
-    return digest_index.exact_duplicates(read_corpus(spark, data_dir, "documents"), index, INDEX_BATCHES).drop("text_hash")
+    docs = read_corpus(spark, data_dir, "documents")
+    return digest_index.exact_duplicates(docs, index, INDEX_BATCHES).drop("text_hash")
 
 
 EXACT_DUPLICATE_GROUPS_SQL = """
@@ -116,11 +127,13 @@ worded AS (
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
 shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
     FROM placed QUALIFY place <= greatest(n - 4, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.n >= 75 * (a.n + b.n - shared.n)),

@@ -44,7 +44,8 @@ def with_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFram
     tasks. An empty table stays empty.
     """
     others = [quoted(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
-    keyed = rows.select(F.struct(*others).alias("others"), _key_hash(key).alias("draw"), shard_of(key, weights).alias("shard"))
+    draw, shard = _key_hash(key).alias("draw"), shard_of(key, weights).alias("shard")
+    keyed = rows.select(F.struct(*others).alias("others"), draw, shard)
     stored = materialise(keyed.withColumn("tie", F.monotonically_increasing_id()))
     return with_position(stored, ["draw", "tie"], ["shard"]).selectExpr("others.*", "shard", "place - 1 AS slot")
 
