@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statecourse.models.tasks import apply_to_groups
+from statecourse.models.tasks import NotConverged, apply_to_groups
 from statecourse.operators.joins import join_on
 from statecourse.operators.summaries import summarise
 
@@ -37,13 +37,13 @@ def fit_two_normals(x: np.ndarray, mass: np.ndarray) -> np.ndarray:
         variance = np.maximum(second / weight - mean**2, MIN_SD**2)
         fitted = np.stack([weight, mean + centre, np.sqrt(variance)])
         if np.abs(fitted - previous).max() < _TOLERANCE:
-            break
+            return fitted[:, np.argsort(fitted[1])]
         previous = fitted
         # Each log density is a quadratic in x, and so are the log odds of the upper component.
         constant = np.log(weight) - (np.log(variance) + mean**2 / variance) / 2
         quadratics = np.stack([constant, mean / variance, -0.5 / variance])
         upper = 0.5 + 0.5 * np.tanh(powers @ (quadratics[:, 1] - quadratics[:, 0]) / 2)
-    return fitted[:, np.argsort(fitted[1])]
+    raise NotConverged(f"the mixture still moves after {_MAX_ITERATIONS} iterations")
 
 
 def _fit_bins(count: np.ndarray, mean: np.ndarray, sd: np.ndarray) -> dict[str, object]:

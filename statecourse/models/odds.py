@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import clock_minutes
-from statecourse.models.tasks import apply_to_groups
+from statecourse.models.tasks import NotConverged, apply_to_groups
 from statecourse.operators.rows import where_known
 from statecourse.operators.sleep import is_asleep, scored
 from statecourse.operators.summaries import summarise
@@ -40,17 +40,18 @@ def fit_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray)
 
     fitted = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
-        chance = _chance(design @ fitted)
-        gradient = design.T @ (trials * chance - successes) + fitted
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.eye(len(fitted))
+        # Taking one chance from the other would lose the digits that matter when the counts are huge.
+        chance, other = _chance(design @ fitted), _chance(-design @ fitted)
+        gradient = design.T @ ((trials - successes) * chance - successes * other) + fitted
+        curvature = (design.T * (trials * chance * other)) @ design + np.eye(len(fitted))
         step = np.linalg.solve(curvature, gradient)
         no_worse = loss(fitted) * (1 + 1e-12)
         while loss(fitted - step) > no_worse:
             step /= 2
         fitted -= step
         if np.abs(step).max() < 1e-11:
-            break
-    return fitted
+            return fitted
+    raise NotConverged(f"the coefficients still move after {_MAX_STEPS} steps")
 
 
 def _hourly_curve(minute: np.ndarray, n: np.ndarray, asleep: np.ndarray, harmonics: int) -> dict[str, object]:

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from statecourse.session import shuffle_partitions
 
 
+class NotConverged(RuntimeError):
+    """An iteration reached its limit before its result had settled."""
+
+
 def apply_to_groups(
     df: DataFrame, by: Sequence[str], step: Callable[..., Mapping[str, ArrayLike]], schema: str
 ) -> DataFrame:
