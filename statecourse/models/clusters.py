@@ -1,30 +1,34 @@
 """Kinds of sleeper: k-means on the fish's 24-hour sleep profiles.
 
-A single start of k-means often ends in a poor optimum, and many starts over all fish would take
-hundreds of passes. So the starts are tried on a weighted sample of bounded size, and the best of them
-is then iterated to convergence over every fish by Spark.
+A single start of k-means often ends in a poor optimum, and running many one after another would take
+hundreds of passes. So all starts advance together: each pass over the fish serves every one of them, first to
+draw their k-means++ seeds and then for Lloyd's steps. The costlier starts drop out along the way.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.vectors import euclidean_distance, vector_mean
-from statecourse.models.tasks import constant_array
+from statecourse.models.tasks import constant_array, small_batches, sum_over_batches
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import FISH
 from statecourse.sources.scratch import materialise
 
-SEED_SAMPLE = 2048
-
-_SAMPLING_TASKS = 64
-_STARTS = 40
-_MAX_ITERATIONS = 200
+STARTS = 64
 
+# After the first few steps, this share of the starts goes on to each further one.
+_FREE_STEPS = 4
+_SURVIVING = 0.6
 # Iteration stops once no centre moves by more than this fraction of a typical distance to a centre.
 _SETTLED = 5e-4
+_FISH_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -35,74 +39,93 @@ class Clustering:
     centres: DataFrame
 
 
-def _weighted_sample(profiles: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct profiles and the fish each stands for, by priority sampling (Duffield et al., 2007)."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("profile"), 11) + 1) / 2.0**53
-    ranked = count_by(profiles, ["profile"]).withColumn("priority", F.col("n") / uniform)
-    # Every task sends its own best rows, so the tasks are kept few.
-    rows = ranked.coalesce(_SAMPLING_TASKS).orderBy(F.desc("priority")).take(size + 1)
-    threshold = rows.pop().priority if len(rows) > size else 0.0
-    return np.array([row.profile for row in rows]), np.array([max(row.n, threshold) for row in rows])
-
-
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centres that Lloyd's algorithm reaches from one k-means++ seeding."""
-    generator = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = points[:0]
-    for _ in range(k):
-        appeal = weights * squared_distances(centres).min(axis=1) if len(centres) else weights
-        centres = np.vstack([centres, generator.choice(points, p=appeal / appeal.sum())])
-    for _ in range(_MAX_ITERATIONS):
-        mass = np.eye(k)[squared_distances(centres).argmin(axis=1)].T * weights
-        if not mass.any(axis=1).all():
-            return np.inf, centres
-        previous, centres = centres, mass @ points / mass.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ squared_distances(centres).min(axis=1), centres
+def _points(profiles: pa.Array) -> np.ndarray:
+    return profiles.flatten().to_numpy().reshape(len(profiles), -1)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(
-        constant_array(centres),
-        lambda centre, place: F.struct(euclidean_distance("profile", centre), place.alias("place")),
-    )
-    return F.array_min(distances)["place"]
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By fish, start and cluster."""
+    return ((points[:, None, None] - centres) ** 2).sum(axis=3)
 
 
-def _converge(profiles: DataFrame, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm over all fish: the centres that define the last split, and that split's means."""
-    means = F.expr(f"array({', '.join(f'avg(profile[{i}])' for i in range(centres.shape[1]))})")
-    splitting = centres
-    for _ in range(_MAX_ITERATIONS):
-        clusters = summarise(profiles, [_nearest(centres).alias("place")], centre=means).collect()
-        if len(clusters) < len(centres):
-            break
-        splitting, centres = centres, np.array([cluster.centre for cluster in sorted(clusters)])
-        if np.linalg.norm(centres - splitting, axis=1).max() <= tolerance:
-            break
-    return splitting, centres
-
+def _draw_seeds(profiles: DataFrame, centres: np.ndarray, draw: int) -> np.ndarray | None:
+    """For each start, one of all fish, drawn in proportion to its squared distance from the start's centres.
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, seed_sample: int = SEED_SAMPLE) -> Clustering:
+    Every fish bids that distance over an exponential number that its name fixes, and the highest bid wins.
+    There is no result if every fish already lies on a centre.
+    """
+    factors = np.random.default_rng(0).integers(2**64, size=len(centres), dtype=np.uint64) | 1
+
+    def bid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        highest, winners = np.zeros(len(centres)), {}
+        for batch in small_batches(batches, _FISH_AT_ONCE):
+            points, lots = _points(batch["profile"]), batch["lot"].to_numpy().view(np.uint64)
+            appeal = _squared_distances(points, centres).min(axis=2) if centres.size else 1
+            bids = appeal / -np.log(((lots[:, None] * factors >> 12) + 0.5) / 2**52)
+            for start in np.flatnonzero(bids.max(axis=0) > highest).tolist():
+                highest[start], winners[start] = bids[:, start].max(), points[bids[:, start].argmax()].tolist()
+        if winners:
+            starts = list(winners)
+            yield pa.record_batch({"start": starts, "bid": highest[starts], "profile": list(winners.values())})
+
+    lots = profiles.select("profile", F.xxhash64(FISH, F.lit(draw)).alias("lot"))
+    bids = lots.mapInArrow(bid, "start bigint, bid double, profile array<double>")
+    seeds = sorted(summarise(bids, ["start"], profile=F.max_by("profile", "bid")).collect())
+    return np.array([seed.profile for seed in seeds]) if len(seeds) == len(centres) else None
+
+
+def _cluster_sums(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """By start and cluster: the sum of its fish's profiles, their number, and their squared distances."""
+    points = _points(batch["profile"])
+    distances = _squared_distances(points, centres)
+    member = np.eye(centres.shape[1])[distances.argmin(axis=2)]
+    return np.dstack([np.tensordot(member, points, (0, 0)), member.sum(axis=0), (member * distances).sum(axis=0)])
+
+
+def best_split(profiles: DataFrame, centres: np.ndarray, draws: Iterator[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's algorithm from all starts: the centres that define the cheapest split, and that split's means.
+
+    Every step lowers a start's cost or leaves it settled, so the loop needs no limit.
+    """
+    for step in count(1):
+        shape = (*centres.shape[:2], centres.shape[2] + 2)
+        add_up = partial(_cluster_sums, centres=centres)
+        sums = sum_over_batches(profiles.select("profile"), add_up, shape, _FISH_AT_ONCE)
+        sizes, costs = sums[:, :, -2], sums[:, :, -1].sum(axis=1)
+        means = sums[:, :, :-2] / sizes.clip(1)[:, :, None]
+        if not sizes.all():
+            filled = means[np.arange(len(means)), sizes.argmax(axis=1)]
+            centres = np.where(sizes[:, :, None] > 0, means, filled[:, None])
+            emptied = np.flatnonzero(~sizes.all(axis=1))
+            centres[emptied, sizes[emptied].argmin(axis=1)] = _draw_seeds(profiles, centres[emptied], next(draws))
+            continue
+        ranking = np.argsort(costs, kind="stable")
+        moved = np.linalg.norm(means - centres, axis=2).max(axis=1)
+        if (moved <= _SETTLED * np.sqrt(costs / sizes.sum(axis=1)) + 1e-12).all():
+            return centres[ranking[0]], means[ranking[0]]
+        centres = means if step < _FREE_STEPS else means[ranking[: max(int(len(means) * _SURVIVING), 1)]]
+
+
+def cluster_profiles(profiles: DataFrame, k: int = 4, starts: int = STARTS) -> Clustering:
     """Split the fish into ``k`` non-empty clusters, numbered from the least sleep to the most.
 
     With fewer than ``k`` distinct profiles, each of them is a cluster.
     """
-    profiles = materialise(profiles)
-    points, weights = _weighted_sample(profiles, max(seed_sample, k))
-    splitting = centres = np.zeros((1, 1))
-    if len(points):
-        starts = (_one_start(points, weights, min(k, len(points)), seed) for seed in range(_STARTS))
-        cost, seeds = min(starts, key=lambda start: start[0])
-        splitting, centres = _converge(profiles, seeds, _SETTLED * np.sqrt(cost / weights.sum()) + 1e-12)
+    profiles, draws = materialise(profiles), count()
+    seeds = []
+    while len(seeds) < k:
+        drawn = _draw_seeds(profiles, np.stack(seeds, axis=1) if seeds else np.zeros((starts, 0)), next(draws))
+        if drawn is None:
+            break
+        seeds.append(drawn)
+    splitting, centres = best_split(profiles, np.stack(seeds, axis=1), draws) if seeds else np.zeros((2, 1, 1))
+
+    @F.arrow_udf("int")
+    def nearest(some: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(_points(some), splitting)[:, 0].argmin(axis=1), pa.int32())
 
     numbers = F.lit((np.argsort(np.argsort(centres.mean(axis=1))) + 1).tolist())
-    placed = profiles.withColumn("place", _nearest(splitting)).withColumns(
+    placed = profiles.withColumn("place", nearest("profile")).withColumns(
         {"cluster_no": numbers[F.col("place")], "centre": constant_array(centres)[F.col("place")]}
     )
     members = placed.select(
