@@ -3,11 +3,13 @@
 The model is a fixed mean per genotype plus nested random terms. Inverting its covariance by the
 Sherman-Morrison formula leaves one rank-one correction per fish and one per experiment, so the
 likelihood is a sum that Spark can form in parallel. Each pass does so for a whole grid of variance
-ratios, and the grid then closes in on its best point.
+ratios, and the grid then closes in on its best point. The sums are sparse: they have an entry only for
+genotypes that meet in an experiment. What is left is one equation per genotype, solved point by point.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,67 +17,49 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statecourse.models.tasks import sum_over_batches
+from statecourse.models.tasks import NotConverged, small_batches
+from statecourse.operators.joins import attach
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import FISH
 from statecourse.sources.scratch import materialise
 
 SOURCES = ("experiment", "fish", "day")
 
-# The fixed means form a dense system of equations, which limits how many there can be.
-MAX_GENOTYPES = 200
-
 _LOG_RATIO_RANGE = (-12.0, 16.0)
-_GRID = np.linspace(-1, 1, 21)
-_FINEST_REACH = 0.03
-_MAX_PASSES = 60
+_FINEST_STEP = 0.003
+_MAX_PASSES = 200
+# A pass sums about this many numbers at most, so many genotypes get a coarser grid and more passes.
+_SUMS_PER_PASS = 2**23
 _UNITS_AT_ONCE = 64
 
 
-def _dense_sums(parts: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fish sizes that occur, and for each unit and size the count per genotype and the sum of shares."""
-    unit = pc.list_parent_indices(parts).to_numpy()
-    fish_size, level, count, shares = (field.to_numpy() for field in parts.flatten().flatten())
-    fish_sizes, size_no = np.unique(fish_size, return_inverse=True)
-    sums = np.zeros((len(parts), len(fish_sizes), size))
-    sums[unit, size_no, level] = count
-    np.add.at(sums, (unit, size_no, -1), shares)
-    return fish_sizes, sums
-
-
-def _fish_terms(fish_sizes: np.ndarray, sums: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
-    growth = 1 + np.outer(ratios[:, 1], fish_sizes)
-    squares = sums.transpose(1, 2, 0) @ sums.transpose(1, 0, 2)
-    n_fish = sums[:, :, :-1].sum(axis=(0, 2)) / fish_sizes
-    return np.tensordot(ratios[:, 1:] / growth, squares, 1), np.log(growth) @ n_fish
-
-
-def _experiment_terms(fish_sizes: np.ndarray, sums: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
-    weighted = np.tensordot(1 / (1 + np.outer(ratios[:, 1], fish_sizes)), sums, (1, 1))
-    growth = 1 + ratios[:, :1] * weighted[:, :, :-1].sum(axis=2)
-    scaled = weighted * (ratios[:, :1] / growth)[:, :, None]
-    return scaled.transpose(0, 2, 1) @ weighted, np.log(growth).sum(axis=1)
+def _add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the rows of each."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return distinct, np.add.reduceat(values[order], starts)
 
 
-def _corrections(batch: pa.RecordBatch, ratios: np.ndarray, size: int) -> np.ndarray:
-    """For each (experiment, fish) pair of ratios, what these units take off the cross-products.
+def _corrections(batch: pa.RecordBatch, ratios: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What these units take off the cross-products, with a column for each (experiment, fish) pair of ratios.
 
-    The rows and columns are the genotypes, then the share. One more diagonal entry holds the units'
-    part of the log-determinant of the covariance.
+    The keys are flat places in the lower triangle of a matrix over the genotypes and then the share. One key
+    beyond it holds the units' part of the log-determinant of the covariance.
     """
-    total = np.zeros((len(ratios), size + 1, size + 1))
-    for terms, wanted in ((_fish_terms, batch["is_fish"]), (_experiment_terms, pc.invert(batch["is_fish"]))):
-        units = batch["parts"].filter(wanted)
-        products, log_determinant = terms(*_dense_sums(units, size), ratios)
-        total[:, :size, :size] += products
-        total[:, size, size] += log_determinant
-    return total
-
-
-def _log_determinants(matrices: np.ndarray) -> np.ndarray:
-    """For symmetric matrices; NaN where rounding has left one that is not positive definite."""
-    eigenvalues = np.linalg.eigvalsh(matrices)
-    return np.log(np.where(eigenvalues > 0, eigenvalues, np.nan)).sum(axis=-1)
+    unit, is_fish = pc.list_parent_indices(batch["parts"]).to_numpy(), batch["is_fish"].to_numpy(zero_copy_only=False)
+    fish_size, level, count, shares = (field.to_numpy() for field in batch["parts"].flatten().flatten())
+    weight = 1 / (1 + np.outer(fish_size * ~is_fish[unit], ratios[:, 1]))
+    counts, totals = weight * count[:, None], weight * shares[:, None]
+    ratio = ratios.T[is_fish.astype(int)]
+    growth = 1 + ratio * _add_up(unit, counts)[1]
+
+    places, sums = _add_up(np.concatenate([unit * size + level, unit * size + size - 1]), np.vstack([counts, totals]))
+    unit, level = np.divmod(places, size)
+    partners = np.arange(len(unit)) - np.searchsorted(unit, unit) + 1
+    row = np.repeat(np.arange(len(unit)), partners)
+    column = row - (np.arange(len(row)) - np.searchsorted(row, row))
+    products = (sums * (ratio / growth)[unit])[row] * sums[column]
+    return np.append(level[row] * size + level[column], size**2), np.vstack([products, np.log(growth).sum(axis=0)])
 
 
 @dataclass(frozen=True)
@@ -90,27 +74,44 @@ class _Likelihood:
     def n_genotypes(self) -> int:
         return len(self.plain) - 1
 
-    def products(self, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cross-products under the inverse covariance, and its log-determinant, per pair of ratios."""
-        size = len(self.plain)
-        step = partial(_corrections, ratios=ratios, size=size)
-        total = sum_over_batches(self.units, step, (len(ratios), size + 1, size + 1), _UNITS_AT_ONCE)
-        return self.plain - total[:, :size, :size], total[:, size, size]
-
-    def deviance(self, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The deviance, up to a constant, and the best variance between days, per pair of ratios."""
-        products, log_determinant = self.products(ratios)
-        fixed = _log_determinants(products[:, :-1, :-1])
-        log_residual = _log_determinants(products) - fixed
+    def products(self, ratios: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """Per pair of ratios: the lower cross-products under the inverse covariance, and its log-determinant."""
+        size, at_once = len(self.plain), _UNITS_AT_ONCE
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, sums = np.zeros(0, int), np.zeros((0, len(ratios)))
+            for batch in small_batches(batches, at_once):
+                new_keys, new_sums = _corrections(batch, ratios, size)
+                keys, sums = _add_up(np.append(keys, new_keys), np.vstack([sums, new_sums]))
+            yield pa.record_batch({"key": keys, "sums": pa.array(list(sums), pa.list_(pa.float64()))})
+
+        parts = self.units.mapInArrow(run, "key bigint, sums array<double>").select("key", F.posexplode("sums"))
+        merged = parts.groupBy("pos", "key").sum("col").toArrow().sort_by("pos")
+        by_point = (column.to_numpy().reshape(len(ratios), -1) for column in merged.columns[1:])
+        for keys, sums in zip(*by_point, strict=True):
+            corrections = np.bincount(keys, sums)
+            yield self.plain - corrections[:-1].reshape(size, size), corrections[-1]
+
+    def deviances(self, ratios: np.ndarray) -> Iterator[tuple[float, float]]:
+        """Per pair of ratios, the deviance up to a constant, and the best variance between days."""
         dof = self.n_shares - self.n_genotypes
-        return dof * log_residual + log_determinant + fixed, np.exp(log_residual) / dof
+        for products, log_determinant in self.products(ratios):
+            try:
+                *fixed, residual = np.diag(np.linalg.cholesky(products)) ** 2
+            except np.linalg.LinAlgError:
+                # At extreme ratios, rounding can leave a matrix that is not positive definite.
+                yield np.inf, np.nan
+            else:
+                yield dof * np.log(residual) + log_determinant + np.log(fixed).sum(), residual / dof
 
     def separates_sources(self) -> bool:
         """Whether each source has a degree of freedom that the genotypes and the coarser sources leave."""
         n_fish, n_units = self.units.agg(F.count_if("is_fish"), F.count("*")).first()
         # An overwhelming ratio leaves only the contrasts between genotypes inside such units.
-        within, _ = self.products(1e12 * np.eye(2))
-        contrasts = np.linalg.matrix_rank(within[:, :-1, :-1], tol=1e-6 + 1e-11 * self.n_shares)
+        contrasts = [
+            np.linalg.matrix_rank(within[:-1, :-1], tol=1e-6 + 1e-11 * self.n_shares, hermitian=True)
+            for within, _ in self.products(1e12 * np.eye(2))
+        ]
         return self.n_genotypes < n_units - n_fish + contrasts[0] < n_fish + contrasts[1] < self.n_shares
 
     def maximise(self) -> list[float]:
@@ -120,28 +121,28 @@ class _Likelihood:
             return [0.0] * len(SOURCES)
         lowest, highest = _LOG_RATIO_RANGE
         centre, reach = np.full(2, (lowest + highest) / 2), (highest - lowest) / 2
-        offsets = np.stack(np.meshgrid(_GRID, _GRID), axis=-1).reshape(-1, 2)
+        steps = min(max(math.isqrt(_SUMS_PER_PASS // self.plain.size) // 2, 2), 10)
+        offsets = (np.indices([2 * steps + 1] * 2).reshape(2, -1).T - steps) / steps
         for _ in range(_MAX_PASSES):
             grid = np.clip(centre + reach * offsets, lowest, highest)
-            deviance, day_variance = self.deviance(np.exp(grid))
-            best = np.nanargmin(deviance)
-            centre = grid[best]
+            deviance, day_variance = np.transpose(list(self.deviances(np.exp(grid))))
+            best = deviance.argmin()
+            centre, gain = grid[best], deviance[len(grid) // 2] - deviance[best]
             # A best point on the grid's rim may have better ones beyond it, so look further out.
-            if ((np.abs(offsets[best]) == 1) & (lowest < centre) & (centre < highest)).any():
+            if gain > 1e-6 and ((np.abs(offsets[best]) == 1) & (lowest < centre) & (centre < highest)).any():
                 reach *= 2
-            elif reach > _FINEST_REACH:
-                reach /= 5
+            elif reach / steps > _FINEST_STEP:
+                reach /= max(steps / 2, 2)
             else:
-                break
-        ratios = np.where(centre > lowest, np.exp(centre), 0.0)
-        return (np.append(ratios, 1.0) * day_variance[best]).tolist()
+                ratios = np.where(centre > lowest, np.exp(centre), 0.0)
+                return (np.append(ratios, 1.0) * day_variance[best]).tolist()
+        raise NotConverged(f"the variance ratios still move after {_MAX_PASSES} passes")
 
 
-def _units(cells: DataFrame, genotypes: list[str]) -> DataFrame:
-    """One row per fish and one per experiment, with its sums by fish size and genotype as ``parts``."""
-    level = F.array_position(F.lit(genotypes), F.col("genotype")) - 1
+def _units(cells: DataFrame) -> DataFrame:
+    """One row per fish and one per experiment, with its sums by fish size and genotype ``level`` as ``parts``."""
     fish = ["experiment", FISH]
-    sized = cells.withColumns({"fish_size": F.sum("n").over(Window.partitionBy(*fish)), "level": level})
+    sized = cells.withColumn("fish_size", F.sum("n").over(Window.partitionBy(*fish)))
     pooled = summarise(sized, ["experiment", "fish_size", "level"], n=F.sum("n"), total=F.sum("total"))
     parts = F.collect_list(F.struct("fish_size", "level", "n", "total"))
     per_fish = summarise(sized, fish, parts=parts).selectExpr("true AS is_fish", "parts")
@@ -156,17 +157,17 @@ def variance_components(shares: DataFrame) -> DataFrame:
     share = F.col("share")
     sums = {"n": F.count("*"), "total": F.sum(share), "squares": F.sum(share * share)}
     cells = materialise(summarise(shares, ["experiment", FISH, "genotype"], **sums))
-    cohorts = summarise(cells, ["genotype"], **{name: F.sum(name) for name in sums}).take(MAX_GENOTYPES + 1)
-    if len(cohorts) > MAX_GENOTYPES:
-        raise ValueError(f"the model takes at most {MAX_GENOTYPES} genotypes")
-
-    n_shares = sum(cohort.n for cohort in cohorts)
+    cohorts = summarise(cells, ["genotype"], **{name: F.sum(name) for name in sums}).toArrow().sort_by("genotype")
+    counts, totals, squares = (cohorts[name].to_numpy() for name in sums)
+    n_shares = int(counts.sum())
     variances = [None] * len(SOURCES)
-    if cohorts:
-        genotypes, counts, totals, squares = zip(*sorted(cohorts), strict=True)
-        plain = np.diag([*counts, sum(squares)])
-        plain[-1, :-1] = plain[:-1, -1] = totals
-        likelihood = _Likelihood(materialise(_units(cells, list(genotypes))), plain, n_shares)
+    if n_shares:
+        plain = np.diag([*counts, squares.sum()])
+        plain[-1, :-1] = totals
+        levels = pa.table({"genotype": cohorts["genotype"], "level": np.arange(len(cohorts))})
+        lookup = shares.sparkSession.createDataFrame(levels)
+        units = _units(attach(cells, lookup, ["genotype"], lookup_bytes=levels.nbytes))
+        likelihood = _Likelihood(materialise(units), plain, n_shares)
         if likelihood.separates_sources():
             variances = likelihood.maximise()
     table = {"source": SOURCES, "n_shares": [n_shares] * 3, "variance": pa.array(variances, pa.float64())}
