@@ -15,16 +15,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statecourse.models.tasks import apply_to_groups
+from statecourse.functions import stats
+from statecourse.models.tasks import NotConverged, apply_to_groups
 from statecourse.operators.ordering import with_position
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import FISH
 from statecourse.sources.scratch import materialise
+from statecourse.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 BLOCK_SIZE = 2048
 
+_FEWEST_BLOCKS = 4
 _PROBES = 512
 _CODE_BITS = 48
 _ORDERINGS_PER_PASS = 6
@@ -77,23 +80,21 @@ def _codes(sample: np.ndarray, seed: int) -> Column:
     return encode("profile")
 
 
-def _sorted_blocks(profiles: DataFrame, codes: Column, n_fish: int, block_size: int) -> DataFrame:
+def _sorted_blocks(profiles: DataFrame, codes: Column, n_fish: int, n_blocks: int) -> DataFrame:
     coded = materialise(profiles.withColumn("codes", codes))
     copies = coded.select(FISH, "profile", F.posexplode("codes").alias("ordering", "code"))
-    block = F.expr(f"(place - 1) * {math.ceil(n_fish / block_size)} div {n_fish}")
+    block = F.expr(f"(place - 1) * {n_blocks} div {n_fish}")
     return with_position(copies, ["code", FISH], ["ordering"]).withColumn("block", block)
 
 
-def _true_reach(profiles: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> dict[str, float]:
-    """The exact distance from each of a few fish to its ``k``-th nearest neighbour."""
+def _exact_links(profiles: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
+    """The true nearest neighbours of a few fish, from one scan of all."""
 
     def scan(batches):
         for batch in filter(len, batches):
             yield pd.DataFrame(nearest_links(ids, points, batch[FISH].to_numpy(), np.stack(batch.profile), k))
 
-    nearest = Window.partitionBy(FISH).orderBy("distance")
-    links = profiles.mapInPandas(scan, _LINKS).withColumn("place", F.row_number().over(nearest))
-    return dict(links.where(F.col("place") <= k).groupBy(FISH).max("distance").collect())
+    return _best(profiles.mapInPandas(scan, _LINKS), k)
 
 
 def nearest_profiles(
@@ -101,26 +102,28 @@ def nearest_profiles(
 ) -> DataFrame:
     """For every fish, ``k`` neighbours by ``place``, with the exact ``distance`` to each.
 
-    About ``recall`` of them or more are true nearest neighbours; all are if the fish fit in one block.
+    The search goes on until it finds ``recall`` of the sampled fish's true neighbours, and raises
+    ``NotConverged`` rather than return less. The sampled fish then get their exact answers.
     """
     if block_size < 2 * (k + 1):
         raise ValueError(f"blocks of {block_size} fish are too small for {k} neighbours")
     profiles = materialise(profiles.select(FISH, "profile"))
     n_fish = profiles.count()
-    if n_fish <= block_size:
-        return _best(_search_blocks(profiles.withColumns({"ordering": F.lit(0), "block": F.lit(0)}), k), k)
+    best = _best(empty_table(profiles.sparkSession, _LINKS), k)
+    if n_fish < 2:
+        return best
+    n_blocks = max(math.ceil(n_fish / block_size), min(_FEWEST_BLOCKS, n_fish // (4 * (k + 1))))
 
     lot = F.shiftrightunsigned(F.xxhash64(FISH), 11) / 2.0**53
     probes = profiles.where(lot < 2 * _PROBES / n_fish).orderBy(lot).take(_PROBES)
     ids, points = np.array([row[FISH] for row in probes], object), np.array([row.profile for row in probes])
-    reach = _true_reach(profiles, ids, points, k)
-    best = None
+    exact = materialise(_exact_links(profiles, ids, points, k))
+    reaches = F.broadcast(summarise(exact, [FISH], reach=F.max("distance")))
     for attempt in range(_MAX_PASSES):
-        links = _search_blocks(_sorted_blocks(profiles, _codes(points, attempt), n_fish, block_size), k)
-        best = materialise(_best(links if best is None else links.unionByName(best.drop("place")), k))
-        answers = best.where(F.col(FISH).isin(list(reach))).collect()
-        found = np.mean([row.distance <= reach[row[FISH]] for row in answers])
+        links = _search_blocks(_sorted_blocks(profiles, _codes(points, attempt), n_fish, n_blocks), k)
+        best = materialise(_best(links.unionByName(best.drop("place")), k))
+        found = best.join(reaches, FISH).agg(stats.fraction(F.col("distance") <= F.col("reach"))).first()[0]
+        log.info("%d blocks in each ordering have found %.3f of the true neighbours", n_blocks, found)
         if found >= recall:
-            break
-    log.log(logging.INFO if found >= recall else logging.WARNING, "found %.3f of the true neighbours", found)
-    return best
+            return _best(best.unionByName(exact), k)
+    raise NotConverged(f"only {found:.3f} of the true neighbours were found; use larger blocks")
