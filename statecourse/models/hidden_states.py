@@ -1,10 +1,9 @@
 """Hidden behaviour states from distance alone: a hidden Markov model fitted by Baum-Welch.
 
 In each state a fish either does not move at all or moves a log-normal distance. A recording is put on a
-grid of sampling periods and cut into hour-long segments, so no sequence is longer than a few hundred
-steps whatever the data. Every iteration is one parallel pass over all segments, which returns a few
-dozen sums. Segments overlap by a margin, so a sample near a cut still sees both its sides. A missed
-sample starts the chain afresh, and a missing or negative distance tells nothing about the state.
+grid of sampling periods, so the calendar bounds its length however many rows the fish has. Every iteration
+is one parallel pass over all recordings, which returns a few dozen sums. A missed sample starts the chain
+afresh, and a missing or negative distance tells nothing about the state.
 """
 
 from collections.abc import Iterator
@@ -17,21 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statecourse.functions.columns import quoted
 from statecourse.functions.times import HOUR, slot_of
-from statecourse.models.tasks import small_batches, sum_over_batches
-from statecourse.operators.joins import salted_join
+from statecourse.models.tasks import NotConverged, sum_over_batches
+from statecourse.operators.joins import attach
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, FISH, SAMPLE_PERIOD, TIME
-from statecourse.sources.scratch import materialise
+from statecourse.sources.scratch import staged
 
 STATE_NAMES = ("deep_rest", "quiet_wake", "swimming")
+SEGMENT_STEPS = HOUR // SAMPLE_PERIOD
 
-_SEGMENT_STEPS = HOUR // SAMPLE_PERIOD
-_MARGIN_STEPS = 20
-_SEGMENTS_AT_ONCE = 1000
+_STEPS_AT_ONCE = 500_000
 _MIN_SD = 0.05
 _PSEUDO_COUNT = 0.01
-_LABEL_SCHEMA = "sequence string, tick bigint, hidden_state string, probability double"
 
 
 @dataclass(frozen=True)
@@ -51,26 +49,31 @@ class HiddenMarkovModel:
         unmoved = np.where((distance == 0)[:, None], np.log(self.still), 0)
         return np.where(moved, np.log((1 - self.still) / self.log_sd) - z * z / 2, unmoved)
 
-    def smooth(self, distance: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def smooth(
+        self, distance: np.ndarray, opens: np.ndarray, segment_steps: int = SEGMENT_STEPS
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The forward-backward algorithm over runs laid end to end; ``opens`` marks where each begins.
 
         For every step it gives the state probabilities, those of each move into the step, and the step's
-        term of the log-likelihood. All runs advance together, so the Python loop is as long as one run.
+        term of the log-likelihood. The runs are cut into segments that all advance together, so the Python
+        loop is as long as one segment. Messages passed over the cuts make the result that of uncut runs.
         """
         log_evidence = self.log_evidence(distance)
         peak = log_evidence.max(axis=1)
         evidence = np.exp(log_evidence - peak[:, None])
         index = np.arange(len(distance))
-        depth = index - np.maximum.accumulate(np.where(opens, index, 0))
+        depth = (index - np.maximum.accumulate(np.where(opens, index, 0))) % segment_steps
         layers = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
+        from_past, from_future = self._messages(evidence, layers, opens)
 
         forward, scale = np.empty_like(evidence), np.empty(len(distance))
         for number, rows in enumerate(layers):
-            joint = (forward[rows - 1] @ self.transition if number else self.initial) * evidence[rows]
+            joint = (forward[rows - 1] @ self.transition if number else from_past) * evidence[rows]
             scale[rows] = joint.sum(axis=1)
             forward[rows] = joint / scale[rows, None]
         evidence /= scale[:, None]
-        backward = np.ones_like(evidence)
+        backward, ends = np.empty_like(evidence), np.roll(layers[0], -1) - 1
+        backward[ends] = from_future / (from_future * forward[ends]).sum(axis=1, keepdims=True)
         for rows in reversed(layers[1:]):
             backward[rows - 1] = (evidence[rows] * backward[rows]) @ self.transition.T
 
@@ -78,22 +81,48 @@ class HiddenMarkovModel:
         moves = before[:, :, None] * self.transition * (evidence * backward)[:, None, :]
         return forward * backward, moves, np.log(scale) + peak
 
-
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """For the steps of all segments: the segment's row, tick, distance, start of a run, and not margin."""
-    row = pc.list_parent_indices(batch["steps"]).to_numpy()
-    tick, distance = (field.to_numpy(zero_copy_only=False) for field in batch["steps"].flatten().flatten())
-    opens = (np.diff(row, prepend=-1) != 0) | (np.diff(tick, prepend=0) != 1)
-    return row, tick, distance, opens, tick // _SEGMENT_STEPS == batch["segment"].to_numpy()[row]
+    def _messages(self, evidence: np.ndarray, layers: list[np.ndarray], opens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per segment, what the rest of its run says about the state at its first step and at its last."""
+        starts, n_states = layers[0], len(self.initial)
+        from_past, from_future = np.tile(self.initial, (len(starts), 1)), np.ones((len(starts), n_states))
+        continuing = np.flatnonzero(~opens[starts])
+        linked = np.union1d(continuing - 1, continuing)
+        lengths = np.diff(starts, append=len(evidence))
+        # The likelihood of a segment's evidence, for each pair of first and last states.
+        through = evidence[starts, None] * np.eye(n_states)
+        for depth in range(1, lengths[linked].max(initial=0)):
+            linked = linked[lengths[linked] > depth]
+            extended = through[linked] @ self.transition * evidence[starts[linked] + depth, None]
+            through[linked] = extended / extended.sum(axis=(1, 2), keepdims=True)
+        for segment in continuing:
+            message = from_past[segment - 1] @ through[segment - 1] @ self.transition
+            from_past[segment] = message / message.sum()
+        for segment in continuing[::-1]:
+            message = self.transition @ through[segment] @ from_future[segment]
+            from_future[segment - 1] = message / message.sum()
+        return from_past, from_future
+
+
+def _in_portions(recordings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A few whole recordings at a time: their offsets, and their steps' distances and starts of runs."""
+    portion = recordings.offsets.to_numpy()[:-1] // _STEPS_AT_ONCE
+    for start, count in zip(*np.unique(portion, return_index=True, return_counts=True)[1:], strict=True):
+        some = recordings.slice(start, count)
+        tick, distance = (field.to_numpy(zero_copy_only=False) for field in some.flatten().flatten())
+        opens = (np.diff(pc.list_parent_indices(some).to_numpy(), prepend=-1) != 0) | (np.diff(tick, prepend=0) != 1)
+        offsets = some.offsets.to_numpy()
+        yield offsets - offsets[0], distance, opens
 
 
 def _expected_counts(batch: pa.RecordBatch, model: HiddenMarkovModel) -> np.ndarray:
     """Per state: run starts, still steps, moving steps, their log sum and squares, likelihood, moves."""
-    _, _, distance, opens, own = _unpack(batch)
-    states, moves, log_likelihood = model.smooth(distance, opens)
-    logs = np.log(np.where(distance > 0, distance, 1))
-    terms = np.column_stack([opens, distance == 0, distance > 0, logs, logs * logs, log_likelihood])
-    return np.hstack([(states * own[:, None]).T @ terms, np.tensordot(own, moves, 1)])
+    counts = 0
+    for _, distance, opens in _in_portions(batch["steps"]):
+        states, moves, log_likelihood = model.smooth(distance, opens)
+        logs = np.log(np.where(distance > 0, distance, 1))
+        terms = np.column_stack([opens, distance == 0, distance > 0, logs, logs * logs, log_likelihood])
+        counts += np.hstack([states.T @ terms, moves.sum(axis=0)])
+    return counts
 
 
 def _maximise(counts: np.ndarray) -> HiddenMarkovModel:
@@ -113,17 +142,18 @@ def _on_grid(samples: DataFrame) -> DataFrame:
     return samples.withColumns({"sequence": sequence, "tick": F.zeroifnull(slot_of(TIME, SAMPLE_PERIOD))})
 
 
-def _segments(gridded: DataFrame) -> DataFrame:
+def _recordings(gridded: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per sequence, with its ``steps`` in order and, in ``rows``, the sample of each step that has just one."""
     usable = F.when(F.col(DISTANCE) >= 0, F.col(DISTANCE))
-    steps = summarise(gridded, ["tick", "sequence"], distance=F.avg(usable))
-    first, last = (f"(tick {sign} {_MARGIN_STEPS}) div {_SEGMENT_STEPS}" for sign in "-+")
-    overlapping = steps.withColumn("segment", F.expr(f"explode(sequence({first}, {last}))"))
-    ordered = F.sort_array(F.collect_list(F.struct("tick", "distance")))
-    return summarise(overlapping, ["segment", "sequence"], steps=ordered)
+    only_row = F.when(F.count("*") == 1, F.any_value(F.struct(*map(quoted, columns))))
+    steps = summarise(gridded, ["tick", "sequence"], distance=F.avg(usable), row=only_row)
+    ordered = F.sort_array(F.collect_list(F.struct(F.struct("tick", "distance").alias("step"), "row")))
+    recordings = summarise(steps, ["sequence"], ordered=ordered)
+    return recordings.selectExpr("sequence", "ordered.step AS steps", "ordered.row AS rows")
 
 
-def _fit(segments: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
-    logs = segments.select(F.inline("steps")).select(F.log("distance").alias("log"))
+def _fit(recordings: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
+    logs = recordings.select(F.inline("steps")).select(F.log("distance").alias("log"))
     n_steps, mean, sd = logs.agg(F.count("*"), F.avg("log"), F.stddev_pop("log")).first()
     spread = max(sd or 0.0, _MIN_SD)
     model = HiddenMarkovModel(
@@ -136,12 +166,12 @@ def _fit(segments: DataFrame, n_states: int, tolerance: float, max_iterations: i
     previous = -np.inf
     for _ in range(max_iterations):
         expect = partial(_expected_counts, model=model)
-        counts = sum_over_batches(segments, expect, (n_states, 6 + n_states), _SEGMENTS_AT_ONCE)
+        counts = sum_over_batches(recordings, expect, (n_states, 6 + n_states), _STEPS_AT_ONCE)
         model, log_likelihood = _maximise(counts), counts[:, 5].sum()
         if log_likelihood - previous <= tolerance * n_steps:
-            break
+            return model
         previous = log_likelihood
-    return model
+    raise NotConverged(f"the likelihood still rises after {max_iterations} iterations")
 
 
 @dataclass(frozen=True)
@@ -157,32 +187,31 @@ def segment_behaviour(
     samples: DataFrame,
     state_names: tuple[str, ...] = STATE_NAMES,
     tolerance: float = 2e-4,
-    max_iterations: int = 40,
+    max_iterations: int = 1000,
 ) -> Segmentation:
     """Fit the model, and add the likeliest ``hidden_state`` and its ``probability`` to every sample.
 
     ``state_names`` go from the least active state to the most. Fitting stops once an iteration gains less
-    than ``tolerance`` in log-likelihood per step. The scored ``state`` is not used.
+    than ``tolerance`` in log-likelihood per step, or raises ``NotConverged``. The scored ``state`` is not used.
+    Samples travel with their steps, and only those that share a step are joined back to its label.
     """
     gridded = _on_grid(samples)
-    segments = materialise(_segments(gridded))
-    model = _fit(segments.drop("sequence"), len(state_names), tolerance, max_iterations)
+    recordings = staged(_recordings(gridded, samples.columns), "recordings")
+    model = _fit(recordings.select("steps"), len(state_names), tolerance, max_iterations)
     activity = model.log_mean + np.log1p(-model.still)
     names = [state_names[rank] for rank in np.argsort(np.argsort(activity))]
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _SEGMENTS_AT_ONCE):
-            row, tick, distance, opens, own = _unpack(batch)
-            states = model.smooth(distance, opens)[0][own]
-            yield pa.record_batch(
-                {
-                    "sequence": batch["sequence"].take(row[own]),
-                    "tick": tick[own],
-                    "hidden_state": pa.array(names).take(states.argmax(axis=1)),
-                    "probability": states.max(axis=1) / states.sum(axis=1),
-                }
-            )
-
-    labels = segments.mapInArrow(label, _LABEL_SCHEMA)
-    labelled = salted_join(gridded, labels, ["tick", "sequence"]).drop("tick", "sequence")
-    return Segmentation(model, names, labelled)
+    @F.arrow_udf("array<struct<hidden_state: string, probability: double>>")
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for offsets, distance, opens in _in_portions(batch):
+                states = model.smooth(distance, opens)[0]
+                columns = [pa.array(names).take(states.argmax(axis=1)), states.max(axis=1) / states.sum(axis=1)]
+                labels = pa.StructArray.from_arrays(columns, ["hidden_state", "probability"])
+                yield pa.ListArray.from_arrays(offsets, labels)
+
+    labelled = recordings.withColumn("labels", label("steps"))
+    steps = labelled.select("sequence", F.inline(F.arrays_zip("steps", "rows", "labels")))
+    crowded = steps.where("rows IS NULL").select("steps.tick", "sequence", "labels.*")
+    joined = attach(gridded, crowded, ["tick", "sequence"]).drop("tick", "sequence")
+    return Segmentation(model, names, steps.where("rows IS NOT NULL").select("rows.*", "labels.*").unionByName(joined))
