@@ -19,6 +19,10 @@ from statecourse.sources.scratch import materialise
 
 # Averages over few hours are pulled towards a default, as if this many hours at the default were added.
 _PRIOR_HOURS = 5
+# The rule of thumb gives the previous hour this weight, and the fish's earlier mean in that light phase the rest.
+_PREVIOUS_WEIGHT = 0.25
+# The regression counts as much as the rule of thumb once it has this many hours to learn from.
+_HOURS_TO_TRUST = 200
 
 
 def _usual_shares(training: DataFrame) -> np.ndarray:
@@ -34,7 +38,7 @@ def _with_history(shares: DataFrame, usual: np.ndarray) -> DataFrame:
     """The hours that directly follow another, with ``features`` made only of the fish's earlier hours.
 
     The features say how far the fish was from the usual share: in the hour before, in its earlier hours
-    of the same light phase, and in those of the other phase.
+    of the same light phase, and in those of the other phase. ``rule_of_thumb`` is a forecast without a fit.
     """
     hour = F.hour("hour_start")
     clocked = with_band(shares, hour + 0.5).withColumn("usual", constant_array(usual)[hour])
@@ -47,6 +51,10 @@ def _with_history(shares: DataFrame, usual: np.ndarray) -> DataFrame:
         excess = F.when(phase, F.col("excess"))
         return F.zeroifnull(F.sum(excess).over(earlier)) / (F.count(excess).over(earlier) + _PRIOR_HOURS)
 
+    def mean_share(phase: Column) -> Column:
+        return F.coalesce(F.avg(F.when(phase, F.col("share"))).over(earlier), F.avg("share").over(earlier))
+
+    accustomed = F.when(dark, mean_share(dark)).otherwise(mean_share(~dark))
     last_excess = F.lag("excess").over(fish)
     features = F.when(dark, F.array(last_excess, habit(dark), habit(~dark))).otherwise(
         F.array(last_excess, habit(~dark), habit(dark))
@@ -56,6 +64,7 @@ def _with_history(shares: DataFrame, usual: np.ndarray) -> DataFrame:
             "follows": F.lag("hour_start").over(fish) + F.lit(HOUR) == F.col("hour_start"),
             "previous_share": F.lag("share").over(fish),
             "features": features,
+            "rule_of_thumb": _PREVIOUS_WEIGHT * F.lag("share").over(fish) + (1 - _PREVIOUS_WEIGHT) * accustomed,
         }
     )
     return history.where("follows").withColumn("features", array_to_vector("features"))
@@ -65,21 +74,22 @@ def forecast_sleep_shares(samples: DataFrame, train_before: date) -> DataFrame:
     """From ``train_before`` on, the ``predicted_share`` of every fish-hour that follows a recorded one.
 
     The model is fitted to the hours before that date, and a forecast uses nothing from its own hour or
-    later. With no hours to learn from, the forecast is the previous hour's share.
+    later. The fewer hours there are to learn from, the more it rests on a fixed blend of the previous
+    hour's share and the fish's earlier mean.
     """
     hour_start = floor_time(TIME, HOUR).alias("hour_start")
     shares = materialise(fish_sleep_shares(where_known(samples, TIME), [hour_start]))
     past = F.col("hour_start") < F.lit(train_before.isoformat()).cast("timestamp_ntz")
     history = _with_history(shares, _usual_shares(shares.where(past)))
     training, future = materialise(history.where(past).select("features", "excess")), history.where(~past)
-    predicted = F.col("previous_share")
-    if not training.isEmpty():
+    predicted = F.col("rule_of_thumb")
+    if n_hours := training.count():
         future = LinearRegression(labelCol="excess", regParam=0.01).fit(training).transform(future)
-        predicted = clamp(F.col("usual") + F.col("prediction"), 0.0, 1.0)
+        predicted += (F.col("usual") + F.col("prediction") - predicted) * n_hours / (n_hours + _HOURS_TO_TRUST)
     return future.select(
         FISH,
         "hour_start",
         "previous_share",
         F.col("share").alias("actual_share"),
-        predicted.alias("predicted_share"),
+        clamp(predicted, 0.0, 1.0).alias("predicted_share"),
     )
