@@ -6,15 +6,15 @@ the distribution of resampling the whole group, yet no task sees more than one b
 derives from the group's keys, so reruns and retried tasks give the same values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.models.tasks import apply_to_groups
-from statecourse.operators.joins import attach
+from statecourse.operators.joins import attach, join_on
 from statecourse.operators.ordering import with_position
 from statecourse.operators.rows import where_known
 from statecourse.operators.summaries import summarise
@@ -49,36 +49,74 @@ def draws_of_block(
     return draws
 
 
-def _block_sums(
-    share: np.ndarray, setting: np.ndarray, replicates: int, block_size: int, replace: bool
-) -> dict[str, np.ndarray]:
-    seed, block, population, size = setting[0].tolist()
-    draws = draws_of_block(seed, block, block_size, population, np.full(replicates, size), replace)
-    generator = np.random.default_rng([seed, block, block + 1])
-    values, most = np.sort(share), draws.max()
-    if replace:
-        picked = generator.choice(values, (replicates, most))
-    else:
-        picked = generator.permuted(np.tile(values, (replicates, 1)), axis=1)[:, :most]
-    sums = picked.sum(axis=1, where=np.arange(most) < draws[:, None])
-    return {"replicate": np.arange(replicates), "drawn": sums}
+def _blocks(shares: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
+    """Each group's fish in numbered blocks, with their ``shares`` and the group's ``seed``."""
+    block = F.expr(f"(place - 1) div {block_size}").alias("block")
+    numbered = with_position(shares, ["share", FISH], by)
+    return summarise(numbered, [*by, block], shares=F.sort_array(F.collect_list("share"))).withColumn("seed", _seed(by))
 
 
-def _resampled_sums(
-    pool: DataFrame, groups: DataFrame, by: Sequence[str], replicates: int, block_size: int, replace: bool
-) -> DataFrame:
-    """Each row of ``groups`` once per replicate, with the sum of ``n_fish`` shares ``drawn`` for it."""
-    numbered = attach(with_position(pool, ["share", FISH], by), groups, by)
-    blocked = numbered.withColumn("block", F.expr(f"(place - 1) div {block_size}"))
-    seed = F.shiftrightunsigned(F.xxhash64(*by), 1)
-    setting = F.array(seed, "block", "population", "n_fish").alias("setting")
-    sums = apply_to_groups(
-        blocked.select(*groups.columns, "block", "share", setting),
-        [*groups.columns, "block"],
-        partial(_block_sums, replicates=replicates, block_size=block_size, replace=replace),
-        "replicate int, drawn double",
-    )
-    return summarise(sums, [*groups.columns, "replicate"], drawn=F.sum("drawn"))
+def _seed(by: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(len(by)), *by), 1)
+
+
+def _add_up_blocks(blocks: DataFrame, by: Sequence[str], sums_of: Callable[..., dict[int, np.ndarray]]) -> DataFrame:
+    """Per group, ``n_fish`` and ``replicate``, the sum ``drawn`` from all blocks.
+
+    ``sums_of`` takes a block's ``number`` and other columns, and gives its part of the sums for each ``n_fish``.
+    """
+
+    def step(**columns: np.ndarray) -> dict[str, list]:
+        sums = sums_of(**{name: values[0] for name, values in columns.items()})
+        return {"n_fish": list(sums), "sums": list(sums.values())}
+
+    numbered = blocks.withColumn("number", F.col("block"))
+    parts = apply_to_groups(numbered, [*by, "block"], step, "n_fish bigint, sums array<double>")
+    each = parts.select(*by, "n_fish", F.posexplode("sums").alias("replicate", "drawn"))
+    return summarise(each, [*by, "n_fish", "replicate"], drawn=F.sum("drawn"))
+
+
+def _bootstrap_sums(
+    shares: np.ndarray, seed: int, number: int, population: int, replicates: int, block_size: int
+) -> dict[int, np.ndarray]:
+    draws = draws_of_block(seed, number, block_size, population, np.full(replicates, population), replace=True)
+    picked = np.random.default_rng([seed, number, number + 1]).choice(shares, (replicates, draws.max()))
+    return {population: picked.sum(axis=1, where=np.arange(draws.max()) < draws[:, None])}
+
+
+def shuffled_prefix_sums(values: np.ndarray, most: int, replicates: int, generator: np.random.Generator) -> np.ndarray:
+    """Row k holds, for each replicate, the sum of the first k values of a shuffle. It stops after ``most``."""
+    left = np.tile(np.arange(len(values), dtype=np.min_scalar_type(len(values)))[:, None], replicates)
+    sums, each = np.zeros((most + 1, replicates)), np.arange(replicates)
+    for step in range(most):
+        pick = generator.integers(step, len(values), replicates)
+        sums[step + 1] = sums[step] + values[left[pick, each]]
+        left[pick, each] = left[step]
+    return sums
+
+
+def _permutation_sums(
+    shares: np.ndarray,
+    seed: int,
+    number: int,
+    group_seed: int,
+    n_wt: int,
+    sizes: np.ndarray,
+    is_control: bool,
+    replicates: int,
+    block_size: int,
+) -> dict[int, np.ndarray]:
+    """What a block gives to regroupings of each of the ``sizes``. It is shuffled once for all of them."""
+
+    def draws_for(size: int) -> np.ndarray:
+        from_controls = np.random.default_rng([group_seed, size]).hypergeometric(n_wt, size, size, replicates)
+        population, draws = (n_wt, from_controls) if is_control else (size, size - from_controls)
+        return draws_of_block(seed, number, block_size, population, draws, replace=False)
+
+    draws = {size: draws_for(size) for size in sizes.tolist()}
+    most = max(own.max() for own in draws.values())
+    sums = shuffled_prefix_sums(shares, most, replicates, np.random.default_rng([seed, number, number + 1]))
+    return {size: sums[own, np.arange(replicates)] for size, own in draws.items()}
 
 
 def bootstrap_interval(
@@ -90,8 +128,10 @@ def bootstrap_interval(
 ) -> DataFrame:
     """Each group's exact ``mean_share`` with a percentile bootstrap interval; none for a single fish."""
     pool = materialise(shares.select(*by, FISH, "share"))
-    groups = summarise(pool, by, n_fish=F.count("*"), population=F.count("*"), mean_share=F.avg("share"))
-    sums = _resampled_sums(pool, groups, by, replicates, block_size, replace=True)
+    groups = summarise(pool, by, population=F.count("*"), mean_share=F.avg("share"))
+    blocks = attach(_blocks(pool, by, block_size), groups, by)
+    sums_of = partial(_bootstrap_sums, replicates=replicates, block_size=block_size)
+    sums = _add_up_blocks(blocks, [*by, "mean_share"], sums_of)
     mean = F.when(F.col("n_fish") > 1, F.col("drawn") / F.col("n_fish"))
     ends = F.percentile(mean, [(1 - level) / 2, (1 + level) / 2])
     return summarise(sums, [*by, "n_fish", "mean_share"], ci_low=ends[0], ci_high=ends[1])
@@ -107,30 +147,28 @@ def permutation_test(
 ) -> DataFrame:
     """A two-sided permutation test of each cohort's mean ``share`` against the control's, per group.
 
-    The observed split counts as one replicate, so ``p_value`` is never zero.
+    A regrouping takes some of its fish from the cohort and the rest from the controls. The controls' part
+    depends only on the cohort's size, so they are never copied for each cohort; n fish allow at most the root
+    of 2n different sizes. The observed split counts as one replicate, so ``p_value`` is never zero.
     """
     shares = materialise(where_known(shares, cohort).select(*by, cohort, FISH, "share"))
-    tested = shares.where(F.col(cohort) != control)
-    comparison = [*by, cohort]
-    controls = attach(
-        shares.where(F.col(cohort) == control).drop(cohort), tested.select(comparison).distinct(), by
-    )
-    pool = tested.withColumn("_own", F.col("share")).unionByName(controls, allowMissingColumns=True)
-    groups = summarise(
-        pool,
-        comparison,
-        n_fish=F.count("_own"),
-        population=F.count("*"),
-        observed=F.sum("_own"),
-        total=F.sum("share"),
-    ).where("n_fish < population")
-    sums = _resampled_sums(pool, groups, comparison, replicates, block_size, replace=False).selectExpr(
-        "*",
-        "population - n_fish AS n_wt",
-        "observed / n_fish - (total - observed) / (population - n_fish) AS mean_diff",
-        "drawn / n_fish - (total - drawn) / (population - n_fish) AS by_chance",
-    )
-    as_extreme = F.count_if(F.abs("by_chance") >= F.abs("mean_diff") - _TIE)
-    return summarise(
-        sums, [*comparison, "n_fish", "n_wt", "mean_diff"], p_value=(as_extreme + 1) / (replicates + 1)
-    )
+    comparison, is_control = [*by, cohort], F.col(cohort) == control
+    controls = summarise(shares.where(is_control), by, n_wt=F.count("*"), control_total=F.sum("share"))
+    cohorts = summarise(shares.where(~is_control), comparison, n_fish=F.count("*"), observed=F.sum("share"))
+    tests = materialise(attach(cohorts, controls, by))
+    blocks = _blocks(shares, comparison, block_size)
+    blocks = materialise(blocks.withColumns({"group_seed": _seed(by), "is_control": is_control}))
+    sums_of = partial(_permutation_sums, replicates=replicates, block_size=block_size)
+
+    all_sizes = summarise(tests, [*by, "n_wt"], sizes=F.collect_set("n_fish"))
+    lent = _add_up_blocks(attach(blocks.where(is_control).drop(cohort), all_sizes, by), by, sums_of)
+    own_size = tests.select(*comparison, "n_wt", F.array("n_fish").alias("sizes"))
+    own = _add_up_blocks(attach(blocks, own_size, comparison), comparison, sums_of)
+    both = join_on(own, lent.withColumnRenamed("drawn", "lent"), [*by, "n_fish", "replicate"])
+
+    def difference(drawn: Column) -> Column:
+        return drawn / F.col("n_fish") - (F.col("observed") + F.col("control_total") - drawn) / F.col("n_wt")
+
+    sums = attach(both, tests, [*comparison, "n_fish"]).withColumn("mean_diff", difference(F.col("observed")))
+    as_extreme = F.count_if(F.abs(difference(F.col("drawn") + F.col("lent"))) >= F.abs("mean_diff") - _TIE)
+    return summarise(sums, [*comparison, "n_fish", "n_wt", "mean_diff"], p_value=(as_extreme + 1) / (replicates + 1))
