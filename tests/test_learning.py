@@ -1,21 +1,22 @@
 """Searches and learnt models, against brute force, planted structure and held-out animals."""
 
-from datetime import date, datetime
-from itertools import product
+from datetime import date
+from itertools import count, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from statecourse.jobs.classification import classify_genotypes, classify_states, every_fifth_track
-from statecourse.models.clusters import cluster_profiles
+from statecourse.models.clusters import best_split, cluster_profiles
 from statecourse.models.forecast import forecast_sleep_shares
 from statecourse.models.genotype_classifier import fish_traits
 from statecourse.models.hidden_states import STATE_NAMES, HiddenMarkovModel, segment_behaviour
 from statecourse.models.neighbours import nearest_profiles
+from statecourse.models.tasks import NotConverged
 from statecourse.plans import models
 from statecourse.protocol import GENOTYPES
-from tests.builders import sample, table, tuples
+from tests.builders import at, sample, table, tuples
 from tests.compare import assert_same_rows
 
 FISH = "unique_track_id"
@@ -65,6 +66,20 @@ def test_search_across_blocks_when_a_third_of_the_fish_are_alike(spark):
     assert true_neighbour[own % 3 > 0].mean() >= 0.9
 
 
+def test_thousands_of_fish_with_the_default_settings(spark):
+    points = np.random.default_rng(0).random((5200, 24))
+    found = nearest_profiles(profile_table(spark, points)).toPandas()
+    fifth = np.concatenate([np.partition(distances_between(some, points), 5)[:, 5] for some in np.split(points, 52)])
+    assert len(found) == 5 * len(points)
+    assert (found.distance <= fifth[found[FISH].astype(int)] + 1e-12).mean() >= 0.9
+
+
+def test_a_search_that_falls_short_says_so(spark, monkeypatch):
+    monkeypatch.setattr("statecourse.models.neighbours._MAX_PASSES", 1)
+    with pytest.raises(NotConverged, match="true neighbours"):
+        nearest_profiles(profile_table(spark, np.random.default_rng(0).random((300, 24))), block_size=12)
+
+
 def check_clusters(members, points, k):
     """The sum of squares, once the clusters are shown to be a numbered fixed point of k-means."""
     members = members.toPandas().sort_values(FISH)
@@ -85,15 +100,32 @@ def test_clusters_against_every_possible_split(spark, awkward_dir, profiles):
     assert check_clusters(models.sleep_profile_clusters(spark, awkward_dir), points, 4) <= 1.05 * least
 
 
-def test_clusters_from_a_small_seed_sample_cover_all_fish(spark):
+def test_planted_clusters_are_recovered(spark):
     generator = np.random.default_rng(1)
     planted = np.sort(generator.random((4, 24)), axis=0)
     points = planted[generator.integers(4, size=1500)] + generator.normal(0, 0.2, (1500, 24))
-    clustering = cluster_profiles(profile_table(spark, points), seed_sample=80)
+    clustering = cluster_profiles(profile_table(spark, points))
     check_clusters(clustering.members, points, 4)
     np.testing.assert_allclose([row[-1] for row in tuples(clustering.centres)], planted.ravel(), atol=0.05)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_two_odd_fish_among_ten_thousand_get_their_own_cluster(spark, seed):
+    generator = np.random.default_rng(seed)
+    levels = generator.permutation([*generator.choice([0.2, 0.21, 0.3, 0.4], 10_000), 0.97, 0.97])
+    points = levels[:, None] + generator.normal(0, 0.002, (len(levels), 24))
+    groups = (points[levels.round(1) == level] for level in np.unique(levels.round(1)))
+    planted = sum(((own - own.mean(axis=0)) ** 2).sum() for own in groups)
+    members = cluster_profiles(profile_table(spark, points).coalesce(2)).members
+    assert members.selectExpr("sum(distance * distance)").first()[0] <= 1.1 * planted
+
+
+def test_an_emptied_cluster_is_seeded_again(spark):
+    profiles = profile_table(spark, [[0.0], [0.1], [0.8], [0.9]])
+    _, means = best_split(profiles, np.array([[[0.4], [5.0]]]), count())
+    assert sorted(means.ravel()) == pytest.approx([0.05, 0.85])
+
+
 def test_one_cluster_for_each_of_few_distinct_profiles(spark):
     points = np.array([[0.1, 0.9], [0.1, 0.9], [0.0, 0.2]])
     assert check_clusters(cluster_profiles(profile_table(spark, points)).members, points, 2) == pytest.approx(0)
@@ -180,10 +212,17 @@ def test_forecasts_do_not_look_ahead(awkward):
     assert_same_rows(known[1].drop("actual_share"), known[0].drop("actual_share"))
 
 
-def test_without_a_past_the_forecast_is_the_previous_share(spark):
-    samples = table(spark, [sample(0, state="sleep"), sample(6), sample(3600), sample(3 * 3600)])
+def test_without_a_past_the_forecast_blends_the_previous_share_and_the_earlier_mean(spark):
+    samples = table(spark, [sample(0, state="sleep"), sample(6), sample(3600), sample(7200), sample(4 * 3600)])
     found = tuples(forecast_sleep_shares(samples, date(2024, 1, 1)))
-    assert found == [("a", datetime(2024, 8, 11, 11), 0.5, 0.0, 0.5)]
+    assert found == [("a", at(3600), 0.5, 0.0, 0.5), ("a", at(7200), 0.0, 0.0, 0.1875)]
+
+
+def test_forecasts_without_a_past_still_beat_repeating_the_last_hour(medium):
+    late = medium.where("sample_time >= TIMESTAMP_NTZ '2024-08-22 00:00:00'")
+    rows = forecast_sleep_shares(late, date(2024, 8, 22)).toPandas()
+    errors = [np.linalg.norm(guess - rows.actual_share) for guess in (rows.predicted_share, rows.previous_share)]
+    assert len(rows) >= 500 and errors[0] < 0.95 * errors[1]
 
 
 PLANTED = HiddenMarkovModel(
@@ -195,12 +234,13 @@ PLANTED = HiddenMarkovModel(
 )
 
 
-def test_smoothing_against_every_possible_path():
+@pytest.mark.parametrize("segment_steps", [1, 3, 600])
+def test_smoothing_against_every_possible_path(segment_steps):
     distance, opens = np.array([0.0, 1.2, np.nan, 9.0, 0.3, -1.0]), np.array([1, 0, 0, 0, 1, 0], bool)
     paths = np.array(list(product(range(3), repeat=6)))
     steps = np.where(opens, PLANTED.initial[paths], PLANTED.transition[np.roll(paths, 1, axis=1), paths])
     joint = (steps * np.exp(PLANTED.log_evidence(distance))[range(6), paths]).prod(axis=1)
-    states, moves, log_likelihood = PLANTED.smooth(distance, opens)
+    states, moves, log_likelihood = PLANTED.smooth(distance, opens, segment_steps)
     np.testing.assert_allclose(states, np.tensordot(joint / joint.sum(), np.eye(3)[paths], 1))
     np.testing.assert_allclose(moves.sum(axis=1), states * ~opens[:, None])
     assert log_likelihood.sum() == pytest.approx(np.log(joint.sum()))
@@ -220,6 +260,21 @@ def test_planted_states_are_recovered(spark):
     np.testing.assert_allclose(found.model.log_mean, PLANTED.log_mean, atol=0.1)
 
 
+def test_a_recording_of_three_hours_equals_one_uncut_pass(spark):
+    generator = np.random.default_rng(0)
+    distance = generator.lognormal(generator.choice(PLANTED.log_mean, 18).repeat(100), 0.5)
+    # With no evidence near the turn of each hour, the labels there rest on steps far beyond it.
+    distance[540:660] = distance[1140:1260] = -1
+    samples = table(spark, [sample(6 * step, dist_6s=value) for step, value in enumerate(distance)])
+    found = segment_behaviour(samples)
+    states = found.model.smooth(distance, np.arange(1800) == 0, segment_steps=1800)[0]
+    _, names, probabilities = zip(*tuples(found.samples.select("row_id", "hidden_state", "probability")), strict=True)
+    assert list(names) == [found.names[state] for state in states.argmax(axis=1)]
+    np.testing.assert_allclose(probabilities, states.max(axis=1), rtol=1e-9)
+    with pytest.raises(NotConverged):
+        segment_behaviour(samples, max_iterations=1)
+
+
 def test_every_sample_gets_one_hidden_state(spark, awkward_dir, awkward):
     found = models.hidden_state_segmentation(spark, awkward_dir)
     labelled = found.where(F.col("hidden_state").isin(*STATE_NAMES) & F.col("probability").between(1 / 3, 1))

@@ -1,16 +1,18 @@
 """Tests and fits with a unique answer, each against the plainest computation of it."""
 
 import math
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from statecourse.models import resampling
+from statecourse.models import resampling, series
 from statecourse.models.clipping import clip_spikes
-from statecourse.models.mixture import fit_log_mixture
+from statecourse.models.mixture import fit_log_mixture, fit_two_normals
 from statecourse.models.odds import fit_logistic
+from statecourse.models.tasks import NotConverged
 from statecourse.models.variance import variance_components
 from statecourse.operators.rhythm import fit_daily_rhythm, synchrony_with_rig
 from statecourse.operators.sleep import welch_contrast
@@ -179,6 +181,17 @@ def test_logistic_fit_copes_with_separable_counts_in_the_trillions():
     assert 2e12 / (1 + math.exp(slope)) == pytest.approx(slope, rel=1e-4)
 
 
+def test_fits_that_run_out_of_steps_say_so(spark, monkeypatch):
+    for limit in ("odds._MAX_STEPS", "mixture._MAX_ITERATIONS", "variance._MAX_PASSES"):
+        monkeypatch.setattr(f"statecourse.models.{limit}", 1)
+    with pytest.raises(NotConverged):
+        fit_logistic(np.ones((1, 1)), np.array([10.0]), np.array([9.0]))
+    with pytest.raises(NotConverged):
+        fit_two_normals(np.arange(9.0), np.ones(9))
+    with pytest.raises(NotConverged):
+        variance_components(table(spark, nested_shares(0, (0.1, 0.1, 0.1)), NESTED))
+
+
 NESTED = f"experiment string, {FISH} string, genotype string, share double"
 
 
@@ -219,6 +232,26 @@ def test_variance_components(spark, monkeypatch, seed, sds):
     assert [row.variance for row in found] == pytest.approx(expected, abs=0.003 * expected.sum())
 
 
+@pytest.mark.parametrize("n_genotypes", [300, 1000])
+def test_variance_components_with_very_many_genotypes(spark, n_genotypes):
+    """One scoring step of the restricted likelihood, on the full matrices, must leave the result where it is."""
+    generator = np.random.default_rng(0)
+    fish = np.arange(n_genotypes + 200).repeat(generator.integers(1, 3, n_genotypes + 200))
+    experiment, genotype = fish // 12, np.where(fish % 6 == 0, fish % 18, fish)
+    genotype = np.unique(genotype, return_inverse=True)[1] % n_genotypes
+    y = sum(generator.normal(0, 0.1, len(fish))[unit] for unit in (experiment, fish, genotype, np.arange(len(fish))))
+    rows = list(zip(*(unit.astype(str) for unit in (experiment, fish, genotype)), y, strict=True))
+    found = np.array([row.variance for row in variance_components(table(spark, rows, NESTED)).collect()])
+
+    contrasts = np.linalg.qr(np.eye(n_genotypes)[genotype], "complete")[0][:, n_genotypes:]
+    units = (experiment, fish, np.arange(len(y)))
+    kernels = np.array([contrasts.T @ (unit[:, None] == unit) @ contrasts for unit in units])
+    inverse = np.linalg.inv(np.tensordot(found, kernels, 1))
+    scaled, residual = inverse @ kernels, inverse @ contrasts.T @ y
+    stepped = np.linalg.solve(np.einsum("aij,bji->ab", scaled, scaled), kernels @ residual @ residual)
+    assert len(set(genotype)) == n_genotypes and found == pytest.approx(stepped, abs=0.003 * found.sum())
+
+
 def test_variance_components_of_night_sleep(spark, awkward_dir, scored):
     nights = scored[scored.daytime == "night"]
     shares = nights.groupby(["experiment", FISH, "genotype", nights.sample_time.dt.date]).asleep.mean()
@@ -294,6 +327,21 @@ def test_permutations_against_every_possible_split(spark, block_size):
     assert tuples(found) == [(1, name, *permuted_plainly(own, control)) for name, own in cohorts.items()]
 
 
+def test_rare_genotypes_share_one_shuffle_of_the_controls(spark, monkeypatch):
+    shuffled, shuffle = spark.sparkContext.accumulator(0), resampling.shuffled_prefix_sums
+
+    def counting(values, *arguments):
+        shuffled.add(len(values))
+        return shuffle(values, *arguments)
+
+    monkeypatch.setattr(resampling, "shuffled_prefix_sums", counting)
+    control, rare = np.random.default_rng(0).random(300).tolist(), {f"g{n:02d}": [n / 100] for n in range(100)}
+    groups = {(1, "WT"): control} | {(1, name): own for name, own in rare.items()}
+    found = tuples(resampling.permutation_test(shares_table(spark, groups), ["k"], block_size=128))
+    assert found == [(1, name, *permuted_plainly(own, control)) for name, own in rare.items()]
+    assert shuffled.value == 300 + 100
+
+
 def test_permutations_of_day_and_night_sleep(spark, awkward_dir, frame):
     shares = frame[frame.state.isin(["sleep", "wake"])].groupby(["daytime", "genotype", FISH]).asleep.mean()
     expected = [
@@ -302,3 +350,36 @@ def test_permutations_of_day_and_night_sleep(spark, awkward_dir, frame):
         if genotype != "WT"
     ]
     assert tuples(models.genotype_permutation_test(spark, awkward_dir)) == expected
+
+
+def effective_sem_plainly(values):
+    values, total = np.asarray(values), 0.0
+    if len(set(values)) == 1:
+        return len(values), None, None
+    deviations = values - values.mean()
+    for lag in range(1, len(values)):
+        correlation = deviations[:-lag] @ deviations[lag:] / (deviations @ deviations)
+        if correlation < 1e-9:
+            break
+        total += correlation
+    n_effective = len(values) / (1 + 2 * total)
+    return len(values), n_effective, values.std(ddof=1) / math.sqrt(n_effective)
+
+
+def test_standard_errors_that_allow_for_autocorrelation(spark, awkward_dir, frame):
+    ordered = frame.dropna(subset=[FISH, "sample_time", "dist_6s"]).sort_values(["sample_time", "row_id"])
+    expected = [pytest.approx((fish, *effective_sem_plainly(own))) for fish, own in ordered.groupby(FISH).dist_6s]
+    assert tuples(models.custom_function_per_key(spark, awkward_dir)) == expected
+
+
+def test_series_too_long_for_one_task_are_worked_out_in_blocks(spark):
+    noise = np.random.default_rng(0).normal(size=300)
+    groups = [noise[:20], [1.5], noise + np.arange(300) / 10, noise[:101], [0.1] * 150]
+    backwards = [(k, i, x) for k, own in enumerate(groups) for i, x in enumerate(own)][::-1]
+    rows = table(spark, backwards, "k int, i int, x double")
+    arguments = (rows, ["k"], ["i"], partial(series.effective_sem, value="x"), series.EFFECTIVE_SEM_SCHEMA)
+    in_blocks = partial(series.effective_sem_in_blocks, by=["k"], order_by=["i"], value="x", block_rows=64)
+    found = tuples(series.apply_in_order(*arguments, for_long_series=in_blocks, max_rows=100))
+    assert found == [pytest.approx((k, *effective_sem_plainly(own))) for k, own in enumerate(groups)]
+    with pytest.raises(ValueError, match="over 100 rows"):
+        series.apply_in_order(*arguments, max_rows=100)
