@@ -4,10 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statecourse.operators.joins import join_on, salted_join
 from statecourse.sources.scratch import materialise
 
 LINKS_AT_ONCE = 2**20
@@ -16,9 +15,11 @@ LINKS_AT_ONCE = 2**20
 def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """For links given as two non-null integer columns, each ``node`` with the smallest one of its ``component``.
 
-    In each step every task contracts its links, a bounded number at once, into stars around local roots. A
-    node that got different roots in different tasks links them for the next step, and every node moves on
-    to its root's root. The links never grow in number, and the steps grow with the logarithm of a path.
+    In each step every task contracts its links, a bounded number at once, into stars around local roots. Each
+    node then stays in the star with the least root, and leaves that root behind in its other stars. Every star
+    takes the least of these as its new root. This both hooks stars together and moves each on to its root's
+    root, so the steps grow with the logarithm of a path. A huge component remains many stars, and a node is in
+    at most one per contraction, so no key is ever hot.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,19 +33,21 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         if held:
             yield _stars(np.vstack(held))
 
-    links = links.toDF("node", "root").distinct()
+    def contracted(arranged: DataFrame) -> DataFrame:
+        # Sorted links give the same stars when a lost task is run again.
+        in_order = arranged.select("root", "node").sortWithinPartitions("root", "node")
+        return in_order.mapInArrow(contract, "node bigint, root bigint, star bigint")
+
+    stars = contracted(links.toDF("node", "root").hint("rebalance", "root"))
+    of_node, of_star = Window.partitionBy("node").orderBy("root", "star"), Window.partitionBy("root", "star")
+    choices = {"least": F.first("root").over(of_node), "stays": F.row_number().over(of_node) == 1}
+    members = F.explode(F.expr("if(stays OR node = root, array(node, least), array(least))"))
     while True:
-        # Rebalancing brings the links of a root together, yet splits them if they are too many for a task.
-        arranged = links.where("node != root").hint("rebalance", "root")
-        stars = materialise(arranged.mapInArrow(contract, "node bigint, root bigint"))
-        roots = stars.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("highest"))
-        labels = materialise(roots)
-        disputed = labels.where("component < highest").drop("highest")
-        if disputed.isEmpty():
-            return labels.drop("highest")
-        hooks = join_on(stars.where("node != root"), disputed, ["node"]).select("root", "component")
-        jumps = salted_join(labels, disputed.toDF("component", "further"), ["component"], "left")
-        links = jumps.selectExpr("node", "coalesce(further, component) AS root").union(hooks)
+        chosen = materialise(stars.withColumns(choices))
+        if chosen.where("least < root").isEmpty():
+            return chosen.where("stays").selectExpr("node", "root AS component")
+        moved = chosen.withColumn("new_root", F.min("least").over(of_star))
+        stars = contracted(moved.select(members, "new_root").toDF("node", "root"))
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:
@@ -56,4 +59,8 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
             root = further
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    return pa.record_batch({"node": nodes.astype(np.int64), "root": nodes[root].astype(np.int64)})
+    # A star is named by its root and its greatest node.
+    greatest = np.arange(len(nodes))
+    np.maximum.at(greatest, root, np.arange(len(nodes)))
+    nodes = nodes.astype(np.int64)
+    return pa.record_batch({"node": nodes, "root": nodes[root], "star": nodes[greatest[root]]})

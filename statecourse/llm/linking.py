@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statecourse.llm.batches import owners
@@ -24,58 +24,92 @@ from statecourse.sources.scratch import materialise
 LinkTest = Callable[[pa.StructArray], Callable[[int, np.ndarray], np.ndarray]]
 
 _ANCHORS = 8
+# The members sampled from a full tile, to find the groups that need more than one.
+_SAMPLED_PER_TILE = 32
+_MAX_BROADCAST_GROUPS = 100_000
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+def link_within_groups(members: DataFrame, test: LinkTest, payloads: DataFrame | None = None) -> DataFrame:
     """Links (doc_id, label) that connect the documents just as all linked pairs within the groups would.
 
-    ``members`` has ``group``, ``doc_id`` and ``load``, the share of a tile that the member fills. ``payloads``
-    has ``doc_id`` and the columns that ``test`` reads. Both should be stored, as they are read several times.
+    ``members`` is a stored table of ``group``, ``doc_id``, ``load`` (the share of a tile that the member fills,
+    1 at most) and the columns that ``test`` reads. If most members are alone in their group, pass those
+    columns as ``payloads`` by ``doc_id`` instead, and they are fetched only for the others.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(F.lit(True)).alias("blocks"))
-    split = F.col("blocks") > 1
-    anchor = split & (F.pmod(F.xxhash64("group", "doc_id"), "size") < _ANCHORS)
-    tiles = F.when(anchor, _below("blocks")).otherwise(F.array(_block_among("blocks")))
-    tiled = salted_join(members, sizes.where("size > 1"), ["group"]).select(
-        "group", F.explode(tiles).alias("tile"), (~anchor).alias("follows"), "doc_id", "load", split.alias("split")
+    chance = F.least(F.col("load") * _SAMPLED_PER_TILE, F.lit(1.0))
+    sample = members.where(_lot("size") < chance)
+    sizes = sample.groupBy("group").agg(_blocks(F.sum(F.col("load") / chance)).alias("blocks"))
+    split = F.col("blocks").isNotNull()
+    home = F.zeroifnull(_block_among("blocks"))
+    anchor = split & (_lot("anchor") < _ANCHORS * F.col("load") / F.col("blocks"))
+    tiled = (
+        _join_groups(members, sizes.where("blocks > 1"), "left")[0]
+        .withColumn("tile", F.explode(F.when(anchor, _below(F.col("blocks"))).otherwise(F.array(home))))
+        .withColumns({"follows": ~anchor, "again": split & (F.col("tile") == home)})
+        .drop("blocks")
     )
-    labels = materialise(_flood_tiles(tiled, payloads, test))
-    unsettled = labels.where("split")
-    if not unsettled.isEmpty():
-        labels = labels.unionByName(_flood_tiles(_second_tiles(unsettled), payloads, test))
+    if payloads is not None:
+        company = F.count("*").over(Window.partitionBy("group", "tile")) > 1
+        needed = tiled.withColumn("company", company).where("company OR again").drop("company")
+        tiled = join_on(needed, payloads, ["doc_id"])
+    labels = materialise(_flood_tiles(tiled, test))
+    if (second := _second_tiles(labels.where("member IS NOT NULL").select("group", "label", "member.*"))) is not None:
+        labels = labels.select("doc_id", "label").union(_flood_tiles(second, test).select("doc_id", "label"))
     return labels.select("doc_id", "label").where("doc_id != label")
 
 
-def _blocks(counted: Column) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.least("load", F.lit(1.0))).otherwise(0)))
+def _lot(purpose: str) -> Column:
+    """A number from 0 to 1 that the member fixes."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "group", F.lit(purpose)), 12) / 2.0**52
+
+
+def _blocks(load: Column) -> Column:
+    # Rounding first keeps the count independent of the order in which the loads were added.
+    return F.greatest(F.ceil(F.round(load, 3)), F.lit(1))
 
 
 def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "group"), blocks)
+    return F.floor(_lot("block") * F.col(blocks))
+
+
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
-def _below(count: Column | str) -> Column:
-    return F.sequence(F.lit(0), F.try_subtract(count, F.lit(1)))
+def _join_groups(members: DataFrame, groups: DataFrame, how: str) -> tuple[DataFrame, bool]:
+    """Join a few numbers per group, by broadcast if the groups prove to be few. Also tells if there are any."""
+    few = groups.limit(_MAX_BROADCAST_GROUPS + 1).toArrow()
+    if len(few) > _MAX_BROADCAST_GROUPS:
+        return salted_join(members, materialise(groups), ["group"], how), True
+    return members.join(F.broadcast(groups.sparkSession.createDataFrame(few)), "group", how), len(few) > 0
 
 
-def _second_tiles(labels: DataFrame) -> DataFrame:
-    """Pair each block of loose members with each block of its group. Blocks of the core are numbered last."""
-    popularity = labels.groupBy("group", "label").count()
-    cores = popularity.groupBy("group").agg(F.max(F.struct("count", "label")).label.alias("core"))
-    in_core = F.bool_or(F.col("label") == F.col("core"))
-    by_member = salted_join(labels, cores, ["group"]).groupBy("group", "doc_id")
-    members = materialise(by_member.agg(in_core.alias("in_core"), F.max("load").alias("load")))
-    in_core = F.col("in_core")
-    counts = members.groupBy("group").agg(_blocks(~in_core).alias("loose"), _blocks(in_core).alias("firm"))
+def _second_tiles(labelled: DataFrame) -> DataFrame | None:
+    """Pair each block of loose members, if any, with each block of its group. The core's blocks are numbered last."""
+    popularity = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
+    cores = popularity.groupBy("group").agg(
+        F.count("*").alias("n_labels"),
+        F.max_by("label", "load").alias("core"),
+        _blocks(F.max("load")).alias("firm"),
+        _blocks(F.sum("load") - F.max("load")).alias("loose"),
+    )
+    members, any_loose = _join_groups(labelled, cores.where("n_labels > 1"), "inner")
+    if not any_loose:
+        return None
+    in_core = F.col("label") == F.col("core")
     block = F.when(in_core, F.col("loose") + _block_among("firm")).otherwise(_block_among("loose"))
     partners = _below(F.col("loose") + F.when(in_core, 0).otherwise(F.col("firm")))
-    paired = salted_join(members, counts.where("loose > 0"), ["group"]).withColumn("partner", F.explode(partners))
     tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
-    return paired.select("group", tile.alias("tile"), in_core.alias("follows"), "doc_id", "load", F.lit(False).alias("split"))
+    paired = members.withColumn("partner", F.explode(partners))
+    tiled = paired.withColumns({"tile": tile, "follows": in_core, "again": F.lit(False)})
+    return tiled.select(*labelled.columns, "tile").drop("label")
+
 
+def _flood_tiles(tiled: DataFrame, test: LinkTest) -> DataFrame:
+    """Label each member by the first one that it is connected to in its tile, where those that ``follows`` come last.
 
-def _flood_tiles(tiled: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
-    """Label each member by the first one it is connected to in its tile. Rows that say nothing are left out."""
+    A row marked ``again`` is handed back whole as ``member``. Other rows that are their own label are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,14 +117,21 @@ def _flood_tiles(tiled: DataFrame, payloads: DataFrame, test: LinkTest) -> DataF
             linked, first = test(rows), np.arange(len(rows))
             for start, end in pairwise(offsets.tolist()):
                 _flood(np.arange(start, end), linked, first)
-            ids = rows.field("doc_id")
-            columns = {"group": batch["group"].take(owners(offsets)), "doc_id": ids, "label": ids.take(first)}
-            labelled = pa.record_batch({**columns, "load": rows.field("load"), "split": rows.field("split")})
-            yield labelled.filter((first != np.arange(len(rows))) | labelled["split"].to_numpy(zero_copy_only=False))
-
-    row = F.struct("follows", *payloads.columns, "load", "split")
-    tiles = join_on(tiled, payloads, ["doc_id"]).groupBy("group", "tile").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    return tiles.mapInArrow(run, "group bigint, doc_id bigint, label bigint, load double, split boolean")
+            ids, again = rows.field("doc_id"), rows.field("again").to_numpy(zero_copy_only=False)
+            telling = np.flatnonzero(again | (first != np.arange(len(rows))))
+            yield pa.record_batch(
+                {
+                    "group": batch["group"].take(owners(offsets)[telling]),
+                    "doc_id": ids.take(telling),
+                    "label": ids.take(first[telling]),
+                    "member": rows.take(pa.array(telling, mask=~again[telling])),
+                }
+            )
+
+    row = F.struct("follows", "doc_id", *tiled.drop("follows", "doc_id", "group", "tile").columns)
+    tiles = tiled.groupBy("group", "tile").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    member = tiles.schema["rows"].dataType.elementType.simpleString()
+    return tiles.mapInArrow(run, f"group bigint, doc_id bigint, label bigint, member {member}")
 
 
 def _flood(waiting: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray], first: np.ndarray) -> None:

@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statecourse.functions.arithmetic import clamp
 from statecourse.llm.batches import offsets_of, pack, run_sums, unpack, with_computed
 from statecourse.llm.components import connected_components
 from statecourse.llm.corpus import kept_rows, text_hash, text_of
 from statecourse.llm.linking import LinkTest, link_within_groups
 from statecourse.llm.minhash import MinHash, shingle_sets
-from statecourse.operators.joins import attach, join_on, salted_join
+from statecourse.operators.joins import attach, measured_bytes, salted_join
 from statecourse.sources.scratch import materialise, staged
 
 THRESHOLD = 0.75
@@ -50,7 +51,7 @@ def near_duplicates(
     sketches = staged(_with_sketches(texts, shingle_words, minhash).drop("text"), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature", "bands")).alias("first")
+    first = F.min(F.struct("doc_id", "signature", "bands")).alias("first")
     by_set = linkable.groupBy("set_digest").agg(first, F.count("*").alias("n_copies"))
     distinct = staged(by_set.select("set_digest", "n_copies", "first.*"), "distinct-sets")
     copied = distinct.where("n_copies > 1").selectExpr("set_digest", "doc_id AS label")
@@ -58,17 +59,15 @@ def near_duplicates(
 
     plausible = _plausible(minhash, threshold)
     in_bands = distinct.select(F.explode("bands").alias("group"), "doc_id", F.lit(1 / docs_per_tile).alias("load"))
-    candidates = link_within_groups(in_bands, distinct.select("doc_id", "signature"), plausible)
+    candidates = link_within_groups(in_bands, plausible, distinct.select("doc_id", "signature"))
     neighbourhoods = connected_components(candidates).toDF("doc_id", "group")
 
-    load = F.greatest(F.lit(1 / docs_per_tile), F.col("n_shingles") / SHINGLES_PER_TILE).alias("load")
-    neighbours = join_on(distinct, neighbourhoods, ["doc_id"]).select("group", "doc_id", load, "text_hash")
-    neighbours = materialise(neighbours)
-    keys = ["doc_id", "text_hash"]
-    needed = attach(texts, neighbours.select(keys), keys, "left_semi").dropDuplicates(keys)
-    sets = _with_sketches(needed, shingle_words, minhash, "signature binary, shingles binary")
-    sets = materialise(sets.select("doc_id", "signature", "shingles"))
-    links = link_within_groups(neighbours.drop("text_hash"), sets, _confirmed(plausible, threshold))
+    needed = attach(texts, neighbourhoods, ["doc_id"], lookup_bytes=measured_bytes(neighbourhoods))
+    once = needed.dropDuplicates(["doc_id", "text_hash"])
+    sets = _with_sketches(once, shingle_words, minhash, "n_shingles bigint, signature binary, shingles binary")
+    load = clamp(F.col("n_shingles") / SHINGLES_PER_TILE, 1 / docs_per_tile, 1.0).alias("load")
+    neighbours = materialise(sets.where("n_shingles > 0").select("group", "doc_id", load, "signature", "shingles"))
+    links = link_within_groups(neighbours, _confirmed(plausible, threshold))
 
     components = connected_components(links.union(copies)).toDF("doc_id", "component_id")
     labelled = salted_join(sketches.select("doc_id", "n_shingles", "text_hash"), components, ["doc_id"], "left")
@@ -77,7 +76,9 @@ def near_duplicates(
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """One document of each group of ``near_duplicates``, unchanged. Of rows equal in id and text, one stays."""
     return kept_rows(docs, near_duplicates(docs, threshold, shingle_words))
 
