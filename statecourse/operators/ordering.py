@@ -65,10 +65,14 @@ def with_ranges(
     return keyed.drop("_key")
 
 
+def _ranges_for(df: DataFrame, n_rows: int) -> int:
+    to_fill_tasks = min(4 * shuffle_partitions(df.sparkSession), n_rows // _NOT_WORTH_CUTTING)
+    return max(to_fill_tasks, n_rows // ROWS_PER_RANGE)
+
+
 def _sample_cuts(keys: DataFrame, n_rows: int, at_least: int) -> list[str]:
     """One key per range, ascending, however many ranges the rows need. As JSON they become a single literal."""
-    to_fill_tasks = min(4 * shuffle_partitions(keys.sparkSession), n_rows // _NOT_WORTH_CUTTING)
-    wanted = max(at_least, to_fill_tasks, n_rows // ROWS_PER_RANGE)
+    wanted = max(at_least, _ranges_for(keys, n_rows))
     sample = keys.sample(min(1.0, wanted * _SAMPLES_PER_RANGE / max(n_rows, 1)), seed=0)
     # Of a large table the sample is one row in 100,000. Its sort can spill, and only the cuts leave it.
     in_order = sample.repartition(1).sortWithinPartitions("_key")
@@ -139,8 +143,8 @@ def with_total_before(
     """
     value = as_column(amount)
     n_rows, total = df.agg(F.count("*"), F.zeroifnull(F.sum(value))).first()
-    at_least = _FEWEST_RANGES + (total // amount_per_range if amount_per_range else 0)
-    ranged = with_ranges(df, [*group_by, *order_by], n_rows, at_least)
+    as_narrow_rows = total * ROWS_PER_RANGE // amount_per_range if amount_per_range else n_rows
+    ranged = with_ranges(df, [*group_by, *order_by], n_rows, max(_FEWEST_RANGES, _ranges_for(df, as_narrow_rows)))
     in_range = Window.partitionBy(RANGE, *group_by).orderBy(*map(as_column, order_by))
     within = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - value
     if not group_by:
