@@ -4,6 +4,7 @@
 fall in a daylight-saving gap. Interval arithmetic does not, so everything here is built on that.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -101,3 +102,13 @@ def clock_minutes(time: ColumnOrName) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The seconds from ``start`` to ``end``, fractions included."""
     return whole_spans(as_column(end) - as_column(start), MICROSECOND) / 1e6
+
+
+def time_span(time: ColumnOrName) -> Column:
+    """An aggregate of the first and last time, as text that no zone can shift once it is collected."""
+    return F.array(F.min(time), F.max(time)).cast("array<string>")
+
+
+def within_span(time: ColumnOrName, span: Sequence[str | None]) -> Column:
+    """Whether a time lies in a collected ``time_span``, in a form that reaches the scan."""
+    return as_column(time).between(*(F.lit(end).cast("timestamp_ntz") for end in span))

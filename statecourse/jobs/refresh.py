@@ -1,10 +1,12 @@
 """Stored hourly state counts, corrected batch by batch instead of recounted."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from statecourse.functions.times import WEEK, slot_of
-from statecourse.operators.joins import attach, join_on
+from statecourse.functions.times import WEEK, slot_of, time_span, within_span
+from statecourse.operators.joins import attach, total_bytes
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.shares import with_share_of_group
 from statecourse.operators.summaries import count_by, summarise
@@ -36,24 +38,30 @@ class StateCounts:
 
     def apply(self, samples: DataFrame, revisions: DataFrame) -> None:
         """Apply one batch of revisions to the ``samples`` first counted. Repeats change nothing."""
-        period = _within(TIME, summarise(revisions, **_spans(TIME)).first())
-        self._apply(_named_by(revisions, samples.where(period)), revisions, period)
+        extent = summarise(revisions, **_extent(revisions)).first()
+        self._apply(_named_by(revisions, samples.where(within_span(TIME, extent.span))), revisions, extent)
 
     def apply_by_week(self, samples: DataFrame, revisions: DataFrame) -> None:
         """Work through a backlog, one batch for each week of receipt. The samples are scanned once."""
         originals = materialise(_named_by(revisions, samples))
-        weeks = summarise(revisions, [slot_of("received_at", WEEK)], **_spans("received_at", TIME))
+        extents = {"received": time_span("received_at"), **_extent(revisions)}
+        weeks = summarise(revisions, [slot_of("received_at", WEEK)], **extents)
         for week in sorted(weeks.collect()):
-            self._apply(originals, revisions.where(_within("received_at", week)), _within(TIME, week))
+            self._apply(originals, revisions.where(within_span("received_at", week.received)), week)
 
     def read(self) -> DataFrame:
         """The current counts. A state whose count has fallen to zero has no row."""
         return self.counts.read()
 
-    def _apply(self, originals: DataFrame, batch: DataFrame, period: Column) -> None:
-        """Apply a batch whose samples all lie in ``period``; nothing outside it is looked at."""
+    def _apply(self, originals: DataFrame, batch: DataFrame, extent: Row) -> None:
+        """Apply a batch. Of the originals and the ledger, only the rows under its keys go further than the scan."""
+
+        def touched(rows: DataFrame) -> DataFrame:
+            nearby = rows.where(within_span(TIME, extent.span))
+            return attach(nearby, _keys(batch), SAMPLE_KEY, "left_semi", extent.key_bytes)
+
         step = self.counts.latest().version + 1
-        entries = self._news(batch, period, step).withColumn("step", F.lit(step))
+        entries = self._news(batch, touched, step).withColumn("step", F.lit(step))
         self.ledger.replace(entries, [(step,)], rebalance=False)
         news = self.ledger.read([(step,)])
 
@@ -61,7 +69,8 @@ class StateCounts:
             labels = [f"{version}.{label}" for label in _LABELS]
             return news.where(f"NOT {version}.retracted").select(TIME, *labels, F.lit(sign).alias("n"))
 
-        replaced = join_on(originals.where(period), news.where("previous IS NULL"), SAMPLE_KEY, "left_semi")
+        first_revised = news.where("previous IS NULL").select(*SAMPLE_KEY)
+        replaced = attach(originals, first_revised, SAMPLE_KEY, "left_semi", extent.key_bytes)
         changes = (
             replaced.select(TIME, *_LABELS, (-F.col("n")).alias("n"))
             .unionByName(counted("previous", -1))
@@ -71,13 +80,13 @@ class StateCounts:
         both = self.read().select(columns).unionByName(with_date_parts(changes).select(columns))
         self._write_counts(summarise(both, [*_CELL, "state"], n=F.sum("n")).where("n != 0"))
 
-    def _news(self, batch: DataFrame, period: Column, step: int) -> DataFrame:
+    def _news(self, batch: DataFrame, touched: Callable[[DataFrame], DataFrame], step: int) -> DataFrame:
         """The samples whose winner the batch changes, with the ``latest`` and any ``previous`` winner."""
         version = F.struct("received_at", "revision_id", "retracted", *_LABELS).alias("latest")
         named = where_known(batch, *SAMPLE_KEY)
         candidates = named.select(*SAMPLE_KEY, version, F.lit(False).alias("counted"))
         if self.ledger.exists():
-            earlier = self.ledger.read((finished,) for finished in range(step)).where(period)
+            earlier = touched(self.ledger.read((finished,) for finished in range(step)))
             candidates = candidates.union(earlier.select(*SAMPLE_KEY, "latest", F.lit(True)))
         previous = F.max(F.when(F.col("counted"), F.col("latest")))
         winners = summarise(candidates, SAMPLE_KEY, previous=previous, latest=F.max("latest"))
@@ -87,17 +96,16 @@ class StateCounts:
         self.counts.replace(with_share_of_group(counts, _CELL))
 
 
-def _spans(*times: str) -> dict[str, Column]:
-    """Aggregates for the first and last value of each time column, as text that no zone can shift."""
-    return {time: F.array(F.min(time), F.max(time)).cast("array<string>") for time in times}
+def _keys(revisions: DataFrame) -> DataFrame:
+    return where_known(revisions, *SAMPLE_KEY).select(*SAMPLE_KEY).distinct()
 
 
-def _within(time: str, spans: Row) -> Column:
-    return F.col(time).between(*(F.lit(end).cast("timestamp_ntz") for end in spans[time]))
+def _extent(revisions: DataFrame) -> dict[str, Column]:
+    """Aggregates for the sample times that a batch spans, and for the size of its keys."""
+    return {"span": time_span(TIME), "key_bytes": total_bytes(_keys(revisions))}
 
 
 def _named_by(revisions: DataFrame, samples: DataFrame) -> DataFrame:
     """How many rows of each label the samples have under every key that a revision names."""
-    keys = where_known(revisions, *SAMPLE_KEY).select(*SAMPLE_KEY).distinct()
-    named = attach(where_known(samples, *SAMPLE_KEY), keys, SAMPLE_KEY, "left_semi")
+    named = attach(where_known(samples, *SAMPLE_KEY), _keys(revisions), SAMPLE_KEY, "left_semi")
     return count_by(named, [*SAMPLE_KEY, *_LABELS])

@@ -2,31 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statecourse.operators.revisions import apply_revisions, as_versioned, current_samples
-from statecourse.operators.rows import where_known, with_date_parts
-from statecourse.protocol import SAMPLE_KEY
+from statecourse.operators.revisions import apply_revisions, as_versioned, current_samples, winning_revisions
+from statecourse.operators.rows import with_date_parts
+from statecourse.sources.change_log import ChangeLog
 from statecourse.sources.store import Store
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return with_date_parts(rows, "sample_date")
-
-
 class WorkingTable:
-    """Samples stored by date, so that a merge rewrites only the dates that its revisions name."""
+    """Samples stored by date, with the revisions since then in a log beside them that is applied on reading.
+
+    A merge writes only its own revisions, whatever dates they name. ``compact`` folds the log into the samples.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder, ["sample_date"])
 
+    @property
+    def revisions(self) -> ChangeLog:
+        """The log. Each version of the samples has its own, so one commit both replaces them and empties it."""
+        path = f"{self.store.path}/since-{self.store.latest().version}/revisions"
+        return ChangeLog(self.store.spark, path, winning_revisions)
+
     def create(self, samples: DataFrame) -> None:
         """Store the samples as loaded, in place of anything stored before."""
-        self.store.replace(_dated(as_versioned(samples)))
+        self.store.replace(with_date_parts(as_versioned(samples), "sample_date"))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions in one commit. They may come again, in any order and in any batches."""
-        changes = _dated(as_versioned(where_known(revisions, *SAMPLE_KEY)))
-        self.store.merge(changes, lambda stored, new: _dated(apply_revisions(stored, new)))
+        winners = winning_revisions(as_versioned(revisions))
+        if self.store.exists():
+            self.revisions.add(winners)
+        else:
+            self.create(winners)
+
+    def compact(self) -> None:
+        """Rewrite the samples with all revisions applied. It pays once the log slows down reading."""
+        if self.revisions.store.exists():
+            self.create(self._versioned())
 
     def read(self) -> DataFrame:
         """The samples that stand after all merges so far."""
-        return current_samples(self.store.read())
+        return current_samples(self._versioned())
+
+    def _versioned(self) -> DataFrame:
+        log, samples = self.revisions, self.store.read()
+        return apply_revisions(samples, log.read()) if log.store.exists() else samples

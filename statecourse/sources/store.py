@@ -80,7 +80,7 @@ class Store:
         return self.latest().version > 0
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the partitions with the given values."""
+        """The current rows: all of them, or those of the partitions whose values begin as given."""
         commit = self.latest()
         if not commit.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -110,10 +110,10 @@ class Store:
             kept = set(before.folders) - set(self._inside(before.folders, partitions))
         self._commit(before, df.schema, kept.union(written), tag)
 
-    def append(self, df: DataFrame, tag: str | None = None) -> None:
+    def append(self, df: DataFrame, tag: str | None = None, rebalance: bool = True) -> None:
         """Add rows, all of them or none."""
         before = self.latest()
-        self._commit(before, df.schema, [*before.folders, *self._write_folders(df)], tag)
+        self._commit(before, df.schema, [*before.folders, *self._write_folders(df, rebalance)], tag)
 
     def merge(
         self,
@@ -134,15 +134,16 @@ class Store:
             if touched:
                 self.replace(combine(self.read(touched), changes), touched, tag)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
+    def compact(self, max_folders: int = 1, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+        """Rewrite the partitions that appends have spread over more than ``max_folders`` folders, if any."""
         before = self.latest()
         spread = Counter(map(dirname, before.folders))
         crowded = [folder for folder in before.folders if spread[dirname(folder)] > max_folders]
         if crowded:
-            rows = self._load(before, crowded)
+            rows = rewrite(self._load(before, crowded))
             folders = set(before.folders).difference(crowded).union(self._write_folders(rows))
             self._commit(before, rows.schema, folders, before.tag)
+        return bool(crowded)
 
     def partitions_of(self, df: DataFrame) -> list[tuple]:
         """The partitions that these rows belong in."""
@@ -194,7 +195,7 @@ class Store:
         prefixes = tuple(
             "".join(
                 f"{column}={_NULL_PARTITION if value is None else value}/"
-                for column, value in zip(self.partition_by, values, strict=True)
+                for column, value in zip(self.partition_by[: len(values)], values, strict=True)
             )
             for values in partitions
         )

@@ -8,32 +8,32 @@ from statecourse.operators.episodes import episode_fragments, merge_episodes
 from statecourse.operators.rows import with_date_parts
 from statecourse.operators.sleep import is_asleep
 from statecourse.protocol import FISH, TIME
-from statecourse.streaming.live_table import LiveTotals
+from statecourse.streaming.live_table import LiveLog
 
 _FISH_DATE = (FISH, "sample_date")
 
 
-class SleepEpisodes(LiveTotals):
+class SleepEpisodes(LiveLog):
     """Each fish's sleep, with awakenings of up to ``gap`` bridged. A late sample can join two episodes.
 
-    Episodes are stored cut at midnight, so a batch rewrites only the dates of its own samples and no
-    task sees more than one day of one fish at a time. ``read`` joins the cut ends.
+    Episodes are stored cut at midnight, so no task sees more than one day of one fish at a time.
+    Reading joins the cut ends.
     """
 
-    partition_by = ("sample_date",)
+    schema = f"{FISH} string, episode_start timestamp_ntz, episode_end timestamp_ntz, n bigint"
     gap = MINUTE
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return with_date_parts(feed.where(is_asleep()).select(FISH, TIME), "sample_date")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return episode_fragments(batch, self.gap, _FISH_DATE)
+        return self.combine(episode_fragments(batch, self.gap, _FISH_DATE))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return merge_episodes(rows, self.gap, _FISH_DATE)
 
-    def read(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         gap = F.lit(self.gap)
-        pieces = super().read()
+        pieces = super().stored().drop("sample_date")
         near_midnight = F.to_date(F.col("episode_start") - gap) != F.to_date(F.col("episode_end") + gap)
         return pieces.where(~near_midnight).unionByName(merge_episodes(pieces.where(near_midnight), self.gap))

@@ -2,8 +2,8 @@
 
 Rigs deliver samples days late, so no job sets a watermark and no row is dropped for being late. State
 can therefore never be evicted. Summaries that the calendar bounds keep theirs in Spark's state store.
-Jobs whose state grows with the study keep it in the stored table instead, and a batch reads only the
-partitions that it touches.
+Jobs whose state grows with the study keep it in a log of reduced batches instead, so that a batch
+costs what its own rows do.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from statecourse.session import SHUFFLE_PARTITIONS, changed_settings
+from statecourse.sources.change_log import ChangeLog
 from statecourse.sources.store import Store
+from statecourse.sources.tables import empty_table
 
 
 class LiveTable(ABC):
@@ -22,6 +24,7 @@ class LiveTable(ABC):
     ``state_partitions`` lower than the session's shuffle partitions.
     """
 
+    schema: str
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,8 +37,17 @@ class LiveTable(ABC):
         """The stream's transformations and sink."""
 
     @abstractmethod
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+
+    @abstractmethod
+    def stored(self) -> DataFrame:
+        """What has been written, with at least the columns of ``schema``."""
+
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
+        """The table as of the last finished batch; empty before the first."""
+        empty = empty_table(self.spark, self.schema)
+        return self.stored().select(empty.columns) if self.exists() else empty
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the feed at an interval such as ``"1 minute"``, or else only what has arrived by now."""
@@ -73,23 +85,32 @@ class LiveStore(LiveTable):
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
 
-    def read(self) -> DataFrame:
-        return self.store.read().drop(*self.partition_by)
+    def exists(self) -> bool:
+        return self.store.exists()
 
+    def stored(self) -> DataFrame:
+        return self.store.read()
 
-class LiveTotals(LiveStore):
-    """A live table that is its own state: each batch is reduced and then added to the stored rows."""
 
-    @abstractmethod
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """What one batch adds, in the shape of the stored rows."""
+class LiveLog(LiveStore):
+    """A live table that is its own state: each batch is reduced and appended, and reading combines them."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.log = ChangeLog(spark, self.table_path, self.combine, self.partition_by)
+        self.store = self.log.store
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Add up stored and new rows that belong together."""
+        """Add up the stored rows that belong together."""
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What one batch adds, in the shape of the stored rows."""
+        return self.combine(batch)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Adding a batch twice would double its counts, so the commit records which batch it was.
-        tag = f"batch {batch_id}"
-        if self.store.latest().tag != tag:
-            self.store.merge(self.reduce(batch), lambda old, new: self.combine(old.unionByName(new)), tag)
+        self.log.add(self.reduce(batch), tag=f"batch {batch_id}")
+
+    def stored(self) -> DataFrame:
+        return self.log.read()

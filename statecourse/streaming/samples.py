@@ -1,16 +1,23 @@
 """Streams that store samples: a month's extract, distinct samples and current revisions."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from statecourse.operators.joins import join_on
+from statecourse.functions.times import time_span, within_span
+from statecourse.operators.joins import attach, join_on
 from statecourse.operators.revisions import winning_revisions
 from statecourse.operators.rows import drop_columns, where_known, where_month, with_date_parts
-from statecourse.protocol import RAW_ONLY_COLUMNS, SAMPLE_KEY, STUDY_MONTH
+from statecourse.operators.summaries import summarise
+from statecourse.protocol import RAW_ONLY_COLUMNS, SAMPLE_KEY, STUDY_MONTH, TIME
 from statecourse.sources.csv_files import WRITE_OPTIONS, read_csv
 from statecourse.sources.exports import export_samples
+from statecourse.sources.folders import Folder
 from statecourse.sources.tables import SAMPLE_COLUMNS, sample_schema
-from statecourse.streaming.live_table import LiveStore, LiveTable
+from statecourse.streaming.live_table import LiveLog, LiveTable
 
 
 class MonthSubset(LiveTable):
@@ -19,6 +26,8 @@ class MonthSubset(LiveTable):
     The stream has no state, and the log of Spark's file sink makes each file's rows appear exactly once.
     """
 
+    schema = sample_schema(tuple(column for column in SAMPLE_COLUMNS if column not in RAW_ONLY_COLUMNS))
+
     def __init__(self, spark: SparkSession, folder: str, month: int = STUDY_MONTH):
         super().__init__(spark, folder)
         self.month = month
@@ -27,46 +36,53 @@ class MonthSubset(LiveTable):
         subset = drop_columns(where_month(export_samples(feed), self.month), *RAW_ONLY_COLUMNS)
         return subset.writeStream.format("csv").options(path=self.table_path, **WRITE_OPTIONS)
 
-    def read(self) -> DataFrame:
-        kept = tuple(column for column in SAMPLE_COLUMNS if column not in RAW_ONLY_COLUMNS)
-        return read_csv(self.spark, self.table_path, sample_schema(kept))
+    def exists(self) -> bool:
+        return Folder(self.spark, self.table_path).exists("_spark_metadata")
+
+    def stored(self) -> DataFrame:
+        return read_csv(self.spark, self.table_path, self.schema)
 
 
-class DistinctSamples(LiveStore):
+class DistinctSamples(LiveLog):
     """Every distinct sample once, however far apart its copies arrive.
 
-    The stored table is the memory of what has been seen, so it survives restarts, and a replayed batch
-    finds nothing new.
+    The stored table is the memory of what has been seen, so it survives restarts. A batch scans only the
+    stretches of its dates that it covers, and shuffles only the stored rows of its own fish and times.
     """
 
+    schema = sample_schema()
     partition_by = ("sample_date",)
-    max_folders_per_date = 50
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return with_date_parts(feed.select(*SAMPLE_COLUMNS), "sample_date")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if self.store.exists():
-            new = join_on(new, self.store.read(self.store.partitions_of(batch)), SAMPLE_COLUMNS, "left_anti")
-        self.store.append(new)
-        self.store.compact(self.max_folders_per_date)
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        if not self.exists():
+            return batch.distinct()
+        dates = summarise(batch, ["sample_date"], span=time_span(TIME)).collect()
+        covered = reduce(or_, (within_span(TIME, date.span) for date in dates), F.isnull(TIME))
+        nearby = self.log.read((date.sample_date,) for date in dates).where(covered)
+        rivals = attach(nearby, batch.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "left_semi")
+        return join_on(batch.distinct(), rivals, SAMPLE_COLUMNS, "left_anti")
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-class CurrentRevisions(LiveStore):
+
+class CurrentRevisions(LiveLog):
     """The winning revision of each sample.
 
     A winning retraction stays in the store, hidden from ``read``, so that an older revision that turns
     up later cannot bring the sample back.
     """
 
-    partition_by = ("sample_date",)
+    schema = f"revision_id bigint, received_at timestamp_ntz, {sample_schema()}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return with_date_parts(where_known(feed, *SAMPLE_KEY), "sample_date")
+        return where_known(feed, *SAMPLE_KEY)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.merge(batch, lambda old, new: winning_revisions(old.unionByName(new)))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return winning_revisions(rows)
 
-    def read(self) -> DataFrame:
-        return super().read().where("NOT retracted").drop("retracted")
+    def stored(self) -> DataFrame:
+        return super().stored().where("NOT retracted")

@@ -12,11 +12,7 @@ from statecourse.operators.shares import counts_across_days
 from statecourse.operators.sleep import is_asleep, scored
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import DISTANCE, SAMPLE_SECONDS, TIME
-from statecourse.streaming.live_table import LiveStore, LiveTotals
-
-
-def _by_week(summary: DataFrame, time: str) -> DataFrame:
-    return summary.withColumn("week", F.to_date(floor_time(time, WEEK)))
+from statecourse.streaming.live_table import LiveLog, LiveStore
 
 
 class HourlyActivity(LiveStore):
@@ -25,6 +21,8 @@ class HourlyActivity(LiveStore):
     The stream emits the hours that a batch changes, and they replace the stored ones.
     """
 
+    schema = """hour_start timestamp_ntz, genotype string, n bigint, n_known bigint,
+        mean_known double, min_known double, max_known double"""
     partition_by = ("week",)
     output_mode = "update"
     state_partitions = 8
@@ -39,7 +37,8 @@ class HourlyActivity(LiveStore):
             min_known=F.min(DISTANCE),
             max_known=F.max(DISTANCE),
         )
-        return _by_week(hours.selectExpr("window.start AS hour_start", "*").drop("window"), "hour_start")
+        start = F.col("window.start")
+        return hours.withColumns({"hour_start": start, "week": F.to_date(floor_time(start, WEEK))}).drop("window")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -55,6 +54,7 @@ class StateShareCurves(LiveStore):
     so every batch rebuilds the curves from all of it.
     """
 
+    schema = "hour int, state string, genotype string, n_days bigint, mean_proportion double, sd double, sem double"
     output_mode = "complete"
     state_partitions = 8
 
@@ -62,17 +62,17 @@ class StateShareCurves(LiveStore):
         return count_by(with_date_parts(feed), ["day", "hour", "genotype", "state"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ["hour", "state", "genotype", "n_days", "mean_proportion", "sd", "sem"]
-        self.store.replace(counts_across_days(batch).select(columns))
+        self.store.replace(counts_across_days(batch))
 
 
-class SlidingSleepShare(LiveTotals):
+class SlidingSleepShare(LiveLog):
     """Each experiment's share of sleep per genotype, in overlapping windows that start every ``slide``.
 
-    Samples are counted once per slide. Only those counts are copied to the windows that cover them.
+    Samples are counted and stored once per slide. Reading copies those counts to the windows that cover them.
     """
 
-    partition_by = ("week",)
+    schema = """window_start timestamp_ntz, experiment string, genotype string,
+        n bigint, n_sleep bigint, sleep_share double"""
     slide = timedelta(minutes=15)
     slides_per_window = 4
     group = ("experiment", "genotype")
@@ -82,28 +82,27 @@ class SlidingSleepShare(LiveTotals):
         return where_known(scored(feed), TIME).select(slot, *self.group, is_asleep().alias("asleep"))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        slides = summarise(batch, ["slot", *self.group], n=F.count("*"), n_sleep=F.count_if("asleep"))
-        covering = F.sequence(F.col("slot") - (self.slides_per_window - 1), "slot")
-        windows = slides.withColumn("slot", F.explode(covering))
-        started = windows.select(slot_start("slot", self.slide).alias("window_start"), "*").drop("slot")
-        return _by_week(started, "window_start")
+        return summarise(batch, ["slot", *self.group], n=F.count("*"), n_sleep=F.count_if("asleep"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return summarise(rows, ["week", "window_start", *self.group], n=F.sum("n"), n_sleep=F.sum("n_sleep"))
+        return summarise(rows, ["slot", *self.group], n=F.sum("n"), n_sleep=F.sum("n_sleep"))
 
-    def read(self) -> DataFrame:
-        return super().read().withColumn("sleep_share", F.col("n_sleep") / F.col("n"))
+    def stored(self) -> DataFrame:
+        covering = F.sequence(F.col("slot") - (self.slides_per_window - 1), "slot")
+        windows = self.combine(super().stored().withColumn("slot", F.explode(covering)))
+        return windows.withColumns(
+            {"window_start": slot_start("slot", self.slide), "sleep_share": F.col("n_sleep") / F.col("n")}
+        )
 
 
-class TrackStatus(LiveTotals):
+class TrackStatus(LiveLog):
     """Each track's latest sample by time, whenever it arrived, with its running totals."""
 
-    partition_by = ("bucket",)
-    buckets = 8
+    schema = """track_id bigint, last_time timestamp_ntz, last_state string, last_dist double,
+        recorded_seconds bigint, sleep_seconds bigint, last_moved timestamp_ntz"""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return where_known(feed, "track_id", TIME).select(
-            F.pmod(F.hash("track_id"), F.lit(self.buckets)).alias("bucket"),
             "track_id",
             F.struct(TIME, "row_id", "state", DISTANCE).alias("latest"),
             F.lit(SAMPLE_SECONDS).alias("recorded_seconds"),
@@ -111,26 +110,17 @@ class TrackStatus(LiveTotals):
             F.when(F.col(DISTANCE) > 0, F.col(TIME)).alias("last_moved"),
         )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return self.combine(batch)
-
     def combine(self, rows: DataFrame) -> DataFrame:
         return summarise(
             rows,
-            ["track_id", "bucket"],
+            ["track_id"],
             latest=F.max("latest"),
             recorded_seconds=F.sum("recorded_seconds"),
             sleep_seconds=F.sum("sleep_seconds"),
             last_moved=F.max("last_moved"),
         )
 
-    def read(self) -> DataFrame:
-        return self.store.read().selectExpr(
-            "track_id",
-            f"latest.{TIME} AS last_time",
-            "latest.state AS last_state",
-            f"latest.{DISTANCE} AS last_dist",
-            "recorded_seconds",
-            "sleep_seconds",
-            "last_moved",
-        )
+    def stored(self) -> DataFrame:
+        latest = F.col("latest")
+        unpacked = {"last_time": latest[TIME], "last_state": latest["state"], "last_dist": latest[DISTANCE]}
+        return super().stored().withColumns(unpacked)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statecourse.operators.audits import with_verdicts
 from statecourse.sources import exports, scratch
+from statecourse.sources.change_log import ChangeLog
 from statecourse.sources.csv_files import read_csv, write_csv
 from statecourse.sources.folders import Folder
 from statecourse.sources.store import Store
@@ -168,3 +169,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(session_stub("yarn", None))
     assert Path(scratch.shared_folder(session_stub("local[2]", None))).is_dir()
+
+
+def test_a_change_log_combines_its_batches_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("statecourse.sources.change_log.FAN_IN", 2)
+    log = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"))
+    for batch in (1, 2, 3, 3, 4, 5):
+        log.add(table(spark, [(0, 1), (batch, 1)], "k int, n bigint"), tag=f"batch {batch}")
+    assert tuples(log.read()) == [(0, 5), *((batch, 1) for batch in range(1, 6))]
+    assert [folder.split("/")[-2] for folder in log.store.current_folders()] == ["tier=0", "tier=2"]
