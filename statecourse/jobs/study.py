@@ -1,24 +1,34 @@
 """A whole study, from the raw exports to the table behind every chart."""
 
-import json
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statecourse.jobs.extract import MonthExtract
 from statecourse.operators import charts, share_charts
-from statecourse.protocol import STUDY_MONTH
-from statecourse.sources.scratch import cached
+from statecourse.operators.ordering import with_position
+from statecourse.protocol import DISTANCE, STUDY_MONTH, TIME
+from statecourse.sources.scratch import cached, materialise
 from statecourse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 HEADLINE = "state_share_across_days"
 
+
+def _raw_timecourse(samples: DataFrame) -> DataFrame:
+    """Every sample as a numbered point. Ties go by value, since the order of the exports is not kept."""
+    points = materialise(samples.select(TIME, "track_id", DISTANCE, F.monotonically_increasing_id().alias("copy")))
+    return with_position(points, points.columns, name="point_index").drop("copy")
+
+
 CHART_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "raw_timecourse": _raw_timecourse,
+    "time_in_state": share_charts.time_in_state,
     "hourly_activity": charts.hourly_activity,
     "hourly_activity_by_cohort": charts.shaded_hourly_activity,
     "time_envelope": charts.time_envelope,
@@ -41,17 +51,17 @@ def run_study(
     """Extract the month, write each of the ``CHART_TABLES`` from it, and return the headline curves.
 
     Every table is a ``Store`` under its name in ``output_dir``, tagged with the subset it was made
-    from. After a stop, the same call writes only what is missing. Pass ``resume=False`` to start over,
-    as is needed once the exports have changed.
+    from. The same call brings the study up to date once exports have been added, changed or removed, writes
+    only what is missing after a stop, and otherwise writes nothing. Pass ``resume=False`` to start over.
     """
     extract = MonthExtract(spark, output_dir)
-    request = json.dumps({"exports": exports_dir, "month": month})
-    if not resume or extract.subset.latest().tag != request:
-        extract.run(exports_dir, month, tag=request)
+    extract.refresh(exports_dir, month, start_over=not resume)
 
     source = f"subset {extract.subset.latest().version}"
     stores = {name: Store(spark, f"{output_dir}/{name}") for name in CHART_TABLES}
     missing = [name for name, store in stores.items() if store.latest().tag != source]
+    if not missing:
+        return stores[HEADLINE].read()
     # The tables are small and their last stages narrow, so writing a few at once keeps the cores busy.
     with cached(extract.subset.read()) as subset, ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
         log.info("%d tables are to be made from %d samples", len(missing), subset.count())

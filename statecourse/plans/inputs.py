@@ -1,6 +1,9 @@
 """The inputs that several plans start from, each with the SQL that states it."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statecourse.functions.columns import computed_once
 from statecourse.functions.times import parse_time
@@ -38,6 +41,11 @@ MEASURED = f"""(
 
 SAMPLE_FIELDS = "sample_time, track_id, dist_6s, genotype, daytime, state, experiment, unique_track_id"
 
+LAST_COPIES = """(
+    SELECT * FROM observations WHERE unique_track_id IS NOT NULL AND sample_time IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY unique_track_id, sample_time)
+)"""
+
 WINNERS = """(
     SELECT * FROM sample_revisions
     WHERE unique_track_id IS NOT NULL AND sample_time IS NOT NULL
@@ -80,6 +88,14 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def export_deliveries(spark: SparkSession, data_dir: str, deliveries: int = 2) -> Iterator[str]:
+    """The same folder filled in steps: it is yielded each time that some more of the exports have landed, whole."""
+    folder, lines = scratch_folder(spark, "exports"), read_table(spark, data_dir, "export_lines")
+    for delivery in range(deliveries):
+        write_export_files(lines.where(F.pmod(F.hash("file_name"), deliveries) == delivery), folder)
+        yield folder
+
+
 INTEGER_PATTERN = r"'[+-]?\d+'"
 DECIMAL_PATTERN = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 _FIELD_PATTERN = """',("(?:[^"]|"")*"|[^",]*)'"""

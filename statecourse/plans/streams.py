@@ -6,7 +6,7 @@ A stream must end where the batch computation does, so each is stated as batch S
 from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.plans.ingest import MONTH_EXTRACT_SQL
-from statecourse.plans.inputs import SAMPLE_FIELDS, WINNERS, export_folder
+from statecourse.plans.inputs import SAMPLE_FIELDS, WINNERS, export_deliveries
 from statecourse.plans.shares import STATE_SHARE_ACROSS_DAYS_SQL
 from statecourse.sources.exports import stream_export_lines
 from statecourse.sources.scratch import scratch_folder
@@ -25,8 +25,10 @@ def _catch_up(
 
 def stream_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the month extract as export files land, appending each file's rows exactly once."""
-    feed = stream_export_lines(spark, export_folder(spark, data_dir))
-    return MonthSubset(spark, scratch_folder(spark, "stream")).catch_up(feed)
+    subset = MonthSubset(spark, scratch_folder(spark, "stream"))
+    for folder in export_deliveries(spark, data_dir):
+        subset.catch_up(stream_export_lines(spark, folder))
+    return subset.read()
 
 
 STREAM_MONTH_EXTRACT_SQL = MONTH_EXTRACT_SQL
