@@ -4,13 +4,14 @@ A long recording is never sorted in one task. It is cut into blocks of time that
 separately, and only what touches a block's edges, two rows per block, is put together per fish.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import HOUR, MICROSECOND, seconds_between, slot_of, whole_spans
+from statecourse.operators.joins import attach
 from statecourse.operators.ordering import RANGE, with_ranges
 from statecourse.operators.quantiles import quantiles_of_counts
 from statecourse.operators.rows import where_known
@@ -50,6 +51,32 @@ def _last_versions(blocked: DataFrame) -> DataFrame:
     return blocked.withColumn("_superseded", superseded).where("NOT _superseded").drop("_superseded")
 
 
+def with_neighbours(
+    samples: DataFrame, labels: Sequence[str], before: Mapping[str, Column], after: Mapping[str, Column]
+) -> DataFrame:
+    """Each sample with its ``labels``, and named values from its fish's nearest samples ``before`` and ``after`` it.
+
+    A value comes from the nearest sample where it is not null, however far away. Each block of time hands
+    its outermost values on to the others. Of a sample's copies, the one with the highest ``row_id`` counts.
+    """
+    rows = materialise(_last_versions(_blocked(samples, labels)))
+    wanted = [(name, value, F.asc, F.max_by) for name, value in before.items()]
+    wanted += [(name, value, F.desc, F.min_by) for name, value in after.items()]
+
+    def nearest(value: Column | str, order: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    outermost = {name: pick(value, F.when(value.isNotNull(), F.col(TIME))) for name, value, _, pick in wanted}
+    handed_on = summarise(rows, ["_block", FISH], **outermost).withColumns(
+        {name: nearest(name, Window.partitionBy(FISH).orderBy(direction("_block"))) for name, _, direction, _ in wanted}
+    )
+    block = Window.partitionBy("_block", FISH)
+    found = {
+        name: F.coalesce(nearest(value, block.orderBy(direction(TIME))), name) for name, value, direction, _ in wanted
+    }
+    return attach(rows, handed_on, ["_block", FISH]).withColumns(found).drop("_block")
+
+
 def recording_gaps(samples: DataFrame, period: timedelta = SAMPLE_PERIOD) -> DataFrame:
     """Each pair of a fish's neighbouring times that lie more than ``period`` apart.
 
@@ -73,15 +100,20 @@ def recording_gaps(samples: DataFrame, period: timedelta = SAMPLE_PERIOD) -> Dat
     )
 
 
-def state_bouts(samples: DataFrame, labels: Sequence[str] = (), state: str = "state") -> DataFrame:
+def state_bouts(
+    samples: DataFrame, labels: Sequence[str] = (), state: str = "state", only: Sequence[str] | None = None
+) -> DataFrame:
     """Each unbroken run of one state in one fish, with the ``labels`` of its first sample.
 
     Another state, null included, or a missed sample ends a bout. Of a sample's copies, the one with
-    the highest ``row_id`` counts. A bout of ``n`` samples lasts ``n`` sampling periods.
+    the highest ``row_id`` counts. A bout of ``n`` samples lasts ``n`` sampling periods. With ``only``,
+    samples in other states are passed over as if they had never come.
     """
     period = F.lit(SAMPLE_PERIOD)
     order = _in_block("row_id")
     blocked = _last_versions(_blocked(samples, [state, *labels]))
+    if only is not None:
+        blocked = blocked.where(F.col(state).isin(*only))
 
     def joined_to(neighbour: int) -> Column:
         close = F.abs(F.lead(TIME, neighbour).over(order) - F.col(TIME)) <= period

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statecourse.operators import sequences, sleep
-from statecourse.plans.inputs import SCORED, observations, sem_of
+from statecourse.models import lamps
+from statecourse.operators import sequences, sleep, survival
+from statecourse.plans.inputs import LAST_COPIES, SCORED, observations, sem_of
+from statecourse.sources.scratch import scratch_folder
+from statecourse.sources.store import save_table
+from statecourse.sources.tables import read_table
 
 _COHORT_PHASE = ("genotype", "daytime")
 
-_LAST_COPIES = """(
-    SELECT * FROM observations WHERE unique_track_id IS NOT NULL AND sample_time IS NOT NULL
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY unique_track_id, sample_time)
-)"""
-
 
 def _bouts_of(samples: str) -> str:
     return f"""(
@@ -28,7 +27,7 @@ def _bouts_of(samples: str) -> str:
     )"""
 
 
-_BOUTS = _bouts_of(_LAST_COPIES)
+_BOUTS = _bouts_of(LAST_COPIES)
 
 
 def fish_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def immobility_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.sleep_by_immobility(observations(spark, data_dir))
 
 
-_STILLNESS = f"(SELECT * REPLACE (CASE WHEN dist_6s >= 0 THEN dist_6s < 1 END AS state) FROM {_LAST_COPIES})"
+_STILLNESS = f"(SELECT * REPLACE (CASE WHEN dist_6s >= 0 THEN dist_6s < 1 END AS state) FROM {LAST_COPIES})"
 
 IMMOBILITY_SLEEP_SQL = f"""
     SELECT unique_track_id, sum(seconds)::BIGINT AS measured_seconds,
@@ -103,6 +102,30 @@ BOUT_SUMMARY_BY_COHORT_SQL = f"""
 """
 
 
+def bout_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curves of sleep and wake bouts per genotype and light phase, allowing for those cut short."""
+    bouts = survival.bouts_seen_to_begin(observations(spark, data_dir), _COHORT_PHASE)
+    return survival.kaplan_meier(bouts, [*_COHORT_PHASE, "state"])
+
+
+_CALLED = f"(SELECT * FROM {LAST_COPIES} WHERE state IN ('sleep', 'wake'))"
+
+BOUT_SURVIVAL_SQL = f"""
+    WITH begun AS (
+        SELECT *, coalesce(lead(bout_start) OVER fish <= bout_end + INTERVAL 6 SECOND, false) AS ended
+        FROM {_bouts_of(_CALLED)} WINDOW fish AS (PARTITION BY unique_track_id ORDER BY bout_start)
+        QUALIFY bout_start <= lag(bout_end) OVER fish + INTERVAL 6 SECOND
+    ), lengths AS (
+        SELECT genotype, daytime, state, seconds,
+            sum(count(*)) OVER (PARTITION BY genotype, daytime, state ORDER BY seconds DESC)::BIGINT AS n_at_risk,
+            count(*) FILTER (ended) AS n_ended, count(*) FILTER (NOT ended) AS n_censored
+        FROM begun GROUP BY genotype, daytime, state, seconds
+    )
+    SELECT *, product(1 - n_ended / n_at_risk) OVER (PARTITION BY genotype, daytime, state ORDER BY seconds) AS survival
+    FROM lengths
+"""
+
+
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of falling asleep or waking from one sample to the next, per genotype and light phase."""
     return sequences.state_transitions(observations(spark, data_dir), _COHORT_PHASE)
@@ -114,7 +137,7 @@ STATE_TRANSITIONS_SQL = f"""
     FROM (
         SELECT *, state AS from_state, lead(state) OVER fish AS to_state,
             lead(sample_time) OVER fish AS next_time
-        FROM {_LAST_COPIES} WINDOW fish AS (PARTITION BY unique_track_id ORDER BY sample_time)
+        FROM {LAST_COPIES} WINDOW fish AS (PARTITION BY unique_track_id ORDER BY sample_time)
     )
     WHERE next_time <= sample_time + INTERVAL 6 SECOND
         AND from_state IN ('sleep', 'wake') AND to_state IN ('sleep', 'wake')
@@ -135,3 +158,34 @@ SLEEP_LATENCY_SQL = """
     WHERE unique_track_id IS NOT NULL AND hour(shifted) < 10
     GROUP BY ALL HAVING min(shifted::TIME) < TIME '00:01:00'
 """
+
+
+def lamp_aligned_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each experiment's own light schedule, and restate its sleep curves in lamp time."""
+    samples = observations(spark, data_dir)
+    schedules = lamps.lamp_schedules(samples, read_table(spark, data_dir, "night_bands").collect())
+    return lamps.sleep_in_lamp_time(samples, save_table(schedules, scratch_folder(spark, "lamp-schedules")))
+
+
+LAMP_ALIGNED_SLEEP_SQL = """
+    WITH labels AS (
+        SELECT experiment, daytime, epoch_us(sample_time::TIME) AS clock, count(*) AS n
+        FROM observations WHERE experiment IS NOT NULL AND sample_time IS NOT NULL GROUP BY ALL
+    ), darkness AS (
+        SELECT clock, shift, bool_or(start_hour <= h AND h < end_hour) AS dark
+        FROM (
+            SELECT *, (clock + (1440 - shift) * 60000000) % 86400000000 / 3600000000 AS h
+            FROM (SELECT DISTINCT clock FROM labels), range(-720, 720) AS shifts(shift)), night_bands
+        GROUP BY ALL
+    ), best AS (
+        SELECT experiment, shift::INT AS shift_minutes,
+            sum(if(daytime = if(dark, 'day', 'night'), n, 0))::BIGINT AS n_mismatched
+        FROM labels JOIN darkness USING (clock) GROUP BY experiment, shift
+        QUALIFY row_number() OVER (
+            PARTITION BY experiment ORDER BY n_mismatched, shift % 60 != 0, abs(shift), shift DESC) = 1
+    )
+    SELECT experiment, genotype, hour(sample_time - to_minutes(shift_minutes))::INT AS lamp_hour,
+        shift_minutes, n_mismatched, count(*) AS n, avg((state = 'sleep')::INT) AS sleep_share
+    FROM observations JOIN best USING (experiment)
+    WHERE sample_time IS NOT NULL AND state IN ('sleep', 'wake') GROUP BY ALL
+"""
