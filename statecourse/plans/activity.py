@@ -1,13 +1,16 @@
 """The distribution and the rhythm of movement."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statecourse.operators import rhythm, sketches
+from statecourse.operators.drift import drift_from_baseline
 from statecourse.operators.quantiles import box_stats
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.scores import with_standard_scores
 from statecourse.plans.inputs import MEASURED, TIMED, observations, sem_of, timed
-from statecourse.protocol import DISTANCE, FISH, SAMPLE_KEY
+from statecourse.protocol import DISTANCE, FISH, PHASES, SAMPLE_KEY, WILD_TYPE
+from statecourse.sources.tables import read_table
 
 
 def _correlation(x: str, y: str) -> str:
@@ -122,3 +125,32 @@ RIG_SYNCHRONY_SQL = f"""
             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
     ) WHERE companions > 0 GROUP BY ALL HAVING count(*) >= 10
 """
+
+
+def control_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each experiment's wild types depart in their movement from all archived ones, by day and by night."""
+    is_control = (F.col("genotype") == WILD_TYPE) & F.col("daytime").isin(*PHASES)
+    current = observations(spark, data_dir).where(is_control)
+    archived = read_table(spark, data_dir, "archive_samples").where(is_control)
+    return drift_from_baseline(current, archived, DISTANCE, ["experiment"], ["daytime"])
+
+
+_IS_CONTROL = "genotype = 'WT' AND daytime IN ('day', 'night') AND dist_6s IS NOT NULL"
+
+CONTROL_DRIFT_CHECK_SQL = f"""
+    WITH pooled AS (
+        SELECT experiment, daytime, dist_6s, true AS own FROM observations WHERE {_IS_CONTROL}
+        UNION ALL
+        SELECT groups.experiment, daytime, dist_6s, false
+        FROM (SELECT DISTINCT experiment, daytime FROM observations WHERE {_IS_CONTROL}) AS groups
+        JOIN (SELECT * FROM archive_samples WHERE {_IS_CONTROL}) USING (daytime)
+    ), gaps AS (
+        SELECT *, sum(own::INT) OVER so_far / sum(own::INT) OVER whole
+            - sum(1 - own::INT) OVER so_far / nullif(sum(1 - own::INT) OVER whole, 0) AS gap
+        FROM pooled WINDOW whole AS (PARTITION BY experiment, daytime),
+            so_far AS (PARTITION BY experiment, daytime ORDER BY dist_6s)
+    )
+    SELECT experiment, daytime, count(*) FILTER (own) AS n, count(*) FILTER (NOT own) AS n_baseline,
+        avg(dist_6s) FILTER (own) - avg(dist_6s) FILTER (NOT own) AS mean_diff, max(abs(gap)) AS ks_distance
+    FROM gaps GROUP BY ALL
+"""

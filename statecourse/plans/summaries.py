@@ -137,6 +137,17 @@ COLUMNWISE_SEM_SQL = " UNION ALL ".join(
 )
 
 
+def columnwise_sem_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard error of every numeric column of the wild-type rows, for each hour of the day."""
+    return summaries.columnwise_sem(wild_type(spark, data_dir).drop("row_id"), ["hour"])
+
+
+COLUMNWISE_SEM_BY_HOUR_SQL = " UNION ALL ".join(
+    f"SELECT hour, '{column}' AS column_name, count({column}) AS n, {sem_of(column)} AS sem FROM {WILD} GROUP BY hour"
+    for column in ("track_id", "dist_6s", "day", "minute")
+)
+
+
 def apply_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statistic of the caller's choice per key: here the standard error of wild-type distance by hour."""
     return summaries.apply_per_key(wild_type(spark, data_dir), ["hour"], DISTANCE, summaries.standard_error)
