@@ -1,5 +1,6 @@
 """Batch jobs: what they write, and how they behave when stopped and run again."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,8 @@ from statecourse.cli import main
 from statecourse.jobs.archive import MonthlyArchive
 from statecourse.jobs.cohort_report import write_cohort_report
 from statecourse.jobs.extract import MonthExtract, import_samples, load_observations
+from statecourse.jobs.history import SampleHistory
+from statecourse.jobs.master_table import MasterTable, Source
 from statecourse.jobs.refresh import StateCounts
 from statecourse.jobs.study import CHART_TABLES, run_study
 from statecourse.jobs.validation import ExportValidation
@@ -18,7 +21,8 @@ from statecourse.session import changed_settings
 from statecourse.sources.csv_files import read_csv
 from statecourse.sources.exports import EXPORT_FIELDS
 from statecourse.sources.store import Store
-from tests.builders import revision, sample, table, tuples
+from tests.builders import at, revision, sample, table, tuples
+from tests.compare import rows_on_disk
 from tests.failures import stopped_at_commit
 
 # An export made up for the test, with a corrupted time and a line that is cut short.
@@ -82,6 +86,46 @@ def test_a_stopped_study_finishes_only_what_is_missing(spark, exports_dir, tmp_p
     assert versions() == {2}
 
 
+def test_a_study_follows_its_exports(spark, tmp_path):
+    exports, output = tmp_path / "exports", str(tmp_path / "study")
+    exports.mkdir()
+    for name, record in {"a.csv": EXPORT[1], "b.csv": EXPORT[1].replace("11 01:00:00,1,0", "10 01:00:00,1,7")}.items():
+        (exports / name).write_text(record)
+        run_study(spark, str(exports), output)
+    assert tuples(Store(spark, f"{output}/time_in_state").read()) == [(1, "sleep", 1, 2, 12)]
+    points = Store(spark, f"{output}/raw_timecourse").read()
+    assert tuples(points.select("point_index", "dist_6s")) == [(1, 7.0), (2, 0.0)]
+
+
+def test_a_refresh_reads_only_new_exports_unless_others_have_changed(spark, tmp_path):
+    exports, job = tmp_path / "exports", MonthExtract(spark, str(tmp_path / "extract"))
+    exports.mkdir()
+
+    def land(name, track, modified):
+        (exports / name).write_text(f"2024-08-11,{track},0,WT,night,sleep,run{track},a")
+        os.utime(exports / name, (modified, modified))
+
+    def refreshed():
+        job.refresh(str(exports))
+        assert job.design.read().count() == job.subset.read().count()
+        return [row[1] for row in tuples(job.subset.read())], len(job.subset.current_folders())
+
+    assert refreshed() == ([], 1)
+    land("a.csv", 1, 1000)
+    assert refreshed() == ([1], 1)
+    land("b [copy].csv", 2, 2000)
+    assert refreshed() == ([1, 2], 2)
+    land("c.csv", 3, 3000)
+    with stopped_at_commit("subset"):
+        refreshed()
+    assert refreshed() == ([1, 2, 3], 1)
+    land("backdated.csv", 4, 500)
+    assert refreshed() == ([1, 2, 3, 4], 1)
+    land("a.csv", 5, 4000)
+    (exports / "c.csv").unlink()
+    assert refreshed() == ([2, 4, 5], 1)
+
+
 def test_validation_sets_bad_lines_aside_unchanged(spark, tmp_path):
     lines = table(spark, [(n, "rig.csv", n, text) for n, text in enumerate(EXPORT, 1)], "export_lines")
     job = ExportValidation(spark, str(tmp_path))
@@ -120,7 +164,7 @@ OLDER = [revision(3, 0, state="sleep"), revision(4, 6), revision(5, 12), revisio
 def test_merges_can_be_stopped_repeated_and_reordered(spark, tmp_path, batches):
     working = WorkingTable(spark, str(tmp_path / "working"))
     working.create(table(spark, ORIGINALS))
-    with stopped_at_commit("working"):
+    with stopped_at_commit("revisions"):
         working.merge(table(spark, NEWER, "sample_revisions"))
     assert working.read().count() == len(ORIGINALS)
     for batch in batches:
@@ -129,6 +173,41 @@ def test_merges_can_be_stopped_repeated_and_reordered(spark, tmp_path, batches):
     assert len(list(Path(working.store.path).glob("sample_date=2024-08-12/write=*"))) == 1
 
 
+def test_a_merge_writes_only_its_batch_and_compacting_changes_nothing(spark, tmp_path):
+    working = WorkingTable(spark, str(tmp_path))
+    working.create(table(spark, [sample(600 * step) for step in range(1440)]))
+    retractions = [revision(day, 86_400 * day, days_later=20, retracted=True) for day in range(10)]
+    working.merge(table(spark, retractions, "sample_revisions"))
+    assert rows_on_disk(tmp_path) == 1440 + 10
+    working.compact()
+    working.merge(table(spark, [revision(99, days_later=19)], "sample_revisions"))
+    assert working.read().count() == 1430
+
+
+def test_the_master_table_prefers_earlier_sources_and_later_rows(spark, tmp_path):
+    trusted = table(spark, [sample(dist_6s=1.0), sample(dist_6s=None), sample(sample_time=None)])
+    other = table(spark, [sample(6), sample(unique_track_id=None), sample(sample_time=None), sample(dist_6s=9.0)])
+    master = MasterTable(spark, str(tmp_path))
+    master.build([Source("gone", other)])
+    master.build([Source("first", trusted), Source("second", other)])
+    found = master.read().select("dist_6s", "source_table", "source_id", "n_copies")
+    assert tuples(found) == [(None, "first", 2, 3), (1.0, "second", 1, 1)]
+    set_aside = master.set_aside().select("source_table", "source_id")
+    assert tuples(set_aside) == [("first", 3), ("second", 2), ("second", 3)]
+
+
+def test_the_history_gives_the_table_of_any_time(spark, tmp_path):
+    history = SampleHistory(spark, str(tmp_path))
+    history.build(table(spark, ORIGINALS), table(spark, [*NEWER, *OLDER, *NEWER, revision(0, 12)], "sample_revisions"))
+
+    def standing(seconds):
+        return [row[1] for row in tuples(history.as_of(at(seconds)).select("sample_time", "revision_id"))]
+
+    assert standing(86_399) == [None, None, None]
+    assert standing(86_400) == [3, 4, 5, None]
+    assert standing(9 * 86_400) == [1, 5, None]
+
+
 @pytest.mark.parametrize("batches", [[NEWER, OLDER, NEWER], [OLDER, NEWER, OLDER]])
 def test_counts_can_be_stopped_repeated_and_reordered(spark, tmp_path, batches):
     samples = table(spark, ORIGINALS)

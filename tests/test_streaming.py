@@ -14,7 +14,7 @@ from statecourse.streaming.episodes import SleepEpisodes
 from statecourse.streaming.samples import CurrentRevisions, DistinctSamples, MonthSubset
 from statecourse.streaming.summaries import HourlyActivity, SlidingSleepShare, StateShareCurves, TrackStatus
 from tests.builders import revision, sample, tuples, write_tables
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_on_disk, run_sql
 from tests.failures import stopped_at_commit
 
 A_YEAR_AGO = datetime.now().timestamp() - 365 * 86_400
@@ -59,6 +59,22 @@ def deliver(spark, tmp_path):
     return land_and_catch_up
 
 
+@pytest.mark.parametrize("job", [SlidingSleepShare, TrackStatus, DistinctSamples, SleepEpisodes, CurrentRevisions])
+def test_a_small_batch_that_touches_every_date_writes_only_its_own_rows(deliver, tmp_path, job):
+    name = "sample_revisions" if job is CurrentRevisions else "observations"
+    deliver(job, [revision(step, 900 * step, state="sleep", track_id=step) for step in range(960)], name)
+    deliver(job, [revision(-day, 86_400 * day + 6, state="sleep", track_id=day) for day in range(10)], name)
+    assert rows_on_disk(tmp_path / "job") == 960 + 10
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_stream_started_before_its_first_file_has_an_empty_table(spark, empty_dir, tmp_path, job):
+    name = "sample_revisions" if job is CurrentRevisions else "observations"
+    (tmp_path / f"{name}.parquet").mkdir()
+    found = job(spark, str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path), name))
+    assert_same_rows(found, run_sql(JOBS[job], empty_dir))
+
+
 def test_a_late_sample_joins_two_episodes_across_midnight(deliver):
     before, between, after = datetime(2024, 8, 31, 23, 59), datetime(2024, 9, 1), datetime(2024, 9, 1, 0, 1)
     assert deliver(SleepEpisodes, [sample(sample_time=time, state="sleep") for time in (before, after)]).count() == 2
@@ -89,6 +105,7 @@ def test_each_export_is_appended_once_even_when_its_batch_is_replayed(spark, tmp
         (landing / name).write_text("\n".join([",".join(EXPORT_FIELDS), *records]))
         return [row[1] for row in tuples(job.catch_up(stream_export_lines(spark, str(landing))))]
 
+    assert job.read().count() == job.catch_up(stream_export_lines(spark, str(landing))).count() == 0
     assert land("first.csv", 1) == [1, 1]
     # Without its commit record the batch looks unfinished, as after a stop just before the end.
     for record in Path(job.checkpoint_path, "commits").iterdir():
