@@ -63,4 +63,4 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimiser can prune from any plan it appears in."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(columns).where(F.lit(False))
