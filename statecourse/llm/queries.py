@@ -45,9 +45,10 @@ def language_held_out() -> Column:
     return in_fold(5, 0)
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, and with the ids themselves last."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens along a Hilbert curve, and list the pieces."""
-    return piece_checksums(packing.pack_documents(read_corpus(spark, data_dir, "documents"), load_tokenizer()))
+    pieces = packing.pack_documents(read_corpus(spark, data_dir, "documents"), load_tokenizer())
+    return with_checksums(pieces).drop("ids")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
