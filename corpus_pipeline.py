@@ -5,10 +5,13 @@ return some of those rows unchanged, whatever their columns. A null, empty or le
 stage and goes at the language stage; repeated rows go at the exact stage. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.llm import digest_index, language, near_duplicates, packing, queries, toxicity
 from statecourse.llm.corpus import read_corpus
+from statecourse.session import build_session
 from statecourse.sources.scratch import scratch_folder, staged
 
 
@@ -35,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and list the pieces of the sequences that they fill."""
-    return queries.piece_checksums(packing.pack_documents(docs, queries.load_tokenizer()))
+    """Tokenise the documents, and cut their ids into the pieces of the training sequences."""
+    return queries.with_checksums(packing.pack_documents(docs, queries.load_tokenizer()))
 
 
 STAGES = [
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
