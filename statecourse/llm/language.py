@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.columns import quoted
-from statecourse.llm.batches import owners, pack, unpack, with_computed
+from statecourse.llm.batches import SLICE_BYTES, owners, pack, unpack, with_computed
 from statecourse.llm.corpus import text_of
 from statecourse.llm.training import labelled_sample
 from statecourse.llm.words import GOLDEN, LOW_BYTES, eight_bytes, folded
@@ -47,13 +47,14 @@ class Spectrum:
     def presence(self, texts: pa.Array) -> np.ndarray:
         """A row per text with 1 for each n-gram in it."""
         data, offsets = unpack(pc.binary_join_element_wise("", folded(texts), "", " "))
-        windows, row = eight_bytes(data), owners(offsets)
-        left = offsets[1:][row] - np.arange(len(data))
-        row <<= self.bits
-        cells = np.zeros(len(texts) << self.bits, np.float32)
-        for length in self.lengths:
-            columns = ((windows & LOW_BYTES[length]) * GOLDEN) >> (64 - self.bits)
-            cells[(row + columns.view(np.int64))[left >= length]] = 1
+        windows, cells = eight_bytes(data), np.zeros(len(texts) << self.bits, np.float32)
+        for start in range(0, len(data), SLICE_BYTES):
+            row = owners((offsets - start).clip(0, SLICE_BYTES))
+            left = (offsets[1:] - start)[row] - np.arange(len(row))
+            row <<= self.bits
+            for length in self.lengths:
+                columns = ((windows[start : start + SLICE_BYTES] & LOW_BYTES[length]) * GOLDEN) >> (64 - self.bits)
+                cells[(row + columns.view(np.int64))[left >= length]] = 1
         return cells.reshape(len(texts), 1 << self.bits)
 
 
