@@ -106,3 +106,12 @@ def test_the_filter_keeps_one_whole_row_of_each_group(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept.where("kept = 'mine'").select("doc_id")) == [(None,), (2,), (7,), (8,), (9,)]
+
+
+def test_rows_that_share_an_id_are_linked_wherever_any_of_their_texts_is(spark):
+    found = near_duplicates(table(spark, [(1, "first"), (5, "first"), (5, "second"), (2, "second")], DOCS))
+    assert tuples(found.select("doc_id", "component_id")) == [(1, 1), (2, 1), (5, 1), (5, 1)]
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert drop_near_duplicates(table(spark, [], DOCS)).count() == 0
