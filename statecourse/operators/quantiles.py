@@ -11,6 +11,7 @@ from statecourse.operators.joins import attach
 from statecourse.operators.ordering import RANGE, with_ranges
 from statecourse.operators.rows import where_known
 from statecourse.operators.summaries import count_by, summarise
+from statecourse.sources.scratch import materialise
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -57,35 +58,38 @@ def quantiles_of_counts(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, by: Sequence[str], quantiles: Mapping[str, float]
+    df: DataFrame, value: str, by: Sequence[str], quantiles: Mapping[str, float], weight: str | None = None
 ) -> DataFrame:
     """Per group, the count ``n`` of known values and their named, linearly interpolated quantiles.
 
     A histogram over value ranges shows which few ranges hold the wanted positions. Only the values in
-    those ranges are shuffled and sorted.
+    those ranges are shuffled and sorted. A row counts ``weight`` times, or else once.
     """
     ranged = with_ranges(where_known(df, value), [value], df.count(), _SELECTION_RANGES)
-    cell = [*by, RANGE]
-    histogram = _with_cumulative_counts(count_by(ranged, cell, "_rows"), by, RANGE)
+    cell, n_rows = [*by, RANGE], F.sum(weight) if weight else F.count("*")
+    histogram = _with_cumulative_counts(summarise(ranged, cell, _rows=n_rows), by, RANGE)
     needed = reduce(or_, (_covers(to(_position(p))) for p in quantiles.values() for to in (F.floor, F.ceil)))
     candidates = attach(ranged, histogram.where(needed).drop("_rows"), cell)
-    counts = count_by(candidates, [*cell, "n", "_before", value], "_rows")
+    counts = summarise(candidates, [*cell, "n", "_before", value], _rows=n_rows)
     earlier_in_cell = F.sum("_rows").over(Window.partitionBy(*cell).orderBy(value)) - F.col("_rows")
     placed = counts.withColumn("_before", F.col("_before") + earlier_in_cell)
     return summarise(placed, [*by, "n"], **_interpolated(value, quantiles))
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """The figures of a box plot. Outliers lie more than ``reach`` box lengths outside the box."""
-    rows = attach(where_known(df, value), exact_quantiles(df, value, by, QUARTILES), by)
+    """The figures of a box plot. Outliers lie more than ``reach`` box lengths outside the box.
+
+    The table is scanned once, to count each group's distinct values.
+    """
+    counts = materialise(count_by(where_known(df, value), [*by, value], "_copies"))
+    rows = attach(counts, exact_quantiles(counts, value, by, QUARTILES, "_copies"), by)
     margin = (F.col("q3") - F.col("q1")) * reach
     inside = F.col(value).between(F.col("q1") - margin, F.col("q3") + margin)
     return summarise(
         rows,
         by,
-        n=F.count("*"),
-        **{name: F.min(name) for name in QUARTILES},
+        **{name: F.min(name) for name in ("n", *QUARTILES)},
         whisker_low=F.min(F.when(inside, F.col(value))),
         whisker_high=F.max(F.when(inside, F.col(value))),
-        n_outliers=F.count_if(~inside),
+        n_outliers=F.sum(F.when(inside, 0).otherwise(F.col("_copies"))),
     )
