@@ -46,15 +46,16 @@ class MonthExtract:
         the others, they alone are read. After any other change, or an unfinished run, all are read again.
         """
         listing = materialise(list_exports(self.spark, exports_dir))
-        digest, earliest, latest = listing.agg(F.bit_xor(F.xxhash64("*")), F.min("modified"), F.max("modified")).first()
-        request, last_tag = f"month {month} of exports ", None if start_over else self.subset.latest().tag
-        if last_tag == f"{request}{digest}":
+        digest, oldest, newest = listing.agg(F.bit_xor(F.xxhash64("*")), F.min("modified"), F.max("modified")).first()
+        request = f"month {month} of exports "
+        tag, last_tag = f"{request}{digest}", self.subset.latest().tag or ""
+        can_resume = not start_over and last_tag.startswith(request) and last_tag == self.sources.latest().tag
+        if can_resume and tag == last_tag:
             return
-        finished = last_tag == self.sources.latest().tag and (last_tag or "").startswith(request)
-        added_since = self._added_since(listing) if finished else None
-        lines = read_export_lines(self.spark, exports_dir, (added_since or earliest, latest))
-        self.sources.replace(listing, tag=f"{request}{digest}")
-        self._write(where_month(export_samples(lines), month), f"{request}{digest}", add=bool(added_since))
+        added_since = self._added_since(listing) if can_resume else None
+        lines = read_export_lines(self.spark, exports_dir, modified=(added_since or oldest, newest))
+        self.sources.replace(listing, tag=tag)
+        self._write(where_month(export_samples(lines), month), tag, add=bool(added_since))
 
     def _added_since(self, listing: DataFrame) -> int | None:
         """The time from which on the listed files are new, if all before it are as they were."""
