@@ -16,6 +16,10 @@ Step = Callable[[pa.Array], Mapping[str, ArrayLike]]
 # Small enough for a step's working arrays to stay in the processor's cache.
 SLICE_BYTES = 2**19
 SLICE_ROWS = 4096
+# A batch is buffered several times on its way to Python, and all of that lies outside the executor's heap.
+BATCH_BYTES = 6 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[pa.Array]:
@@ -34,8 +38,11 @@ def with_computed(
 ) -> DataFrame:
     """Add or replace the columns of ``schema``, which ``step`` computes from slices of the non-null ``values``.
 
-    Only ``values`` crosses to Python, and nothing is shuffled.
+    Only ``values`` crosses to Python, and nothing is shuffled. A session that sets no size for its Arrow
+    batches gets ``BATCH_BYTES``.
     """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -44,6 +51,8 @@ def with_computed(
             for result in map(step, slices(batch, max_bytes, max_rows)):
                 columns = [pa.array(result[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        # Workers are reused, and would otherwise hold on to their peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     # The mark stops Catalyst from copying the call into a later filter, which would run it twice.
     call = F.arrow_udf(run, result_type).asNondeterministic()

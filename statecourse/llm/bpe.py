@@ -24,7 +24,7 @@ from statecourse.llm.words import split_words
 
 ID_TYPE = "<u4"
 # The larger a chunk of text, the more often its words repeat. It takes about 15 times its size in memory.
-CHUNK_BYTES = 2**24
+CHUNK_BYTES = 2**23
 CHUNK_ROWS = 2**20
 
 _NORMALISER = [
