@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,23 +24,19 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            held.append(np.column_stack(batch.columns))
-            count += len(batch)
-            if count >= links_at_once:
-                yield _stars(np.vstack(held))
-                held, count = [], 0
-        if held:
-            yield _stars(np.vstack(held))
+        for number, some in enumerate(_gathered(batches, links_at_once)):
+            nodes, roots = _stars(some)
+            contraction = np.full(len(nodes), TaskContext.get().partitionId() << 32 | number)
+            yield pa.record_batch({"node": nodes, "root": roots, "contraction": contraction})
 
     def contracted(arranged: DataFrame) -> DataFrame:
         # Sorted links give the same stars when a lost task is run again.
         in_order = arranged.select("root", "node").sortWithinPartitions("root", "node")
-        return in_order.mapInArrow(contract, "node bigint, root bigint, star bigint")
+        return in_order.mapInArrow(contract, "node bigint, root bigint, contraction bigint")
 
     stars = contracted(links.toDF("node", "root").hint("rebalance", "root"))
-    of_node, of_star = Window.partitionBy("node").orderBy("root", "star"), Window.partitionBy("root", "star")
+    star = ["root", "contraction"]
+    of_node, of_star = Window.partitionBy("node").orderBy(star), Window.partitionBy(star)
     choices = {"least": F.first("root").over(of_node), "stays": F.row_number().over(of_node) == 1}
     members = F.explode(F.expr("if(stays OR node = root, array(node, least), array(least))"))
     while True:
@@ -50,7 +47,19 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         stars = contracted(moved.select(members, "new_root").toDF("node", "root"))
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+    held = []
+    for batch in batches:
+        held.append(np.column_stack(batch.columns).astype(np.int64))
+        if sum(map(len, held)) >= rows:
+            yield np.vstack(held)
+            held = []
+    if held:
+        yield np.vstack(held)
+
+
+def _stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of these links, each with the smallest that they connect it to."""
     nodes, ends = np.unique(links.ravel(), return_inverse=True)
     ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends):
@@ -59,8 +68,4 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
             root = further
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    # A star is named by its root and its greatest node.
-    greatest = np.arange(len(nodes))
-    np.maximum.at(greatest, root, np.arange(len(nodes)))
-    nodes = nodes.astype(np.int64)
-    return pa.record_batch({"node": nodes, "root": nodes[root], "star": nodes[greatest[root]]})
+    return nodes, nodes[root]
