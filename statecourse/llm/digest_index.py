@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statecourse.functions.columns import computed_once
 from statecourse.llm.corpus import kept_rows, text_hash, text_of
 from statecourse.operators.joins import salted_join
 from statecourse.session import shuffle_partitions
@@ -45,7 +46,9 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """Entries for those ``digests`` (doc_id, digest) that the index lacks, by a sort-merge anti-join."""
         newest = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return newest.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", "left_anti")
+        # While the index is small, Catalyst would move the join below the aggregate, where a digest can be hot.
+        arranged = newest.withColumn("digest", computed_once(F.col("digest"))).repartition(self.buckets, "digest")
+        return arranged.join(self.read().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append the ``unseen`` entries. A second call, after a failure or not, adds only what is still missing."""

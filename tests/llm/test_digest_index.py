@@ -55,6 +55,7 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path, caps
     plan = capsys.readouterr().out
     assert re.search(r"SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan
     assert "Exchange" not in plan.rpartition("Sort [digest")[2]
+    assert "Aggregate" not in plan.partition("SortMergeJoin")[0]
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
