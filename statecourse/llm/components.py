@@ -8,10 +8,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statecourse.llm.batches import offsets_of, owners
+from statecourse.llm.words import mix
 from statecourse.sources.scratch import materialise
 
 LINKS_AT_ONCE = 2**20
 
+_SMALL_STAR = 64
+
 
 def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """For links given as two non-null integer columns, each ``node`` with the smallest one of its ``component``.
@@ -19,23 +23,23 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     In each step every task contracts its links, a bounded number at once, into stars around local roots. Each
     node then stays in the star with the least root, and leaves that root behind in its other stars. Every star
     takes the least of these as its new root. This both hooks stars together and moves each on to its root's
-    root, so the steps grow with the logarithm of a path. A huge component remains many stars, and a node is in
-    at most one per contraction, so no key is ever hot.
+    root, so the steps grow with the logarithm of a path. A huge component remains many small stars that share
+    only their root, so it never gathers in one task.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, some in enumerate(_gathered(batches, links_at_once)):
-            nodes, roots = _stars(some)
+            nodes, roots, pieces = _in_pieces(*_stars(some))
             contraction = np.full(len(nodes), TaskContext.get().partitionId() << 32 | number)
-            yield pa.record_batch({"node": nodes, "root": roots, "contraction": contraction})
+            yield pa.record_batch({"node": nodes, "root": roots, "contraction": contraction, "piece": pieces})
 
     def contracted(arranged: DataFrame) -> DataFrame:
         # Sorted links give the same stars when a lost task is run again.
         in_order = arranged.select("root", "node").sortWithinPartitions("root", "node")
-        return in_order.mapInArrow(contract, "node bigint, root bigint, contraction bigint")
+        return in_order.mapInArrow(contract, "node bigint, root bigint, contraction bigint, piece bigint")
 
     stars = contracted(links.toDF("node", "root").hint("rebalance", "root"))
-    star = ["root", "contraction"]
+    star = ["root", "contraction", "piece"]
     of_node, of_star = Window.partitionBy("node").orderBy(star), Window.partitionBy(star)
     choices = {"least": F.first("root").over(of_node), "stays": F.row_number().over(of_node) == 1}
     members = F.explode(F.expr("if(stays OR node = root, array(node, least), array(least))"))
@@ -69,3 +73,14 @@ def _stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
     return nodes, nodes[root]
+
+
+def _in_pieces(nodes: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal each large star out into pieces, about as many as each is large, and put its root in all of them."""
+    centres, star, sizes = np.unique(roots, return_inverse=True, return_counts=True)
+    n_pieces = np.minimum(np.sqrt(sizes).astype(np.int64), 1 + sizes // _SMALL_STAR)
+    offsets, leaves = offsets_of(n_pieces), nodes != roots
+    of_leaves = (mix(nodes.view(np.uint64)).view(np.int64) % n_pieces[star])[leaves]
+    copied = owners(offsets)
+    copies, of_copies = centres[copied], np.arange(len(copied)) - offsets[copied]
+    return np.append(nodes[leaves], copies), np.append(roots[leaves], copies), np.append(of_leaves, of_copies)
