@@ -103,21 +103,22 @@ class HiddenMarkovModel:
         return from_past, from_future
 
 
-def _in_portions(recordings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _in_portions(ticks: pa.ListArray, distances: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A few whole recordings at a time: their offsets, and their steps' distances and starts of runs."""
-    portion = recordings.offsets.to_numpy()[:-1] // _STEPS_AT_ONCE
+    portion = ticks.offsets.to_numpy()[:-1] // _STEPS_AT_ONCE
     for start, count in zip(*np.unique(portion, return_index=True, return_counts=True)[1:], strict=True):
-        some = recordings.slice(start, count)
-        tick, distance = (field.to_numpy(zero_copy_only=False) for field in some.flatten().flatten())
-        opens = (np.diff(pc.list_parent_indices(some).to_numpy(), prepend=-1) != 0) | (np.diff(tick, prepend=0) != 1)
+        some = ticks.slice(start, count)
+        first = np.diff(pc.list_parent_indices(some).to_numpy(), prepend=-1) != 0
+        after_gap = np.diff(some.flatten().to_numpy(), prepend=0) != 1
+        distance = distances.slice(start, count).flatten().to_numpy(zero_copy_only=False)
         offsets = some.offsets.to_numpy()
-        yield offsets - offsets[0], distance, opens
+        yield offsets - offsets[0], distance, first | after_gap
 
 
 def _expected_counts(batch: pa.RecordBatch, model: HiddenMarkovModel) -> np.ndarray:
     """Per state: run starts, still steps, moving steps, their log sum and squares, likelihood, moves."""
     counts = 0
-    for _, distance, opens in _in_portions(batch["steps"]):
+    for _, distance, opens in _in_portions(batch["ticks"], batch["distances"]):
         states, moves, log_likelihood = model.smooth(distance, opens)
         logs = np.log(np.where(distance > 0, distance, 1))
         terms = np.column_stack([opens, distance == 0, distance > 0, logs, logs * logs, log_likelihood])
@@ -142,18 +143,23 @@ def _on_grid(samples: DataFrame) -> DataFrame:
     return samples.withColumns({"sequence": sequence, "tick": F.zeroifnull(slot_of(TIME, SAMPLE_PERIOD))})
 
 
-def _recordings(gridded: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per sequence, with its ``steps`` in order and, in ``rows``, the sample of each step that has just one."""
+def _recordings(gridded: DataFrame, carried: dict[str, str]) -> DataFrame:
+    """One row per sequence, with arrays that have an entry for each of its steps, in order.
+
+    They are ``ticks``, ``distances`` and ``shared``, which marks the steps that have several samples. For the
+    other steps, an array under each key of ``carried`` holds the sample's value in that column.
+    """
     usable = F.when(F.col(DISTANCE) >= 0, F.col(DISTANCE))
-    only_row = F.when(F.count("*") == 1, F.any_value(F.struct(*map(quoted, columns))))
-    steps = summarise(gridded, ["tick", "sequence"], distance=F.avg(usable), row=only_row)
-    ordered = F.sort_array(F.collect_list(F.struct(F.struct("tick", "distance").alias("step"), "row")))
-    recordings = summarise(steps, ["sequence"], ordered=ordered)
-    return recordings.selectExpr("sequence", "ordered.step AS steps", "ordered.row AS rows")
+    values = {name: F.any_value(quoted(column)) for name, column in carried.items()}
+    measures = {"distances": F.avg(usable), "shared": F.count("*") > 1, **values}
+    steps = summarise(gridded, [F.col("tick").alias("ticks"), "sequence", FISH], **measures)
+    fields = ["ticks", *measures]
+    recordings = summarise(steps, ["sequence", FISH], steps=F.sort_array(F.collect_list(F.struct(*fields))))
+    return recordings.select("sequence", FISH, *(f"steps.{field}" for field in fields))
 
 
 def _fit(recordings: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
-    logs = recordings.select(F.inline("steps")).select(F.log("distance").alias("log"))
+    logs = recordings.select(F.explode("distances").alias("distance")).select(F.log("distance").alias("log"))
     n_steps, mean, sd = logs.agg(F.count("*"), F.avg("log"), F.stddev_pop("log")).first()
     spread = max(sd or 0.0, _MIN_SD)
     model = HiddenMarkovModel(
@@ -196,22 +202,28 @@ def segment_behaviour(
     Samples travel with their steps, and only those that share a step are joined back to its label.
     """
     gridded = _on_grid(samples)
-    recordings = staged(_recordings(gridded, samples.columns), "recordings")
-    model = _fit(recordings.select("steps"), len(state_names), tolerance, max_iterations)
+    carried = {f"column_{place}": name for place, name in enumerate(samples.columns) if name != FISH}
+    recordings = staged(_recordings(gridded, carried), "recordings")
+    model = _fit(recordings.select("ticks", "distances"), len(state_names), tolerance, max_iterations)
     activity = model.log_mean + np.log1p(-model.still)
     names = [state_names[rank] for rank in np.argsort(np.argsort(activity))]
 
     @F.arrow_udf("array<struct<hidden_state: string, probability: double>>")
-    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for offsets, distance, opens in _in_portions(batch):
+    def label(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ticks, distances in batches:
+            for offsets, distance, opens in _in_portions(ticks, distances):
                 states = model.smooth(distance, opens)[0]
                 columns = [pa.array(names).take(states.argmax(axis=1)), states.max(axis=1) / states.sum(axis=1)]
                 labels = pa.StructArray.from_arrays(columns, ["hidden_state", "probability"])
                 yield pa.ListArray.from_arrays(offsets, labels)
 
-    labelled = recordings.withColumn("labels", label("steps"))
-    steps = labelled.select("sequence", F.inline(F.arrays_zip("steps", "rows", "labels")))
-    crowded = steps.where("rows IS NULL").select("steps.tick", "sequence", "labels.*")
-    joined = attach(gridded, crowded, ["tick", "sequence"]).drop("tick", "sequence")
-    return Segmentation(model, names, steps.where("rows IS NOT NULL").select("rows.*", "labels.*").unionByName(joined))
+    def labelled_steps(some: DataFrame, *arrays: str) -> DataFrame:
+        labelled = some.withColumn("labels", label("ticks", "distances"))
+        return labelled.select("sequence", FISH, F.inline(F.arrays_zip("shared", "labels", *arrays)))
+
+    restored = {name: F.col(array).alias(name) for array, name in carried.items()}
+    alone = labelled_steps(recordings, *carried).where("NOT shared")
+    alone = alone.select(*(restored.get(name, FISH) for name in samples.columns), "labels.*")
+    crowded = labelled_steps(recordings.where(F.array_contains("shared", True)), "ticks").where("shared")
+    joined = attach(gridded, crowded.selectExpr("ticks AS tick", "sequence", "labels.*"), ["tick", "sequence"])
+    return Segmentation(model, names, alone.unionByName(joined.drop("tick", "sequence")))

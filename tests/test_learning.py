@@ -279,3 +279,14 @@ def test_every_sample_gets_one_hidden_state(spark, awkward_dir, awkward):
     found = models.hidden_state_segmentation(spark, awkward_dir)
     labelled = found.where(F.col("hidden_state").isin(*STATE_NAMES) & F.col("probability").between(1 / 3, 1))
     assert_same_rows(labelled.select("row_id"), awkward.select("row_id"))
+
+
+def test_samples_keep_their_columns_and_share_the_label_of_their_step(spark):
+    rows = [sample(6 * step, dist_6s=float(step % 7)) for step in range(40)]
+    rows += [sample(13, dist_6s=None, genotype=None), sample(sample_time=None), sample(unique_track_id=None)]
+    samples = table(spark, rows).withColumns({"shared": F.col("row_id") * 2, "labels": F.lit("mine")})
+    found = segment_behaviour(samples).samples
+    assert found.columns == [*samples.columns, "hidden_state", "probability"]
+    labelled = tuples(found)
+    assert [row[:-2] for row in labelled] == tuples(samples)
+    assert labelled[2][-2:] == labelled[40][-2:]
