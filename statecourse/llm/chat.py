@@ -51,11 +51,11 @@ def prefix_examples(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
 
     The columns are ``conv_id``; ``example``, the place of its last turn, from 0; ``part``; ``text``;
     ``loss_start`` and ``loss_chars``, the code points of ``text`` that are trained, which are those of the
-    reply alone; ``trainable``; and ``complete``, which marks the example that holds the whole conversation.
-    A conversation that does not end in a reply gets that example too, with ``trainable`` false.
+    reply alone; ``trainable``; ``complete``, which marks the example that holds the whole conversation; and
+    ``split``. A conversation that does not end in a reply gets a complete example too, with ``trainable`` false.
 
     An example is one row, of part 0, if it has at most ``turns_per_part`` turns. A longer one is its parts end
-    to end, so that no row or task ever holds a whole conversation.
+    to end, so that no row or task ever holds a whole conversation. All rows of its conversation are ``split``.
 
     Turns go by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns. A null role
     or text is empty, and the rows of null ``conv_id`` are one conversation. Other columns are ignored.
@@ -63,27 +63,30 @@ def prefix_examples(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
     sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns"))
     long_ones = materialise(sizes.where(F.col("n_turns") > turns_per_part))
-    whole = {"part": F.lit(0).cast("bigint"), "last_part": F.lit(True)}
     if long_ones.isEmpty():
-        return _last_parts(_render(rows.withColumns(whole)), turns_per_part)
+        return _whole_examples(rows, turns_per_part)
 
-    short = attach(rows, long_ones, ["conv_id"], "left_anti").withColumns(whole)
     placed = with_position(materialise(attach(rows, long_ones, ["conv_id"])), ["turn", "role", "text"], ["conv_id"])
     part, last = (F.expr(f"({count} - 1) DIV {turns_per_part}") for count in ("place", "n_turns"))
-    parts = materialise(_render(placed.withColumns({"part": part, "last_part": part == last})))
+    parts = materialise(_render(placed, part.alias("part"), (part == last).alias("last_part")))
     endings = _last_parts(parts, turns_per_part)
     earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part")
     wanted = endings.where("part > 0").select("conv_id", "example", earlier, "trainable", "complete")
     contexts = parts.selectExpr("conv_id", "part", "array_join(turns.shown, '') text", "0 loss_start", "0 loss_chars")
-    return (
-        _last_parts(_render(short), turns_per_part)
-        .unionByName(endings)
-        .unionByName(salted_join(wanted, contexts, ["conv_id", "part"]))
-    )
+    split = endings.unionByName(salted_join(wanted, contexts, ["conv_id", "part"])).withColumn("split", F.lit(True))
+    return _whole_examples(attach(rows, long_ones, ["conv_id"], "left_anti"), turns_per_part).unionByName(split)
+
+
+def _whole_examples(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """The examples of conversations that fit in one part. They come out partitioned by ``conv_id``."""
+    # Gathering turns before the shuffle would sort them once more and save no bytes.
+    rendered = _render(rows.repartition("conv_id"))
+    whole = rendered.withColumns({"part": F.lit(0).cast("bigint"), "last_part": F.lit(True)})
+    return _last_parts(whole, turns_per_part).withColumn("split", F.lit(False))
 
 
-def _render(rows: DataFrame) -> DataFrame:
-    """One row per part, with its turns in order."""
+def _render(rows: DataFrame, *part_keys: Column) -> DataFrame:
+    """One row per conversation, or per part of one, with its turns in order."""
 
     def render(turn: Column) -> Column:
         said = escape(turn.text)
@@ -94,7 +97,7 @@ def _render(rows: DataFrame) -> DataFrame:
         )
 
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    return rows.groupBy("conv_id", "part", "last_part").agg(F.transform(in_order, render).alias("turns"))
+    return rows.groupBy("conv_id", *part_keys).agg(F.transform(in_order, render).alias("turns"))
 
 
 def _last_parts(parts: DataFrame, turns_per_part: int) -> DataFrame:
@@ -151,10 +154,16 @@ def read_back(examples: DataFrame) -> DataFrame:
         "conv_id",
         "example",
         "part",
+        "split",
         F.size("turns").alias("n_turns"),
         F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')").alias("turns"),
         unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_chars"))).alias("trained"),
         F.length("text").alias("chars"),
     )
-    in_order = spelled.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
-    return in_order.mapInArrow(run, result_type)
+
+    def digested(some: DataFrame) -> DataFrame:
+        in_order = some.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
+        return in_order.mapInArrow(run, result_type)
+
+    # Taken alone, whole conversations are still partitioned as they were formatted, and Catalyst drops their shuffle.
+    return digested(spelled.where("NOT split")).union(digested(spelled.where("split")))

@@ -82,5 +82,17 @@ def test_odd_conversations_expand_and_read_back(spark, turns_per_part):
     assert set(tuples(read_back(examples))) == digests
 
 
+def test_short_conversations_are_formatted_and_read_back_with_one_shuffle(spark, capsys):
+    read_back(prefix_examples(table(spark, odd_conversations(), TURNS))).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_examples_read_back_alike_after_being_scattered_and_stored(spark, tmp_path):
+    examples = prefix_examples(table(spark, odd_conversations(), TURNS), 4)
+    examples.repartition(5).write.parquet(str(tmp_path / "examples"))
+    stored = spark.read.parquet(str(tmp_path / "examples"))
+    assert tuples(read_back(stored)) == tuples(read_back(examples))
+
+
 def test_an_empty_table_has_no_examples(spark):
     assert read_back(prefix_examples(table(spark, [], TURNS))).count() == 0
