@@ -1,8 +1,6 @@
 """Stored hourly state counts, corrected batch by batch instead of recounted."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import WEEK, slot_of, time_span, within_span
@@ -11,7 +9,7 @@ from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.shares import with_share_of_group
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import SAMPLE_KEY, TIME
-from statecourse.sources.scratch import materialise
+from statecourse.sources.scratch import scratch_folder
 from statecourse.sources.store import Store
 
 _CELL = ("day", "hour", "genotype")
@@ -23,11 +21,12 @@ class StateCounts:
 
     A revision that beats what is known of its sample takes the old version out of the counts and puts
     its own in. The ``ledger`` remembers those revisions, each under the ``step``: the version of
-    ``counts`` that includes it. If a run stops between writing the two, the next run ignores the
-    unfinished step and writes it again.
+    ``counts`` that includes it. If a run stops before the counts have caught up with the ledger, the next
+    run ignores the unfinished steps and writes them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.counts = Store(spark, f"{folder}/counts")
         self.ledger = Store(spark, f"{folder}/ledger", ["step"])
 
@@ -38,74 +37,77 @@ class StateCounts:
 
     def apply(self, samples: DataFrame, revisions: DataFrame) -> None:
         """Apply one batch of revisions to the ``samples`` first counted. Repeats change nothing."""
-        extent = summarise(revisions, **_extent(revisions)).first()
-        self._apply(_named_by(revisions, samples.where(within_span(TIME, extent.span))), revisions, extent)
+        self._apply_in_batches(samples, revisions, F.lit(0))
 
     def apply_by_week(self, samples: DataFrame, revisions: DataFrame) -> None:
-        """Work through a backlog, one batch for each week of receipt. The samples are scanned once."""
-        originals = materialise(_named_by(revisions, samples))
-        extents = {"received": time_span("received_at"), **_extent(revisions)}
-        weeks = summarise(revisions, [slot_of("received_at", WEEK)], **extents)
-        for week in sorted(weeks.collect()):
-            self._apply(originals, revisions.where(within_span("received_at", week.received)), week)
+        """Work through a backlog, updating the counts after each week of receipt.
+
+        The samples and the ledger are scanned once, however many weeks there are.
+        """
+        self._apply_in_batches(samples, revisions, F.zeroifnull(slot_of("received_at", WEEK)))
 
     def read(self) -> DataFrame:
         """The current counts. A state whose count has fallen to zero has no row."""
         return self.counts.read()
 
-    def _apply(self, originals: DataFrame, batch: DataFrame, extent: Row) -> None:
-        """Apply a batch. Of the originals and the ledger, only the rows under its keys go further than the scan."""
-
-        def touched(rows: DataFrame) -> DataFrame:
-            nearby = rows.where(within_span(TIME, extent.span))
-            return attach(nearby, _keys(batch), SAMPLE_KEY, "left_semi", extent.key_bytes)
-
-        step = self.counts.latest().version + 1
-        entries = self._news(batch, touched, step).withColumn("step", F.lit(step))
-        self.ledger.replace(entries, [(step,)], rebalance=False)
-        news = self.ledger.read([(step,)])
-
-        def counted(version: str, sign: int) -> DataFrame:
-            labels = [f"{version}.{label}" for label in _LABELS]
-            return news.where(f"NOT {version}.retracted").select(TIME, *labels, F.lit(sign).alias("n"))
-
-        first_revised = news.where("previous IS NULL").select(*SAMPLE_KEY)
-        replaced = attach(originals, first_revised, SAMPLE_KEY, "left_semi", extent.key_bytes)
-        changes = (
-            replaced.select(TIME, *_LABELS, (-F.col("n")).alias("n"))
-            .unionByName(counted("previous", -1))
-            .unionByName(counted("latest", 1))
-        )
-        columns = [*_CELL, "state", "n"]
-        both = self.read().select(columns).unionByName(with_date_parts(changes).select(columns))
-        self._write_counts(summarise(both, [*_CELL, "state"], n=F.sum("n")).where("n != 0"))
-
-    def _news(self, batch: DataFrame, touched: Callable[[DataFrame], DataFrame], step: int) -> DataFrame:
-        """The samples whose winner the batch changes, with the ``latest`` and any ``previous`` winner."""
+    def _apply_in_batches(self, samples: DataFrame, revisions: DataFrame, batch: Column) -> None:
+        named = where_known(revisions, *SAMPLE_KEY).withColumn("batch", batch)
+        key_bytes = total_bytes(named.select(*SAMPLE_KEY, "batch"))
+        extent = summarise(named, batches=F.collect_set("batch"), span=time_span(TIME), key_bytes=key_bytes).first()
+        if not extent.batches:
+            return
+        done = self.counts.latest().version
+        steps = [(done + 1 + place,) for place in range(len(extent.batches))]
+        step = (done + F.array_position(F.lit(sorted(extent.batches)), F.col("batch"))).cast("int")
+        self.ledger.replace(self._news(named.withColumn("step", step), extent, done), steps)
+
+        changes = Store(self.spark, scratch_folder(self.spark, "count-changes"), ["step"])
+        changes.replace(_count_changes(samples, self.ledger.read(steps), extent))
+        for one_step in steps:
+            self._add(changes.read([one_step]))
+
+    def _news(self, revisions: DataFrame, extent: Row, done: int) -> DataFrame:
+        """Each step at which a sample's winner changes, with the ``latest`` and any ``previous`` winner."""
         version = F.struct("received_at", "revision_id", "retracted", *_LABELS).alias("latest")
-        named = where_known(batch, *SAMPLE_KEY)
-        candidates = named.select(*SAMPLE_KEY, version, F.lit(False).alias("counted"))
+        candidates = revisions.select(*SAMPLE_KEY, "step", version)
         if self.ledger.exists():
-            earlier = touched(self.ledger.read((finished,) for finished in range(step)))
-            candidates = candidates.union(earlier.select(*SAMPLE_KEY, "latest", F.lit(True)))
-        previous = F.max(F.when(F.col("counted"), F.col("latest")))
-        winners = summarise(candidates, SAMPLE_KEY, previous=previous, latest=F.max("latest"))
-        return winners.where("latest.revision_id IS DISTINCT FROM previous.revision_id")
+            finished = self.ledger.read((step,) for step in range(done + 1))
+            earlier = _matching(finished, revisions.select(*SAMPLE_KEY).distinct(), "left_semi", extent)
+            candidates = candidates.union(earlier.select(*SAMPLE_KEY, F.lit(done), "latest"))
+        # A sample is down to one row per step before the window, however often it is revised.
+        winners = summarise(candidates, [*SAMPLE_KEY, "step"], latest=F.max("latest"))
+        before = Window.partitionBy(*SAMPLE_KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+        contests = winners.withColumn("previous", F.max("latest").over(before)).where(F.col("step") > done)
+        return contests.where("previous IS NULL OR latest > previous")
+
+    def _add(self, changes: DataFrame) -> None:
+        columns = [*_CELL, "state", "n"]
+        # Both sides are sums already, so one shuffle by cell serves the new sums and their shares.
+        both = self.read().select(columns).union(changes.select(columns)).repartition(*_CELL)
+        self._write_counts(summarise(both, [*_CELL, "state"], n=F.sum("n")).where("n != 0"))
 
     def _write_counts(self, counts: DataFrame) -> None:
         self.counts.replace(with_share_of_group(counts, _CELL))
 
 
-def _keys(revisions: DataFrame) -> DataFrame:
-    return where_known(revisions, *SAMPLE_KEY).select(*SAMPLE_KEY).distinct()
+def _matching(rows: DataFrame, keys: DataFrame, how: str, extent: Row) -> DataFrame:
+    """Join some of the revised keys, whose span of time and size the ``extent`` bounds, onto stored rows."""
+    nearby = where_known(rows, *SAMPLE_KEY).where(within_span(TIME, extent.span))
+    return attach(nearby, keys, SAMPLE_KEY, how, extent.key_bytes)
 
 
-def _extent(revisions: DataFrame) -> dict[str, Column]:
-    """Aggregates for the sample times that a batch spans, and for the size of its keys."""
-    return {"span": time_span(TIME), "key_bytes": total_bytes(_keys(revisions))}
+def _count_changes(samples: DataFrame, news: DataFrame, extent: Row) -> DataFrame:
+    """What each step adds to each count. A sample's first revision takes out the rows that were loaded for it."""
 
+    def counted(version: str, sign: int) -> DataFrame:
+        labels = [f"{version}.{label}" for label in _LABELS]
+        return news.where(f"NOT {version}.retracted").select("step", TIME, *labels, F.lit(sign).alias("n"))
 
-def _named_by(revisions: DataFrame, samples: DataFrame) -> DataFrame:
-    """How many rows of each label the samples have under every key that a revision names."""
-    named = attach(where_known(samples, *SAMPLE_KEY), _keys(revisions), SAMPLE_KEY, "left_semi")
-    return count_by(named, [*SAMPLE_KEY, *_LABELS])
+    first_revised = news.where("previous IS NULL").select(*SAMPLE_KEY, "step")
+    replaced = _matching(samples.select(*SAMPLE_KEY, *_LABELS), first_revised, "inner", extent)
+    changes = (
+        replaced.select("step", TIME, *_LABELS, F.lit(-1).alias("n"))
+        .unionByName(counted("previous", -1))
+        .unionByName(counted("latest", 1))
+    )
+    return summarise(with_date_parts(changes), ["step", *_CELL, "state"], n=F.sum("n"))

@@ -225,6 +225,25 @@ def test_counts_can_be_stopped_repeated_and_reordered(spark, tmp_path, batches):
     ]
 
 
+def test_a_backlog_updates_the_counts_each_week_and_survives_a_stop_between_weeks(spark, tmp_path):
+    samples, counts = table(spark, ORIGINALS), StateCounts(spark, str(tmp_path))
+    backlog = table(spark, [*OLDER, *NEWER], "sample_revisions")
+
+    def first_day():
+        return tuples(counts.read().where("day = 11").select("state", "n"))
+
+    counts.create(samples)
+    with stopped_at_commit("counts", committed=True):
+        counts.apply_by_week(samples, backlog)
+    assert first_day() == [("sleep", 1), ("wake", 3)]
+    # This batch takes the step at which the ledger still holds the second week, which was never counted.
+    counts.apply(samples, table(spark, OLDER, "sample_revisions"))
+    assert first_day() == [("sleep", 1), ("wake", 3)]
+    counts.apply_by_week(samples, backlog)
+    assert first_day() == [("dozing", 1), ("wake", 2)]
+    assert counts.counts.latest().version == 5
+
+
 def test_the_command_line(spark, exports_dir, small_dir, tmp_path, capsys):
     main(["list"])
     assert "state_share_across_days" in capsys.readouterr().out
