@@ -54,6 +54,15 @@ class DigestIndex:
         """Append the ``unseen`` entries. A second call, after a failure or not, adds only what is still missing."""
         self.unseen(digests).write.insertInto(self.table)
 
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """The same entries at a new ``path``, with one sorted file per bucket. This index stays as it is.
+
+        Every append adds a file to each bucket. Copy the index when those get many, or when it needs more ``buckets``.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy.add(self.read().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex, batches: int = 1) -> DataFrame:
     """Add the texts of ``docs`` to the index, and give each row its verdict.

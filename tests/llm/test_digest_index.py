@@ -59,6 +59,16 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path, caps
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_a_copy_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), 2)
+    exact_duplicates(table(spark, [(doc_id, f"text {doc_id}") for doc_id in range(100)], DOCS), index, batches=3)
+    copy = index.copy_to(str(tmp_path / "new"), buckets=3)
+    assert [len(list(tmp_path.glob(f"{name}/*.parquet"))) for name in ("old", "new")] == [6, 3]
+    assert tuples(copy.read()) == tuples(index.read())
+    later = table(spark, [(200, "text 7"), (201, "unseen")], DOCS)
+    assert tuples(exact_duplicates(later, copy).select("doc_id", "keep_id")) == [(200, 7), (201, 201)]
+
+
 def test_the_filter_keeps_one_whole_row_of_each_text(spark, tmp_path):
     rows = [(1, "a"), (1, "b"), (2, "a"), (2, "a"), (3, None), (4, ""), (None, "c"), (None, "c")]
     docs = with_clashes(table(spark, rows, DOCS), "kept", "digest")
