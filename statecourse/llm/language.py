@@ -13,7 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.columns import quoted
@@ -67,6 +67,11 @@ class LanguageModel:
     factors: tuple[np.ndarray, ...]
 
 
+def has_letter() -> Column:
+    """Whether ``text`` could be in any language at all."""
+    return text_of().rlike(_LETTER)
+
+
 def _norms(presence: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(presence @ np.ones(presence.shape[1], np.float32), 1))[:, None]
 
@@ -82,7 +87,7 @@ def fit_languages(
 
     Rows without a language or a letter teach nothing. Allow some dozens of ``landmarks`` per language.
     """
-    sample = labelled_sample(docs, docs, "lang", max_examples).where(F.col("text").rlike(_LETTER))
+    sample = labelled_sample(docs, docs, "lang", max_examples).where(has_letter())
 
     def packed_bits(texts: pa.Array) -> dict:
         return {"bits": list(map(bytes, np.packbits(spectrum.presence(texts) > 0, axis=1)))}
