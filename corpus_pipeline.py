@@ -22,8 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are not clearly in one of them."""
-    return language.keep_languages(docs, language.fit_languages(docs.where(~queries.language_held_out())))
+    """Learn the corpus's languages, and drop the documents that are not clearly in one of them.
+
+    Without any labelled text to learn from, only the documents that have no letter go.
+    """
+    model = language.fit_languages(docs.where(~queries.language_held_out()))
+    return language.keep_languages(docs, model) if model.languages else docs.where(language.has_letter())
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
