@@ -47,6 +47,13 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted):
     assert ids(pack(spark, docs, planted).where("start = 0")) == expected
 
 
+def test_a_corpus_without_language_labels_keeps_its_prose(spark, tmp_path):
+    texts = [prose(0, 80), prose(1, 80), None, "12 34"]
+    folder = write_corpus(tmp_path, [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)], [])
+    kept = corpus_pipeline.keep_known_languages(spark, read_corpus(spark, folder, "documents"), folder)
+    assert tuples(kept.select("doc_id")) == [(0,), (1,)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert "sequence_id" in pieces.columns and pieces.count() == 0
