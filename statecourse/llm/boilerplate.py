@@ -1,4 +1,4 @@
-"""Removing the lines that a site repeats on a large share of its pages."""
+"""Removing the lines that a site repeats on more than a given share of its pages."""
 
 import html
 import re
@@ -13,7 +13,8 @@ from statecourse.llm.corpus import text_of
 from statecourse.operators.joins import attach, salted_join
 from statecourse.sources.scratch import materialise
 
-MAX_RATIO = 0.25
+# A site mixes dozens of templates, so any one menu or footer is on only a percent or two of its pages.
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 
 # The HTML elements that start or end a line.

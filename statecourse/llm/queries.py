@@ -96,7 +96,7 @@ def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every web page, without the lines that its host repeats on over a quarter of its pages."""
+    """Every web page's text, without the lines that its host repeats on over 1% of its pages, and on 3 at least."""
     pages = boilerplate.with_host_and_text(read_corpus(spark, data_dir, "pages"))
     return boilerplate.drop_boilerplate(pages.select("page_id", "host", "text"))
 

@@ -31,10 +31,24 @@ def test_a_line_is_judged_within_its_own_site(spark):
     rows = [(n, "small", f"menu\nstory {n}\nmenu") for n in range(3)]
     rows += [(10 + n, "large", "menu" if n < 3 else None) for n in range(12)]
     rows += [(30, "once", "menu\nmenu\nmenu"), *[(40 + n, None, "menu") for n in range(3)]]
-    changed = drop_boilerplate(table(spark, rows, PAGES)).where("n_dropped > 0")
+    changed = drop_boilerplate(table(spark, rows, PAGES), max_ratio=0.25).where("n_dropped > 0")
     assert tuples(changed) == [(n, "small", f"story {n}", 3, 2) for n in range(3)]
 
 
+def test_a_large_site_with_many_templates_loses_its_menus_ads_and_footers(spark):
+    def article(n):
+        return [f"story {n}", *["a quotation that a few stories share"] * (n < 6)]
+
+    def markup(n):
+        menu = f"<nav><ul><li>section {n % 60}</li><li>topic {n % 60}</li></ul></nav>"
+        body = "".join(f"<p>{line}</p>" for line in article(n))
+        return f'{menu}<div class="ad">offer {n % 8}</div><article>{body}</article><footer>&copy; {n // 10}</footer>'
+
+    rows = [(n, f"https://large.example.com/{n}", markup(n)) for n in range(600)]
+    cleaned = drop_boilerplate(with_host_and_text(table(spark, rows, SCHEMAS["pages"])))
+    assert tuples(cleaned.select("page_id", "text", "n_dropped")) == [(n, "\n".join(article(n)), 4) for n in range(600)]
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_odd_and_random_pages(spark, monkeypatch, hot):
     if hot:

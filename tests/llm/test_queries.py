@@ -96,4 +96,4 @@ def test_shard_placements(spark, small_dir, texts, capsys):
 def test_pages_lose_the_lines_that_plain_counting_finds(spark, medium_dir):
     pages = with_host_and_text(read_corpus(spark, medium_dir, "pages")).select("page_id", "host", "text")
     found = tuples(queries.pages_without_boilerplate(spark, medium_dir))
-    assert found == list(cleaned_plainly(tuples(pages), 0.25, 3)) and any(row[-1] for row in found)
+    assert found == list(cleaned_plainly(tuples(pages), 0.01, 3)) and any(row[-1] for row in found)
