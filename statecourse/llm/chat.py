@@ -124,6 +124,9 @@ def read_back(examples: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` cover the role and text, each ended by a line break, of every turn parsed
     from the complete example. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under all loss masks
     in order. ``formatted_chars`` is the size of all examples. The parts stream through the digests one by one.
+
+    A digest is sequential, so a conversation goes through one task. That task gets only the parts that add to a
+    digest, whose number follows the turns. The context parts, which grow with their square, are only summed.
     """
     result_type = StructType.fromDDL(
         "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -155,6 +158,7 @@ def read_back(examples: DataFrame) -> DataFrame:
         "example",
         "part",
         "split",
+        (F.col("complete") | (F.col("loss_chars") > 0)).alias("in_digest"),
         F.size("turns").alias("n_turns"),
         F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')").alias("turns"),
         unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_chars"))).alias("trained"),
@@ -163,7 +167,11 @@ def read_back(examples: DataFrame) -> DataFrame:
 
     def digested(some: DataFrame) -> DataFrame:
         in_order = some.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
-        return in_order.mapInArrow(run, result_type)
+        return in_order.drop("split", "in_digest").mapInArrow(run, result_type)
 
+    # All context parts of a conversation travel as one empty part that has their total length.
+    contexts = spelled.where("split AND NOT in_digest").groupBy("conv_id").agg(F.sum("chars").alias("chars"))
+    totals = contexts.selectExpr("*", "0 AS n_turns", "'' AS turns", "'' AS trained")
+    split = spelled.where("split AND in_digest").unionByName(totals, allowMissingColumns=True)
     # Taken alone, whole conversations are still partitioned as they were formatted, and Catalyst drops their shuffle.
-    return digested(spelled.where("NOT split")).union(digested(spelled.where("split")))
+    return digested(spelled.where("NOT split")).union(digested(split))

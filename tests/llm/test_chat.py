@@ -94,5 +94,22 @@ def test_examples_read_back_alike_after_being_scattered_and_stored(spark, tmp_pa
     assert tuples(read_back(stored)) == tuples(read_back(examples))
 
 
+def test_the_context_parts_of_a_long_conversation_do_not_gather_in_one_task(spark, monkeypatch):
+    rows = [(None, turn, "assistant" if turn % 2 else "user", "hi") for turn in range(200)]
+    examples = prefix_examples(table(spark, rows, TURNS), 4)
+    sent, map_in_arrow = [], type(examples).mapInArrow
+
+    def counted(parts, *arguments):
+        sent.append(parts.count())
+        return map_in_arrow(parts, *arguments)
+
+    monkeypatch.setattr(type(examples), "mapInArrow", counted)
+    found = tuples(read_back(examples).select("n_turns", "loss_chars", "formatted_chars"))
+    exchange = "<turn>user<turn:text>hi</turn>\n<turn>assistant<turn:text>hi</turn>\n"
+    assert found == [(200, 200, len(exchange) * sum(range(101)))]
+    # One row for each reply, and one for each part of the complete example.
+    assert 0 < sum(sent) <= 100 + 50
+
+
 def test_an_empty_table_has_no_examples(spark):
     assert read_back(prefix_examples(table(spark, [], TURNS))).count() == 0
