@@ -1,23 +1,20 @@
-"""Tables that take each batch of changes at the cost of that batch."""
+"""Tables that append each batch of changes, and are compacted now and then."""
 
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statecourse.sources.store import Store
 
-FAN_IN = 16
-
-_TIER = "tier"
+MAX_WRITES = 64
 
 
 class ChangeLog:
     """Batches are appended as they come, and ``combine`` settles them whenever the table is read.
 
-    Combining some rows first must not change what ``combine`` makes of all. Once ``FAN_IN`` writes have
-    gathered in a tier, they are combined into one write of the next. So a read opens few folders, and the
-    times that a row is rewritten grow only with the logarithm of the number of batches.
+    Combining some rows first must not change what ``combine`` makes of all. Once a partition, or a table
+    without any, holds over ``MAX_WRITES`` writes, one Spark job combines all its rows into a single write. So a
+    read opens few folders, and every other batch writes only its own rows.
     """
 
     def __init__(
@@ -27,21 +24,15 @@ class ChangeLog:
         combine: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
     ):
-        self.store = Store(spark, path, [*partition_by, _TIER])
+        self.store = Store(spark, path, partition_by)
         self.combine = combine
-        self.partition_by = tuple(partition_by)
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
         """Append a batch in one commit, unless the last one had the same ``tag``."""
         if tag is None or self.store.latest().tag != tag:
-            self.store.append(rows.withColumn(_TIER, F.lit(0)), tag, rebalance=bool(self.partition_by))
-        while self.store.compact(FAN_IN - 1, self._promote):
-            pass
+            self.store.append(rows, tag)
+        self.store.compact(MAX_WRITES, self.combine)
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The combined rows: all of them, or those of the partitions with the given values."""
-        return self.combine(self.store.read(partitions).drop(_TIER))
-
-    def _promote(self, rows: DataFrame) -> DataFrame:
-        highest = rows.agg(F.max(_TIER)).first()[0]
-        return self.combine(rows.drop(_TIER)).withColumn(_TIER, F.lit(highest + 1))
+        return self.combine(self.store.read(partitions))

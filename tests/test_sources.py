@@ -171,10 +171,28 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert Path(scratch.shared_folder(session_stub("local[2]", None))).is_dir()
 
 
-def test_a_change_log_combines_its_batches_in_tiers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("statecourse.sources.change_log.FAN_IN", 2)
+def test_a_change_log_stores_a_batch_as_one_plain_append(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), lambda rows: rows)
+    log.add(table(spark, [(1,)], "k int"), tag="batch 1")
+    (folder,) = log.store.current_folders()
+    assert (Path(folder).parent, log.store.read().columns, log.store.latest().tag) == (tmp_path, ["k"], "batch 1")
+
+
+def test_a_change_log_compacts_only_its_crowded_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("statecourse.sources.change_log.MAX_WRITES", 2)
+    log = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"), ["k"])
+    log.add(table(spark, [(0, 1), (1, 1)], "k int, n bigint"))
+    quiet = log.store.read([(1,)]).inputFiles()
+    for _ in range(2):
+        log.add(table(spark, [(0, 1)], "k int, n bigint"))
+    assert (tuples(log.store.read()), log.store.read([(1,)]).inputFiles()) == ([(0, 3), (1, 1)], quiet)
+
+
+def test_a_change_log_compacts_its_batches_into_one_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("statecourse.sources.change_log.MAX_WRITES", 2)
     log = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"))
     for batch in (1, 2, 3, 3, 4, 5):
         log.add(table(spark, [(0, 1), (batch, 1)], "k int, n bigint"), tag=f"batch {batch}")
     assert tuples(log.read()) == [(0, 5), *((batch, 1) for batch in range(1, 6))]
-    assert [folder.split("/")[-2] for folder in log.store.current_folders()] == ["tier=0", "tier=2"]
+    (folder,) = log.store.current_folders()
+    assert tuples(spark.read.parquet(folder)) == tuples(log.read())
