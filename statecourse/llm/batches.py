@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,15 @@ BATCH_BYTES = 6 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hold the session's Arrow batches to ``BATCH_BYTES``, unless it has a size of its own.
+
+    The operators never call this. Do so before running them on executors with little memory outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[pa.Array]:
     """Cut strings or binaries into runs within both bounds. A longer value stays whole, in a run of its own."""
     before = offsets_of(pc.binary_length(values).to_numpy())
@@ -38,11 +47,8 @@ def with_computed(
 ) -> DataFrame:
     """Add or replace the columns of ``schema``, which ``step`` computes from slices of the non-null ``values``.
 
-    Only ``values`` crosses to Python, and nothing is shuffled. A session that sets no size for its Arrow
-    batches gets ``BATCH_BYTES``.
+    Only ``values`` crosses to Python, and nothing is shuffled.
     """
-    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 

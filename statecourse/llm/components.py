@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, some in enumerate(_gathered(batches, links_at_once)):
-            nodes, roots, pieces = _in_pieces(*_stars(some))
+            nodes, roots, pieces = _in_pieces(*local_components(some))
             contraction = np.full(len(nodes), TaskContext.get().partitionId() << 32 | number)
             yield pa.record_batch({"node": nodes, "root": roots, "contraction": contraction, "piece": pieces})
 
@@ -62,8 +62,8 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarr
         yield np.vstack(held)
 
 
-def _stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of these links, each with the smallest that they connect it to."""
+def local_components(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of links that fit in memory, each with the smallest that they connect it to."""
     nodes, ends = np.unique(links.ravel(), return_inverse=True)
     ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends):

@@ -1,8 +1,10 @@
 """The corpus operators with their production parameters, each as a function of a session and a data folder.
 
 Where plain SQL can state a result, a constant named after the query does so for DuckDB, without regard for scale.
+The queries that run Python on the executors first call ``use_small_batches`` on the session.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +13,25 @@ from pyspark.sql import functions as F
 from statecourse.llm import (
     boilerplate,
     bpe,
+    chat,
     digest_index,
     language,
     near_duplicates,
+    near_vectors,
     packing,
     quality,
     sharding,
     toxicity,
+    vector_codes,
+    whitening,
 )
+from statecourse.llm.batches import use_small_batches
 from statecourse.llm.corpus import read_corpus, text_of
 from statecourse.llm.training import in_fold
-from statecourse.sources.scratch import scratch_folder
+from statecourse.models.tasks import constant_array
+from statecourse.operators.joins import attach
+from statecourse.operators.summaries import summarise
+from statecourse.sources.scratch import scratch_folder, staged
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 INDEX_BATCHES = 2
@@ -53,6 +63,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, marking those whose labels were held out."""
+    use_small_batches(spark)
     docs = read_corpus(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~toxicity_held_out()))
     scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
@@ -61,6 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, marking those that were held out."""
+    use_small_batches(spark)
     docs = read_corpus(spark, data_dir, "documents")
     model = language.fit_languages(docs.where(~language_held_out()))
     predicted = language.with_language(docs.select("doc_id", "text"), model)
@@ -69,12 +81,37 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens along a Hilbert curve, and list the pieces."""
+    use_small_batches(spark)
     pieces = packing.pack_documents(read_corpus(spark, data_dir, "documents"), load_tokenizer())
     return with_checksums(pieces).drop("ids")
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Expand every conversation, and any in ``more_turns``, into examples, and digest what those read back as."""
+    use_small_batches(spark)
+    turns = read_corpus(spark, data_dir, "conversations")
+    return chat.read_back(chat.prefix_examples(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
+CHAT_ROUND_TRIP_SQL = r"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+placed AS (
+    SELECT *, row_number() OVER so_far AS place, count(*) OVER (PARTITION BY conv_id) AS n,
+        sum(length('<turn><turn:text></turn>' || chr(10) || role || text)
+            + len(regexp_extract_all(role || ' ' || text, '<\\*/?turn'))) OVER so_far AS chars
+    FROM turns WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING))
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+    sum(if(role = 'assistant', length(text), 0))::bigint AS loss_chars,
+    sha256(string_agg(if(role = 'assistant', text, ''), '' ORDER BY place)) AS loss_sha256,
+    sum(if(role = 'assistant' OR place = n, chars, 0))::bigint AS formatted_chars
+FROM placed GROUP BY conv_id
+"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
+    use_small_batches(spark)
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return bpe.with_token_ids(docs, load_tokenizer(), decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
@@ -83,6 +120,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality ledger of all documents, and judge each by the base and prose policies."""
+    use_small_batches(spark)
     ledger = quality.write_ledger(read_corpus(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
     base_failed = (quality.BASE_POLICY.failures() != 0).alias("base_failed")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -91,12 +129,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents and words each quality rule alone decides under the prose policy."""
+    use_small_batches(spark)
     ledger = quality.write_ledger(read_corpus(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
     return quality.ablate(ledger)
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's text, without the lines that its host repeats on over 1% of its pages, and on 3 at least."""
+    use_small_batches(spark)
     pages = boilerplate.with_host_and_text(read_corpus(spark, data_dir, "pages"))
     return boilerplate.drop_boilerplate(pages.select("page_id", "host", "text"))
 
@@ -117,6 +157,7 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles have a similarity of 0.75 or more."""
+    use_small_batches(spark)
     return near_duplicates.near_duplicates(read_corpus(spark, data_dir, "documents")).drop("text_hash")
 
 
@@ -157,3 +198,57 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = sharding.shard_of("doc_id", (*SHARD_WEIGHTS, 1.0)).alias("grown_shard")
     placed = sharding.with_shards(records, "doc_id", SHARD_WEIGHTS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every embedding's neighbours at a cosine of 0.9 or more, and group the embeddings by those links."""
+    use_small_batches(spark)
+    return near_vectors.near_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+NEAR_VECTOR_GROUPS_SQL = """
+WITH RECURSIVE
+usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+        AND list_bool_or([x != 0 FOR x IN embedding])),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id != b.vec_id
+    WHERE list_dot_product(a.v, b.v) / sqrt(list_dot_product(a.v, a.v) * list_dot_product(b.v, b.v)) >= 0.9),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT vec_id, links.other FROM reached JOIN links ON links.one = reached.other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten every embedding along the 32 leading components, one row for each, and measure how white the result is."""
+    use_small_batches(spark)
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    fit = whitening.fit_whitening(embeddings)
+    coordinates = F.posexplode("whitened").alias("place", "whitened")
+    rows = whitening.with_whitened(embeddings, fit).select("vec_id", "deviation", coordinates)
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant_array(fit.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(embeddings, fit)).alias("identity_error"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every embedding as eight indexes into codebooks of 16 entries, with its error and that of its label."""
+    use_small_batches(spark)
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(embeddings)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    coded = staged(vector_codes.with_codes(embeddings, codebooks).drop("embedding"), "codes")
+    labelled = attach(coded, summarise(coded, ["label"], label_error=F.try_sum("error")), ["label"])
+    code = F.lower(F.hex("code")).alias("code")
+    return labelled.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -1,13 +1,19 @@
 """Small corpora. All of their text is made up for the tests."""
 
+import math
 import random
+from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import table
+from statecourse.llm.corpus import SCHEMAS
+from tests.builders import arrow_table, table
 
 DOCS = "doc_id bigint, text string"
+VECTORS = "vec_id bigint, embedding array<double>"
 
 ODD_TEXTS = [
     None,
@@ -38,3 +44,21 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Add columns of these names, of names that the helpers use, and of awkward names and types."""
     extra = {name: F.lit("mine") for name in (*names, "row", "count", "text_hash", "_salt", "_key_0", "_range", "a.b")}
     return df.withColumns(extra).withColumn("tags", F.create_map(F.lit("k"), F.lit(1)))
+
+
+def embeddings(spark: SparkSession, vectors: Iterable, schema: str = VECTORS) -> DataFrame:
+    """The vectors, numbered from 0, in three partitions."""
+    rows = [(number, None if vector is None else list(vector)) for number, vector in enumerate(vectors)]
+    return table(spark, rows, schema).repartition(3)
+
+
+def unusable_vectors(dimensions: int) -> list:
+    """One vector of each kind that a space of so many dimensions has no place for."""
+    spoilt = [[1.0] * (dimensions - 1) + [entry] for entry in (None, math.nan, math.inf, -math.inf)]
+    return [None, [], [1.0] * (dimensions - 1), [1.0] * 50_000, *spoilt]
+
+
+def write_embeddings(folder: Path, rows: list[tuple]) -> str:
+    """A data folder whose embeddings are these rows of id, vector and label."""
+    pq.write_table(arrow_table(rows, SCHEMAS["embeddings"]), folder / "embeddings.parquet")
+    return str(folder)
