@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return some of those rows unchanged, whatever their columns. A null, empty or letterless text passes the toxicity
 stage and goes at the language stage; repeated rows go at the exact stage. An empty table stays empty.
+A very long text is judged whole by every stage, and spans as many sequences as it needs.
 """
 
 import argparse
@@ -10,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.llm import digest_index, language, near_duplicates, packing, queries, toxicity
+from statecourse.llm.batches import use_small_batches
 from statecourse.llm.corpus import read_corpus
 from statecourse.session import build_session
 from statecourse.sources.scratch import scratch_folder, staged
@@ -17,6 +19,7 @@ from statecourse.sources.scratch import scratch_folder, staged
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labels, and drop the documents that score 0.7 or more."""
+    use_small_batches(spark)
     labels = read_corpus(spark, sf_dir, "labels").where(~queries.toxicity_held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
@@ -26,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Without any labelled text to learn from, only the documents that have no letter go.
     """
+    use_small_batches(spark)
     model = language.fit_languages(docs.where(~queries.language_held_out()))
     return language.keep_languages(docs, model) if model.languages else docs.where(language.has_letter())
 
@@ -38,11 +42,13 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the smallest id."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and cut their ids into the pieces of the training sequences."""
+    use_small_batches(spark)
     return queries.with_checksums(packing.pack_documents(docs, queries.load_tokenizer()))
 
 
