@@ -1,6 +1,6 @@
 """Functions of a key's whole series in order, such as a standard error that allows for autocorrelation."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import count
 
 import numpy as np
@@ -11,56 +11,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from statecourse.functions.columns import as_column, quoted
 from statecourse.models.tasks import apply_to_groups
 from statecourse.operators.joins import attach
 from statecourse.operators.ordering import with_position
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.sources.scratch import materialise
 
-MAX_ROWS_IN_MEMORY = 2_000_000
+LONG_SERIES_ROWS = 2_000_000
 BLOCK_ROWS = 2**18
 EFFECTIVE_SEM_SCHEMA = "n bigint, n_effective double, sem double"
 
 # The autocorrelations are added up until one falls below this.
 _NEGLIGIBLE = 1e-9
 
+# A frame of rows, or one row by column name.
+Rows = pd.DataFrame | Mapping[str, object]
+
+
+def map_in_order(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    function: Callable[[Iterator[pd.DataFrame]], Iterable[Rows]],
+    schema: str,
+) -> DataFrame:
+    """Call any Python ``function`` once per key, with an iterator over that key's rows, and keep what it yields.
+
+    The rows come in batches of the session's Arrow size, without the key columns, ascending by ``order_by`` with nulls
+    last. The function may yield any number of ``Rows`` of ``schema`` at any time, and may stop early. They are put
+    beside their key. Null is a key like any other.
+
+    Spark sorts the rows and spills as it needs, so a key of any size takes only the memory that the function holds on
+    to. It does pass through one task; for a statistic that can be merged from parts, ``folds.fold_per_key`` does not.
+    """
+    if not by:
+        raise ValueError("a series needs at least one key")
+    keys, value_type = list(by), StructType.fromDDL(schema)
+    result_type = StructType([df.schema[key] for key in keys] + value_type.fields)
+    arrow_type = to_arrow_schema(value_type)
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batch.drop_columns(keys).to_pandas() for batch in batches):
+            if isinstance(result, Mapping):
+                rows = pa.RecordBatch.from_pydict({name: [result[name]] for name in arrow_type.names}, arrow_type)
+            else:
+                rows = pa.RecordBatch.from_pandas(result, arrow_type, preserve_index=False)
+            yield pa.record_batch([*(pa.repeat(part, len(rows)) for part in key), *rows.columns], result_type.names)
+
+    # Rows in this order already meet the needs of the grouping, so Spark neither shuffles nor sorts them again.
+    grouping, order = list(map(quoted, keys)), [as_column(column).asc_nulls_last() for column in order_by]
+    in_order = df.repartition(*grouping).sortWithinPartitions(*grouping, *order)
+    return in_order.groupBy(grouping).applyInArrow(run, result_type)
+
 
 def apply_in_order(
     df: DataFrame,
     by: Sequence[str],
     order_by: Sequence[str],
-    function: Callable[[pd.DataFrame], Mapping[str, object]],
+    function: Callable[[pd.DataFrame], Rows],
     schema: str,
     for_long_series: Callable[[DataFrame], DataFrame] | None = None,
-    max_rows: int = MAX_ROWS_IN_MEMORY,
+    max_rows: int = LONG_SERIES_ROWS,
 ) -> DataFrame:
-    """Call any Python ``function`` with each key's rows in ascending order, for one row of ``schema`` per key.
+    """``map_in_order`` for a function that wants all of a key's rows as one frame, however many they are.
 
-    A function whose workings are unknown needs a key's rows in one task's memory, so the keys are counted first.
-    The rows of those with over ``max_rows`` go to ``for_long_series``, which must do the same work with Spark.
-    Without it such a key is an error. No series is ever cut short.
+    A caller who can also do the work with Spark may pass that as ``for_long_series``. It then gets the rows of the keys
+    with over ``max_rows``, so that no task has to hold those.
     """
-    keys = list(by)
-    result_type = StructType([df.schema[key] for key in keys] + StructType.fromDDL(schema).fields)
-    arrow_type = to_arrow_schema(result_type)
-
-    def run(group: pa.Table) -> pa.Table:
-        series = group.drop_columns(keys).sort_by([(column, "ascending") for column in order_by])
-        key = group.select(keys).slice(0, 1).to_pylist()[0]
-        return pa.Table.from_pylist([{**key, **function(series.to_pandas())}], arrow_type)
-
-    long_keys = materialise(count_by(df, keys, "_rows").where(F.col("_rows") > max_rows))
-    if long_keys.isEmpty():
-        return df.groupBy(keys).applyInArrow(run, result_type)
+
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[Rows]:
+        yield function(pd.concat(batches, ignore_index=True))
+
     if for_long_series is None:
-        raise ValueError(f"a key has over {max_rows} rows; raise max_rows or pass for_long_series")
-    results = attach(df, long_keys, keys, "left_anti").groupBy(keys).applyInArrow(run, result_type)
-    return results.unionByName(for_long_series(attach(df, long_keys, keys, "left_semi")))
+        return map_in_order(df, by, order_by, gathered, schema)
+    long_keys = materialise(count_by(df, by, "_rows").where(F.col("_rows") > max_rows))
+    results = map_in_order(attach(df, long_keys, by, "left_anti"), by, order_by, gathered, schema)
+    return results.unionByName(for_long_series(attach(df, long_keys, by, "left_semi")))
 
 
 def _lagged_products(earlier: np.ndarray, later: np.ndarray, lags: int) -> np.ndarray:
     """For each lag from 0, the sum of earlier[i] * later[i + lag]."""
-    size = 1 << max(len(earlier) + lags, len(later)).bit_length()
+    size = 1 << (max(len(earlier) + lags, len(later)) - 1).bit_length()
     return np.fft.irfft(np.fft.rfft(earlier, size).conj() * np.fft.rfft(later, size), size)[:lags]
 
 
@@ -70,7 +102,7 @@ def _leading_sum(correlations: np.ndarray) -> tuple[float, bool]:
     return correlations[before].sum(), not before.all()
 
 
-def effective_sem(rows: pd.DataFrame, value: str) -> dict[str, object]:
+def effective_sem(rows: pd.DataFrame, value: str, block_rows: int = BLOCK_ROWS) -> dict[str, object]:
     """A series' length ``n``, the ``n_effective`` independent values that it is worth, and the ``sem`` by those.
 
     The last two are null if the values are all equal.
@@ -79,9 +111,22 @@ def effective_sem(rows: pd.DataFrame, value: str) -> dict[str, object]:
     if values.min() == values.max():
         return {"n": n, "n_effective": None, "sem": None}
     deviations = values - values.mean()
-    products = _lagged_products(deviations, deviations, n)
-    n_effective = n / (1 + 2 * _leading_sum(products[1:] / products[0])[0])
-    return {"n": n, "n_effective": n_effective, "sem": values.std(ddof=1) / np.sqrt(n_effective)}
+    squares, total = deviations @ deviations, 0.0
+    # The lags are worked out a block at a time, which keeps the transforms small and mostly ends with the first.
+    for first_lag in range(1, n, block_rows):
+        lags, starts = min(block_rows, n - first_lag), range(0, n - first_lag, block_rows)
+        blocks = ((deviations[at:][:block_rows], deviations[at + first_lag :][: block_rows + lags]) for at in starts)
+        added, ends = _leading_sum(sum(_lagged_products(*block, lags) for block in blocks) / squares)
+        total += added
+        if ends:
+            break
+    n_effective = n / (1 + 2 * total)
+    return {"n": n, "n_effective": n_effective, "sem": np.sqrt(squares / (n - 1) / n_effective)}
+
+
+def effective_sem_of_batches(batches: Iterator[pd.DataFrame], value: str) -> Iterator[Rows]:
+    """``effective_sem`` for ``map_in_order``. Any lag may be needed, so it keeps the values, but no other column."""
+    yield effective_sem(pd.concat((batch[[value]].copy() for batch in batches), ignore_index=True), value)
 
 
 def effective_sem_in_blocks(

@@ -381,5 +381,11 @@ def test_series_too_long_for_one_task_are_worked_out_in_blocks(spark):
     in_blocks = partial(series.effective_sem_in_blocks, by=["k"], order_by=["i"], value="x", block_rows=64)
     found = tuples(series.apply_in_order(*arguments, for_long_series=in_blocks, max_rows=100))
     assert found == [pytest.approx((k, *effective_sem_plainly(own))) for k, own in enumerate(groups)]
-    with pytest.raises(ValueError, match="over 100 rows"):
-        series.apply_in_order(*arguments, max_rows=100)
+    assert tuples(series.apply_in_order(*arguments, max_rows=100)) == list(map(pytest.approx, found))
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 64])
+def test_autocorrelations_reach_over_many_blocks(block_rows):
+    values = np.random.default_rng(0).normal(size=300) + np.arange(300) / 10
+    found = series.effective_sem(pd.DataFrame({"x": values}), "x", block_rows)
+    assert tuple(found.values()) == pytest.approx(effective_sem_plainly(values))
