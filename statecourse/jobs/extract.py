@@ -11,8 +11,8 @@ from statecourse.operators.ordering import with_file_order
 from statecourse.operators.rows import check_columns, drop_columns, where_month, with_date_parts
 from statecourse.protocol import NIGHT_BANDS, RAW_ONLY_COLUMNS, STUDY_MONTH
 from statecourse.sources.csv_files import read_csv_as_text
-from statecourse.sources.exports import EXPORT_FIELDS, export_samples, list_exports, read_export_lines, typed_sample
-from statecourse.sources.scratch import cached, materialise
+from statecourse.sources.exports import EXPORT_FIELDS, export_samples, read_export_lines, typed_sample
+from statecourse.sources.scratch import cached
 from statecourse.sources.store import Store, save_table
 from statecourse.sources.tables import SAMPLE_COLUMNS, SCHEMAS, read_table, table_path
 
@@ -22,57 +22,24 @@ log = logging.getLogger(__name__)
 class MonthExtract:
     """One month of samples as CSV in ``subset``, and their genotype by experiment counts in ``design``.
 
-    ``sources`` lists the exports that ``refresh`` made them from.
+    To keep both current while exports come and go, use a ``Study``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.subset = Store(spark, f"{folder}/subset", file_format="csv")
         self.design = Store(spark, f"{folder}/design", file_format="csv")
-        self.sources = Store(spark, f"{folder}/sources")
 
     def run(self, exports_dir: str, month: int = STUDY_MONTH, year: int | None = None) -> DataFrame:
         """Cut the month, of any year by default, out of the exports and return the subset as read back.
 
         A rerun replaces both outputs. The subset is committed last, so it marks a finished run.
         """
-        self._write(where_month(export_samples(read_export_lines(self.spark, exports_dir)), month, year))
-        return self.subset.read()
-
-    def refresh(self, exports_dir: str, month: int = STUDY_MONTH, start_over: bool = False) -> None:
-        """Like ``run``, but judging from the exports' names, sizes and times how much there is to do.
-
-        If they are as they were, nothing is written. If files have only been added, and are all newer than
-        the others, they alone are read. After any other change, or an unfinished run, all are read again.
-        """
-        listing = materialise(list_exports(self.spark, exports_dir))
-        digest, oldest, newest = listing.agg(F.bit_xor(F.xxhash64("*")), F.min("modified"), F.max("modified")).first()
-        request = f"month {month} of exports "
-        tag, last_tag = f"{request}{digest}", self.subset.latest().tag or ""
-        can_resume = not start_over and last_tag.startswith(request) and last_tag == self.sources.latest().tag
-        if can_resume and tag == last_tag:
-            return
-        added_since = self._added_since(listing) if can_resume else None
-        lines = read_export_lines(self.spark, exports_dir, modified=(added_since or oldest, newest))
-        self.sources.replace(listing, tag=tag)
-        self._write(where_month(export_samples(lines), month), tag, add=bool(added_since))
-
-    def _added_since(self, listing: DataFrame) -> int | None:
-        """The time from which on the listed files are new, if all before it are as they were."""
-        known = self.sources.read()
-        # An empty design has lost any labels that it had on one side only.
-        if self.design.read().isEmpty() or not known.exceptAll(listing).isEmpty():
-            return None
-        first_new = listing.exceptAll(known).agg(F.min("modified")).first()[0]
-        return first_new if known.where(F.col("modified") >= first_new).isEmpty() else None
-
-    def _write(self, samples: DataFrame, tag: str | None = None, add: bool = False) -> None:
-        with cached(samples):
-            counted = samples.select("genotype", "experiment", F.lit(1).alias("n"))
-            counted = counted.unionByName(self.design.read()) if add else counted
-            self.design.replace(crosstab(counted, "genotype", "experiment", "n"), tag=tag)
-            (self.subset.append if add else self.subset.replace)(drop_columns(samples, *RAW_ONLY_COLUMNS), tag=tag)
+        with cached(where_month(export_samples(read_export_lines(self.spark, exports_dir)), month, year)) as samples:
+            self.design.replace(crosstab(samples, "genotype", "experiment"))
+            self.subset.replace(drop_columns(samples, *RAW_ONLY_COLUMNS))
         log.info("the month is in %s, and its design counts in %s", self.subset.path, self.design.path)
+        return self.subset.read()
 
 
 @dataclass(frozen=True)

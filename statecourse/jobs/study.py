@@ -1,75 +1,142 @@
-"""A whole study, from the raw exports to the table behind every chart."""
+"""A whole study, from the raw exports to the table behind every chart, kept current at the cost of what changes.
+
+Samples are touched once, when their export is delivered: they go into the month's subset and the raw time course, and
+are reduced to tallies. All of that is stored by lot (see ``deliveries``). The chart tables are made from the tallies.
+"""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from statecourse.jobs.extract import MonthExtract
-from statecourse.operators import charts, share_charts
+from statecourse.functions.times import HOUR, MINUTE, WHOLE_DAY
+from statecourse.jobs.deliveries import LOT, Delivery, ExportLedger, delivery_tag
+from statecourse.operators import share_charts, tallies
+from statecourse.operators.inspection import crosstab
 from statecourse.operators.ordering import with_position
-from statecourse.protocol import DISTANCE, STUDY_MONTH, TIME
-from statecourse.sources.scratch import cached, materialise
+from statecourse.operators.rows import drop_columns, where_month
+from statecourse.protocol import RAW_ONLY_COLUMNS, STUDY_MONTH, TIME
+from statecourse.sources.exports import export_samples
+from statecourse.sources.scratch import cached
 from statecourse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 HEADLINE = "state_share_across_days"
 
+# The stretch of time and the labels of each tally.
+TALLIES = {
+    "minutes": (MINUTE, ("genotype", "daytime", "state")),
+    "tracks": (HOUR, ("genotype", "state", "track_id")),
+    "experiments": (WHOLE_DAY, ("genotype", "experiment")),
+}
 
-def _raw_timecourse(samples: DataFrame) -> DataFrame:
-    """Every sample as a numbered point. Ties go by value, since the order of the exports is not kept."""
-    points = materialise(samples.select(TIME, "track_id", DISTANCE, F.monotonically_increasing_id().alias("copy")))
-    return with_position(points, points.columns, name="point_index").drop("copy")
-
-
-CHART_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "raw_timecourse": _raw_timecourse,
-    "time_in_state": share_charts.time_in_state,
-    "hourly_activity": charts.hourly_activity,
-    "hourly_activity_by_cohort": charts.shaded_hourly_activity,
-    "time_envelope": charts.time_envelope,
-    "state_share_pooled": share_charts.pooled,
-    "state_share_day_night": share_charts.day_night,
-    "state_share_across_individuals": share_charts.across_individuals,
-    HEADLINE: share_charts.across_days,
-    "state_share_individuals_daily": share_charts.individuals_daily,
-    "state_share_individuals_then_days": share_charts.individuals_then_days,
-    "state_share_minutes_daily": share_charts.minutes_daily,
-    "state_share_minutes_then_days": share_charts.minutes_then_days,
+# The tally that each table is made from, and how.
+CHART_TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "design": ("experiments", partial(crosstab, rows="genotype", columns="experiment", weight="n")),
+    "hourly_activity": ("minutes", tallies.hourly_activity),
+    "hourly_activity_by_cohort": ("minutes", tallies.shaded_hourly_activity),
+    "time_envelope": ("minutes", tallies.time_envelope),
+    "state_share_pooled": ("minutes", partial(share_charts.pooled, weight="n")),
+    "state_share_day_night": ("minutes", partial(share_charts.day_night, weight="n")),
+    HEADLINE: ("minutes", partial(share_charts.across_days, weight="n")),
+    "state_share_minutes_daily": ("minutes", partial(share_charts.minutes_daily, weight="n")),
+    "state_share_minutes_then_days": ("minutes", partial(share_charts.minutes_then_days, weight="n")),
+    "time_in_state": ("tracks", partial(share_charts.time_in_state, weight="n")),
+    "state_share_across_individuals": ("tracks", partial(share_charts.across_individuals, weight="n")),
+    "state_share_individuals_daily": ("tracks", partial(share_charts.individuals_daily, weight="n")),
+    "state_share_individuals_then_days": ("tracks", partial(share_charts.individuals_then_days, weight="n")),
 }
 
 _CONCURRENT_TABLES = 4
 
 
+class RunningTally:
+    """A tally of each lot in ``by_lot``, and of all lots together in ``total``."""
+
+    def __init__(self, spark: SparkSession, folder: str, width: timedelta, labels: tuple[str, ...]):
+        self.width, self.labels = width, labels
+        self.by_lot = Store(spark, f"{folder}/by_lot", LOT)
+        self.total = Store(spark, f"{folder}/total")
+
+    def take(self, delivery: Delivery, samples: DataFrame) -> None:
+        """Add a delivery's samples to the total. If it withdraws any lot, add up those that are left instead."""
+        parts = delivery.write(self.by_lot, tallies.tally(samples, self.width, [*self.labels, *LOT]))
+        if delivery.withdrawn == [] and self.total.latest().tag == delivery_tag(delivery.number - 1):
+            parts = parts.drop(*LOT).unionByName(self.total.read())
+        else:
+            parts = self.by_lot.read()
+        self.total.replace(tallies.merge_tallies(parts, [TIME, *self.labels]), tag=delivery_tag(delivery.number))
+
+
+class Study:
+    """The stored tables of one month's study. Each of the ``CHART_TABLES`` is a ``Store`` under its name."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.ledger = ExportLedger(spark, f"{folder}/ledger")
+        self.subset = Store(spark, f"{folder}/subset", LOT, "csv")
+        self.points = Store(spark, f"{folder}/raw_timecourse", LOT)
+        self.tallies = {name: RunningTally(spark, f"{folder}/tallies/{name}", *keys) for name, keys in TALLIES.items()}
+        self.charts = {name: Store(spark, f"{folder}/{name}") for name in CHART_TABLES}
+
+    def refresh(self, exports_dir: str, month: int = STUDY_MONTH, start_over: bool = False) -> None:
+        """Bring every table up to date with the exports, judging from their names, sizes and times what has changed.
+
+        The tables then equal those of one run over all exports, but for the rounding of sums. A run that stopped is
+        finished by the next one. If nothing has changed or is missing, nothing is written.
+        """
+        finished = all(self._is_current(tally.total) for tally in self.tallies.values())
+        delivery = self.ledger.next_delivery(exports_dir, f"month {month}", finished, start_over)
+        if delivery:
+            self._load(delivery, month)
+        missing = [name for name, store in self.charts.items() if not self._is_current(store)]
+        self._run_together(partial(self._write_chart, name) for name in missing)
+
+    def samples(self) -> DataFrame:
+        """The month's subset, as read back from its CSV files."""
+        return self.subset.read().drop(*LOT)
+
+    def raw_timecourse(self) -> DataFrame:
+        """Every sample with its ``point_index`` in time. Ties go by value, since the order of the exports is not kept.
+
+        One early sample would change all later numbers, so the points are stored without them and numbered here.
+        """
+        points = self.points.read().drop(*LOT)
+        return with_position(points, points.columns, name="point_index")
+
+    def _is_current(self, store: Store) -> bool:
+        return store.latest().tag == delivery_tag(self.ledger.last_number())
+
+    def _load(self, delivery: Delivery, month: int) -> None:
+        """The totals are written after the lots, so they mark a finished load."""
+        with cached(where_month(export_samples(delivery.lines(), LOT), month)) as records:
+            subset = delivery.write(self.subset, drop_columns(records, *RAW_ONLY_COLUMNS))
+            self.tallies["experiments"].take(delivery, records)
+        points = delivery.write(self.points, subset)
+        self._run_together(partial(self.tallies[name].take, delivery, points) for name in ("minutes", "tracks"))
+        log.info("loaded delivery %d from %s", delivery.number, delivery.folder)
+
+    def _write_chart(self, name: str) -> None:
+        tally, make = CHART_TABLES[name]
+        self.charts[name].replace(make(self.tallies[tally].total.read()), tag=delivery_tag(self.ledger.last_number()))
+        log.info("wrote %s", self.charts[name].path)
+
+    def _run_together(self, writes: Iterable[Callable[[], None]]) -> None:
+        """The tables are small and their last stages narrow, so writing a few at once keeps the cores busy."""
+        with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
+            for pending in [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]:
+                pending.result()
+
+
 def run_study(
     spark: SparkSession, exports_dir: str, output_dir: str, month: int = STUDY_MONTH, resume: bool = True
 ) -> DataFrame:
-    """Extract the month, write each of the ``CHART_TABLES`` from it, and return the headline curves.
-
-    Every table is a ``Store`` under its name in ``output_dir``, tagged with the subset it was made
-    from. The same call brings the study up to date once exports have been added, changed or removed, writes
-    only what is missing after a stop, and otherwise writes nothing. Pass ``resume=False`` to start over.
-    """
-    extract = MonthExtract(spark, output_dir)
-    extract.refresh(exports_dir, month, start_over=not resume)
-
-    source = f"subset {extract.subset.latest().version}"
-    stores = {name: Store(spark, f"{output_dir}/{name}") for name in CHART_TABLES}
-    missing = [name for name, store in stores.items() if store.latest().tag != source]
-    if not missing:
-        return stores[HEADLINE].read()
-    # The tables are small and their last stages narrow, so writing a few at once keeps the cores busy.
-    with cached(extract.subset.read()) as subset, ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        log.info("%d tables are to be made from %d samples", len(missing), subset.count())
-
-        def write(name: str) -> None:
-            stores[name].replace(CHART_TABLES[name](subset), tag=source)
-            log.info("wrote %s", stores[name].path)
-
-        for pending in [pool.submit(inheritable_thread_target(spark)(write), name) for name in missing]:
-            pending.result()
-    return stores[HEADLINE].read()
+    """Make or refresh the ``Study`` in ``output_dir``, and return its headline curves. ``resume=False`` starts over."""
+    study = Study(spark, output_dir)
+    study.refresh(exports_dir, month, start_over=not resume)
+    return study.charts[HEADLINE].read()

@@ -5,7 +5,8 @@ divide by the cell's total, then average away one key at a time. Only the count
 the window that totals a cell holds one row per state. Averages are unweighted, so each order of
 averaging gives a different answer.
 
-The named analyses expect ``day``, ``hour`` and ``minute`` columns (``rows.with_date_parts``).
+The named analyses expect ``day``, ``hour`` and ``minute`` columns (``rows.with_date_parts``). With a
+``weight`` they take rows that each stand for so many samples, such as those of ``operators.tallies``.
 """
 
 from collections.abc import Sequence
@@ -28,7 +29,11 @@ def with_share_of_group(
 
 
 def state_shares(
-    samples: DataFrame, cell: Sequence[str], state: str = "state", states: Sequence[str] | None = None
+    samples: DataFrame,
+    cell: Sequence[str],
+    state: str = "state",
+    states: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The count ``n``, cell ``total`` and ``proportion`` of each state in each cell that has samples.
 
@@ -37,10 +42,11 @@ def state_shares(
     listed state gets a row in every cell, with zero where it is absent.
     """
     if states is None:
-        return with_share_of_group(count_by(samples, [*cell, state]), cell)
-    label = F.col(state)
-    counts = [F.struct(F.lit(one).alias(state), F.count_if(label == one).alias("n")) for one in states]
-    cells = summarise(samples.where(label.isin(*states)), cell, _counts=F.array(counts), total=F.count("*"))
+        return with_share_of_group(count_by(samples, [*cell, state], weight=weight), cell)
+    label, size = F.col(state), F.col(weight) if weight else F.lit(1)
+    sums = {one: F.sum(F.when(label == one, size).otherwise(0)) for one in states}
+    counts = [F.struct(F.lit(one).alias(state), n.alias("n")) for one, n in sums.items()]
+    cells = summarise(samples.where(label.isin(*states)), cell, _counts=F.array(counts), total=F.sum(size))
     filled = cells.select(*cell, F.inline("_counts"), "total")
     return filled.withColumn("proportion", F.col("n") / F.col("total"))
 
@@ -60,14 +66,18 @@ def average_shares(
 
 
 def across_individuals(
-    samples: DataFrame, by: Sequence[str] = ("hour",), individual: str = "track_id", state: str = "state"
+    samples: DataFrame,
+    by: Sequence[str] = ("hour",),
+    individual: str = "track_id",
+    state: str = "state",
+    weight: str | None = None,
 ) -> DataFrame:
     """Each individual's shares with days pooled, averaged across individuals.
 
     Here ``sem`` divides by the root of ``sd_n``, the raw samples in the state, not of the individuals.
     """
     return summarise(
-        state_shares(samples, [*by, individual], state),
+        state_shares(samples, [*by, individual], state, weight=weight),
         [*by, state],
         mean_proportion=F.avg("proportion"),
         sd=F.stddev_samp("proportion"),
@@ -86,13 +96,17 @@ def counts_across_days(
 
 
 def across_days(
-    samples: DataFrame, by: Sequence[str] = COHORT_HOUR, day: str = "day", state: str = "state"
+    samples: DataFrame,
+    by: Sequence[str] = COHORT_HOUR,
+    day: str = "day",
+    state: str = "state",
+    weight: str | None = None,
 ) -> DataFrame:
     """Each day's shares with individuals pooled, averaged across the ``n_days`` days.
 
     The default ``day`` is the day of the month; name a date column if the data spans several months.
     """
-    return counts_across_days(count_by(samples, [*by, day, state]), by, day, state)
+    return counts_across_days(count_by(samples, [*by, day, state], weight=weight), by, day, state)
 
 
 def daily_across_units(
@@ -103,9 +117,10 @@ def daily_across_units(
     day: str = "day",
     state: str = "state",
     states: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The shares of each ``unit``, such as an individual or a minute, averaged within each day."""
-    shares = state_shares(samples, [day, *by, unit], state, states)
+    shares = state_shares(samples, [day, *by, unit], state, states, weight)
     return average_shares(shares, [day, *by, state], count_as)
 
 
@@ -116,9 +131,10 @@ def across_units_then_days(
     day: str = "day",
     state: str = "state",
     states: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The daily means of ``daily_across_units``, averaged again across the ``n_days`` days."""
-    daily = daily_across_units(samples, unit, by=by, day=day, state=state, states=states)
+    daily = daily_across_units(samples, unit, by=by, day=day, state=state, states=states, weight=weight)
     return average_shares(daily, [*by, state], "n_days", "mean_proportion")
 
 

@@ -17,9 +17,9 @@ def summarise(df: DataFrame, by: Sequence[ColumnOrName] = (), **aggregates: Colu
     return df.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
-def count_by(df: DataFrame, by: Sequence[ColumnOrName], name: str = "n") -> DataFrame:
-    """The rows of each combination of keys that occurs."""
-    return summarise(df, by, **{name: F.count("*")})
+def count_by(df: DataFrame, by: Sequence[ColumnOrName], name: str = "n", weight: str | None = None) -> DataFrame:
+    """The rows of each combination of keys that occurs. Each counts ``weight`` times, or else once."""
+    return summarise(df, by, **{name: F.sum(weight) if weight else F.count("*")})
 
 
 def apply_per_key(df: DataFrame, by: Sequence[ColumnOrName], column: str, statistic: Statistic) -> DataFrame:

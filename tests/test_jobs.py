@@ -1,6 +1,5 @@
 """Batch jobs: what they write, and how they behave when stopped and run again."""
 
-import os
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +12,6 @@ from statecourse.jobs.extract import MonthExtract, import_samples, load_observat
 from statecourse.jobs.history import SampleHistory
 from statecourse.jobs.master_table import MasterTable, Source
 from statecourse.jobs.refresh import StateCounts
-from statecourse.jobs.study import CHART_TABLES, run_study
 from statecourse.jobs.validation import ExportValidation
 from statecourse.jobs.working_table import WorkingTable
 from statecourse.plans import timecourses
@@ -70,62 +68,6 @@ def test_an_import_finds_columns_by_name_and_keeps_the_order_of_the_files(spark,
     assert tuples(timecourses.hourly_activity_by_cohort(spark, data_dir)) == [(11, 1, "WT", 500, None, None, "night")]
 
 
-def test_a_stopped_study_finishes_only_what_is_missing(spark, exports_dir, tmp_path):
-    def versions():
-        return {Store(spark, f"{tmp_path}/{name}").latest().version for name in ["subset", *CHART_TABLES]}
-
-    with stopped_at_commit("state_share_minutes_daily"):
-        run_study(spark, exports_dir, str(tmp_path))
-    assert versions() == {0, 1}
-    curves = run_study(spark, exports_dir, str(tmp_path))
-    assert tuples(curves.select("hour", "state", "genotype")) == [(1, "sleep", "WT"), (1, "wake", "MUT")]
-    assert versions() == {1}
-
-    july = run_study(spark, exports_dir, str(tmp_path), month=7)
-    assert tuples(july.select("hour", "state", "genotype")) == [(1, "wake", "WT")]
-    assert versions() == {2}
-
-
-def test_a_study_follows_its_exports(spark, tmp_path):
-    exports, output = tmp_path / "exports", str(tmp_path / "study")
-    exports.mkdir()
-    for name, record in {"a.csv": EXPORT[1], "b.csv": EXPORT[1].replace("11 01:00:00,1,0", "10 01:00:00,1,7")}.items():
-        (exports / name).write_text(record)
-        run_study(spark, str(exports), output)
-    assert tuples(Store(spark, f"{output}/time_in_state").read()) == [(1, "sleep", 1, 2, 12)]
-    points = Store(spark, f"{output}/raw_timecourse").read()
-    assert tuples(points.select("point_index", "dist_6s")) == [(1, 7.0), (2, 0.0)]
-
-
-def test_a_refresh_reads_only_new_exports_unless_others_have_changed(spark, tmp_path):
-    exports, job = tmp_path / "exports", MonthExtract(spark, str(tmp_path / "extract"))
-    exports.mkdir()
-
-    def land(name, track, modified):
-        (exports / name).write_text(f"2024-08-11,{track},0,WT,night,sleep,run{track},a")
-        os.utime(exports / name, (modified, modified))
-
-    def refreshed():
-        job.refresh(str(exports))
-        assert job.design.read().count() == job.subset.read().count()
-        return [row[1] for row in tuples(job.subset.read())], len(job.subset.current_folders())
-
-    assert refreshed() == ([], 1)
-    land("a.csv", 1, 1000)
-    assert refreshed() == ([1], 1)
-    land("b [copy].csv", 2, 2000)
-    assert refreshed() == ([1, 2], 2)
-    land("c.csv", 3, 3000)
-    with stopped_at_commit("subset"):
-        refreshed()
-    assert refreshed() == ([1, 2, 3], 1)
-    land("backdated.csv", 4, 500)
-    assert refreshed() == ([1, 2, 3, 4], 1)
-    land("a.csv", 5, 4000)
-    (exports / "c.csv").unlink()
-    assert refreshed() == ([2, 4, 5], 1)
-
-
 def test_validation_sets_bad_lines_aside_unchanged(spark, tmp_path):
     lines = table(spark, [(n, "rig.csv", n, text) for n, text in enumerate(EXPORT, 1)], "export_lines")
     job = ExportValidation(spark, str(tmp_path))
