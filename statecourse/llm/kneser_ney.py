@@ -38,17 +38,15 @@ class Smoothing:
     bigram_factor: float = 4.0
     # Counts are shared up to this multiple of the other class's rate.
     shared_ratio: float = 8.0
-    # No discount is below the total count over this number, so no more grams than this can outlast it.
-    max_grams: int = 2**20
 
 
-def bigram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct word bigrams, with the offsets of the texts. The first word follows a start mark."""
+def word_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every word with the one before it, and the offsets of the texts. A text's first word follows a start mark."""
     hashes, offsets = hash_words(folded(texts))
     words = hashes >> WORD_BITS
     previous = np.roll(words, 1)
     previous[offsets[offsets < len(words)]] = 0
-    return distinct_in_runs((previous << WORD_BITS | words).view(np.int64), offsets)
+    return (previous << WORD_BITS | words).view(np.int64), offsets
 
 
 @dataclass(frozen=True)
@@ -78,10 +76,13 @@ class ModelPair:
 
 
 def fit_pairs(examples: DataFrame, subsets: Sequence[Column], smoothing: Smoothing) -> list[ModelPair]:
-    """Fit a pair of models to each subset of the ``examples`` (text, label 0 or 1), all in one count."""
+    """Fit a pair of models to each subset of the ``examples`` (text, label 0 or 1), all in one count.
+
+    An example adds 1 to the count of each bigram in it, so one repetitive text cannot claim a phrase for its class.
+    """
 
     def listed(texts: pa.Array) -> dict:
-        grams, offsets = bigram_sets(texts)
+        grams, offsets = distinct_in_runs(*word_bigrams(texts))
         return {"gram": pa.ListArray.from_arrays(offsets, grams)}
 
     cells = [subset & (F.col("label") == label) for subset in subsets for label in (0, 1)]
@@ -98,10 +99,10 @@ def fit_pairs(examples: DataFrame, subsets: Sequence[Column], smoothing: Smoothi
 def _fit_orders(counts: DataFrame, smoothing: Smoothing, factor: float) -> list[_Order]:
     """One order of each subset's models. Only the grams and contexts that outlast a discount are collected."""
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]]
-    total, *sizes = counts.agg(*sums).first()
+    _, *sizes = counts.agg(*sums).first()
     sizes = np.reshape(sizes, (-1, 2)) + 1.0
     shares = sizes / sizes.sum(axis=1, keepdims=True)
-    discounts = np.maximum(factor * np.log(smoothing.chance) / np.log(shares), total / smoothing.max_grams)
+    discounts = factor * np.log(smoothing.chance) / np.log(shares)
 
     def frequent(table: DataFrame) -> tuple[pd.Index, np.ndarray]:
         rows = table.where(F.col("total") > float(discounts.min())).toArrow().sort_by("gram")
