@@ -6,6 +6,9 @@ those not yet reached, so a tile of close copies takes one comparison and one li
 A few anchors go into every tile of a large group. The members that their floods connect to the most popular
 label form the group's core, and need never meet one another. Each member outside the core then meets all the
 others in a second set of tiles. No link is lost, and a huge group of copies costs time in proportion to its size.
+
+That would be quadratic for a scattered group, one with more than a tile of members outside its core. The caller, who
+knows what the links mean, can take those groups over.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,33 +32,51 @@ _SAMPLED_PER_TILE = 32
 _MAX_BROADCAST_GROUPS = 100_000
 
 
-def link_within_groups(members: DataFrame, test: LinkTest, payloads: DataFrame | None = None) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    test: LinkTest,
+    payloads: DataFrame | None = None,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (doc_id, label) that connect the documents just as all linked pairs within the groups would.
 
     ``members`` is a stored table of ``group``, ``doc_id``, ``load`` (the share of a tile that the member fills,
     1 at most) and the columns that ``test`` reads. If most members are alone in their group, pass those
-    columns as ``payloads`` by ``doc_id`` instead, and they are fetched only for the others.
+    columns as ``payloads`` by ``doc_id`` instead, and they are fetched only for the others. A member
+    that is marked in an optional column ``leads`` is sure to be an anchor.
+
+    ``link_scattered`` gets the members of the scattered groups, if any, with a document of their group's ``core``.
+    It returns the links for those groups.
     """
     chance = F.least(F.col("load") * _SAMPLED_PER_TILE, F.lit(1.0))
     sample = members.where(_lot("size") < chance)
     sizes = sample.groupBy("group").agg(_blocks(F.sum(F.col("load") / chance)).alias("blocks"))
     split = F.col("blocks").isNotNull()
     home = F.zeroifnull(_block_among("blocks"))
-    anchor = split & (_lot("anchor") < _ANCHORS * F.col("load") / F.col("blocks"))
+    leads = F.col("leads") if "leads" in members.columns else F.lit(False)
+    anchor = split & (leads | (_lot("anchor") < _ANCHORS * F.col("load") / F.col("blocks")))
     tiled = (
-        _join_groups(members, sizes.where("blocks > 1"), "left")[0]
+        _join_groups(members, sizes.where("blocks > 1"), "left")
         .withColumn("tile", F.explode(F.when(anchor, _below(F.col("blocks"))).otherwise(F.array(home))))
         .withColumns({"follows": ~anchor, "again": split & (F.col("tile") == home)})
-        .drop("blocks")
+        .drop("blocks", "leads")
     )
     if payloads is not None:
         company = F.count("*").over(Window.partitionBy("group", "tile")) > 1
         needed = tiled.withColumn("company", company).where("company OR again").drop("company")
         tiled = join_on(needed, payloads, ["doc_id"])
     labels = materialise(_flood_tiles(tiled, test))
-    if (second := _second_tiles(labels.where("member IS NOT NULL").select("group", "label", "member.*"))) is not None:
-        labels = labels.select("doc_id", "label").union(_flood_tiles(second, test).select("doc_id", "label"))
-    return labels.select("doc_id", "label").where("doc_id != label")
+    links = labels.select("doc_id", "label")
+
+    split_up = labels.where("member IS NOT NULL").select("group", "label", "member.*")
+    cores = materialise(_cores(split_up).withColumn("scattered", (F.col("loose") > 1) & bool(link_scattered)))
+    for (scattered,) in cores.select("scattered").distinct().collect():
+        unsettled = _join_groups(split_up, cores.where(F.col("scattered") == scattered).drop("scattered"), "inner")
+        if scattered:
+            links = links.union(link_scattered(unsettled.drop("label", "firm", "loose")))
+        else:
+            links = links.union(_flood_tiles(_second_tiles(unsettled), test).select("doc_id", "label"))
+    return links.where("doc_id != label")
 
 
 def _lot(purpose: str) -> Column:
@@ -76,16 +97,16 @@ def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _join_groups(members: DataFrame, groups: DataFrame, how: str) -> tuple[DataFrame, bool]:
-    """Join a few numbers per group, by broadcast if the groups prove to be few. Also tells if there are any."""
+def _join_groups(members: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Join a few numbers per group, by broadcast if the groups prove to be few."""
     few = groups.limit(_MAX_BROADCAST_GROUPS + 1).toArrow()
     if len(few) > _MAX_BROADCAST_GROUPS:
-        return salted_join(members, materialise(groups), ["group"], how), True
-    return members.join(F.broadcast(groups.sparkSession.createDataFrame(few)), "group", how), len(few) > 0
+        return salted_join(members, materialise(groups), ["group"], how)
+    return members.join(F.broadcast(groups.sparkSession.createDataFrame(few)), "group", how)
 
 
-def _second_tiles(labelled: DataFrame) -> DataFrame | None:
-    """Pair each block of loose members, if any, with each block of its group. The core's blocks are numbered last."""
+def _cores(labelled: DataFrame) -> DataFrame:
+    """For each group with several labels, that of its ``core``, and how many blocks are ``firm`` and ``loose``."""
     popularity = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
     cores = popularity.groupBy("group").agg(
         F.count("*").alias("n_labels"),
@@ -93,16 +114,18 @@ def _second_tiles(labelled: DataFrame) -> DataFrame | None:
         _blocks(F.max("load")).alias("firm"),
         _blocks(F.sum("load") - F.max("load")).alias("loose"),
     )
-    members, any_loose = _join_groups(labelled, cores.where("n_labels > 1"), "inner")
-    if not any_loose:
-        return None
+    return cores.where("n_labels > 1").drop("n_labels")
+
+
+def _second_tiles(members: DataFrame) -> DataFrame:
+    """Pair each block of loose members with each block of its group. The core's blocks are numbered last."""
     in_core = F.col("label") == F.col("core")
     block = F.when(in_core, F.col("loose") + _block_among("firm")).otherwise(_block_among("loose"))
     partners = _below(F.col("loose") + F.when(in_core, 0).otherwise(F.col("firm")))
     tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
     paired = members.withColumn("partner", F.explode(partners))
     tiled = paired.withColumns({"tile": tile, "follows": in_core, "again": F.lit(False)})
-    return tiled.select(*labelled.columns, "tile").drop("label")
+    return tiled.drop("label", "core", "firm", "loose", "partner")
 
 
 def _flood_tiles(tiled: DataFrame, test: LinkTest) -> DataFrame:

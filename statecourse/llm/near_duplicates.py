@@ -4,19 +4,26 @@
 2. Documents that share a band are compared by the bit counts of their packed signatures. Those that could
    be similar enough, directly or through others, form a neighbourhood.
 3. Only the documents in neighbourhoods have their sets rebuilt, and are linked by their exact similarity.
+
+Pages of one template share bands and neighbourhoods without being copies. Such a crowd is never compared pair by pair.
+A crowded band becomes a neighbourhood as it is, and a crowded neighbourhood is broken up by the exact filters of
+``prefixes``, which leave together only the documents that share one of their rarest shingles.
 """
 
 import hashlib
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.arithmetic import clamp
+from statecourse.llm import prefixes
 from statecourse.llm.batches import offsets_of, pack, run_sums, unpack, with_computed
 from statecourse.llm.components import connected_components
 from statecourse.llm.corpus import kept_rows, text_hash, text_of
@@ -46,6 +53,7 @@ def near_duplicates(
 
     A null or wordless text is linked with nothing. A row of null id is too, and is kept with a null component.
     Rows that share an id are one document, linked wherever any of its texts is. Other columns are ignored.
+    An empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), "text")
     sketches = staged(_with_sketches(texts, shingle_words, minhash).drop("text"), "sketches")
@@ -59,7 +67,8 @@ def near_duplicates(
 
     plausible = _plausible(minhash, threshold)
     in_bands = distinct.select(F.explode("bands").alias("group"), "doc_id", F.lit(1 / docs_per_tile).alias("load"))
-    candidates = link_within_groups(in_bands, plausible, distinct.select("doc_id", "signature"))
+    signatures = distinct.select("doc_id", "signature")
+    candidates = link_within_groups(in_bands, plausible, signatures, lambda crowd: crowd.select("doc_id", "core"))
     neighbourhoods = connected_components(candidates).toDF("doc_id", "group")
 
     needed = attach(texts, neighbourhoods, ["doc_id"], lookup_bytes=measured_bytes(neighbourhoods))
@@ -67,7 +76,8 @@ def near_duplicates(
     sets = _with_sketches(once, shingle_words, minhash, "n_shingles bigint, signature binary, shingles binary")
     load = clamp(F.col("n_shingles") / SHINGLES_PER_TILE, 1 / docs_per_tile, 1.0).alias("load")
     neighbours = materialise(sets.where("n_shingles > 0").select("group", "doc_id", load, "signature", "shingles"))
-    links = link_within_groups(neighbours, _confirmed(plausible, threshold))
+    confirmed = _confirmed(plausible, threshold)
+    links = link_within_groups(neighbours, confirmed, link_scattered=partial(_link_crowds, confirmed, threshold))
 
     components = connected_components(links.union(copies)).toDF("doc_id", "component_id")
     labelled = salted_join(sketches.select("doc_id", "n_shingles", "text_hash"), components, ["doc_id"], "left")
@@ -83,6 +93,23 @@ def drop_near_duplicates(
     return kept_rows(docs, near_duplicates(docs, threshold, shingle_words))
 
 
+def _link_crowds(confirmed: LinkTest, threshold: float, crowds: DataFrame) -> DataFrame:
+    """Link within the clusters that shared prefixes form. One that is scattered too is taken prefix by prefix.
+
+    Near copies share most of their prefixes, and would meet once for each if the clusters did not settle them first.
+    """
+    matches = materialise(prefixes.prefix_matches(crowds, threshold))
+
+    def regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+        return materialise(members.drop("group", "core").join(groups, "doc_id"))
+
+    def link_by_prefix(members: DataFrame) -> DataFrame:
+        groups = prefixes.distinct_holders(matches.join(members, "doc_id", "left_semi"))
+        return link_within_groups(regrouped(members, groups), confirmed)
+
+    return link_within_groups(regrouped(crowds, prefixes.clusters(matches)), confirmed, link_scattered=link_by_prefix)
+
+
 def _with_sketches(
     docs: DataFrame,
     shingle_words: int,
@@ -120,14 +147,20 @@ def _confirmed(plausible: LinkTest, threshold: float) -> LinkTest:
     def prepare(rows: pa.StructArray) -> Callable[[int, np.ndarray], np.ndarray]:
         shingles, offsets = unpack(rows.field("shingles"), "u8")
         sets, sizes, estimated = np.split(shingles, offsets[1:-1]), np.diff(offsets), plausible(rows)
+        # A set has no more in common with any other than it shares with all of these together.
+        shared = run_sums(pd.Index(shingles).duplicated(keep=False), offsets)
+
+        def suffices(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+            return out_of * common >= needed * (sizes[row] + sizes[others] - common)
 
         def linked(row: int, others: np.ndarray) -> np.ndarray:
-            hits = estimated(row, others)
+            hits = suffices(np.minimum(shared[row], shared[others]), row, others)
+            hits[hits] = estimated(row, others[hits])
             if hits.any():
                 own, others = sets[row], others[hits]
                 theirs = np.concatenate([sets[other] for other in others.tolist()])
                 common = run_sums(own.take(own.searchsorted(theirs), mode="clip") == theirs, offsets_of(sizes[others]))
-                hits[hits] = out_of * common >= needed * (len(own) + sizes[others] - common)
+                hits[hits] = suffices(common, row, others)
             return hits
 
         return linked

@@ -9,14 +9,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from statecourse.llm import near_duplicates as operator
 from statecourse.llm.components import connected_components
 from statecourse.llm.linking import link_within_groups
 from statecourse.llm.minhash import MinHash, shingle_sets
 from statecourse.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from statecourse.llm.prefixes import clusters, distinct_holders, prefix_matches
 from statecourse.session import changed_settings
+from statecourse.sources.scratch import materialise
 from tests.builders import table, tuples
 from tests.llm.builders import DOCS, ODD_TEXTS, documents, prose, with_clashes
 
+SETS = "doc_id bigint, shingles binary"
+
 
 def plain_set(text):
     words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
@@ -65,6 +70,9 @@ def test_groups_equal_those_of_all_pairs(spark, docs_per_tile):
     texts += [numbered("chain", 10 * step, 10 * step + 100) for step in range(12)]
     texts += [edited(base, seed, 1 + seed % 5) for seed in range(60)] + [base] * 40
     texts += [f"{prose(seed, 10 + seed % 20)} {passage}" for seed in range(100, 130)]
+    # Pages of a template whose teasers, each shown on two pages, connect them all; every fifth has a near copy.
+    teased = [f"{prose(2, 40)} {numbered('t', 30 * page, 30 * page + 60)} page{page}" for page in range(30)]
+    texts += teased + [f"{text} again" for text in teased[::5]]
     random.Random(0).shuffle(texts)
     sets = list(map(plain_set, texts))
     pairs = combinations(enumerate(sets), 2)
@@ -90,6 +98,47 @@ def test_a_huge_group_of_copies_costs_comparisons_in_proportion_to_its_size(spar
     assert compared.value < 30_000
 
 
+def test_the_prefix_filters_lose_no_similar_pair(spark):
+    generator = random.Random(0)
+    sets = [set(generator.sample(range(n % 9 * 6, n % 9 * 6 + 14), generator.randint(1, 12))) for n in range(250)]
+    sets += [set(range(100, 130)) | set(range(1000 * n, 1000 * n + n % 14)) for n in range(1, 60)]
+    rows = table(spark, [(n, np.array(sorted(own)).tobytes()) for n, own in enumerate(sets)], SETS)
+    similar = {(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 4 * len(a & b) >= 3 * len(a | b)}
+    matches = materialise(prefix_matches(rows, 0.75))
+    for groups in (clusters(matches), distinct_holders(matches)):
+        members = groups.groupBy("group").agg(F.sort_array(F.collect_list("doc_id"))).collect()
+        together = {pair for _, own in members for pair in combinations(own, 2)}
+        assert len(similar) > 500 and similar <= together
+    assert len(together) < len(sets) ** 2 / 10
+
+
+def test_pages_of_a_template_cost_comparisons_in_proportion_to_their_number(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(members, test, *others, **options):
+        def prepare(rows):
+            linked = test(rows)
+            return lambda row, rest: compared.add(len(rest)) or linked(row, rest)
+
+        return link_within_groups(members, prepare, *others, **options)
+
+    def comparisons(n_pages):
+        """Similarities of 0.5 and 0.67, and of 0.5 to 0.72 where neighbours share a teaser. Each site has one copy."""
+        sites = [(0, 50, 50), (1, 25, 25), (2, 25, 50)]
+        texts = [
+            f"{numbered(f'site{site}x', 0, 104)} {numbered(f'own{site}x', step * page, step * page + length)}"
+            for site, step, length in sites
+            for page in range(n_pages)
+        ]
+        before, docs = compared.value, documents(spark, texts + [f"{text} again" for text in texts[::n_pages]])
+        dropped = near_duplicates(docs, docs_per_tile=32).where("NOT kept").select("doc_id", "component_id")
+        assert tuples(dropped) == [(3 * n_pages + site, site * n_pages) for site in range(3)]
+        return compared.value - before
+
+    monkeypatch.setattr(operator, "link_within_groups", counting)
+    assert comparisons(1600) < 2.5 * comparisons(800)
+
+
 def test_components_when_no_task_sees_more_than_a_few_links(spark):
     generator = random.Random(0)
     path = generator.sample(range(-50, 150), 200)
