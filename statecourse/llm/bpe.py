@@ -135,7 +135,7 @@ def with_token_ids(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False)
 
     A null, empty or blank text has no ids. The string of a special token in a text becomes that token.
     With ``decode``, the same task also adds ``decoded``, as ``with_decoded`` would. Every row is encoded on
-    its own, repeated or not, and input columns of these names are replaced.
+    its own, repeated or not, and input columns of these names are replaced. An empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> dict:

@@ -59,6 +59,7 @@ def prefix_examples(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
 
     Turns go by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns. A null role
     or text is empty, and the rows of null ``conv_id`` are one conversation. Other columns are ignored.
+    An empty table gives no examples.
     """
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
     sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns"))

@@ -71,6 +71,7 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, batches: int = 1) -> D
     that text; ``kept``; ``text_sha256``; and ``text_hash``. Texts are equal only if identical, and null counts
     as empty. A text that the index already holds keeps its document. Otherwise the largest ``doc_id`` stays,
     and a null one only if there is no other. Repeated rows share a verdict. Other columns are ignored.
+    An empty table gives no verdicts and adds nothing to the index.
 
     A large backlog can go in as several ``batches``, each appended on its own, so that a failure costs only
     one of them. They run from the largest ids down, so the result is the same for any number.

@@ -74,6 +74,7 @@ def write_ledger(docs: DataFrame, path: str) -> DataFrame:
 
     It has a row for each input row, repeated or not: ``doc_id``, the ``MEASUREMENTS`` and ``failure_bits``.
     Other input columns are ignored. A null text measures like an empty one, and fails ``too_few_words`` alone.
+    An empty table gives an empty ledger.
     """
     schema = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
     measured = with_computed(docs.select("doc_id", "text"), text_of(), _measure, schema)
