@@ -4,9 +4,12 @@ The kernel of two texts is the number of n-grams, of all blended lengths, that a
 so that a text's kernel with itself is 1. One-versus-rest kernel ridge regression is solved in the span of a
 few landmark texts (the Nyström approximation). The n-grams are of UTF-8 bytes, after case and punctuation
 are folded away, and are hashed to a fixed width, so that scoring a batch of texts is a matrix product.
+
+The regression only chooses among the languages that it knows, and with a single one it is always sure. Whether a text
+is in the chosen language at all is judged apart, by how much of it consists of n-grams of that language's landmarks.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,11 +28,15 @@ from statecourse.llm.words import GOLDEN, LOW_BYTES, eight_bytes, folded
 UNDETERMINED = "und"
 MAX_EXAMPLES = 8_000
 LANDMARKS = 256
-MIN_SCORE = 0.4
+MIN_FAMILIARITY = 0.5
 
 _LETTER = r"\p{L}"
+# Numbers, codes and runs of blanks are neither familiar nor foreign.
+_NO_WORDS = r"(?: |[0-9]\w*){2,}"
 # The cells of one batch's presence matrix.
 _BATCH_CELLS = 2**21
+# Every text is given so many ordinary n-grams, so that one rare word does not make it foreign.
+_NEUTRAL_GRAMS = 8
 
 
 @dataclass(frozen=True)
@@ -44,27 +51,68 @@ class Spectrum:
         """How many texts go into one matrix."""
         return max(_BATCH_CELLS >> self.bits, 1)
 
-    def presence(self, texts: pa.Array) -> np.ndarray:
-        """A row per text with 1 for each n-gram in it."""
+    def grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The text and the hash of every occurrence of an n-gram, a bounded number at a time."""
         data, offsets = unpack(pc.binary_join_element_wise("", folded(texts), "", " "))
-        windows, cells = eight_bytes(data), np.zeros(len(texts) << self.bits, np.float32)
+        windows = eight_bytes(data)
         for start in range(0, len(data), SLICE_BYTES):
             row = owners((offsets - start).clip(0, SLICE_BYTES))
             left = (offsets[1:] - start)[row] - np.arange(len(row))
-            row <<= self.bits
             for length in self.lengths:
                 columns = ((windows[start : start + SLICE_BYTES] & LOW_BYTES[length]) * GOLDEN) >> (64 - self.bits)
-                cells[(row + columns.view(np.int64))[left >= length]] = 1
+                yield row[left >= length], columns.view(np.int64)[left >= length]
+
+    def presence(self, texts: pa.Array, dtype: type = np.float32) -> np.ndarray:
+        """A row per text with 1 for each n-gram in it."""
+        cells = np.zeros(len(texts) << self.bits, dtype)
+        for rows, columns in self.grams(texts):
+            cells[(rows << self.bits) + columns] = 1
         return cells.reshape(len(texts), 1 << self.bits)
 
 
+# Long n-grams tell languages of one script apart, and wide hashes keep foreign ones from matching by chance.
+_VOCABULARY = Spectrum(lengths=(4,), bits=19)
+
+
+@dataclass(frozen=True)
+class Vocabularies:
+    """For each language, the n-grams of its landmarks as packed bits, and how much of a text they usually cover."""
+
+    known: np.ndarray
+    usual: np.ndarray
+
+    @classmethod
+    def of(cls, bits: np.ndarray, language: np.ndarray, n_languages: int) -> "Vocabularies":
+        """From each landmark's packed n-grams and language. Each landmark is measured against the others alone."""
+        known, usual = np.zeros((n_languages, bits.shape[1]), np.uint8), np.zeros(n_languages)
+        for number in np.unique(language):
+            own, repeated = bits[language == number], 0
+            for landmark in own:
+                repeated |= known[number] & landmark
+                known[number] |= landmark
+            covered, sizes = (np.bitwise_count(some).sum(axis=1) for some in (own & repeated, own))
+            usual[number] = np.median(covered / np.maximum(sizes, 1))
+        return cls(known, usual)
+
+    def familiarity(self, texts: pa.Array, language: np.ndarray) -> np.ndarray:
+        """The share of each text that its language's n-grams cover, over the usual one; 1 if that is not known."""
+        covered, sizes = np.zeros((2, len(texts)))
+        for rows, columns in _VOCABULARY.grams(pc.replace_substring_regex(folded(texts), _NO_WORDS, " ")):
+            found = self.known[language[rows], columns >> 3] >> (7 - (columns & 7)) & 1
+            covered += np.bincount(rows, found, len(texts))
+            sizes += np.bincount(rows, minlength=len(texts))
+        as_usual = np.divide(covered, self.usual[language], out=sizes.copy(), where=self.usual[language] > 0)
+        return (as_usual + _NEUTRAL_GRAMS) / (sizes + _NEUTRAL_GRAMS)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The product of ``factors`` maps n-grams to the languages' outputs. None exceeds the landmark matrix."""
 
     spectrum: Spectrum
-    languages: tuple[str, ...]
-    factors: tuple[np.ndarray, ...]
+    languages: tuple[str, ...] = ()
+    factors: tuple[np.ndarray, ...] = ()
+    vocabularies: Vocabularies | None = None
 
 
 def has_letter() -> Column:
@@ -76,6 +124,10 @@ def _norms(presence: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(presence @ np.ones(presence.shape[1], np.float32), 1))[:, None]
 
 
+def _as_rows(packed: pa.ChunkedArray, dtype: str = "u1") -> np.ndarray:
+    return unpack(packed.combine_chunks(), dtype)[0].reshape(len(packed), -1)
+
+
 def fit_languages(
     docs: DataFrame,
     max_examples: int = MAX_EXAMPLES,
@@ -90,14 +142,15 @@ def fit_languages(
     sample = labelled_sample(docs, docs, "lang", max_examples).where(has_letter())
 
     def packed_bits(texts: pa.Array) -> dict:
-        return {"bits": list(map(bytes, np.packbits(spectrum.presence(texts) > 0, axis=1)))}
+        spectra = {"bits": spectrum, "vocabulary": _VOCABULARY}
+        return {name: list(map(bytes, np.packbits(own.presence(texts, bool), axis=1))) for name, own in spectra.items()}
 
-    first = sample.select("draw", "text").orderBy("draw").limit(landmarks)
-    chosen = with_computed(first, F.col("text"), packed_bits, "bits binary", max_rows=spectrum.batch_rows)
-    bits, bounds = unpack(chosen.select("draw", "bits").toArrow().sort_by("draw")["bits"].combine_chunks())
-    if not len(bits):
-        return LanguageModel(spectrum, (), ())
-    bits = bits.reshape(len(bounds) - 1, -1)
+    first = sample.select("draw", "label", "text").orderBy("draw", "label").limit(landmarks)
+    chosen = with_computed(first, F.col("text"), packed_bits, "bits binary, vocabulary binary", max_rows=16)
+    chosen = chosen.drop("text").toArrow().sort_by("draw")
+    if not len(chosen):
+        return LanguageModel(spectrum)
+    bits, vocabulary = (_as_rows(chosen[name]) for name in ("bits", "vocabulary"))
 
     def landmark_matrix() -> np.ndarray:
         presence = np.unpackbits(bits, axis=1).astype(np.float32)
@@ -112,7 +165,7 @@ def fit_languages(
 
     compared = with_computed(sample, F.col("text"), kernel_rows, "kernel binary", max_bytes=2**22)
     examples = compared.select("draw", "label", "kernel").toArrow().sort_by("draw")
-    kernel = unpack(examples["kernel"].combine_chunks(), "f4")[0].reshape(len(examples), -1).astype(float)
+    kernel = _as_rows(examples["kernel"], "f4").astype(float)
     languages, language = np.unique(examples["label"].to_numpy(), return_inverse=True)
     targets = np.zeros((len(languages), len(bits)))
     np.add.at(targets, language, kernel)
@@ -121,36 +174,47 @@ def fit_languages(
     system = kernel.T @ kernel + ridge * (basis.T @ basis)
     weights = np.linalg.lstsq(system, targets.T, rcond=1e-9)[0].astype(np.float32)
     factors = (basis @ weights,) if len(languages) <= len(bits) else (basis, weights)
-    return LanguageModel(spectrum, tuple(languages), factors)
+    vocabularies = Vocabularies.of(vocabulary, languages.searchsorted(chosen["label"].to_numpy()), len(languages))
+    return LanguageModel(spectrum, tuple(languages), factors, vocabularies)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, familiarity: bool = False) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, judged from the whole ``text`` alone.
 
     The score is the best regression output, plus an even share of what the outputs together lack of 1. A
-    text unlike all examples thus scores about one over the number of languages. Ties go to the first language
-    by name. A null or letterless text, or any text if nothing was learned, is ``und`` with score 0. Every row
-    is judged on its own, repeated or not, and input columns of these two names are replaced.
+    text unlike all examples thus scores about one over the number of languages. The optional ``familiarity`` does not
+    depend on that number: it is about 1 for a text in the predicted language, and near 0 for one that is unlike it.
+
+    Ties go to the first language by name. A null or letterless text, or any text if nothing was learned, is ``und``
+    with both figures 0. Every row is judged on its own, repeated or not, and input columns of these names are
+    replaced. An empty table stays empty.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def predict(texts: pa.Array) -> dict:
         if not model.languages:
-            return {"lang_pred": names.repeat(len(texts)), "score": np.zeros(len(texts))}
+            return {"lang_pred": names.repeat(len(texts)), **dict.fromkeys(["score", "familiarity"], [0] * len(texts))}
         presence = model.spectrum.presence(texts)
         outputs = reduce(np.matmul, model.factors, presence) / _norms(presence).astype(float)
-        score = outputs.max(axis=1) + (1 - outputs.sum(axis=1)) / len(model.languages)
+        best, score = outputs.argmax(axis=1), outputs.max(axis=1) + (1 - outputs.sum(axis=1)) / len(model.languages)
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        best = np.where(lettered, outputs.argmax(axis=1), -1)
-        return {"lang_pred": names[best], "score": score.clip(0, 1) * lettered}
+        columns = {"lang_pred": names[np.where(lettered, best, -1)], "score": score.clip(0, 1) * lettered}
+        if familiarity:
+            columns["familiarity"] = model.vocabularies.familiarity(texts, best) * lettered
+        return columns
 
-    return with_computed(docs, text_of(), predict, "lang_pred string, score double", max_rows=model.spectrum.batch_rows)
+    schema = "lang_pred string, score double" + (", familiarity double" if familiarity else "")
+    return with_computed(docs, text_of(), predict, schema, max_rows=model.spectrum.batch_rows)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The rows that score at least ``min_score`` for a ``wanted`` language (by default any), unchanged."""
-    rows = with_language(docs.select("text", F.struct(*map(quoted, docs.columns)).alias("row")), model)
+    """The rows of a ``wanted`` language (by default any) that are familiar enough to be in it, unchanged."""
+    rows = docs.select("text", F.struct(*map(quoted, docs.columns)).alias("row"))
     accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
-    return rows.where(accepted & (F.col("score") >= min_score)).select("row.*")
+    judged = with_language(rows, model, familiarity=True)
+    return judged.where(accepted & (F.col("familiarity") >= min_familiarity)).select("row.*")

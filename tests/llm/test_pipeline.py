@@ -29,6 +29,7 @@ def planted(tmp_path):
     rows += [(300, None, None, None, None), (301, "", "aa", "source", 0), (302, "12 34", "bb", None, 5)]
     rows += [(303, *rows[1][1:]), rows[3], (304, *document(2, " and more")[1:])]
     rows += [(305, prose(305, 60_000, ALPHABETS["aa"]), None, None, None)]
+    rows += [(306, "Это русский текст", None, None, None)]
     return write_corpus(tmp_path, rows, [(doc_id, None, int(doc_id % 7 == 0)) for doc_id in range(200)])
 
 
@@ -39,7 +40,7 @@ def test_each_stage_drops_what_was_planted_for_it(spark, planted):
     docs = with_clashes(read_corpus(spark, planted, "documents"), "score", "kept", "label", "ids")
     columns, expected = docs.columns, ids(docs)
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), dropped in zip(filters, [range(0, 300, 7), [300, 301, 302], [1, 3], [304]], strict=True):
+    for (name, stage), dropped in zip(filters, [range(0, 300, 7), [300, 301, 302, 306], [1, 3], [304]], strict=True):
         docs = staged(stage(spark, docs, planted), name)
         for doc_id in dropped:
             expected.remove(doc_id)
