@@ -2,7 +2,8 @@
 
 The documents are range-sorted by their Hilbert keys and laid end to end, and the stream is cut at every
 multiple of the sequence length. A sequence thus holds similar documents, and only the last one is short.
-Texts are tokenised once, and their ids are shuffled once, in the narrowest integers that hold them.
+Texts are tokenised once. Only their keys and lengths are sorted, and their ids are shuffled once, in the narrowest
+integers that hold them.
 """
 
 import numpy as np
@@ -20,7 +21,6 @@ from statecourse.sources.scratch import staged
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 
-_TOKENS_PER_RANGE = 2**25
 _ID_BYTES = np.dtype(ID_TYPE).itemsize
 
 
@@ -55,8 +55,11 @@ def pack_documents(
 
     schema = "ids binary, doc_tokens bigint, curve_key bigint"
     keyed = with_computed(docs.select("doc_id", "text"), text_of(), tokenise, schema, CHUNK_BYTES, CHUNK_ROWS)
-    order = ["curve_key", "doc_id", "doc_tokens"]
-    laid = with_total_before(staged(keyed.drop("text"), "tokens"), order, "doc_tokens", "begin", _TOKENS_PER_RANGE)
+    tokens = staged(keyed.drop("text").withColumn("row", F.monotonically_increasing_id()), "tokens")
+    order = ["curve_key", "doc_id", "doc_tokens", "row"]
+    begins = with_total_before(tokens.select(order), order, "doc_tokens", "begin").select("row", "begin")
+    # A task holds two numbers per document, and the ids stream past them without being sorted.
+    laid = tokens.join(begins.hint("shuffle_hash"), "row")
 
     spanned = F.expr(f"sequence(begin DIV {sequence_length}, (begin + doc_tokens - 1) DIV {sequence_length})")
     edge = F.col("sequence_id") * sequence_length
