@@ -25,8 +25,7 @@ def sample_versions(samples: DataFrame, revisions: DataFrame) -> DataFrame:
     received at the same time go by ``revision_id``. Rows without a fish or a time are ignored. The versions
     meet their successors by number, not in a window, so one sample may have any share of the revisions.
     """
-    distinct = materialise(where_known(revisions, *SAMPLE_KEY).distinct())
-    distinct = distinct.withColumnRenamed("received_at", "valid_from")
+    distinct = where_known(revisions, *SAMPLE_KEY).distinct().withColumnRenamed("received_at", "valid_from")
     numbered = materialise(with_position(distinct, ["valid_from", "revision_id"], SAMPLE_KEY))
     ends = numbered.selectExpr(*SAMPLE_KEY, "place - 1 AS place", "valid_from AS valid_to")
     first_ends = ends.where("place = 0").drop("place")

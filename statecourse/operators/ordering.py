@@ -1,11 +1,11 @@
 """Positions and ranks in a sort order, without sending a table or a group through one task.
 
-A window sorts each of its partitions in a single task. Here the sort key is first cut into ranges of
-about equal size, at values taken from a thin sample. A window then works inside each range, and
-the rows of the earlier ranges are added as an offset. The sample only balances the work: any cuts give
-the same result. A row's range depends on nothing but its key, so retried tasks agree with first runs.
+A window sorts each of its partitions in a single task. Here Spark's range exchange does the sorting, so every task
+gets an equal stretch of the order, and the rows of the earlier stretches are added as an offset. The exchange draws
+new bounds whenever it is planned, so its result is stored once: the offsets and the rows then always agree, whichever
+tasks are run again.
 
-The input is read several times, so ``materialise`` one that is costly or not deterministic.
+The input is read twice, to sample the bounds and to sort. Its rows must be the same both times.
 """
 
 import json
@@ -16,151 +16,94 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statecourse.functions.columns import ColumnOrName, as_column, quoted
-from statecourse.operators.joins import attach, join_on
-from statecourse.operators.skew import row_hash
-from statecourse.session import shuffle_partitions
-from statecourse.sources.scratch import materialise
+from statecourse.operators.joins import attach
+from statecourse.operators.summaries import count_by, summarise
+from statecourse.sources.scratch import staged
 
 RANGE = "_range"
-ROWS_PER_RANGE = 2_000_000
 
-_FEWEST_RANGES = 32
-_SAMPLES_PER_RANGE = 20
-_NOT_WORTH_CUTTING = 20_000
+_IN_RANGE = "_in_range"
 # The low bits of monotonically_increasing_id count the rows of a task.
 _ROW_BITS = 33
-_EXACT_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-}
 
 
-def with_ranges(
-    df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, at_least: int = _FEWEST_RANGES, isolate_cuts: bool = False
-) -> DataFrame:
-    """Add ``RANGE``, a number that never falls as the keys rise (nulls first), to a table of ``n_rows``.
+def _row_of_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
 
-    With ``isolate_cuts`` an odd range holds the rows that equal a cut, and an even one those between two
-    cuts. A value that is common enough to overload a task is sure to become a cut.
-    """
-    keyed = df.withColumn("_key", F.struct(*(as_column(key).alias(f"k{i}") for i, key in enumerate(keys))))
-    cuts = _sample_cuts(keyed.select("_key"), n_rows, at_least)
-    array_type = f"array<{keyed.schema['_key'].dataType.simpleString()}>"
-    key, passed = F.col("_key"), F.col(RANGE)
-    # Bit operations spare the search the overflow checks of ANSI arithmetic, which would dominate it.
-    doubled = F.shiftleft(passed, 1)
-
-    def cut_at(some_cuts: list[str], place: Column) -> Column:
-        return F.get(F.from_json(F.lit(f"[{','.join(some_cuts)}]"), array_type, _EXACT_TIMES), place)
-
-    # A binary search with one projection per step, which keeps it inside whole-stage code generation.
-    # Each step carries only the cuts that it can reach, so a task receives every cut just once.
-    keyed = keyed.withColumn(RANGE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        middle = cut_at(cuts[2**bit - 1 :: 2 ** (bit + 1)], passed)
-        keyed = keyed.withColumn(RANGE, doubled.bitwiseOR(F.when(middle <= key, 1).otherwise(0)))
-    if isolate_cuts:
-        on_cut = cut_at(["null", *cuts], passed) == key
-        keyed = keyed.withColumn(RANGE, F.when(on_cut, doubled - 1).otherwise(doubled))
-    return keyed.drop("_key")
-
-
-def _ranges_for(df: DataFrame, n_rows: int) -> int:
-    to_fill_tasks = min(4 * shuffle_partitions(df.sparkSession), n_rows // _NOT_WORTH_CUTTING)
-    return max(to_fill_tasks, n_rows // ROWS_PER_RANGE)
-
-
-def _sample_cuts(keys: DataFrame, n_rows: int, at_least: int) -> list[str]:
-    """One key per range, ascending, however many ranges the rows need. As JSON they become a single literal."""
-    wanted = max(at_least, _ranges_for(keys, n_rows))
-    sample = keys.sample(min(1.0, wanted * _SAMPLES_PER_RANGE / max(n_rows, 1)), seed=0)
-    # Of a large table the sample is one row in 100,000. Its sort can spill, and only the cuts leave it.
-    in_order = sample.repartition(1).sortWithinPartitions("_key")
-    spaced = in_order.where((F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == 0)
-    return [cut for (cut,) in spaced.select(F.to_json("_key", _EXACT_TIMES)).collect()]
-
-
-def _add_offsets(
-    ranged: DataFrame, within: Column, offset: Column, group_by: Sequence[str], name: str, amount: Column | None = None
-) -> DataFrame:
-    """Add ``name``: a count ``within`` the row's range, plus an ``offset`` worked out from ``_rows``.
 
-    ``_rows`` is the size, or total ``amount``, of a group's part of a range. The ranges are cut on the group
-    first, so only the group at a range's lower cut can have an offset there. That bounds the broadcast table
-    to one row per range.
-    """
-    keys = [*group_by, RANGE]
-    sizes = ranged.groupBy(*keys).agg((F.count("*") if amount is None else F.sum(amount)).alias("_rows"))
-    offsets = sizes.select(*keys, offset.alias("_offset")).where("_offset != 0")
-    joined = join_on(ranged.withColumn(name, within), F.broadcast(offsets), keys, "left")
-    return joined.withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0))).drop(RANGE, "_offset")
+def _range_sorted(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    in_order = df.orderBy(*map(as_column, order))
+    return staged(in_order.withColumns({RANGE: F.spark_partition_id(), _IN_RANGE: _row_of_task()}), "sorted")
+
 
+def with_ranges(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """The table as stored with ``RANGE``, a number that never falls as the keys rise (nulls first).
 
-def _rows_through_range(group_by: Sequence[str]) -> Column:
-    return F.sum("_rows").over(Window.partitionBy(*group_by).orderBy(RANGE))
+    There is at most one range per shuffle partition. They are about equally large, but equal keys share one.
+    """
+    return _range_sorted(df, keys).drop(_IN_RANGE)
 
 
-def _total_before_range(ranged: DataFrame, amount: Column) -> Column:
-    """The offsets of a table without groups: one number per range, looked up in a constant array."""
-    sizes = dict(ranged.groupBy(RANGE).agg(F.sum(amount)).collect())
-    before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+def _total_before_range(ranged: DataFrame, total: Column) -> Column:
+    """An aggregate over all earlier ranges. There is one number per range, so they are looked up in an array."""
+    totals = dict(ranged.groupBy(RANGE).agg(total).collect())
+    before = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     return F.get(F.from_json(F.lit(json.dumps(list(before))), "array<bigint>"), RANGE)
 
 
+def _in_earlier_ranges(total: str, group_by: Sequence[str]) -> Column:
+    """The same for groups, in a table with one row for each group and range."""
+    return F.sum(total).over(Window.partitionBy(*group_by).orderBy(RANGE)) - F.col(total)
+
+
 def with_position(
-    df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (), name: str = "place"
+    df: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = (), name: str = "place"
 ) -> DataFrame:
     """Number the rows of the table, or of each group, from 1 in ascending order with nulls last.
 
-    End ``order_by`` with a unique column: it settles ties, and lets a run of equal values be split.
+    End ``order_by`` with a unique column: it settles ties, and lets a run of equal values be split. The sort is the
+    only shuffle of the rows, unless the groups are too many to broadcast.
     """
-    keys = [as_column(key) for key in order_by]
-    n_rows, *n_known = df.agg(F.count("*"), *map(F.count, keys)).first()
-    if group_by and n_rows <= _NOT_WORTH_CUTTING:
-        in_group = Window.partitionBy(*group_by).orderBy(*_ascending(order_by))
-        return df.withColumn(name, F.row_number().over(in_group).cast("bigint"))
-    range_key = list(group_by)
-    for key, known in zip(keys, n_known, strict=True):
-        range_key += [key.isNull(), key] if known < n_rows else [key]
-    ranged = with_ranges(df, range_key, n_rows)
-    in_range = F.row_number().over(Window.partitionBy(RANGE, *group_by).orderBy(*_ascending(order_by)))
+    ranged = _range_sorted(df, [*group_by, *_ascending(order_by)])
     if not group_by:
-        return ranged.withColumn(name, in_range + _total_before_range(ranged, F.lit(1))).drop(RANGE)
-    return _add_offsets(ranged, in_range, _rows_through_range(group_by) - F.col("_rows"), group_by, name)
+        offset = _total_before_range(ranged, F.count("*"))
+    else:
+        part = [RANGE, *group_by]
+        parts = summarise(ranged, part, _rows=F.count("*"), _first=F.min(_IN_RANGE))
+        offsets = parts.select(*part, (_in_earlier_ranges("_rows", group_by) - F.col("_first")).alias("_offset"))
+        ranged, offset = attach(ranged, offsets, part), F.col("_offset")
+    return ranged.withColumn(name, offset + F.col(_IN_RANGE) + 1).drop(RANGE, _IN_RANGE, "_offset")
 
 
 def with_total_before(
-    df: DataFrame,
-    order_by: Sequence[str],
-    amount: str,
-    name: str,
-    amount_per_range: int | None = None,
-    group_by: Sequence[str] = (),
+    df: DataFrame, order_by: Sequence[str], amount: str, name: str, group_by: Sequence[str] = ()
 ) -> DataFrame:
     """For each row, sum a whole, non-null ``amount`` over the rows of its group that sort before it (nulls first).
 
-    ``amount_per_range`` sizes the tasks, for rows whose width follows their amount.
+    The rows are shuffled twice, so leave wide columns out and join them on afterwards.
     """
-    value = as_column(amount)
-    n_rows, total = df.agg(F.count("*"), F.zeroifnull(F.sum(value))).first()
-    as_narrow_rows = total * ROWS_PER_RANGE // amount_per_range if amount_per_range else n_rows
-    ranged = with_ranges(df, [*group_by, *order_by], n_rows, max(_FEWEST_RANGES, _ranges_for(df, as_narrow_rows)))
-    in_range = Window.partitionBy(RANGE, *group_by).orderBy(*map(as_column, order_by))
-    within = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - value
+    value, part = as_column(amount), [RANGE, *group_by]
+    ranged = with_ranges(df, [*group_by, *order_by])
+    in_part = Window.partitionBy(*part).orderBy(*map(as_column, order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumn(name, F.sum(value).over(in_part) - value)
     if not group_by:
-        return ranged.withColumn(name, within + _total_before_range(ranged, value)).drop(RANGE)
-    return _add_offsets(ranged, within, _rows_through_range(group_by) - F.col("_rows"), group_by, name, value)
+        offset = _total_before_range(ranged, F.sum(value))
+    else:
+        # Only the group that a range begins with can have an offset there.
+        parts = summarise(ranged, part, _total=F.sum(value))
+        offsets = parts.select(*part, _in_earlier_ranges("_total", group_by).alias("_offset")).where("_offset != 0")
+        within, offset = attach(within, offsets, part, "left"), F.zeroifnull("_offset")
+    return within.withColumn(name, F.col(name) + offset).drop(RANGE, "_offset")
 
 
 def with_count_at_or_below(df: DataFrame, value: str, group_by: Sequence[str], name: str) -> DataFrame:
-    """For each row, count the rows of its group whose non-null ``value`` is no greater than its own."""
-    ranged = with_ranges(df, [*group_by, value], df.count(), isolate_cuts=True)
-    # The rows on a cut all tie. They need no sorting, so they are scattered and counted by the offset.
-    on_cut = F.col(RANGE) % 2 == 1
-    scatter = F.when(on_cut, row_hash(df))
-    in_range = F.count("*").over(Window.partitionBy(RANGE, *group_by, scatter).orderBy(value))
-    offset = _rows_through_range(group_by) - F.when(on_cut, 0).otherwise(F.col("_rows"))
-    return _add_offsets(ranged, F.when(on_cut, 0).otherwise(in_range), offset, group_by, name)
+    """For each row, count the rows of its group whose non-null ``value`` is no greater than its own.
+
+    Only the distinct values are sorted, so one value may hold any share of the rows.
+    """
+    point = [*group_by, value]
+    steps = with_total_before(count_by(df, point, "_ties"), [value], "_ties", name, group_by)
+    return attach(df, steps.select(*point, (F.col(name) + F.col("_ties")).alias(name)), point)
 
 
 def with_file_order(scan: DataFrame, name: str = "row_id") -> DataFrame:
@@ -171,14 +114,13 @@ def with_file_order(scan: DataFrame, name: str = "row_id") -> DataFrame:
     """
     split = ["_file", "_start"]
     rows = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _start")
-    ranks = with_position(materialise(rows.select(split).distinct()), split, name="_split")
-    in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    ranked = attach(rows.withColumn("_row", in_task), ranks, split)
+    ranks = with_position(rows.select(split).distinct(), split, name="_split")
+    ranked = attach(rows.withColumn("_row", _row_of_task()), ranks, split)
     number = F.shiftleft("_split", _ROW_BITS).bitwiseOR(F.col("_row"))
     return ranked.select(number.alias(name), *map(quoted, scan.columns))
 
 
-def _ascending(order_by: Sequence[str]) -> list[Column]:
+def _ascending(order_by: Sequence[ColumnOrName]) -> list[Column]:
     return [as_column(key).asc_nulls_last() for key in order_by]
 
 

@@ -15,8 +15,6 @@ from statecourse.sources.scratch import materialise
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_SELECTION_RANGES = 128
-
 
 def _position(p: float) -> Column:
     """Where quantile ``p`` lies among a group's ``n`` sorted values, counted from 0."""
@@ -62,11 +60,12 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, the count ``n`` of known values and their named, linearly interpolated quantiles.
 
-    A histogram over value ranges shows which few ranges hold the wanted positions. Only the values in
-    those ranges are shuffled and sorted. A row counts ``weight`` times, or else once.
+    The distinct values are cut into ranges. A histogram shows which few of those hold a group's wanted positions, and
+    only they are looked into. Pass a ``weight`` if the table already counts each value.
     """
-    ranged = with_ranges(where_known(df, value), [value], df.count(), _SELECTION_RANGES)
-    cell, n_rows = [*by, RANGE], F.sum(weight) if weight else F.count("*")
+    counted = df.select(*by, value, F.col(weight).alias("_copies")) if weight else count_by(df, [*by, value], "_copies")
+    ranged = with_ranges(where_known(counted, value), [value, *by])
+    cell, n_rows = [*by, RANGE], F.sum("_copies")
     histogram = _with_cumulative_counts(summarise(ranged, cell, _rows=n_rows), by, RANGE)
     needed = reduce(or_, (_covers(to(_position(p))) for p in quantiles.values() for to in (F.floor, F.ceil)))
     candidates = attach(ranged, histogram.where(needed).drop("_rows"), cell)

@@ -78,7 +78,7 @@ def _sum_inside(placed: DataFrame, part: Sequence[str]) -> DataFrame:
 
 def _sum_crowded(placed: DataFrame, block: Sequence[str]) -> DataFrame:
     """The same sums for blocks too large for a task: inside ranges of equal size, then across the ranges."""
-    ranged = with_ranges(placed, [*block, "_offset"], placed.count())
+    ranged = with_ranges(placed, [*block, "_offset"])
     part = [*block, RANGE]
     ranges = summarise(ranged, [*part, "_carried"], _count=F.sum("_count"), _sum=F.sum("_sum"))
     earlier, later = (

@@ -41,8 +41,8 @@ def _blocked(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
     by_clock = rows.withColumn("_block", slot_of(TIME, HOUR))
     if hot_keys(by_clock, ["_block", FISH]) is None:
         return by_clock
-    versions = materialise(summarise(rows, [*SAMPLE_KEY, *labels], row_id=F.max("row_id")))
-    return with_ranges(versions, [FISH, TIME], versions.count()).withColumnRenamed(RANGE, "_block")
+    versions = summarise(rows, [*SAMPLE_KEY, *labels], row_id=F.max("row_id"))
+    return with_ranges(versions, [FISH, TIME]).withColumnRenamed(RANGE, "_block")
 
 
 def _last_versions(blocked: DataFrame) -> DataFrame:
