@@ -1,5 +1,6 @@
 """Choosing, deriving and repeating rows and columns. Nothing here shuffles."""
 
+from calendar import monthrange
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,39 @@ def where_known(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns) or "true")
 
 
-def where_date_part(df: DataFrame, part: str, value: int, time: str = TIME) -> DataFrame:
-    """The rows of one month of any year, one day of any month, and so on for any of ``DATE_PARTS``."""
-    return df.where(DATE_PARTS[part](time) == value)
+def where_date_part(
+    df: DataFrame, part: str, value: int, time: str = TIME, years: tuple[int, int] | None = None
+) -> DataFrame:
+    """The rows of one month of any year, one day of any month, and so on for any of ``DATE_PARTS``.
+
+    A reader cannot skip data by such a test. Given the table's first and last ``years``, known or from
+    ``inspection.years_spanned``, a month or a day is also stated as a time range for each of its occurrences, and those
+    are pushed down. Times outside the years are still read and tested, so the years never change the rows.
+
+    Parquet then skips row groups and pages by a date or a zoned timestamp. Spark 4.1 does not apply pushed filters to
+    Parquet's zone-less timestamps, so for such a table name a date column as ``time`` if there is one.
+    """
+    rows = df.where(DATE_PARTS[part](time) == value)
+    if not years or part not in ("month", "day"):
+        return rows
+    column, kind = quoted(time), df.schema[time].dataType.simpleString()
+
+    def midnight(year: int, month: int = 1, day: int = 1) -> str:
+        return f"make_date({year}, {month}, {day})"
+
+    first, last = years
+    months = [(year, month) for year in range(first, last + 1) for month in range(1, 13)]
+    if part == "month":
+        starts = [midnight(year, month) for year, month in months if month == value]
+    else:
+        starts = [midnight(year, month, value) for year, month in months if 1 <= value <= monthrange(year, month)[1]]
+    ranges = [f"{column} >= {start}::{kind} AND {column} < ({start} + INTERVAL 1 {part})::{kind}" for start in starts]
+    outside = [f"{column} < {midnight(first)}::{kind}", f"{column} >= {midnight(last + 1)}::{kind}"]
+    return rows.where(" OR ".join(outside + ranges))
 
 
 def where_month(df: DataFrame, month: int, year: int | None = None, time: str = TIME) -> DataFrame:
-    """The rows of one month. With a year the test is a time range, which lets Parquet skip row groups."""
+    """The rows of one month. With a year the test is a time range, which is pushed down to the reader."""
     if not 1 <= month <= 12:
         raise ValueError(f"month must be from 1 to 12, not {month}")
     if year is None:

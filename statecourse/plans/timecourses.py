@@ -12,8 +12,8 @@ from statecourse.operators.rolling import with_trailing_mean
 from statecourse.operators.rows import where_date_part, where_known, with_date_parts
 from statecourse.operators.sampling import sample_per_group
 from statecourse.plans.inputs import ARCHIVE, TIMED, WILD, observations, unless_null, wild_type
-from statecourse.protocol import DETAIL_DAY, DISTANCE, TIME
-from statecourse.sources.scratch import materialise, scratch_folder
+from statecourse.protocol import DETAIL_DAY, DISTANCE, STUDY_YEAR, TIME
+from statecourse.sources.scratch import scratch_folder
 from statecourse.sources.tables import read_table
 
 _MEANS = f"count(*) AS n, {unless_null('avg', 'dist_6s')} AS mean_dist, avg(dist_6s) AS mean_known"
@@ -47,8 +47,8 @@ LINE_SERIES_SQL = """
 
 def cohort_day_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wild-type samples of the detail day, numbered in plotting order."""
-    one_day = where_date_part(wild_type(spark, data_dir), "day", DETAIL_DAY)
-    return charts.line_series(materialise(one_day.select("row_id", TIME, DISTANCE)))
+    one_day = where_date_part(wild_type(spark, data_dir), "day", DETAIL_DAY, years=(STUDY_YEAR, STUDY_YEAR))
+    return charts.line_series(one_day)
 
 
 COHORT_DAY_TIMECOURSE_SQL = f"""

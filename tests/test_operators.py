@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -35,6 +36,30 @@ def test_a_month_of_one_year_or_of_all(spark):
     assert tuples(rows.where_month(samples, 12, 2024).select("row_id")) == [(2,), (3,)]
 
 
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp", "date"])
+def test_time_ranges_keep_the_rows_of_a_date_part_inside_their_years_and_beyond(spark, kind):
+    moments = "cast(TIMESTAMP_NTZ '2022-10-01' + INTERVAL 12 HOURS * nullif(id DIV 2, 5) - INTERVAL '0.000001' SECOND"
+    times = spark.range(4000).selectExpr("id", f"{moments} * (id % 2) AS {kind}) AS `the time`")
+    for part, value in [("day", 29), ("day", 31), ("day", 32), ("month", 12), ("year", 2023)]:
+        ranged, plain = (rows.where_date_part(times, part, value, "the time", years) for years in [(2023, 2024), None])
+        assert tuples(ranged.select("id")) == tuples(plain.select("id"))
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "date"])
+@pytest.mark.parametrize(("part", "value", "days"), [("day", 11, 24), ("month", 8, 62)])
+def test_time_ranges_spare_parquet_the_other_days(spark, tmp_path, kind, part, value, days):
+    first = np.datetime64("2023-01-01T12", "us")
+    times = np.append(first + np.arange(730).repeat(50) * np.timedelta64(1, "D"), np.datetime64("1970-01-05"))
+    stored = pa.array(times).cast(pa.date32() if kind == "date" else pa.timestamp("us", "UTC"))
+    pq.write_table(pa.table({"sample_time": stored}), tmp_path / "times.parquet", row_group_size=100)
+    samples = spark.read.parquet(str(tmp_path))
+    assert inspection.years_spanned(samples) == (2023, 2024) and inspection.years_spanned(samples.limit(0)) is None
+    chosen = rows.where_date_part(samples, part, value, years=(2023, 2024))
+    assert len(chosen.collect()) == 50 * days
+    scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.1 * len(times)
+
+
 def test_impossible_arguments_are_refused(awkward):
     with pytest.raises(ValueError):
         rows.where_month(awkward, 13)
@@ -65,6 +90,18 @@ def test_crosstab_keeps_a_label_seen_only_beside_a_null(spark):
     assert tuples(inspection.crosstab(pairs, "r", "c")) == [("a", "", 0), ("a", "x", 2), ("b", "", 0), ("b", "x", 0)]
 
 
+def test_a_wide_crosstab_has_the_given_levels_and_no_empty_cell(spark):
+    cells = [("a", "WT", 2), ("a", "WT", 3), ("a", "wt", 1), ("a", "x.`y", 7), ("b", None, 4), (None, "WT", 9)]
+    pairs = table(spark, cells, "level string, c string, w int")
+    counts = inspection.wide_crosstab(pairs, "level", "c", ["x.`y", "MUT", "WT"])
+    assert (counts.columns, tuples(counts)) == (["level", "x.`y", "MUT", "WT"], [("a", 1, 0, 2), ("b", 0, 0, 0)])
+    sums = inspection.wide_crosstab(pairs, "level", "c", {"upper": "WT", "lower": "wt"}, others="rest", weight="w")
+    assert (sums.columns, tuples(sums)) == (["level", "upper", "lower", "rest"], [("a", 5, 1, 7), ("b", 0, 0, 4)])
+    for clashing in (["WT", "wt"], ["Level"], {"one": "WT", "other": "WT"}):
+        with pytest.raises(ValueError, match="must differ"):
+            inspection.wide_crosstab(pairs, "level", "c", clashing)
+
+
 def test_columnwise_sem_per_group(spark):
     values = table(spark, [(1, 1.0, "u"), (1, 3.0, "v"), (2, None, "w")], "k int, x double, label string")
     assert tuples(summaries.columnwise_sem(values, ["k"])) == [(1, "x", 2, 1.0), (2, "x", 0, None)]
@@ -97,6 +134,17 @@ def test_positions_in_a_group_that_spans_many_ranges(spark):
     assert_same_rows(ordering.with_position(values, ["x", "id"], ["k"]), expected)
 
 
+@pytest.mark.parametrize("group_by", [[], ["k"]])
+def test_offsets_carry_over_many_ranges_and_runs_of_equal_rows(spark, group_by):
+    values = spark.range(3000).selectExpr("nullif(least(id % 10, 2), 1) AS k", "id % 700 AS x", "id % 700 % 3 AS n")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = ordering.with_position(values, ["x"], group_by).select(*group_by, "x", "place")
+        summed = ordering.with_total_before(values, ["x"], "n", "before", group_by).select(*group_by, "x", "before")
+    so_far = Window.partitionBy(*group_by).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    assert tuples(placed) == tuples(values.select(*group_by, "x", F.count("*").over(so_far)))
+    assert tuples(summed) == tuples(values.select(*group_by, "x", F.sum("n").over(so_far) - F.col("n")))
+
+
 def test_sorting_is_stable_with_nulls_last(spark):
     labels = ["wake ", None, "wake", "", "sleep", "Sleep", "wake", "😀", "\uffee"]
     samples = table(spark, [sample(state=label) for label in labels])
