@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.jobs.archive import MonthlyArchive
 from statecourse.jobs.extract import MonthExtract, import_samples, load_observations
+from statecourse.jobs.phenotype_screen import PhenotypeScreen
+from statecourse.jobs.quality_gate import QualityGate
+from statecourse.jobs.release import StudyRelease
+from statecourse.jobs.resend_screen import ResendScreen
 from statecourse.jobs.study import run_study
 from statecourse.jobs.validation import ExportValidation
 from statecourse.jobs.working_table import WorkingTable
@@ -67,6 +71,28 @@ def _revise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _resends(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set aside the exports that only repeat earlier ones."""
+    return ResendScreen(spark, args.output_dir).run(read_table(spark, args.data_dir, "export_lines"))
+
+
+def _gate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the samples of the fish that are fit for analysis, and quarantine all other rows."""
+    return QualityGate(spark, args.output_dir).run(inputs.observations(spark, args.data_dir))
+
+
+def _phenotypes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score every fish against its experiment's wild types, and show each genotype's fingerprint."""
+    return PhenotypeScreen(spark, args.output_dir).run(inputs.observations(spark, args.data_dir))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the working table as linked tables, and show their manifest."""
+    release = StudyRelease(spark, args.output_dir)
+    release.publish(inputs.observations(spark, args.data_dir))
+    return release.manifest.read()
+
+
 _COMMANDS = {
     "run": (_run, "plan", "data_dir"),
     "import": (_import, "csv_path", "data_dir"),
@@ -76,6 +102,10 @@ _COMMANDS = {
     "validate": (_validate, "data_dir", "output_dir"),
     "archive": (_archive, "data_dir", "output_dir"),
     "revise": (_revise, "data_dir", "output_dir"),
+    "resends": (_resends, "data_dir", "output_dir"),
+    "gate": (_gate, "data_dir", "output_dir"),
+    "phenotypes": (_phenotypes, "data_dir", "output_dir"),
+    "release": (_release, "data_dir", "output_dir"),
 }
 
 _ARGUMENTS = {

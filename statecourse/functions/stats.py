@@ -85,3 +85,10 @@ def two_sided_p_value(t_value: ColumnOrName, dof: ColumnOrName) -> Column:
         F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), x, dof / 2, F.lit(0.5)
     )
     return F.when(x.isNotNull(), beta.cast("double"))
+
+
+def chi_square_p_value(statistic: ColumnOrName, dof: int) -> Column:
+    """The chance that a chi-square with ``dof`` degrees of freedom is at least this large, also from Commons Math."""
+    x = as_column(statistic) / 2
+    tail = F.reflect(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"), F.lit(dof / 2), x)
+    return F.when(x.isNotNull(), tail.cast("double"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statecourse.plans import (
     activity,
     columns,
+    experiments,
     ingest,
     models,
     shares,
@@ -20,7 +21,9 @@ from statecourse.plans import (
     upkeep,
 )
 
-_TOPICS = (ingest, tables, columns, summaries, timecourses, shares, sleep, activity, upkeep, streams, models)
+_TOPICS = (
+    ingest, tables, columns, summaries, timecourses, shares, sleep, activity, experiments, upkeep, streams, models
+)
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,12 @@ A stream must end where the batch computation does, so each is stated as batch S
 from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.plans.ingest import MONTH_EXTRACT_SQL
-from statecourse.plans.inputs import SAMPLE_FIELDS, WINNERS, export_deliveries
+from statecourse.plans.inputs import LAST_COPIES, SAMPLE_FIELDS, WINNERS, export_deliveries
 from statecourse.plans.shares import STATE_SHARE_ACROSS_DAYS_SQL
 from statecourse.sources.exports import stream_export_lines
 from statecourse.sources.scratch import scratch_folder
 from statecourse.sources.tables import stream_table
+from statecourse.streaming.agreement import RescoringAgreement, paired_feed
 from statecourse.streaming.episodes import SleepEpisodes
 from statecourse.streaming.live_table import LiveTable
 from statecourse.streaming.samples import CurrentRevisions, DistinctSamples, MonthSubset
@@ -119,3 +120,26 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_REVISION_UPSERT_SQL = f"""
     SELECT revision_id, received_at, {SAMPLE_FIELDS} FROM {WINNERS} WHERE NOT retracted
 """
+
+
+def stream_rescoring_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the sample feed with the revision feed, and score how well each experiment's calls survive re-scoring."""
+    feeds = (stream_table(spark, data_dir, name) for name in ("observations", "sample_revisions"))
+    return RescoringAgreement(spark, scratch_folder(spark, "stream")).catch_up(paired_feed(*feeds))
+
+
+STREAM_RESCORING_AGREEMENT_SQL = f"""
+    WITH pairs AS (
+        SELECT o.experiment, retracted, (o.state = 'sleep')::INT AS slept, (r.state = 'sleep')::INT AS sleeps,
+            NOT retracted AND o.state IN ('sleep', 'wake') AND r.state IN ('sleep', 'wake') AS compared
+        FROM {LAST_COPIES} o JOIN {WINNERS} r USING (unique_track_id, sample_time)
+    )
+    SELECT * EXCLUDE (agreement, p, q, chance), (agreement - chance) / nullif(1 - chance, 0) AS kappa
+    FROM (
+        SELECT experiment, count(*) AS n_pairs, count(*) FILTER (retracted) AS n_retracted,
+            count(*) FILTER (compared) AS n_compared, count(*) FILTER (compared AND slept > sleeps) AS n_to_wake,
+            count(*) FILTER (compared AND slept < sleeps) AS n_to_sleep,
+            avg((slept = sleeps)::INT) FILTER (compared) AS agreement,
+            avg(slept) FILTER (compared) AS p, avg(sleeps) FILTER (compared) AS q, p * q + (1 - p) * (1 - q) AS chance
+        FROM pairs GROUP BY experiment)
+"""

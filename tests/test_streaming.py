@@ -10,6 +10,7 @@ import pytest
 from statecourse.plans import streams
 from statecourse.sources.exports import EXPORT_FIELDS, stream_export_lines
 from statecourse.sources.tables import stream_table
+from statecourse.streaming.agreement import RescoringAgreement, paired_feed
 from statecourse.streaming.episodes import SleepEpisodes
 from statecourse.streaming.samples import CurrentRevisions, DistinctSamples, MonthSubset
 from statecourse.streaming.summaries import HourlyActivity, SlidingSleepShare, StateShareCurves, TrackStatus
@@ -122,3 +123,45 @@ def test_a_stream_can_keep_running(spark, tmp_path):
         assert job.read().first().last_state == "sleep"
     finally:
         query.stop()
+
+
+FEEDS = ("observations", "sample_revisions")
+
+
+@pytest.fixture
+def agreement(spark, tmp_path):
+    for name in FEEDS:
+        (tmp_path / f"{name}.parquet").mkdir()
+
+    def catch_up():
+        feed = paired_feed(*(stream_table(spark, str(tmp_path), name, 1) for name in FEEDS))
+        return RescoringAgreement(spark, str(tmp_path / "job")).catch_up(feed)
+
+    return catch_up
+
+
+def test_agreement_with_revisions_ahead_of_their_samples_and_three_stops(agreement, awkward_dir, tmp_path):
+    first, *later = (path for name in FEEDS[::-1] for path in Path(awkward_dir, f"{name}.parquet").iterdir())
+    shutil.copy(first, tmp_path / first.parent.name)
+    assert agreement().isEmpty()
+    for path in later:
+        shutil.copy(path, tmp_path / path.parent.name)
+    for stop in [("table", False), ("versions", False), ("versions", True)]:
+        with stopped_at_commit(*stop):
+            agreement()
+    assert_same_rows(agreement(), run_sql(streams.STREAM_RESCORING_AGREEMENT_SQL, awkward_dir))
+
+
+def test_agreement_follows_either_feed_and_ignores_repeats(agreement, tmp_path):
+    def after(**tables):
+        write_tables(tmp_path, tables)
+        return tuples(agreement())
+
+    calls = [("sleep", "sleep"), ("sleep", "wake"), ("wake", "wake"), ("wake", "wake"), ("Sleep", "wake")]
+    samples = [sample(6 * step, state=before) for step, (before, _) in enumerate(calls)]
+    revisions = [revision(step, 6 * step, state=later) for step, (_, later) in enumerate(calls)]
+    assert after(observations=samples, sample_revisions=revisions) == [("run1", 5, 0, 4, 1, 0, 0.5)]
+    withdrawn = [revision(9, 6, retracted=True), revision(10, 0, days_later=0.5, retracted=True), *revisions]
+    assert after(sample_revisions=withdrawn) == [("run1", 5, 1, 3, 0, 0, 1.0)]
+    moved = [*samples, {**sample(0, state="sleep", experiment=None), "row_id": 99}]
+    assert after(observations=moved) == [(None, 1, 0, 1, 0, 0, None), ("run1", 4, 1, 2, 0, 0, None)]
