@@ -1,14 +1,14 @@
 """Removing the lines that a site repeats on more than a given share of its pages."""
 
 import html
-import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.columns import quoted
-from statecourse.llm.batches import with_computed
+from statecourse.llm.batches import offsets_of, with_computed
 from statecourse.llm.corpus import text_of
 from statecourse.operators.joins import attach, salted_join
 from statecourse.sources.scratch import materialise
@@ -22,25 +22,38 @@ _BLOCKS = (
     "address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
     "|section|table|td|th|title|tr|ul"
 )
-_UNSEEN = re.compile(r"<(?:(script|style)\b.*?(?:</\1\s*>|\Z)|!--.*?(?:-->|\Z))", re.DOTALL | re.IGNORECASE)
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})\b[^<>]*>", re.IGNORECASE)
-_TAG = re.compile(r"<[/!?]?[A-Za-z][^<>]*>")
+# What follows a tag's name. A quoted value may hold brackets.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# In this order, each pattern with what takes its place: unseen content, block tags, and other tags.
+_MARKUP = (
+    (r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))", ""),
+    (rf"(?i)</?(?:{_BLOCKS})(?![^\s/>]){_ATTRIBUTES}", "\n"),
+    (rf"<[/!?]?[A-Za-z]{_ATTRIBUTES}", ""),
+)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _RESULTS = ("text", "n_lines", "n_dropped")
 
 
 def with_host_and_text(pages: DataFrame) -> DataFrame:
-    """Add or replace ``host``, from ``url`` (null if it has none), and ``text``, the visible lines of ``html``."""
+    """Add or replace ``host``, from ``url`` (null if it has none), and ``text``, the visible lines of ``html``.
 
-    def visible(page: str) -> str:
-        lines = html.unescape(_TAG.sub("", _BLOCK_TAG.sub("\n", _UNSEEN.sub("", page)))).split("\n")
-        return "\n".join(filter(None, map(str.strip, lines)))
+    Spark strips the markup, however long. Python only decodes the character references, for which Spark has no
+    function. Lines are trimmed after that, since a reference may stand for white space.
+    Null markup gives an empty text.
+    """
 
-    def convert(markup: pa.Array) -> dict:
-        return {"text": list(map(visible, markup.to_pylist()))}
+    def decode(texts: pa.Array) -> dict:
+        lines = pc.split_pattern(pa.array(map(html.unescape, texts.to_pylist()), pa.string()), "\n")
+        trimmed = pc.utf8_trim_whitespace(lines.values)
+        filled = pc.binary_length(trimmed).to_numpy() > 0
+        kept = pa.ListArray.from_arrays(offsets_of(filled)[lines.offsets.to_numpy()], trimmed.filter(filled))
+        return {"text": pc.binary_join(kept, "\n")}
 
+    stripped = text_of("html")
+    for pattern, replacement in _MARKUP:
+        stripped = F.regexp_replace(stripped, pattern, replacement)
     hosted = pages.withColumn("host", F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")))
-    return with_computed(hosted, text_of("html"), convert, "text string")
+    return with_computed(hosted, stripped, decode, "text string")
 
 
 def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -67,9 +80,10 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
     Every row stays, with its other columns, and ends in ``text``, ``n_lines`` (before) and ``n_dropped``,
     which replace input columns of those names. Lines compare without surrounding white space, and blank ones
     stay. A ratio equal to ``max_ratio`` stays too. A null text counts as a page and comes back empty, each of
-    some repeated rows counts as a page, and a page of null host loses nothing.
+    some repeated rows counts as a page, and a page of null host loses nothing. An empty table stays empty.
 
     A host's list holds fewer lines than its average page does over ``max_ratio``, however large the host is.
+    The pages are read twice, so store them first if their text is costly to make.
     """
     lines = boilerplate_lines(pages, max_ratio, min_pages)
     lists = lines.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("unwanted"))

@@ -138,7 +138,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's text, without the lines that its host repeats on over 1% of its pages, and on 3 at least."""
     use_small_batches(spark)
     pages = boilerplate.with_host_and_text(read_corpus(spark, data_dir, "pages"))
-    return boilerplate.drop_boilerplate(pages.select("page_id", "host", "text"))
+    return boilerplate.drop_boilerplate(staged(pages.select("page_id", "host", "text"), "page-texts"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from html.parser import HTMLParser
 
 import pytest
 
@@ -14,6 +15,28 @@ from tests.llm.builders import ODD_TEXTS, with_clashes
 PAGES = "page_id bigint, host string, text string"
 
 
+class VisibleText(HTMLParser):
+    """A page's lines as the standard library's parser sees them."""
+
+    BLOCKS = "article body br div footer h1 h2 h3 header li main nav p table td th title tr ul".split()
+
+    def __init__(self, markup):
+        super().__init__()
+        self.parts = []
+        self.feed(markup or "")
+        self.close()
+        self.text = "\n".join(line.strip() for line in "".join(self.parts).split("\n") if line.strip())
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        self.parts.append("\n" * (tag in self.BLOCKS))
+
+    def handle_data(self, data):
+        self.parts.append("" if self.cdata_elem in ("script", "style") else data)
+
+
 def cleaned_plainly(rows, max_ratio, min_pages):
     def key(line):
         return line.strip(" \t\v\f\r")
@@ -73,5 +96,18 @@ def test_hosts_and_visible_lines(spark):
     assert tuples(found) == [(0, "www.example.com", "T\n1 < 2 & bold\nend"), (1, None, ""), (2, None, "")]
 
 
+def test_quoted_brackets_long_markup_and_clashing_columns(spark):
+    pages = [
+        """<a title="a>b" alt='<p>'>x</a><p data-x = ">" it's>y</p><p-like>z</p-like>&nbsp;<br/>&lt;p&gt; &#x1F600;""",
+        "<div " + 'a="b" ' * 100_000 + ">wide</div>" + "<p>line &amp; more</p>" * 50_000,
+        f"<script>{'if (a<b) ' * 100_000}</script>{' ' * 500_000}end",
+        "",
+    ]
+    rows = table(spark, [(n, "//example.com", markup) for n, markup in enumerate(pages)], SCHEMAS["pages"])
+    found = with_host_and_text(with_clashes(rows, "host", "text")).where("row = 'mine'")
+    expected = [(n, "example.com", VisibleText(markup).text) for n, markup in enumerate(pages)]
+    assert tuples(found.select("page_id", "host", "text")) == expected and expected[0][2] == "x\ny\nz\n<p> 😀"
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_boilerplate(table(spark, [], PAGES)).count() == 0

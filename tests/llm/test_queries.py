@@ -3,16 +3,16 @@
 import hashlib
 import re
 import zlib
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
 from statecourse.llm import queries
-from statecourse.llm.boilerplate import with_host_and_text
 from statecourse.llm.corpus import read_corpus
 from tests.builders import tuples
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.test_boilerplate import cleaned_plainly
+from tests.llm.test_boilerplate import VisibleText, cleaned_plainly
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +39,10 @@ def folds(doc_ids, count):
     [
         pytest.param(queries.exact_duplicate_groups, queries.EXACT_DUPLICATE_GROUPS_SQL, id="exact"),
         pytest.param(queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL, id="near"),
+        pytest.param(queries.chat_round_trip, queries.CHAT_ROUND_TRIP_SQL, id="chats"),
     ],
 )
-def test_duplicates_match_their_statement(spark, medium_dir, query, sql):
+def test_a_query_matches_its_statement(spark, medium_dir, query, sql):
     assert_same_rows(query(spark, medium_dir), run_sql(sql, medium_dir))
 
 
@@ -93,7 +94,11 @@ def test_shard_placements(spark, small_dir, texts, capsys):
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
-def test_pages_lose_the_lines_that_plain_counting_finds(spark, medium_dir):
-    pages = with_host_and_text(read_corpus(spark, medium_dir, "pages")).select("page_id", "host", "text")
-    found = tuples(queries.pages_without_boilerplate(spark, medium_dir))
-    assert found == list(cleaned_plainly(tuples(pages), 0.01, 3)) and any(row[-1] for row in found)
+def test_pages_lose_the_lines_that_plain_counting_finds(spark, medium_dir, capsys):
+    pages = tuples(read_corpus(spark, medium_dir, "pages"))
+    parsed = [(page_id, urlsplit(url).hostname, VisibleText(markup).text) for page_id, url, markup in pages]
+    cleaned = queries.pages_without_boilerplate(spark, medium_dir)
+    found = tuples(cleaned)
+    assert found == list(cleaned_plainly(parsed, 0.01, 3)) and any(row[-1] for row in found)
+    cleaned.explain()
+    assert not re.search("Python|html", capsys.readouterr().out)
