@@ -27,13 +27,17 @@ def shard_of(key: ColumnOrName, weights: Sequence[float]) -> Column:
     if not weights or min(weights) < 0 or max(weights) <= 0:
         raise ValueError("weights must not be negative, and at least one must be positive")
 
-    def bid(weight: Column, shard: Column) -> Column:
-        draw = F.shiftrightunsigned(F.xxhash64(_key_hash(key), shard), 64 - _FRACTION_BITS)
+    def bid(key_hash: Column, weight: Column, shard: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(key_hash, shard), 64 - _FRACTION_BITS)
         value = F.try_divide(F.log((draw + 0.5) / 2**_FRACTION_BITS), weight)
         return F.struct(value.alias("bid"), shard.alias("shard"))
 
-    listed = F.from_json(F.lit(str([float(weight) for weight in weights])), "array<double>")
-    return F.array_max(F.transform(listed, bid)).shard
+    def winner(key_hash: Column) -> Column:
+        listed = F.from_json(F.lit(str([float(weight) for weight in weights])), "array<double>")
+        return F.array_max(F.transform(listed, lambda weight, shard: bid(key_hash, weight, shard))).shard
+
+    # As the argument of a lambda the key's hash is computed once, and not again for every bid.
+    return F.transform(F.array(_key_hash(key)), winner)[0]
 
 
 def with_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFrame:

@@ -1,13 +1,53 @@
-"""The laws of rendezvous hashing."""
+"""Rendezvous hashing against a plain version, and its laws."""
 
+import math
+import struct
+import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
+from statecourse.llm.corpus import SCHEMAS
+from statecourse.llm.queries import shard_placements
 from statecourse.llm.sharding import moved_rows, shard_of, with_shards, write_shards
-from tests.builders import table, tuples
+from tests.builders import arrow_table, table, tuples
 from tests.llm.builders import DOCS, ODD_TEXTS, with_clashes
 
+# Spark's xxhash64 starts from this seed, seeds each further column with the hash so far, and skips nulls.
+SEED = 42
+
+
+def key_hash(key):
+    return SEED if key is None else xxh64_intdigest(str(key).encode(), SEED)
+
+
+def plain_shard(key, weights):
+    def bid(shard):
+        draw = xxh64_intdigest(struct.pack("<i", shard), xxh64_intdigest(struct.pack("<Q", key_hash(key)), SEED))
+        return weights[shard] / -math.log(((draw >> 12) + 0.5) / 2**52)
+
+    return max(range(len(weights)), key=bid)
+
+
+def test_the_highest_weighted_bid_wins(spark):
+    weights = [1, 0, 2.5, 0.5, 1]
+    found = tuples(spark.range(2000).select("id", shard_of("id", weights)))
+    assert found == [(key, plain_shard(key, weights)) for key in range(2000)]
+
+
+def test_the_query_equals_a_plain_version_in_which_equal_keys_are_neighbours(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS * 60, -100), *[(None, None), (777, "é")] * 3]
+    columns = [{"doc_id": key, "text": text} for key, text in rows]
+    pq.write_table(arrow_table(columns, SCHEMAS["documents"]), tmp_path / "documents.parquet")
+    expected, filled = Counter(), Counter()
+    for key, text in sorted(rows, key=lambda row: key_hash(row[0]) ^ 2**63):
+        data, shard, grown = (text or "").encode(), plain_shard(key, [1] * 40), plain_shard(key, [1] * 41)
+        expected[key, len(data) + 16, zlib.crc32(data), "key", shard, filled[shard], grown] += 1
+        filled[shard] += 1
+    assert Counter(tuples(shard_placements(spark, str(tmp_path)))) == expected
+
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
     counts = dict(spark.range(40_000).groupBy(shard_of("id", [1, 0, 2.5, 0.5])).count().collect())
