@@ -1,3 +1,3 @@
 """Sleep and activity analytics for tracked animals, on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
