@@ -1,9 +1,13 @@
 """Hidden behaviour states from distance alone: a hidden Markov model fitted by Baum-Welch.
 
-In each state a fish either does not move at all or moves a log-normal distance. A recording is put on a
-grid of sampling periods, so the calendar bounds its length however many rows the fish has. Every iteration
-is one parallel pass over all recordings, which returns a few dozen sums. A missed sample starts the chain
-afresh, and a missing or negative distance tells nothing about the state.
+In each state a fish either does not move at all or moves a log-normal distance. A missed sample starts the
+chain afresh, and a missing or negative distance tells nothing about the state.
+
+A recording is put on a grid of sampling periods and stored as one row per hour, a segment, so no row grows with
+the recording. For the result to be that of an uncut chain, each segment is reduced to one small transfer matrix.
+A fish's matrices are combined into what the rest of its recording says about the ends of each segment, and these
+messages are joined back. They change little from one iteration to the next, so the fit keeps them, at one scan per
+iteration, until it stalls. It ends only once it stalls right after they have been renewed.
 """
 
 from collections.abc import Iterator
@@ -12,13 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.columns import quoted
 from statecourse.functions.times import HOUR, slot_of
-from statecourse.models.tasks import NotConverged, sum_over_batches
+from statecourse.models.tasks import NotConverged, apply_to_groups, sum_over_batches
 from statecourse.operators.joins import attach
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import DISTANCE, FISH, SAMPLE_PERIOD, TIME
@@ -30,6 +33,8 @@ SEGMENT_STEPS = HOUR // SAMPLE_PERIOD
 _STEPS_AT_ONCE = 500_000
 _MIN_SD = 0.05
 _PSEUDO_COUNT = 0.01
+_SEGMENT = ["sequence", "segment"]
+_INFORMED = ["ticks", "distances", "before", "after"]
 
 
 @dataclass(frozen=True)
@@ -54,17 +59,23 @@ class HiddenMarkovModel:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The forward-backward algorithm over runs laid end to end; ``opens`` marks where each begins.
 
+        It does in memory what Spark does for a table: it cuts the runs, and passes messages over the cuts.
+        """
+        starts = _depths(opens) % segment_steps == 0
+        return self.smooth_pieces(distance, starts, *self.messages(self.transfers(distance, starts), ~opens[starts]))
+
+    def smooth_pieces(
+        self, distance: np.ndarray, starts: np.ndarray, before: np.ndarray, after: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same over pieces of runs, given their ``messages``; ``starts`` marks where each begins.
+
         For every step it gives the state probabilities, those of each move into the step, and the step's
-        term of the log-likelihood. The runs are cut into segments that all advance together, so the Python
-        loop is as long as one segment. Messages passed over the cuts make the result that of uncut runs.
+        term of the log-likelihood. The pieces all advance together, so the Python loop is as long as one.
         """
-        log_evidence = self.log_evidence(distance)
-        peak = log_evidence.max(axis=1)
-        evidence = np.exp(log_evidence - peak[:, None])
-        index = np.arange(len(distance))
-        depth = (index - np.maximum.accumulate(np.where(opens, index, 0))) % segment_steps
+        evidence, log_peak = self._evidence(distance)
+        depth = _depths(starts)
         layers = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
-        from_past, from_future = self._messages(evidence, layers, opens)
+        from_past = np.where(before.any(axis=1, keepdims=True), before @ self.transition, self.initial)
 
         forward, scale = np.empty_like(evidence), np.empty(len(distance))
         for number, rows in enumerate(layers):
@@ -73,53 +84,94 @@ class HiddenMarkovModel:
             forward[rows] = joint / scale[rows, None]
         evidence /= scale[:, None]
         backward, ends = np.empty_like(evidence), np.roll(layers[0], -1) - 1
-        backward[ends] = from_future / (from_future * forward[ends]).sum(axis=1, keepdims=True)
+        backward[ends] = after / (after * forward[ends]).sum(axis=1, keepdims=True)
         for rows in reversed(layers[1:]):
             backward[rows - 1] = (evidence[rows] * backward[rows]) @ self.transition.T
 
-        before = np.roll(forward, 1, axis=0) * ~opens[:, None]
-        moves = before[:, :, None] * self.transition * (evidence * backward)[:, None, :]
-        return forward * backward, moves, np.log(scale) + peak
-
-    def _messages(self, evidence: np.ndarray, layers: list[np.ndarray], opens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per segment, what the rest of its run says about the state at its first step and at its last."""
-        starts, n_states = layers[0], len(self.initial)
-        from_past, from_future = np.tile(self.initial, (len(starts), 1)), np.ones((len(starts), n_states))
-        continuing = np.flatnonzero(~opens[starts])
-        linked = np.union1d(continuing - 1, continuing)
-        lengths = np.diff(starts, append=len(evidence))
-        # The likelihood of a segment's evidence, for each pair of first and last states.
-        through = evidence[starts, None] * np.eye(n_states)
-        for depth in range(1, lengths[linked].max(initial=0)):
-            linked = linked[lengths[linked] > depth]
-            extended = through[linked] @ self.transition * evidence[starts[linked] + depth, None]
-            through[linked] = extended / extended.sum(axis=(1, 2), keepdims=True)
-        for segment in continuing:
-            message = from_past[segment - 1] @ through[segment - 1] @ self.transition
-            from_past[segment] = message / message.sum()
-        for segment in continuing[::-1]:
-            message = self.transition @ through[segment] @ from_future[segment]
-            from_future[segment - 1] = message / message.sum()
-        return from_past, from_future
-
-
-def _in_portions(ticks: pa.ListArray, distances: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A few whole recordings at a time: their offsets, and their steps' distances and starts of runs."""
+        previous = np.roll(forward, 1, axis=0)
+        previous[starts] = before
+        moves = previous[:, :, None] * self.transition * (evidence * backward)[:, None, :]
+        return forward * backward, moves, np.log(scale) + log_peak
+
+    def transfers(self, distance: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Up to a factor, the likelihood of each piece's evidence and last state (column), given its first (row)."""
+        evidence, first = self._evidence(distance)[0], np.flatnonzero(starts)
+        lengths, going = np.diff(first, append=len(distance)), np.arange(len(first))
+        through = evidence[first, None] * np.eye(len(self.initial))
+        for depth in range(1, lengths.max()):
+            going = going[lengths[going] > depth]
+            extended = through[going] @ self.transition * evidence[first[going] + depth, None]
+            through[going] = extended / extended.sum(axis=(1, 2), keepdims=True)
+        return through
+
+    def messages(self, through: np.ndarray, continues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its run says about each piece, from their ``transfers``; some continue the one before.
+
+        ``before`` is the state one step earlier given the past, or zeros if there is none. ``after`` is the
+        likelihood of the future given the piece's last state.
+        """
+        before, after = np.zeros(through.shape[:2]), np.ones(through.shape[:2])
+        continuing = np.flatnonzero(continues)
+        for piece in continuing:
+            entering = before[piece - 1] @ self.transition if continues[piece - 1] else self.initial
+            message = entering @ through[piece - 1]
+            before[piece] = message / message.sum()
+        for piece in continuing[::-1]:
+            message = self.transition @ through[piece] @ after[piece]
+            after[piece - 1] = message / message.sum()
+        return before, after
+
+    def _evidence(self, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each step's likelihoods as fractions of the greatest, and the logarithm of that."""
+        log_evidence = self.log_evidence(distance)
+        peak = log_evidence.max(axis=1)
+        return np.exp(log_evidence - peak[:, None]), peak
+
+
+def _depths(starts: np.ndarray) -> np.ndarray:
+    index = np.arange(len(starts))
+    return index - np.maximum.accumulate(np.where(starts, index, 0))
+
+
+class _Portion:
+    """Some ``rows`` of segments laid end to end, and cut into pieces at their edges and at missed samples."""
+
+    def __init__(self, ticks: pa.ListArray, distances: pa.ListArray, rows: slice):
+        offsets = ticks[rows].offsets.to_numpy()
+        self.rows, self.offsets = rows, offsets - offsets[0]
+        self.distance = distances[rows].flatten().to_numpy(zero_copy_only=False)
+        self.starts = np.diff(ticks[rows].flatten().to_numpy(), prepend=0) != 1
+        self.starts[self.offsets[:-1]] = True
+        pieces = np.cumsum(self.starts) - 1
+        self.first, self.last = pieces[self.offsets[:-1]], pieces[self.offsets[1:] - 1]
+
+    def transfers(self, model: HiddenMarkovModel) -> np.ndarray:
+        """One matrix per segment. Where a sample was missed, the last state does not depend on the first."""
+        through = model.transfers(self.distance, self.starts)
+        broken = through[self.first].sum(axis=2, keepdims=True) * (model.initial @ through[self.last])[:, None]
+        return np.where((self.first == self.last)[:, None, None], through[self.first], broken)
+
+    def smooth(self, model: HiddenMarkovModel, before: pa.ListArray, after: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """``smooth_pieces``, with the segments' messages at their outer ends."""
+        shape = (self.last[-1] + 1, len(model.initial))
+        of_past, of_future = np.zeros(shape), np.ones(shape)
+        of_past[self.first] = before[self.rows].flatten().to_numpy().reshape(-1, shape[1])
+        of_future[self.last] = after[self.rows].flatten().to_numpy().reshape(-1, shape[1])
+        return model.smooth_pieces(self.distance, self.starts, of_past, of_future)
+
+
+def _portions(ticks: pa.ListArray, distances: pa.ListArray) -> Iterator[_Portion]:
     portion = ticks.offsets.to_numpy()[:-1] // _STEPS_AT_ONCE
     for start, count in zip(*np.unique(portion, return_index=True, return_counts=True)[1:], strict=True):
-        some = ticks.slice(start, count)
-        first = np.diff(pc.list_parent_indices(some).to_numpy(), prepend=-1) != 0
-        after_gap = np.diff(some.flatten().to_numpy(), prepend=0) != 1
-        distance = distances.slice(start, count).flatten().to_numpy(zero_copy_only=False)
-        offsets = some.offsets.to_numpy()
-        yield offsets - offsets[0], distance, first | after_gap
+        yield _Portion(ticks, distances, slice(start, start + count))
 
 
 def _expected_counts(batch: pa.RecordBatch, model: HiddenMarkovModel) -> np.ndarray:
     """Per state: run starts, still steps, moving steps, their log sum and squares, likelihood, moves."""
     counts = 0
-    for _, distance, opens in _in_portions(batch["ticks"], batch["distances"]):
-        states, moves, log_likelihood = model.smooth(distance, opens)
+    for portion in _portions(batch["ticks"], batch["distances"]):
+        states, moves, log_likelihood = portion.smooth(model, batch["before"], batch["after"])
+        distance, opens = portion.distance, ~moves.any(axis=(1, 2))
         logs = np.log(np.where(distance > 0, distance, 1))
         terms = np.column_stack([opens, distance == 0, distance > 0, logs, logs * logs, log_likelihood])
         counts += np.hstack([states.T @ terms, moves.sum(axis=0)])
@@ -143,8 +195,8 @@ def _on_grid(samples: DataFrame) -> DataFrame:
     return samples.withColumns({"sequence": sequence, "tick": F.zeroifnull(slot_of(TIME, SAMPLE_PERIOD))})
 
 
-def _recordings(gridded: DataFrame, carried: dict[str, str]) -> DataFrame:
-    """One row per sequence, with arrays that have an entry for each of its steps, in order.
+def _segments(gridded: DataFrame, carried: dict[str, str]) -> DataFrame:
+    """One row per sequence and hour, with arrays that have an entry for each of its steps, in order.
 
     They are ``ticks``, ``distances`` and ``shared``, which marks the steps that have several samples. For the
     other steps, an array under each key of ``carried`` holds the sample's value in that column.
@@ -153,13 +205,38 @@ def _recordings(gridded: DataFrame, carried: dict[str, str]) -> DataFrame:
     values = {name: F.any_value(quoted(column)) for name, column in carried.items()}
     measures = {"distances": F.avg(usable), "shared": F.count("*") > 1, **values}
     steps = summarise(gridded, [F.col("tick").alias("ticks"), "sequence", FISH], **measures)
-    fields = ["ticks", *measures]
-    recordings = summarise(steps, ["sequence", FISH], steps=F.sort_array(F.collect_list(F.struct(*fields))))
-    return recordings.select("sequence", FISH, *(f"steps.{field}" for field in fields))
+    fields, hour = ["ticks", *measures], F.expr(f"ticks DIV {SEGMENT_STEPS}").alias("segment")
+    segments = summarise(steps, ["sequence", hour, FISH], steps=F.sort_array(F.collect_list(F.struct(*fields))))
+    return segments.select(*_SEGMENT, FISH, *(f"steps.{field}" for field in fields))
+
 
+def _with_messages(segments: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """Add the ``before`` and ``after`` that each segment gets from the others. A task holds one fish's matrices."""
 
-def _fit(recordings: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
-    logs = recordings.select(F.explode("distances").alias("distance")).select(F.log("distance").alias("log"))
+    @F.arrow_udf("array<double>")
+    def transfer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ticks, distances in batches:
+            for portion in _portions(ticks, distances):
+                yield pa.array(list(map(np.ravel, portion.transfers(model))))
+
+    def exchange(first: np.ndarray, last: np.ndarray, through: np.ndarray) -> dict:
+        order = np.argsort(first)
+        first, through = first[order], np.stack(through[order]).reshape(-1, *model.transition.shape)
+        before, after = model.messages(through, np.append(False, first[1:] == last[order][:-1] + 1))
+        return {"segment": first // SEGMENT_STEPS, "before": list(before), "after": list(after)}
+
+    ends = segments.withColumns({"first": F.element_at("ticks", 1), "last": F.element_at("ticks", -1)})
+    at_edge = (F.col("first") % SEGMENT_STEPS == 0) | ((F.col("last") + 1) % SEGMENT_STEPS == 0)
+    joinable = ends.where(at_edge & F.col("sequence").startswith("fish "))
+    reduced = joinable.select("sequence", "first", "last", transfer("ticks", "distances").alias("through"))
+    sent = apply_to_groups(reduced, ["sequence"], exchange, "segment bigint, before array<double>, after array<double>")
+    alone = {"before": [0.0] * len(model.initial), "after": [1.0] * len(model.initial)}
+    received = {name: F.coalesce(name, F.lit(nothing)) for name, nothing in alone.items()}
+    return attach(segments, sent, _SEGMENT, "left").withColumns(received)
+
+
+def _fit(segments: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
+    logs = segments.select(F.explode("distances").alias("distance")).select(F.log("distance").alias("log"))
     n_steps, mean, sd = logs.agg(F.count("*"), F.avg("log"), F.stddev_pop("log")).first()
     spread = max(sd or 0.0, _MIN_SD)
     model = HiddenMarkovModel(
@@ -169,14 +246,18 @@ def _fit(recordings: DataFrame, n_states: int, tolerance: float, max_iterations:
         log_mean=(mean or 0.0) + spread * np.linspace(-1, 1, n_states),
         log_sd=np.full(n_states, spread / 2),
     )
-    previous = -np.inf
+    likelihoods = []
     for _ in range(max_iterations):
+        if not likelihoods:
+            informed = staged(_with_messages(segments, model).select(_INFORMED), "informed-segments")
         expect = partial(_expected_counts, model=model)
-        counts = sum_over_batches(recordings, expect, (n_states, 6 + n_states), _STEPS_AT_ONCE)
-        model, log_likelihood = _maximise(counts), counts[:, 5].sum()
-        if log_likelihood - previous <= tolerance * n_steps:
-            return model
-        previous = log_likelihood
+        counts = sum_over_batches(informed, expect, (n_states, 6 + n_states), _STEPS_AT_ONCE)
+        model = _maximise(counts)
+        likelihoods.append(counts[:, 5].sum())
+        if len(likelihoods) > 1 and likelihoods[-1] - likelihoods[-2] <= tolerance * n_steps:
+            if len(likelihoods) == 2:
+                return model
+            likelihoods = []
     raise NotConverged(f"the likelihood still rises after {max_iterations} iterations")
 
 
@@ -203,27 +284,28 @@ def segment_behaviour(
     """
     gridded = _on_grid(samples)
     carried = {f"column_{place}": name for place, name in enumerate(samples.columns) if name != FISH}
-    recordings = staged(_recordings(gridded, carried), "recordings")
-    model = _fit(recordings.select("ticks", "distances"), len(state_names), tolerance, max_iterations)
+    segments = staged(_segments(gridded, carried), "segments")
+    model = _fit(segments.select(*_SEGMENT, "ticks", "distances"), len(state_names), tolerance, max_iterations)
     activity = model.log_mean + np.log1p(-model.still)
     names = [state_names[rank] for rank in np.argsort(np.argsort(activity))]
 
     @F.arrow_udf("array<struct<hidden_state: string, probability: double>>")
-    def label(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for ticks, distances in batches:
-            for offsets, distance, opens in _in_portions(ticks, distances):
-                states = model.smooth(distance, opens)[0]
+    def label(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for ticks, distances, before, after in batches:
+            for portion in _portions(ticks, distances):
+                states = portion.smooth(model, before, after)[0]
                 columns = [pa.array(names).take(states.argmax(axis=1)), states.max(axis=1) / states.sum(axis=1)]
                 labels = pa.StructArray.from_arrays(columns, ["hidden_state", "probability"])
-                yield pa.ListArray.from_arrays(offsets, labels)
+                yield pa.ListArray.from_arrays(portion.offsets, labels)
 
     def labelled_steps(some: DataFrame, *arrays: str) -> DataFrame:
-        labelled = some.withColumn("labels", label("ticks", "distances"))
+        labelled = some.withColumn("labels", label(*_INFORMED))
         return labelled.select("sequence", FISH, F.inline(F.arrays_zip("shared", "labels", *arrays)))
 
     restored = {name: F.col(array).alias(name) for array, name in carried.items()}
-    alone = labelled_steps(recordings, *carried).where("NOT shared")
+    informed = _with_messages(segments, model)
+    alone = labelled_steps(informed, *carried).where("NOT shared")
     alone = alone.select(*(restored.get(name, FISH) for name in samples.columns), "labels.*")
-    crowded = labelled_steps(recordings.where(F.array_contains("shared", True)), "ticks").where("shared")
+    crowded = labelled_steps(informed.where(F.array_contains("shared", True)), "ticks").where("shared")
     joined = attach(gridded, crowded.selectExpr("ticks AS tick", "sequence", "labels.*"), ["tick", "sequence"])
     return Segmentation(model, names, alone.unionByName(joined.drop("tick", "sequence")))

@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from statecourse.jobs.classification import classify_genotypes, classify_states, every_fifth_track
+from statecourse.models import hidden_states
 from statecourse.models.clusters import best_split, cluster_profiles
 from statecourse.models.forecast import forecast_sleep_shares
 from statecourse.models.genotype_classifier import fish_traits
 from statecourse.models.hidden_states import STATE_NAMES, HiddenMarkovModel, segment_behaviour
 from statecourse.models.neighbours import nearest_profiles
-from statecourse.models.tasks import NotConverged
+from statecourse.models.profile_components import principal_components
+from statecourse.models.tasks import NotConverged, sum_over_batches
 from statecourse.plans import models
 from statecourse.protocol import GENOTYPES
+from statecourse.sources.scratch import staged
 from tests.builders import at, sample, table, tuples
 from tests.compare import assert_same_rows
 
@@ -275,6 +278,27 @@ def test_a_recording_of_three_hours_equals_one_uncut_pass(spark):
         segment_behaviour(samples, max_iterations=1)
 
 
+def test_the_fit_and_the_labels_are_those_of_uncut_runs_wherever_samples_are_missed(spark, monkeypatch):
+    generator, stored, fitted = np.random.default_rng(1), [], []
+    monkeypatch.setattr(hidden_states, "staged", lambda *args: stored.append(staged(*args)) or stored[-1])
+    monkeypatch.setattr(hidden_states, "sum_over_batches", lambda *args: fitted.append(args) or sum_over_batches(*args))
+    steps = np.delete(np.arange(4300), [0, 599, 1200, 1795, 1803, 2402, 2404, *range(3000, 3600)])
+    distance = generator.lognormal(generator.choice(PLANTED.log_mean, 43).repeat(100), 0.5)[steps]
+    distance[(steps + 20) % 600 < 40] = -1
+    rows = [sample(6 * int(step), dist_6s=value) for step, value in zip(steps, distance, strict=True)]
+    found, opens = segment_behaviour(table(spark, rows)), np.diff(steps, prepend=-1) != 1
+
+    states = found.model.smooth(distance, opens, segment_steps=5000)[0]
+    probabilities = [row[1] for row in tuples(found.samples.select("row_id", "probability"))]
+    np.testing.assert_allclose(probabilities, states.max(axis=1), rtol=1e-9)
+    # The last iteration but one is the one after the last renewal of the messages.
+    last_counts = sum_over_batches(*fitted[-2])
+    states, moves, log_likelihood = fitted[-2][1].keywords["model"].smooth(distance, opens, segment_steps=5000)
+    np.testing.assert_allclose(last_counts[:, [0, 6, 7, 8]], np.column_stack([opens @ states, moves.sum(axis=0)]))
+    assert last_counts[:, 5].sum() == pytest.approx(log_likelihood.sum())
+    assert stored[0].agg(F.max(F.size("ticks"))).first()[0] == hidden_states.SEGMENT_STEPS
+
+
 def test_every_sample_gets_one_hidden_state(spark, awkward_dir, awkward):
     found = models.hidden_state_segmentation(spark, awkward_dir)
     labelled = found.where(F.col("hidden_state").isin(*STATE_NAMES) & F.col("probability").between(1 / 3, 1))
@@ -290,3 +314,26 @@ def test_samples_keep_their_columns_and_share_the_label_of_their_step(spark):
     labelled = tuples(found)
     assert [row[:-2] for row in labelled] == tuples(samples)
     assert labelled[2][-2:] == labelled[40][-2:]
+
+
+def test_profile_components_equal_a_singular_value_decomposition(spark, awkward_dir, awkward):
+    rows = awkward.toPandas().dropna(subset=[FISH, "sample_time"]).query("state in ['sleep', 'wake']")
+    profiles = (rows.state == "sleep").groupby([rows[FISH], rows.sample_time.dt.hour]).mean().unstack().dropna()
+    left, singular, right = np.linalg.svd(profiles - profiles.mean(), full_matrices=False)
+    scores = left * singular * [np.sign(max(axis, key=abs)) for axis in right]
+    shares = singular**2 / (singular**2).sum()
+    expected = [(fish, k + 1, scores[n, k], shares[k]) for n, fish in enumerate(profiles.index) for k in range(3)]
+    assert tuples(models.sleep_profile_components(spark, awkward_dir)) == list(map(pytest.approx, expected))
+
+
+def test_two_fish_differ_in_one_way_and_one_fish_in_none(spark):
+    points = np.full((2, 24), 0.5)
+    points[1, :2] += [0.3, -0.4]
+    found = principal_components(profile_table(spark, points), n_components=2)
+    expected = [("00000", 1, 0.25, 1), ("00000", 2, None, None), ("00001", 1, -0.25, 1), ("00001", 2, None, None)]
+    assert tuples(found.scores) == list(map(pytest.approx, expected))
+    curves = tuples(found.curves)
+    assert curves[:3] == list(map(pytest.approx, [(1, 0, -0.6, 0.65), (1, 1, 0.8, 0.3), (1, 2, 0, 0.5)]))
+    assert len(curves) == 48 and curves[-1] == (2, 23, None, 0.5)
+    alone = principal_components(profile_table(spark, points[:1])).scores
+    assert tuples(alone) == [("00000", number, None, None) for number in (1, 2, 3)]
