@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statecourse.models import lamps
 from statecourse.operators import sequences, sleep, survival
+from statecourse.operators.bands import listed_bands
 from statecourse.plans.inputs import LAST_COPIES, SCORED, observations, sem_of
 from statecourse.sources.scratch import scratch_folder
 from statecourse.sources.store import save_table
@@ -163,7 +164,7 @@ SLEEP_LATENCY_SQL = """
 def lamp_aligned_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each experiment's own light schedule, and restate its sleep curves in lamp time."""
     samples = observations(spark, data_dir)
-    schedules = lamps.lamp_schedules(samples, read_table(spark, data_dir, "night_bands").collect())
+    schedules = lamps.lamp_schedules(samples, listed_bands(read_table(spark, data_dir, "night_bands")))
     return lamps.sleep_in_lamp_time(samples, save_table(schedules, scratch_folder(spark, "lamp-schedules")))
 
 
