@@ -51,22 +51,23 @@ class Spectrum:
         """How many texts go into one matrix."""
         return max(_BATCH_CELLS >> self.bits, 1)
 
-    def grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The text and the hash of every occurrence of an n-gram, a bounded number at a time."""
+    def grams(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Every occurrence of an n-gram, a bounded number at a time: its hash, below the number of its text."""
         data, offsets = unpack(pc.binary_join_element_wise("", folded(texts), "", " "))
         windows = eight_bytes(data)
         for start in range(0, len(data), SLICE_BYTES):
             row = owners((offsets - start).clip(0, SLICE_BYTES))
             left = (offsets[1:] - start)[row] - np.arange(len(row))
+            row <<= self.bits
             for length in self.lengths:
                 columns = ((windows[start : start + SLICE_BYTES] & LOW_BYTES[length]) * GOLDEN) >> (64 - self.bits)
-                yield row[left >= length], columns.view(np.int64)[left >= length]
+                yield (row + columns.view(np.int64))[left >= length]
 
     def presence(self, texts: pa.Array, dtype: type = np.float32) -> np.ndarray:
         """A row per text with 1 for each n-gram in it."""
         cells = np.zeros(len(texts) << self.bits, dtype)
-        for rows, columns in self.grams(texts):
-            cells[(rows << self.bits) + columns] = 1
+        for grams in self.grams(texts):
+            cells[grams] = 1
         return cells.reshape(len(texts), 1 << self.bits)
 
 
@@ -97,7 +98,8 @@ class Vocabularies:
     def familiarity(self, texts: pa.Array, language: np.ndarray) -> np.ndarray:
         """The share of each text that its language's n-grams cover, over the usual one; 1 if that is not known."""
         covered, sizes = np.zeros((2, len(texts)))
-        for rows, columns in _VOCABULARY.grams(pc.replace_substring_regex(folded(texts), _NO_WORDS, " ")):
+        for grams in _VOCABULARY.grams(pc.replace_substring_regex(folded(texts), _NO_WORDS, " ")):
+            rows, columns = grams >> _VOCABULARY.bits, grams & 2**_VOCABULARY.bits - 1
             found = self.known[language[rows], columns >> 3] >> (7 - (columns & 7)) & 1
             covered += np.bincount(rows, found, len(texts))
             sizes += np.bincount(rows, minlength=len(texts))
