@@ -20,7 +20,7 @@ from statecourse.plans.catalogue import all_plans
 from statecourse.protocol import STUDY_MONTH
 from statecourse.session import build_session
 from statecourse.sources.csv_files import write_csv
-from statecourse.sources.tables import read_table
+from statecourse.sources.tables import read_table, write_dated
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -33,6 +33,12 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return import_samples(spark, args.csv_path, args.data_dir)
 
 
+def _by_date(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the working table to a new data folder, laid out so that a day or a month can be read alone."""
+    write_dated(inputs.observations(spark, args.data_dir), args.output_dir)
+    return inputs.observations(spark, args.output_dir)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cut one month out of raw exports, and show its genotype by experiment counts."""
     job = MonthExtract(spark, args.output_dir)
@@ -96,6 +102,7 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = {
     "run": (_run, "plan", "data_dir"),
     "import": (_import, "csv_path", "data_dir"),
+    "by-date": (_by_date, "data_dir", "output_dir"),
     "extract": (_extract, "exports_dir", "output_dir", "--month", "--year"),
     "load": (_load, "exports_dir", "output_dir"),
     "study": (_study, "exports_dir", "output_dir", "--month", "--start-over"),

@@ -14,7 +14,7 @@ from statecourse.sources.csv_files import read_csv_as_text
 from statecourse.sources.exports import EXPORT_FIELDS, export_samples, read_export_lines, typed_sample
 from statecourse.sources.scratch import cached
 from statecourse.sources.store import Store, save_table
-from statecourse.sources.tables import SAMPLE_COLUMNS, SCHEMAS, read_table, table_path
+from statecourse.sources.tables import SAMPLE_COLUMNS, SCHEMAS, read_table, table_path, write_dated
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def import_samples(spark: SparkSession, csv_path: str, data_dir: str) -> DataFra
 
     Columns are found by their header, in any order, under the exports' names or this library's. Those
     that the file lacks are null. ``row_id`` follows the order of the file, and the night bands are those
-    of the protocol.
+    of the protocol. The table is laid out by ``write_dated``.
     """
     text = with_file_order(read_csv_as_text(spark, csv_path).drop("row_id"))
     spellings = dict(zip(SAMPLE_COLUMNS + EXPORT_FIELDS, EXPORT_FIELDS * 2, strict=True))
@@ -72,7 +72,7 @@ def import_samples(spark: SparkSession, csv_path: str, data_dir: str) -> DataFra
     check_columns(named, ["time"])
     lacking = {field: F.lit(None).cast("string") for field in EXPORT_FIELDS if field not in named.columns}
     typed = named.withColumns(lacking).select("row_id", typed_sample().alias("sample"))
-    typed.select("row_id", "sample.*").write.parquet(table_path(data_dir, "observations"))
+    write_dated(typed.select("row_id", "sample.*"), data_dir)
     bands = spark.createDataFrame(NIGHT_BANDS, SCHEMAS["night_bands"])
     bands.coalesce(1).write.parquet(table_path(data_dir, "night_bands"))
     return read_table(spark, data_dir, "observations")

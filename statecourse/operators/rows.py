@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from statecourse.functions.columns import as_column, quoted
 from statecourse.functions.times import DATE_PARTS, date_parts
@@ -29,7 +30,12 @@ def where_known(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def where_date_part(
-    df: DataFrame, part: str, value: int, time: str = TIME, years: tuple[int, int] | None = None
+    df: DataFrame,
+    part: str,
+    value: int,
+    time: str = TIME,
+    years: tuple[int, int] | None = None,
+    date: str | None = None,
 ) -> DataFrame:
     """The rows of one month of any year, one day of any month, and so on for any of ``DATE_PARTS``.
 
@@ -37,13 +43,20 @@ def where_date_part(
     ``inspection.years_spanned``, a month or a day is also stated as a time range for each of its occurrences, and those
     are pushed down. Times outside the years are still read and tested, so the years never change the rows.
 
-    Parquet then skips row groups and pages by a date or a zoned timestamp. Spark 4.1 does not apply pushed filters to
-    Parquet's zone-less timestamps, so for such a table name a date column as ``time`` if there is one.
+    Parquet then skips row groups and pages by a date or a zoned timestamp, but in Spark 4.1 not by a zone-less one. For
+    such a ``time``, name a column that holds its ``date``, as ``tables.read_dated`` gives. Rows whose date is null are
+    read and tested too.
     """
     rows = df.where(DATE_PARTS[part](time) == value)
     if not years or part not in ("month", "day"):
         return rows
-    column, kind = quoted(time), df.schema[time].dataType.simpleString()
+    rows = rows.where(_in_occurrences(df.schema[time], part, value, years))
+    return rows.where(as_column(date).isNull() | _in_occurrences(df.schema[date], part, value, years)) if date else rows
+
+
+def _in_occurrences(field: StructField, part: str, value: int, years: tuple[int, int]) -> Column:
+    """Whether a date or time lies in some occurrence of a month or day, or outside the years, by comparisons alone."""
+    column, kind = quoted(field.name), field.dataType.simpleString()
 
     def midnight(year: int, month: int = 1, day: int = 1) -> str:
         return f"make_date({year}, {month}, {day})"
@@ -56,7 +69,7 @@ def where_date_part(
         starts = [midnight(year, month, value) for year, month in months if 1 <= value <= monthrange(year, month)[1]]
     ranges = [f"{column} >= {start}::{kind} AND {column} < ({start} + INTERVAL 1 {part})::{kind}" for start in starts]
     outside = [f"{column} < {midnight(first)}::{kind}", f"{column} >= {midnight(last + 1)}::{kind}"]
-    return rows.where(" OR ".join(outside + ranges))
+    return F.expr(" OR ".join(outside + ranges))
 
 
 def where_month(df: DataFrame, month: int, year: int | None = None, time: str = TIME) -> DataFrame:

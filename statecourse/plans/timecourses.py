@@ -9,12 +9,12 @@ from statecourse.jobs.cohort_report import write_cohort_report
 from statecourse.operators import charts
 from statecourse.operators.bands import with_band
 from statecourse.operators.rolling import with_trailing_mean
-from statecourse.operators.rows import where_date_part, where_known, with_date_parts
+from statecourse.operators.rows import where_date_part, where_equal, where_known, with_date_parts
 from statecourse.operators.sampling import sample_per_group
-from statecourse.plans.inputs import ARCHIVE, TIMED, WILD, observations, unless_null, wild_type
-from statecourse.protocol import DETAIL_DAY, DISTANCE, STUDY_YEAR, TIME
+from statecourse.plans.inputs import ARCHIVE, TIMED, WILD, observations, unless_null
+from statecourse.protocol import DETAIL_DAY, DISTANCE, STUDY_YEAR, TIME, WILD_TYPE
 from statecourse.sources.scratch import scratch_folder
-from statecourse.sources.tables import read_table
+from statecourse.sources.tables import STORED_DATE, read_dated, read_table
 
 _MEANS = f"count(*) AS n, {unless_null('avg', 'dist_6s')} AS mean_dist, avg(dist_6s) AS mean_known"
 _ENVELOPE = """date_trunc('hour', sample_time + INTERVAL 30 MINUTE) AS rounded_time,
@@ -47,7 +47,8 @@ LINE_SERIES_SQL = """
 
 def cohort_day_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wild-type samples of the detail day, numbered in plotting order."""
-    one_day = where_date_part(wild_type(spark, data_dir), "day", DETAIL_DAY, years=(STUDY_YEAR, STUDY_YEAR))
+    cohort = where_equal(read_dated(spark, data_dir), "genotype", WILD_TYPE)
+    one_day = where_date_part(cohort, "day", DETAIL_DAY, years=(STUDY_YEAR, STUDY_YEAR), date=STORED_DATE)
     return charts.line_series(one_day)
 
 

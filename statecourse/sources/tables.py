@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from statecourse.protocol import TIME
+
 SAMPLE_TYPES = {
     "sample_time": "timestamp_ntz",
     "track_id": "bigint",
@@ -16,6 +18,7 @@ SAMPLE_TYPES = {
     "unique_track_id": "string",
 }
 SAMPLE_COLUMNS = tuple(SAMPLE_TYPES)
+STORED_DATE = "stored_sample_date"
 
 
 def sample_schema(columns: tuple[str, ...] = SAMPLE_COLUMNS) -> str:
@@ -44,6 +47,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_dated(samples: DataFrame, data_dir: str) -> None:
+    """Write a data folder's working table so that a day or a month can be read without the rest. It must be new.
+
+    Spark skips Parquet data by dates, but not by zone-less times. So each row is stored with its ``STORED_DATE``, and
+    each file is sorted by that, which leaves a page with few dates. Nothing is shuffled, however the dates crowd.
+    """
+    dated = samples.withColumn(STORED_DATE, F.col(TIME).cast("date"))
+    dated.sortWithinPartitions(STORED_DATE, "row_id").write.parquet(table_path(data_dir, "observations"))
+
+
+def read_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The working table with ``STORED_DATE``, which is null in any files that ``write_dated`` did not write."""
+    schema = f"{SCHEMAS['observations']}, {STORED_DATE} date"
+    return spark.read.schema(schema).parquet(table_path(data_dir, "observations"))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one that was last changed a week ago."""
     reader = spark.readStream.option("maxFileAge", "36500d")
