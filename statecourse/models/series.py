@@ -1,7 +1,8 @@
 """Functions of a key's whole series in order, such as a standard error that allows for autocorrelation."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import count
+from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ EFFECTIVE_SEM_SCHEMA = "n bigint, n_effective double, sem double"
 
 # The autocorrelations are added up until one falls below this.
 _NEGLIGIBLE = 1e-9
+_LAG_GROWTH = 8
 
 # A frame of rows, or one row by column name.
 Rows = pd.DataFrame | Mapping[str, object]
@@ -124,9 +126,60 @@ def effective_sem(rows: pd.DataFrame, value: str, block_rows: int = BLOCK_ROWS)
     return {"n": n, "n_effective": n_effective, "sem": np.sqrt(squares / (n - 1) / n_effective)}
 
 
-def effective_sem_of_batches(batches: Iterator[pd.DataFrame], value: str) -> Iterator[Rows]:
-    """``effective_sem`` for ``map_in_order``. Any lag may be needed, so it keeps the values, but no other column."""
-    yield effective_sem(pd.concat((batch[[value]].copy() for batch in batches), ignore_index=True), value)
+def _in_blocks(batches: Iterator[pd.DataFrame], value: str, least_rows: int) -> Iterator[np.ndarray]:
+    """One column of the batches, in arrays of at least so many rows but for the last."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch[value].to_numpy(float, copy=True))
+        n_held += len(batch)
+        if n_held >= least_rows:
+            yield np.concatenate(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.concatenate(held)
+
+
+def effective_sem_of_batches(batches: Iterator[pd.DataFrame], value: str, max_lag: int = BLOCK_ROWS) -> Iterator[Rows]:
+    """``effective_sem`` for ``map_in_order``, in one pass and with memory for a few times ``max_lag`` values.
+
+    The mean is not known until the end. So products are taken about that of the first block, and then corrected by the
+    sums of the series' two ends. The result is ``settled`` unless it would need further lags.
+    """
+    blocks = _in_blocks(batches, value, max_lag + 1)
+    first = next(blocks)
+    origin, lags = first.mean(), min(max_lag + 1, len(first))
+    n, total, varies, products, recent = 0, 0.0, False, np.zeros(lags), np.zeros(0)
+    for block in chain([first], blocks):
+        backwards = np.append(block[::-1] - origin, recent)
+        own, recent = backwards[: len(block)], backwards[:lags]
+        products += _lagged_products(own, backwards, lags)
+        n, total, varies = n + len(block), total + own.sum(), varies or (block != first[0]).any()
+    if not varies:
+        yield {"n": n, "n_effective": None, "sem": None, "settled": True}
+        return
+    ends, shift = first[:lags] - origin + recent, total / n
+    centred = products + shift * (np.cumsum(ends) - ends - total - shift * np.arange(lags))
+    added, dies_out = _leading_sum(centred[1:] / centred[0])
+    n_effective = n / (1 + 2 * added)
+    sem = np.sqrt(centred[0] / (n - 1) / n_effective)
+    yield {"n": n, "n_effective": n_effective, "sem": sem, "settled": dies_out or lags == n}
+
+
+def effective_sem_per_key(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str], value: str, max_lag: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each key's ``effective_sem``, from rows with a known ``value`` that stream past in order.
+
+    Memory follows how far a series' correlation reaches, not how long it is. A series that is still correlated at
+    ``max_lag`` is read again with more lags, so that parameter never changes the result.
+    """
+    function = partial(effective_sem_of_batches, value=value, max_lag=max_lag)
+    results = materialise(map_in_order(df, by, order_by, function, f"{EFFECTIVE_SEM_SCHEMA}, settled boolean"))
+    settled, unsettled = results.where("settled").drop("settled"), results.where("NOT settled").select(*map(quoted, by))
+    if unsettled.isEmpty():
+        return settled
+    rest = attach(df, unsettled, by, "left_semi")
+    return settled.unionByName(effective_sem_per_key(rest, by, order_by, value, _LAG_GROWTH * max(max_lag, 1)))
 
 
 def effective_sem_in_blocks(

@@ -1,16 +1,19 @@
 """Handing each key's rows, in order, to a function that Spark cannot look into."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from statecourse.models.series import apply_in_order, map_in_order
+from statecourse.models.series import apply_in_order, effective_sem_of_batches, effective_sem_per_key, map_in_order
 from statecourse.session import changed_settings
 from tests.builders import table, tuples
 from tests.compare import assert_same_rows
 from tests.test_retries import flaky
+from tests.test_statistics import effective_sem_plainly
 
 HUGE = 3_000_000
 
@@ -68,3 +71,35 @@ def test_a_function_may_stop_early_or_yield_nothing(spark):
     assert map_in_order(rows.limit(0), ["k"], ["x"], first_over_ten, "x int").isEmpty()
     with pytest.raises(ValueError, match="at least one key"):
         apply_in_order(rows, [], ["x"], pd.DataFrame.head, "x int")
+
+
+def in_batches(values, rows):
+    return (pd.DataFrame({"x": values[start : start + rows]}) for start in range(0, len(values), rows))
+
+
+@pytest.mark.parametrize("batch_rows", [1, 37, 5000])
+@pytest.mark.parametrize("max_lag", [40, 1999, 10_000])
+def test_one_pass_gives_the_standard_error_of_the_whole_series(batch_rows, max_lag):
+    values = 1e6 + np.sin(np.arange(2000) / 15) + np.random.default_rng(0).normal(size=2000)
+    (found,) = effective_sem_of_batches(in_batches(values, batch_rows), "x", max_lag)
+    assert tuple(found.values()) == pytest.approx((*effective_sem_plainly(values), True), rel=1e-8)
+
+
+def test_the_standard_error_of_a_huge_series_takes_little_memory():
+    values = np.sin(np.arange(HUGE) / 3) + np.random.default_rng(0).normal(size=HUGE)
+    tracemalloc.start()
+    (found,) = effective_sem_of_batches(in_batches(values, 10_000), "x", max_lag=1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tuple(found.values()) == pytest.approx((*effective_sem_plainly(values), True))
+    assert peak < values.nbytes / 10
+
+
+def test_a_series_whose_correlation_outlasts_the_lags_is_read_again(spark):
+    noise = np.random.default_rng(0).normal(size=300)
+    groups = {None: noise + np.arange(300) / 10, 1: noise[:101], 2: [1.5], 3: [0.1] * 150, 4: [0.0] * 40 + [2.0]}
+    backwards = [(k, i, x) for k, own in groups.items() for i, x in enumerate(own)][::-1]
+    rows = table(spark, backwards, "k int, i int, x double")
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = tuples(effective_sem_per_key(rows, ["k"], ["i"], "x", max_lag=4))
+    assert found == [pytest.approx((k, *effective_sem_plainly(own))) for k, own in groups.items()]
