@@ -6,8 +6,8 @@ chain afresh, and a missing or negative distance tells nothing about the state.
 A recording is put on a grid of sampling periods and stored as one row per hour, a segment, so no row grows with
 the recording. For the result to be that of an uncut chain, each segment is reduced to one small transfer matrix.
 A fish's matrices are combined into what the rest of its recording says about the ends of each segment, and these
-messages are joined back. They change little from one iteration to the next, so the fit keeps them, at one scan per
-iteration, until it stalls. It ends only once it stalls right after they have been renewed.
+messages are joined back. They matter little to the parameters, so the fit starts without them and renews them only
+when it stalls; an iteration is one scan. It ends once it stalls right after a renewal, and labels with those messages.
 """
 
 from collections.abc import Iterator
@@ -16,10 +16,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statecourse.functions.columns import quoted
 from statecourse.functions.times import HOUR, slot_of
 from statecourse.models.tasks import NotConverged, apply_to_groups, sum_over_batches
 from statecourse.operators.joins import attach
@@ -33,8 +32,10 @@ SEGMENT_STEPS = HOUR // SAMPLE_PERIOD
 _STEPS_AT_ONCE = 500_000
 _MIN_SD = 0.05
 _PSEUDO_COUNT = 0.01
-_SEGMENT = ["sequence", "segment"]
+_SEGMENT = ["_sequence", "_segment"]
 _INFORMED = ["ticks", "distances", "before", "after"]
+# What the labels of a segment take in memory: for each tick from its first to its last, and besides.
+_LABEL_BYTES, _ROW_BYTES = 13, 160
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,8 @@ class _Portion:
         offsets = ticks[rows].offsets.to_numpy()
         self.rows, self.offsets = rows, offsets - offsets[0]
         self.distance = distances[rows].flatten().to_numpy(zero_copy_only=False)
-        self.starts = np.diff(ticks[rows].flatten().to_numpy(), prepend=0) != 1
+        self.ticks = ticks[rows].flatten().to_numpy()
+        self.starts = np.diff(self.ticks, prepend=0) != 1
         self.starts[self.offsets[:-1]] = True
         pieces = np.cumsum(self.starts) - 1
         self.first, self.last = pieces[self.offsets[:-1]], pieces[self.offsets[1:] - 1]
@@ -159,6 +161,15 @@ class _Portion:
         of_future[self.last] = after[self.rows].flatten().to_numpy().reshape(-1, shape[1])
         return model.smooth_pieces(self.distance, self.starts, of_past, of_future)
 
+    def by_tick(self, values: np.ndarray) -> pa.ListArray:
+        """The steps' values as a list per segment, padded where samples were missed so that a tick is an index."""
+        strides = np.diff(self.ticks, prepend=0)
+        strides[self.offsets[:-1]] = 1
+        places = np.cumsum(strides) - 1
+        padded = np.zeros(places[-1] + 1, values.dtype)
+        padded[places] = values
+        return pa.ListArray.from_arrays(np.append(places[self.offsets[:-1]], len(padded)), padded)
+
 
 def _portions(ticks: pa.ListArray, distances: pa.ListArray) -> Iterator[_Portion]:
     portion = ticks.offsets.to_numpy()[:-1] // _STEPS_AT_ONCE
@@ -189,25 +200,30 @@ def _maximise(counts: np.ndarray) -> HiddenMarkovModel:
 
 
 def _on_grid(samples: DataFrame) -> DataFrame:
-    """Add each sample's ``sequence`` and ``tick``. One without a fish or a time is a sequence by itself."""
+    """Add each sample's ``_SEGMENT`` and ``_tick``. One without a fish or a time is a sequence by itself."""
     placed = F.col(FISH).isNotNull() & F.col(TIME).isNotNull()
     sequence = F.when(placed, F.concat(F.lit("fish "), FISH)).otherwise(F.concat(F.lit("row "), "row_id"))
-    return samples.withColumns({"sequence": sequence, "tick": F.zeroifnull(slot_of(TIME, SAMPLE_PERIOD))})
+    ticked = samples.withColumns({"_sequence": sequence, "_tick": F.zeroifnull(slot_of(TIME, SAMPLE_PERIOD))})
+    return ticked.withColumn("_segment", _segment_of("_tick"))
 
 
-def _segments(gridded: DataFrame, carried: dict[str, str]) -> DataFrame:
-    """One row per sequence and hour, with arrays that have an entry for each of its steps, in order.
+def _segment_of(tick: str) -> Column:
+    return F.expr(f"({tick} - pmod({tick}, {SEGMENT_STEPS})) DIV {SEGMENT_STEPS}")
 
-    They are ``ticks``, ``distances`` and ``shared``, which marks the steps that have several samples. For the
-    other steps, an array under each key of ``carried`` holds the sample's value in that column.
-    """
+
+def _segments(gridded: DataFrame) -> DataFrame:
+    """One row per sequence and hour, with the ``ticks`` and ``distances`` of its steps from ``first`` to ``last``."""
     usable = F.when(F.col(DISTANCE) >= 0, F.col(DISTANCE))
-    values = {name: F.any_value(quoted(column)) for name, column in carried.items()}
-    measures = {"distances": F.avg(usable), "shared": F.count("*") > 1, **values}
-    steps = summarise(gridded, [F.col("tick").alias("ticks"), "sequence", FISH], **measures)
-    fields, hour = ["ticks", *measures], F.expr(f"ticks DIV {SEGMENT_STEPS}").alias("segment")
-    segments = summarise(steps, ["sequence", hour, FISH], steps=F.sort_array(F.collect_list(F.struct(*fields))))
-    return segments.select(*_SEGMENT, FISH, *(f"steps.{field}" for field in fields))
+    steps = summarise(gridded, [F.col("_tick").alias("ticks"), "_sequence"], distances=F.avg(usable))
+    # Steps cannot be reduced any further, so they are sent to their segment before they are collected.
+    placed = steps.withColumn("_segment", _segment_of("ticks")).repartition(*_SEGMENT)
+    segments = summarise(placed, _SEGMENT, steps=F.sort_array(F.collect_list(F.struct("ticks", "distances"))))
+    ends = {"first": F.element_at("ticks", 1), "last": F.element_at("ticks", -1)}
+    return segments.select(*_SEGMENT, "steps.ticks", "steps.distances").withColumns(ends)
+
+
+def _no_messages(n_states: int) -> dict[str, Column]:
+    return {"before": F.lit([0.0] * n_states), "after": F.lit([1.0] * n_states)}
 
 
 def _with_messages(segments: DataFrame, model: HiddenMarkovModel) -> DataFrame:
@@ -223,44 +239,60 @@ def _with_messages(segments: DataFrame, model: HiddenMarkovModel) -> DataFrame:
         order = np.argsort(first)
         first, through = first[order], np.stack(through[order]).reshape(-1, *model.transition.shape)
         before, after = model.messages(through, np.append(False, first[1:] == last[order][:-1] + 1))
-        return {"segment": first // SEGMENT_STEPS, "before": list(before), "after": list(after)}
+        return {"_segment": first // SEGMENT_STEPS, "before": list(before), "after": list(after)}
 
-    ends = segments.withColumns({"first": F.element_at("ticks", 1), "last": F.element_at("ticks", -1)})
     at_edge = (F.col("first") % SEGMENT_STEPS == 0) | ((F.col("last") + 1) % SEGMENT_STEPS == 0)
-    joinable = ends.where(at_edge & F.col("sequence").startswith("fish "))
-    reduced = joinable.select("sequence", "first", "last", transfer("ticks", "distances").alias("through"))
-    sent = apply_to_groups(reduced, ["sequence"], exchange, "segment bigint, before array<double>, after array<double>")
-    alone = {"before": [0.0] * len(model.initial), "after": [1.0] * len(model.initial)}
-    received = {name: F.coalesce(name, F.lit(nothing)) for name, nothing in alone.items()}
+    joinable = segments.where(at_edge & F.col("_sequence").startswith("fish "))
+    reduced = joinable.select("_sequence", "first", "last", transfer("ticks", "distances").alias("through"))
+    schema = "_segment bigint, before array<double>, after array<double>"
+    sent = apply_to_groups(reduced, ["_sequence"], exchange, schema)
+    received = {name: F.coalesce(name, nothing) for name, nothing in _no_messages(len(model.initial)).items()}
     return attach(segments, sent, _SEGMENT, "left").withColumns(received)
 
 
-def _fit(segments: DataFrame, n_states: int, tolerance: float, max_iterations: int) -> HiddenMarkovModel:
-    logs = segments.select(F.explode("distances").alias("distance")).select(F.log("distance").alias("log"))
-    n_steps, mean, sd = logs.agg(F.count("*"), F.avg("log"), F.stddev_pop("log")).first()
-    spread = max(sd or 0.0, _MIN_SD)
-    model = HiddenMarkovModel(
+def _first_guess(n_states: int, log_mean: float, log_sd: float) -> HiddenMarkovModel:
+    spread = max(log_sd, _MIN_SD)
+    return HiddenMarkovModel(
         initial=np.full(n_states, 1 / n_states),
         transition=0.85 * np.eye(n_states) + 0.15 / n_states,
         still=np.geomspace(0.4, 0.02, n_states),
-        log_mean=(mean or 0.0) + spread * np.linspace(-1, 1, n_states),
+        log_mean=log_mean + spread * np.linspace(-1, 1, n_states),
         log_sd=np.full(n_states, spread / 2),
     )
-    likelihoods = []
+
+
+def _fit(
+    segments: DataFrame, model: HiddenMarkovModel, least_gain: float, max_iterations: int
+) -> tuple[HiddenMarkovModel, DataFrame]:
+    """A model on which a further iteration gains no more than ``least_gain``, and the segments with its messages."""
+    n_states = len(model.initial)
+    informed, sender, likelihoods = segments.withColumns(_no_messages(n_states)), None, []
     for _ in range(max_iterations):
-        if not likelihoods:
-            informed = staged(_with_messages(segments, model).select(_INFORMED), "informed-segments")
         expect = partial(_expected_counts, model=model)
-        counts = sum_over_batches(informed, expect, (n_states, 6 + n_states), _STEPS_AT_ONCE)
+        counts = sum_over_batches(informed.select(_INFORMED), expect, (n_states, 6 + n_states), _STEPS_AT_ONCE)
         model = _maximise(counts)
         likelihoods.append(counts[:, 5].sum())
-        if len(likelihoods) > 1 and likelihoods[-1] - likelihoods[-2] <= tolerance * n_steps:
-            if len(likelihoods) == 2:
-                return model
-            likelihoods = []
+        if len(likelihoods) > 1 and likelihoods[-1] - likelihoods[-2] <= least_gain:
+            if sender and len(likelihoods) == 2:
+                return sender, informed
+            informed, sender, likelihoods = staged(_with_messages(segments, model), "informed-segments"), model, []
     raise NotConverged(f"the likelihood still rises after {max_iterations} iterations")
 
 
+def _labels(informed: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """Each segment's ``_labels``: the likeliest ``states`` and their ``probabilities``, by tick from its ``_first``."""
+
+    @F.arrow_udf("struct<states: array<int>, probabilities: array<double>>")
+    def label(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for ticks, distances, before, after in batches:
+            for portion in _portions(ticks, distances):
+                states = portion.smooth(model, before, after)[0]
+                columns = [states.argmax(axis=1).astype(np.int32), states.max(axis=1) / states.sum(axis=1)]
+                yield pa.StructArray.from_arrays(list(map(portion.by_tick, columns)), ["states", "probabilities"])
+
+    return informed.select(*_SEGMENT, F.col("first").alias("_first"), label(*_INFORMED).alias("_labels"))
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """The fitted model, the name of each of its states, and the labelled samples."""
@@ -280,32 +312,21 @@ def segment_behaviour(
 
     ``state_names`` go from the least active state to the most. Fitting stops once an iteration gains less
     than ``tolerance`` in log-likelihood per step, or raises ``NotConverged``. The scored ``state`` is not used.
-    Samples travel with their steps, and only those that share a step are joined back to its label.
+    Only times and distances go into the segments. Each sample then looks up its step among its segment's labels.
     """
     gridded = _on_grid(samples)
-    carried = {f"column_{place}": name for place, name in enumerate(samples.columns) if name != FISH}
-    segments = staged(_segments(gridded, carried), "segments")
-    model = _fit(segments.select(*_SEGMENT, "ticks", "distances"), len(state_names), tolerance, max_iterations)
+    segments = staged(_segments(gridded), "segments")
+    size = _LABEL_BYTES * (F.col("last") - F.col("first") + 1) + F.octet_length("_sequence") + _ROW_BYTES
+    steps, log = segments.select(size.alias("size"), F.posexplode("distances")), F.log("col")
+    totals = F.count("*"), F.sum(F.when(F.col("pos") == 0, F.col("size"))), F.avg(log), F.stddev_pop(log)
+    n_steps, label_bytes, *moments = steps.agg(*map(F.zeroifnull, totals)).first()
+
+    model, informed = _fit(segments, _first_guess(len(state_names), *moments), tolerance * n_steps, max_iterations)
     activity = model.log_mean + np.log1p(-model.still)
     names = [state_names[rank] for rank in np.argsort(np.argsort(activity))]
 
-    @F.arrow_udf("array<struct<hidden_state: string, probability: double>>")
-    def label(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for ticks, distances, before, after in batches:
-            for portion in _portions(ticks, distances):
-                states = portion.smooth(model, before, after)[0]
-                columns = [pa.array(names).take(states.argmax(axis=1)), states.max(axis=1) / states.sum(axis=1)]
-                labels = pa.StructArray.from_arrays(columns, ["hidden_state", "probability"])
-                yield pa.ListArray.from_arrays(portion.offsets, labels)
-
-    def labelled_steps(some: DataFrame, *arrays: str) -> DataFrame:
-        labelled = some.withColumn("labels", label(*_INFORMED))
-        return labelled.select("sequence", FISH, F.inline(F.arrays_zip("shared", "labels", *arrays)))
-
-    restored = {name: F.col(array).alias(name) for array, name in carried.items()}
-    informed = _with_messages(segments, model)
-    alone = labelled_steps(informed, *carried).where("NOT shared")
-    alone = alone.select(*(restored.get(name, FISH) for name in samples.columns), "labels.*")
-    crowded = labelled_steps(informed.where(F.array_contains("shared", True)), "ticks").where("shared")
-    joined = attach(gridded, crowded.selectExpr("ticks AS tick", "sequence", "labels.*"), ["tick", "sequence"])
-    return Segmentation(model, names, alone.unionByName(joined.drop("tick", "sequence")))
+    joined = attach(gridded, _labels(informed, model), _SEGMENT, lookup_bytes=label_bytes)
+    place = (F.col("_tick") - F.col("_first")).cast("int")
+    state, probability = (F.get(f"_labels.{field}", place) for field in ("states", "probabilities"))
+    labelled = joined.withColumns({"hidden_state": F.get(F.lit(names), state), "probability": probability})
+    return Segmentation(model, names, labelled.drop(*_SEGMENT, "_tick", "_first", "_labels"))

@@ -1,6 +1,6 @@
 """Searches and learnt models, against brute force, planted structure and held-out animals."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import count, product
 
 import numpy as np
@@ -16,10 +16,11 @@ from statecourse.models.hidden_states import STATE_NAMES, HiddenMarkovModel, seg
 from statecourse.models.neighbours import nearest_profiles
 from statecourse.models.profile_components import principal_components
 from statecourse.models.tasks import NotConverged, sum_over_batches
+from statecourse.operators import joins, skew
 from statecourse.plans import models
 from statecourse.protocol import GENOTYPES
 from statecourse.sources.scratch import staged
-from tests.builders import at, sample, table, tuples
+from tests.builders import START, at, sample, table, tuples
 from tests.compare import assert_same_rows
 
 FISH = "unique_track_id"
@@ -263,12 +264,14 @@ def test_planted_states_are_recovered(spark):
     np.testing.assert_allclose(found.model.log_mean, PLANTED.log_mean, atol=0.1)
 
 
-def test_a_recording_of_three_hours_equals_one_uncut_pass(spark):
+@pytest.mark.parametrize("start", [START, datetime(1969, 12, 31, 22)])
+def test_a_recording_of_three_hours_equals_one_uncut_pass(spark, start):
     generator = np.random.default_rng(0)
     distance = generator.lognormal(generator.choice(PLANTED.log_mean, 18).repeat(100), 0.5)
     # With no evidence near the turn of each hour, the labels there rest on steps far beyond it.
     distance[540:660] = distance[1140:1260] = -1
-    samples = table(spark, [sample(6 * step, dist_6s=value) for step, value in enumerate(distance)])
+    times = [start + timedelta(seconds=6 * step) for step in range(1800)]
+    samples = table(spark, [sample(sample_time=time, dist_6s=value) for time, value in zip(times, distance)])
     found = segment_behaviour(samples)
     states = found.model.smooth(distance, np.arange(1800) == 0, segment_steps=1800)[0]
     _, names, probabilities = zip(*tuples(found.samples.select("row_id", "hidden_state", "probability")), strict=True)
@@ -305,10 +308,14 @@ def test_every_sample_gets_one_hidden_state(spark, awkward_dir, awkward):
     assert_same_rows(labelled.select("row_id"), awkward.select("row_id"))
 
 
-def test_samples_keep_their_columns_and_share_the_label_of_their_step(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_samples_keep_their_columns_and_share_the_label_of_their_step(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rows = [sample(6 * step, dist_6s=float(step % 7)) for step in range(40)]
     rows += [sample(13, dist_6s=None, genotype=None), sample(sample_time=None), sample(unique_track_id=None)]
-    samples = table(spark, rows).withColumns({"shared": F.col("row_id") * 2, "labels": F.lit("mine")})
+    own = {"shared": F.col("row_id") * 2, **dict.fromkeys(["labels", "sequence", "tick", "first"], F.lit("mine"))}
+    samples = table(spark, rows).withColumns(own)
     found = segment_behaviour(samples).samples
     assert found.columns == [*samples.columns, "hidden_state", "probability"]
     labelled = tuples(found)
