@@ -2,6 +2,7 @@
 
 Two such vectors reach a given cosine if they lie within a distance epsilon. Sorted by their cells in a grid of that
 width, an interval of the sequence is narrow in its first dimensions, so whole intervals can be proved to be apart.
+Of the pairs that are left, most are proved apart by their leading coordinates alone.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ MARGIN = 1e-6
 
 _LEAF_ROWS = 512
 _FINE_CELLS = 8
+# The share of unrelated pairs that may get past the screen, to be compared in all dimensions.
+_PASSING_SHARE = 1e-5
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -31,10 +34,26 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class EpsilonGrid:
-    """The cosine that links two vectors, and the orthonormal ``axes`` (columns) along which the cells are cut."""
+    """The cosine that links two vectors, and the orthonormal ``axes`` (columns) along which the cells are cut.
+
+    Pairs are screened along the orthonormal columns of ``screen``, or without those in all dimensions.
+    """
 
     threshold: float
     axes: np.ndarray
+    screen: np.ndarray | None = None
+
+    @classmethod
+    def along(cls, axes: np.ndarray, variances: np.ndarray, threshold: float, leading_axes: int) -> "EpsilonGrid":
+        """From all principal axes. The screen takes the fewest along which unrelated vectors are seldom within epsilon.
+
+        That chance is Chernoff's bound for normal coordinates. Where they are not normal it costs time, but no link.
+        """
+        tilts = np.geomspace(1, 1000, 32)[:, None]
+        scaled = 4 * variances.clip(0) / (2 - 2 * threshold)
+        log_chances = (tilts - np.log1p(tilts * scaled).cumsum(axis=1) / 2).min(axis=0)
+        needed = np.count_nonzero(log_chances > np.log(_PASSING_SHARE)) + 1
+        return cls(threshold, axes[:, :leading_axes], axes[:, :needed] if needed + 1 < len(axes) else None)
 
     @property
     def epsilon(self) -> float:
@@ -47,6 +66,14 @@ class EpsilonGrid:
         cells = np.rint(np.hstack([coordinates, coordinates * _FINE_CELLS]))
         return (cells + 2**15).clip(0, 2**16 - 1).astype(">u2")
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """Shorter rows whose products are no less than the cosines: the screened coordinates, and the rest's length."""
+        if self.screen is None:
+            return units.astype(np.float32)
+        coordinates = units @ self.screen
+        rest = np.sqrt((1 - np.square(coordinates).sum(axis=1, keepdims=True)).clip(0))
+        return np.hstack([coordinates, rest], dtype=np.float32)
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -99,14 +126,15 @@ class SequenceJoin:
     """Joins intervals of vectors that fit in memory, without ever listing the linked pairs.
 
     It keeps each row's ``n_links``, and as its ``roots`` the first row that the links connect it to. ``n_compared``
-    counts the pairs that the bounds did not decide.
+    counts the pairs that the bounds did not decide, and ``n_in_full`` those that were then compared in all dimensions.
     """
 
     def __init__(self, vectors: np.ndarray, grid: EpsilonGrid, leaf_rows: int = _LEAF_ROWS):
         self._grid, self._leaf_rows = grid, leaf_rows
         self._vectors, self._units = _rescaled(vectors), unit_vectors(vectors)
-        self._squares, self._rough = np.square(self._vectors).sum(axis=1), self._units.astype(np.float32)
-        self.n_links, self.roots, self.n_compared = np.zeros(len(vectors), np.int64), np.arange(len(vectors)), 0
+        self._squares, self._sketches = np.square(self._vectors).sum(axis=1), grid.sketches(self._units)
+        self.n_links, self.roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+        self.n_compared = self.n_in_full = 0
 
     def interval(self, start: int, stop: int) -> Interval:
         """Some of the rows, to be joined."""
@@ -137,13 +165,16 @@ class SequenceJoin:
         self._connect(roots[1:], roots[:1].repeat(len(roots) - 1))
 
     def _compare(self, one: Interval, other: Interval) -> None:
-        """A product in single precision finds the rows that may have a link, and one in double precision decides."""
+        """The sketches show which rows may have a link, and a product in double precision decides."""
         self.n_compared += one.size * other.size
-        best = (self._rough[other.rows] @ self._rough[one.rows].T).max(axis=0)
-        rounding = (self._rough.shape[1] + 2) * np.finfo(np.float32).eps
-        rows = one.rows.start + np.flatnonzero(best >= self._grid.threshold - rounding)
+        ceilings = self._sketches[other.rows] @ self._sketches[one.rows].T
+        if one is other:
+            np.fill_diagonal(ceilings, -np.inf)
+        rounding = (self._sketches.shape[1] + 2) * np.finfo(np.float32).eps + MARGIN
+        rows = one.rows.start + np.flatnonzero(ceilings.max(axis=0) >= self._grid.threshold - rounding)
         if not len(rows):
             return
+        self.n_in_full += len(rows) * other.size
         columns = np.arange(other.rows.start, other.rows.stop)
         lengths = np.sqrt(np.outer(self._squares[rows], self._squares[columns]))
         linked = self._vectors[rows] @ self._vectors[columns].T / lengths >= self._grid.threshold

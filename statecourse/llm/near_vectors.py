@@ -4,10 +4,11 @@
    equal size, however the vectors crowd. Runs of blocks form longer intervals, up to the whole sequence.
 2. The sequence is joined with itself from the top down. Two intervals whose bounds prove them apart are skipped. Two
    whose bounds prove every pair linked, as in a group of copies, are counted without being compared. Others are split.
-3. A task takes each pair of blocks that is left, and carries the recursion on in memory.
+3. A task takes each pair of blocks that is left, and carries the recursion on in memory. At its end, the leading
+   coordinates rule out nearly all pairs, and only the others are compared in full.
 
 How much is skipped depends on the vectors. Where a few axes hold most of their variance, the work is close to linear.
-Where they spread evenly over dozens of dimensions nothing can be proved apart, and it grows with the square.
+Where they spread evenly over dozens of dimensions no block can be proved apart, and it grows with the square.
 """
 
 from collections.abc import Iterator
@@ -64,11 +65,12 @@ def near_vectors(
     nonzero = (F.array_min(VECTOR) != 0) | (F.array_max(VECTOR) != 0)
     linkable = is_usable(dimensions) & nonzero & F.col("vec_id").isNotNull()
 
-    n, axes = _principal_axes(rows.where(linkable), dimensions)
+    n, axes, variances = _principal_axes(rows.where(linkable), dimensions)
+    grid = EpsilonGrid.along(axes, variances, threshold, leading_axes)
     # Blocks are copied to their partners, so a small table gets no more of them than will keep the tasks busy.
     fewest_blocks = isqrt(shuffle_partitions(rows.sparkSession)) + 1
     block_rows = max(min(block_entries // max(dimensions, 1), -(-n // fewest_blocks)), 1)
-    links = _join_sequence(rows.where(linkable), EpsilonGrid(threshold, axes[:, :leading_axes]), n, block_rows)
+    links = _join_sequence(rows.where(linkable), grid, n, block_rows)
 
     counts = summarise(links.where("place IS NOT NULL"), ["place", "vec_id"], n_links=F.sum("n_links")).drop("place")
     counts = counts.union(rows.where(~linkable).select("vec_id", F.lit(0)))
@@ -86,8 +88,8 @@ def drop_near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> Da
     return salted_join(rows, dropped, ["vec_id"], "left_anti").select("row.*")
 
 
-def _principal_axes(vectors: DataFrame, dimensions: int) -> tuple[int, np.ndarray]:
-    """The number of vectors, and as columns the axes of their directions, by falling variance."""
+def _principal_axes(vectors: DataFrame, dimensions: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of vectors, the axes of their directions as columns, and the falling variances along those."""
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         rows = np.insert(unit_vectors(as_matrix(batch[VECTOR])), 0, 1, axis=1)
@@ -95,7 +97,8 @@ def _principal_axes(vectors: DataFrame, dimensions: int) -> tuple[int, np.ndarra
 
     sums = sum_over_batches(vectors.select(VECTOR), moments, (dimensions + 1, dimensions + 1), _ROWS_AT_ONCE)
     n, totals = int(sums[0, 0]), sums[0, 1:]
-    return n, np.linalg.eigh(sums[1:, 1:] - np.outer(totals, totals) / max(n, 1))[1][:, ::-1]
+    squares, axes = np.linalg.eigh(sums[1:, 1:] - np.outer(totals, totals) / max(n, 1))
+    return n, axes[:, ::-1], squares[::-1] / max(n, 1)
 
 
 def _join_sequence(vectors: DataFrame, grid: EpsilonGrid, n: int, block_rows: int) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from statecourse.llm import near_vectors as operator
 from statecourse.llm import queries
-from statecourse.llm.grid_order import EpsilonGrid, SequenceJoin
+from statecourse.llm.grid_order import EpsilonGrid, SequenceJoin, unit_vectors
 from statecourse.llm.near_vectors import drop_near_vectors, near_vectors
 from tests.builders import table, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -55,6 +55,27 @@ def test_most_pairs_are_skipped_where_a_few_axes_hold_the_variance():
     assert joined(vectors, EpsilonGrid(0.999, np.eye(20)[:, :4]), 32)[1].n_compared < 0.1 * 8000**2 / 2
 
 
+@pytest.mark.parametrize("threshold", [0.999, 0.9, -0.5])
+@pytest.mark.parametrize("screened", [0, 1, 5, 12])
+def test_no_screen_loses_a_link(threshold, screened):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(12, 12)))[0]
+    vectors, found = joined(mixture(), EpsilonGrid(threshold, axes[:, :5], axes[:, :screened]), 16)
+    assert (found.n_links.tolist(), found.roots.tolist()) == all_pairs(vectors, threshold)
+
+
+@pytest.mark.parametrize(("variances", "share"), [(np.ones(64), 1 / 2), (1 / np.arange(1, 385), 1 / 10)])
+def test_a_share_of_the_coordinates_rules_out_nearly_all_unrelated_pairs(variances, share):
+    generator = np.random.default_rng(0)
+    scattered = unit_vectors(generator.normal(size=(3000, len(variances))) * np.sqrt(variances))
+    # These neighbours lie on either side of the threshold.
+    borderline = scattered[:100] + 0.48 * unit_vectors(generator.normal(size=(100, len(variances))))
+    grid = EpsilonGrid.along(np.eye(len(variances)), variances / variances.sum(), 0.9, 16)
+    vectors, found = joined(np.vstack([scattered, borderline]), grid, 64)
+    assert (found.n_links.tolist(), found.roots.tolist()) == all_pairs(vectors)
+    assert 50 < found.n_links.sum() < 150
+    assert grid.screen.shape[1] <= share * len(variances) and found.n_in_full < 0.005 * found.n_compared
+
+
 @pytest.mark.parametrize("block_rows", [2, 10_000])
 def test_links_and_groups_equal_those_of_all_pairs_also_when_tasks_fail(spark, block_rows):
     vectors = mixture()
