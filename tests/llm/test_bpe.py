@@ -2,7 +2,7 @@
 
 import os
 import sys
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from statecourse.llm import bpe
 from statecourse.llm.bpe import ID_TYPE, Tokenizer, with_decoded, with_token_ids
 from statecourse.llm.pair_index import Merges
+from statecourse.llm.queries import load_tokenizer
 from tests.builders import table, tuples
 from tests.llm.builders import DOCS, ODD_TEXTS, prose, with_clashes
 
@@ -41,6 +43,22 @@ def test_runs_of_one_symbol_merge_from_the_left(tokenizer, library):
     check(tokenizer, library, [unit * count for unit in ("a", ".", "ha", "😂", "o!") for count in range(1, 40)])
 
 
+@pytest.mark.parametrize(("memo_bytes", "expected"), [(2**20, [3, 1, 1000]), (200, [3, 1, 1000, 1000])])
+def test_words_of_earlier_chunks_are_merged_again_only_if_the_memo_was_full(library, monkeypatch, memo_bytes, expected):
+    merged, apply = [], Merges.apply
+
+    def counted(merges, symbols, offsets):
+        merged.append(len(offsets) - 1)
+        return apply(merges, symbols, offsets)
+
+    monkeypatch.setattr(Merges, "apply", counted)
+    monkeypatch.setattr(bpe, "MEMO_BYTES", memo_bytes)
+    fresh, many = load_tokenizer(), " ".join(map("".join, product("abcdefghij", repeat=3)))
+    for text in ["sleepy zebrafish.", "Zebrafish. swim sleepy", many, f"swim {many}"]:
+        check(fresh, library, [text])
+    assert merged == expected
+
+
 def test_merges_never_cross_words_and_go_by_rank():
     merges = Merges([(1, 2, 3), (0, 1, 4), (3, 3, 5)])
     ids, offsets = merges.apply(np.array([0, 1, 2, 1, 2, 1, 2, 0, 1, 2]), np.array([0, 7, 9, 9, 10]))
