@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statecourse.operators.joins import attach, join_on
+from statecourse.operators.joins import attach, attach_to_few, join_on, measured_bytes
 from statecourse.operators.ordering import with_position
 from statecourse.operators.revisions import deduplicate_samples
 from statecourse.operators.rows import where_known
+from statecourse.operators.summaries import summarise
 from statecourse.protocol import FISH, SAMPLE_KEY, TIME
-from statecourse.sources.scratch import materialise
+from statecourse.sources.scratch import staged
 from statecourse.sources.store import Store
 from statecourse.sources.tables import SAMPLE_COLUMNS
 
@@ -24,19 +25,23 @@ def sample_versions(samples: DataFrame, revisions: DataFrame) -> DataFrame:
     A version holds from ``valid_from`` up to, not including, ``valid_to``; null means no bound. Revisions
     received at the same time go by ``revision_id``. Rows without a fish or a time are ignored. The versions
     meet their successors by number, not in a window, so one sample may have any share of the revisions.
+    Only the samples that may have been revised are shuffled more than once.
     """
     distinct = where_known(revisions, *SAMPLE_KEY).distinct().withColumnRenamed("received_at", "valid_from")
-    numbered = materialise(with_position(distinct, ["valid_from", "revision_id"], SAMPLE_KEY))
-    ends = numbered.selectExpr(*SAMPLE_KEY, "place - 1 AS place", "valid_from AS valid_to")
-    first_ends = ends.where("place = 0").drop("place")
+    numbered = with_position(distinct, [*SAMPLE_KEY, "valid_from", "revision_id"])
+    firsts = staged(summarise(numbered, SAMPLE_KEY, start=F.min("place"), valid_to=F.min("valid_from")), "revised")
 
-    known = where_known(samples, *SAMPLE_KEY)
-    originals = attach(deduplicate_samples(known), first_ends, SAMPLE_KEY, "left")
+    known = attach_to_few(where_known(samples, *SAMPLE_KEY), firsts, SAMPLE_KEY, "left", measured_bytes(firsts))
+    originals = deduplicate_samples(known.drop("start"))
     originals = originals.withColumns({"version_no": F.lit(1), "retracted": F.lit(False)})
-    observed = attach(known.select(*SAMPLE_KEY), first_ends, SAMPLE_KEY, "left_semi").distinct()
-    later = join_on(numbered, ends, [*SAMPLE_KEY, "place"], "left")
-    later = attach(later, observed.withColumn("n_originals", F.lit(1)), SAMPLE_KEY, "left")
-    later = later.withColumn("version_no", F.col("place") + F.zeroifnull("n_originals"))
+
+    # A loaded row takes the place just before its sample's first revision.
+    loaded = where_known(known, "start").selectExpr(*SAMPLE_KEY, "start - 1 AS start")
+    starts = staged(summarise(firsts.drop("valid_to").unionByName(loaded), SAMPLE_KEY, start=F.min("start")), "starts")
+    ends = numbered.selectExpr(*SAMPLE_KEY, "place - 1 AS place", "valid_from AS valid_to")
+    later = attach(numbered, starts, SAMPLE_KEY, lookup_bytes=measured_bytes(starts))
+    later = join_on(later, ends, [*SAMPLE_KEY, "place"], "left")
+    later = later.withColumn("version_no", F.col("place") - F.col("start") + 1)
     return later.unionByName(originals, allowMissingColumns=True).select(*_COLUMNS)
 
 
