@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statecourse.operators.joins import attach
+from statecourse.operators.joins import attach, attach_to_few
+from statecourse.operators.revisions import summarise_copies
 from statecourse.operators.rows import where_known
 from statecourse.operators.summaries import count_by, summarise
 from statecourse.protocol import DISTANCE, FISH, STATES, TIME
@@ -30,11 +31,12 @@ class Standards:
 
 def with_row_faults(rows: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row is no sample, if any: a ``missing_key``, or a copy that ``superseded`` it."""
-    copies = summarise(where_known(rows, *_SAMPLE_KEY), _SAMPLE_KEY, _last=F.max("row_id"), _copies=F.count("*"))
+    known = where_known(rows, *_SAMPLE_KEY)
+    copies = summarise_copies(known, ["experiment"], _last=F.max("row_id"), _copies=F.count("*"))
     repeated = copies.where("_copies > 1").drop("_copies")
     keyless = F.greatest(*map(F.isnull, _SAMPLE_KEY))
     reason = F.when(keyless, "missing_key").when(F.col("row_id") < F.col("_last"), "superseded")
-    return attach(rows, repeated, _SAMPLE_KEY, "left").withColumn("reason", reason).drop("_last")
+    return attach_to_few(rows, repeated, _SAMPLE_KEY, "left").withColumn("reason", reason).drop("_last")
 
 
 def fish_verdicts(samples: DataFrame, standards: Standards = Standards()) -> DataFrame:
