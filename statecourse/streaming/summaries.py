@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statecourse.functions.times import WEEK, floor_time, slot_of, slot_start
-from statecourse.operators.joins import join_on
+from statecourse.operators.joins import attach, join_on
 from statecourse.operators.rows import where_known, with_date_parts
 from statecourse.operators.shares import counts_across_days
 from statecourse.operators.sleep import is_asleep, scored
@@ -110,15 +110,23 @@ class TrackStatus(LiveLog):
             F.when(F.col(DISTANCE) > 0, F.col(TIME)).alias("last_moved"),
         )
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        # The maximum of a struct sorts all its input, so it gets only the rows at each track's last time.
+        rows, totals = batch.withColumn("last_time", F.col("latest")[TIME]), self._totals()
+        tracks = summarise(rows, ["track_id"], last_time=F.max("last_time"), **totals)
+        last_rows = attach(rows.drop(*totals), tracks, ["track_id", "last_time"])
+        return summarise(last_rows, ["track_id", *totals], latest=F.max("latest")).select(batch.columns)
+
     def combine(self, rows: DataFrame) -> DataFrame:
-        return summarise(
-            rows,
-            ["track_id"],
-            latest=F.max("latest"),
-            recorded_seconds=F.sum("recorded_seconds"),
-            sleep_seconds=F.sum("sleep_seconds"),
-            last_moved=F.max("last_moved"),
-        )
+        return summarise(rows, ["track_id"], latest=F.max("latest"), **self._totals())
+
+    @staticmethod
+    def _totals() -> dict[str, Column]:
+        return {
+            "recorded_seconds": F.sum("recorded_seconds"),
+            "sleep_seconds": F.sum("sleep_seconds"),
+            "last_moved": F.max("last_moved"),
+        }
 
     def stored(self) -> DataFrame:
         latest = F.col("latest")
