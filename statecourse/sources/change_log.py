@@ -27,10 +27,10 @@ class ChangeLog:
         self.store = Store(spark, path, partition_by)
         self.combine = combine
 
-    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+    def add(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> None:
         """Append a batch in one commit, unless the last one had the same ``tag``."""
         if tag is None or self.store.latest().tag != tag:
-            self.store.append(rows, tag)
+            self.store.append(rows, tag, rebalance)
         self.store.compact(MAX_WRITES, self.combine)
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:

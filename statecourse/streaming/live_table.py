@@ -93,7 +93,12 @@ class LiveStore(LiveTable):
 
 
 class LiveLog(LiveStore):
-    """A live table that is its own state: each batch is reduced and appended, and reading combines them."""
+    """A live table that is its own state: each batch is reduced and appended, and reading combines them.
+
+    A job whose ``reduce`` leaves each task with few of the table's partitions turns ``rebalance`` off.
+    """
+
+    rebalance = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -110,7 +115,7 @@ class LiveLog(LiveStore):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Adding a batch twice would double its counts, so the commit records which batch it was.
-        self.log.add(self.reduce(batch), tag=f"batch {batch_id}")
+        self.log.add(self.reduce(batch), tag=f"batch {batch_id}", rebalance=self.rebalance)
 
     def stored(self) -> DataFrame:
         return self.log.read()

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statecourse.functions.times import time_span, within_span
-from statecourse.operators.joins import attach, join_on
-from statecourse.operators.revisions import winning_revisions
+from statecourse.operators.joins import attach
+from statecourse.operators.revisions import summarise_copies, winning_revisions
 from statecourse.operators.rows import drop_columns, where_known, where_month, with_date_parts
+from statecourse.operators.skew import reduce_in_bounded_tasks
 from statecourse.operators.summaries import summarise
 from statecourse.protocol import RAW_ONLY_COLUMNS, SAMPLE_KEY, STUDY_MONTH, TIME
 from statecourse.sources.csv_files import WRITE_OPTIONS, read_csv
 from statecourse.sources.exports import export_samples
 from statecourse.sources.folders import Folder
+from statecourse.sources.scratch import materialise
 from statecourse.sources.tables import SAMPLE_COLUMNS, sample_schema
 from statecourse.streaming.live_table import LiveLog, LiveTable
 
@@ -48,22 +50,31 @@ class DistinctSamples(LiveLog):
 
     The stored table is the memory of what has been seen, so it survives restarts. A batch scans only the
     stretches of its dates that it covers, and shuffles only the stored rows of its own fish and times.
+    However large the batch, a task gets a bounded number of rows, from neighbouring dates.
     """
 
     schema = sample_schema()
     partition_by = ("sample_date",)
+    rebalance = False
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return with_date_parts(feed.select(*SAMPLE_COLUMNS), "sample_date")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        if not self.exists():
-            return batch.distinct()
+        def unseen(rows: DataFrame) -> DataFrame:
+            return summarise(rows, batch.columns, seen=F.bool_or("seen")).where("NOT seen").drop("seen")
+
+        rows = batch.withColumn("seen", F.lit(False))
+        if self.exists():
+            rows = rows.unionByName(self._rivals(batch).withColumn("seen", F.lit(True)))
+        return reduce_in_bounded_tasks(rows, ["sample_date", *SAMPLE_KEY], unseen, ranged=True)
+
+    def _rivals(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the batch's fish and times."""
         dates = summarise(batch, ["sample_date"], span=time_span(TIME)).collect()
         covered = reduce(or_, (within_span(TIME, date.span) for date in dates), F.isnull(TIME))
         nearby = self.log.read((date.sample_date,) for date in dates).where(covered)
-        rivals = attach(nearby, batch.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "left_semi")
-        return join_on(batch.distinct(), rivals, SAMPLE_COLUMNS, "left_anti")
+        return materialise(attach(nearby, summarise_copies(batch, n=F.count("*")).drop("n"), SAMPLE_KEY, "left_semi"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows
