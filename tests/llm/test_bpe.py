@@ -3,6 +3,7 @@
 import os
 import sys
 from itertools import pairwise, product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +90,15 @@ def test_readable_decoding_gives_the_normalised_text(spark, tokenizer):
     unknown = table(spark, [(1, None), (2, np.array([10**6], ID_TYPE).tobytes())], "doc_id bigint, ids binary")
     decoded = with_decoded(encoded.select("doc_id", "ids").union(unknown), tokenizer, readable=True)
     assert tuples(decoded.drop("ids")) == [(0, "größe naïve , 日本 <|endoftext|> it 's"), (1, ""), (2, "")]
+
+
+def test_loading_builds_no_second_vocabulary(library, monkeypatch):
+    built = []
+
+    def from_str(source):
+        built.append(type(library).from_str(source))
+        return built[-1]
+
+    monkeypatch.setattr(bpe.tokenizers, "Tokenizer", SimpleNamespace(from_str=from_str))
+    assert len(load_tokenizer()) == library.get_vocab_size()
+    assert [own.get_vocab_size() for own in built] == [0]

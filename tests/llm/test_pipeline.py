@@ -58,3 +58,13 @@ def test_a_corpus_without_language_labels_keeps_its_prose(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert "sequence_id" in pieces.columns and pieces.count() == 0
+
+
+def test_a_store_that_only_spark_reads_gives_the_same_pieces(spark, planted):
+    mount = "fs.viewfs.mounttable.corpora.link./planted"
+    spark.conf.set(mount, f"file://{planted}")
+    try:
+        mounted = tuples(corpus_pipeline.run(spark, "viewfs://corpora/planted").drop("ids"))
+    finally:
+        spark.conf.unset(mount)
+    assert mounted and mounted == tuples(corpus_pipeline.run(spark, planted).drop("ids"))
